@@ -92,6 +92,18 @@ def publish_entries(
     return unanswered.sparkSession.read.schema(unanswered.schema).parquet(report)
 
 
+def publish_run(
+    run_date: date,
+    playlist_responses: DataFrame,
+    video_responses: DataFrame,
+    topic: Topic,
+    report_folder: str,
+) -> DataFrame:
+    """Do :func:`publish_entries` for the responses of one run, as a delivery named after it."""
+    playlists, videos = of_run(playlist_responses, run_date), of_run(video_responses, run_date)
+    return publish_entries(playlists, videos, topic, f"run-{run_date.isoformat()}", report_folder)
+
+
 def flatten_playlist_pages(playlist_responses: DataFrame, quarantine: str) -> DataFrame:
     """Return one row per entry of every usable response, and quarantine the other responses."""
     parsed = materialize(parse_responses(playlist_responses, PLAYLISTS))

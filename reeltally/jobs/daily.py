@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from reeltally.jobs.collect import of_run, publish_entries
+from reeltally.jobs.collect import publish_run
 from reeltally.jobs.export import export_changed_dates
 from reeltally.sources.catalog import WarehouseTable
 from reeltally.sources.keyed_tables import KeyedTable
@@ -32,21 +32,11 @@ def run_day(
     run can therefore be repeated, or retried after a failure anywhere, without losing or doubling a
     row. Returns the run's requests that never got a usable response.
     """
-    unanswered = publish_entries(
-        of_run(playlist_responses, run_date),
-        of_run(video_responses, run_date),
-        locations.topic,
-        delivery=f"run-{run_date.isoformat()}",
-        report_folder=f"{locations.state_folder}/unanswered",
-    )
-    ingest(
-        playlist_responses.sparkSession,
-        locations.topic,
-        locations.table,
-        f"{locations.state_folder}/ingest",
-        time_limit=None,
-        console_rows=0,
-    )
-    export_changed_dates(locations.table, locations.warehouse.files)
-    locations.warehouse.register()
+    topic, table, warehouse = locations.topic, locations.table, locations.warehouse
+    reports, progress = f"{locations.state_folder}/unanswered", f"{locations.state_folder}/ingest"
+
+    unanswered = publish_run(run_date, playlist_responses, video_responses, topic, reports)
+    ingest(warehouse.spark, topic, table, progress, time_limit=None, console_rows=0)
+    export_changed_dates(table, warehouse.files)
+    warehouse.register()
     return unanswered

@@ -12,7 +12,7 @@ from reeltally.operators.messages import (
 )
 from reeltally.schemas import SNAPSHOT, SNAPSHOT_COLUMNS, VIDEO_COLUMNS
 from reeltally.scratch import cached
-from reeltally.sources.folders import append, append_missing, read_folder
+from reeltally.sources.folders import append_missing, read_folder, write_files
 from reeltally.sources.topics import Topic
 
 
@@ -55,4 +55,4 @@ def archive_messages(messages: DataFrame, archive: str) -> None:
     (earliest,) = messages.agg(F.min("msg_offset")).first()
     overlap = read_archive(messages.sparkSession, archive).where(F.col("msg_offset") >= earliest)
     missing = decode_snapshots(messages.join(overlap, "msg_offset", "left_anti"))
-    append(missing.select("*", poll_date()), archive, partition_by=["poll_date"])
+    write_files(missing.select("*", poll_date()), archive, partition_by=["poll_date"])

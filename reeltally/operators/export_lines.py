@@ -23,7 +23,7 @@ _FOLDER_DATE = rf"(?:\A|/)updated_at=({DATE_PATTERN})/"
 
 
 def _split_fields(line: Column) -> Column:
-    """Split a line into fields that still have their quotes; null if the quoting is damaged."""
+    """Split a line into fields, still quoted; null if the quoting is damaged."""
     closed = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         closed.rlike(rf"\A{_FIELD_AND_COMMA}++\z"),
@@ -40,7 +40,8 @@ def _field_value(field: Column) -> Column:
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add the stored columns and ``reason``, which is null for a good line."""
     fields = F.col("fields")
-    text = {name: _field_value(F.get(fields, index)) for index, name in enumerate(VIDEO_COLUMNS)}
+    values = F.transform(_split_fields(F.col("line_text")), _field_value)
+    text = {name: F.get(fields, index) for index, name in enumerate(VIDEO_COLUMNS)}
     numbers = {name: parse_counter(F.col(name)) for name in COUNTERS}
     junk = reduce(or_, (F.col(name).isNotNull() & numbers[name].isNull() for name in COUNTERS))
     reason = (
@@ -51,7 +52,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
     updated_at = F.regexp_extract("file_path", _FOLDER_DATE, 1).try_cast("date")
     return (
-        with_computed_once(lines, "fields", _split_fields(F.col("line_text")))
+        with_computed_once(lines, "fields", values)
         .withColumns(text)
         .withColumn("reason", reason)
         .withColumns({**numbers, "updated_at": updated_at})

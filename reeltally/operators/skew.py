@@ -6,18 +6,25 @@ which is the usual shape here, so hot keys are salted explicitly.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is split about once for this many of its rows, until there are MAX_SPLIT_POINTS in all.
+# A key is split at most about once for this many of its rows.
 SPLIT_ROWS_SETTING = "spark.reeltally.splitRows"
 DEFAULT_SPLIT_ROWS = 4096
-MAX_SPLIT_POINTS = 65_536
 
+MAX_SPLIT_POINTS = 65_535
+_POINTS_PER_PARTITION = 15
 _MERGE_TASKS = 64
 _GROUP_SALTS = 1024
 
 
+def split_point_limit(spark: SparkSession) -> int:
+    """Return how many split points it takes to fill the session's shuffle partitions evenly."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * _POINTS_PER_PARTITION, MAX_SPLIT_POINTS)
+
+
 def split_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Draw at most ``MAX_SPLIT_POINTS`` distinct values of ``columns``, evenly over ``rows``.
 
@@ -25,10 +32,11 @@ def split_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     none. They decide only which task handles a row, never the result. The draw is a hash of the
     values, so a retried task or a second evaluation gives the same points.
     """
-    step = int(rows.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS)))
+    spark = rows.sparkSession
+    step = int(spark.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS)))
     draw = F.shiftrightunsigned(F.xxhash64(*columns), 2)
     drawn = rows.select(*columns).where(draw < 2**62 // step).distinct()
-    return drawn.coalesce(_MERGE_TASKS).orderBy(draw, *columns).limit(MAX_SPLIT_POINTS)
+    return drawn.coalesce(_MERGE_TASKS).orderBy(draw, *columns).limit(split_point_limit(spark))
 
 
 def lookup(

@@ -7,7 +7,7 @@ depends on the number of parts.
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.messages import decode_with_exact_time
-from reeltally.plans.keyed_table import working_copy
+from reeltally.plans.workspace import copy_of_keyed_table
 from reeltally.reports.topic import sink_totals
 from reeltally.schemas import SNAPSHOT
 from reeltally.scratch import scratch_folder
@@ -27,7 +27,7 @@ def _replay_topic(job: StreamJob, data_dir: str, parts: int) -> DataFrame:
 
 def stream_ingest_first_seen(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
     """Run the consumer, which keeps each video's first message, and return the keyed table."""
-    table = working_copy(spark, data_dir)
+    table = copy_of_keyed_table(spark, data_dir)
     job = ingest.FirstSeenIngest(spark, scratch_folder(spark, "ingest"), table)
     return _replay_topic(job, data_dir, parts)
 

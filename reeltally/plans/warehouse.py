@@ -1,6 +1,5 @@
 """Plans that export the keyed table and publish it as a warehouse table."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from reeltally.jobs import daily, export, maintenance, warehouse
 from reeltally.operators.export_lines import newest_exported, parse_export_lines
 from reeltally.operators.messages import decode_snapshots
 from reeltally.operators.pruning import distinct_dates, is_among
-from reeltally.plans.keyed_table import working_copy
+from reeltally.plans.workspace import copy_of_keyed_table, new_warehouse
 from reeltally.reports.stored import reconcile_with_export
 from reeltally.schemas import STORED_COLUMNS
 from reeltally.scratch import scratch_folder
@@ -28,15 +27,8 @@ def _keyed_table(spark: SparkSession, data_dir: str) -> FolderTable:
     return FolderTable(spark, table_path(data_dir, "stored_videos"))
 
 
-def _new_warehouse(spark: SparkSession, **layout: str) -> WarehouseTable:
-    """Name a table in a database of its own, so that no two runs of a plan meet."""
-    folder = scratch_folder(spark, "warehouse")
-    files = DatedFolder(spark, f"{folder}/files", **layout)
-    return WarehouseTable(files, f"videos_{uuid.uuid4().hex}", database_path=f"{folder}/database")
-
-
 def _published_export(spark: SparkSession, data_dir: str) -> WarehouseTable:
-    table = _new_warehouse(spark)
+    table = new_warehouse(spark)
     export.export_table(_keyed_table(spark, data_dir), table.files, console_rows=0)
     warehouse.publish_export(table.files, table)
     return table
@@ -62,7 +54,7 @@ def export_append_runs(
 
 def export_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the warehouse up with the topic, rewriting only the dates that gained videos."""
-    table, published = working_copy(spark, data_dir), _new_warehouse(spark)
+    table, published = copy_of_keyed_table(spark, data_dir), new_warehouse(spark)
     export.export_changed_dates(table, published.files)
     published.register()
 
@@ -89,7 +81,7 @@ def warehouse_select_all(
     spark: SparkSession, data_dir: str, registered_on: date = date(2024, 2, 1)
 ) -> DataFrame:
     """Register early export files as an external table, add the later ones, and select it all."""
-    stored, table = read_table(spark, data_dir, "stored_videos"), _new_warehouse(spark)
+    stored, table = read_table(spark, data_dir, "stored_videos"), new_warehouse(spark)
     is_early = F.col("updated_at") < registered_on
     table.files.write(stored.where(is_early))
     table.register()
@@ -118,7 +110,7 @@ def catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines of old exports into the warehouse twice, setting damaged lines aside."""
     lines = read_table(spark, data_dir, "export_lines")
-    table, quarantine = _new_warehouse(spark), scratch_folder(spark, "quarantine")
+    table, quarantine = new_warehouse(spark), scratch_folder(spark, "quarantine")
     warehouse.publish_lines(lines, table, quarantine)
     warehouse.publish_lines(lines, table, quarantine)
     return table.read()
@@ -126,7 +118,7 @@ def publish_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated appended exports into a Parquet table with one row per video."""
-    table = _new_warehouse(spark, file_format="parquet", schema=warehouse.COMPACTED_VIDEO)
+    table = new_warehouse(spark, file_format="parquet", schema=warehouse.COMPACTED_VIDEO)
     lines = read_table(spark, data_dir, "export_lines")
     warehouse.compact_lines(lines, table, scratch_folder(spark, "quarantine"))
     return table.read().select(*STORED_COLUMNS, "copies")
@@ -144,8 +136,8 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     videos = read_table(spark, data_dir, "video_pages")
     locations = daily.Locations(
         topic=FolderTopic(spark, scratch_folder(spark, "topic")),
-        table=working_copy(spark, data_dir),
-        warehouse=_new_warehouse(spark),
+        table=copy_of_keyed_table(spark, data_dir),
+        warehouse=new_warehouse(spark),
         state_folder=scratch_folder(spark, "daily"),
     )
     run_dates = distinct_dates(playlists, "run_date")

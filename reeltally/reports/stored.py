@@ -29,7 +29,7 @@ def growth_rollup(stored: DataFrame) -> DataFrame:
     date = F.col("updated_at")
     days = stored.groupBy(date).agg(F.count("*").alias("videos"), *sums)
     # The overall row is there even if the table is empty.
-    no_videos = stored.limit(0).agg(F.count("*").alias("videos"))
+    no_videos = stored.where(F.lit(False)).agg(F.count("*").alias("videos"))
     so_far = Window.partitionBy("grain").orderBy("period_start")
     return (
         days.unionByName(no_videos, allowMissingColumns=True)

@@ -1,18 +1,29 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Spark settings. The library works with any session; the command line builds its own here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session without the web UI. Its master defaults to the launcher's."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of ``settings`` that the caller has not set."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in applied:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

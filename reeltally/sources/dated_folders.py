@@ -5,9 +5,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.schemas import STORED_VIDEO
-from reeltally.sources.folders import ROWS_PER_FILE, make_folder, no_rows
+from reeltally.sources.folders import make_folder, write_files
 
 WriteMode = Literal["overwrite", "append"]
 
@@ -35,22 +36,11 @@ class DatedFolder:
         return dict(_CSV_READ) if self.file_format == "csv" else {}
 
     def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
-        """Replace the dates that ``rows`` have, leaving all others alone, or append to them.
-
-        Rebalancing gives a small date one file and spreads a large date over many tasks. Files are
-        kept small because CSV with line breaks in its fields cannot be split for reading.
-        """
+        """Replace the dates that ``rows`` have, leaving all others alone, or append to them."""
         make_folder(self.spark, self.path)
-        (
-            rows.select(*no_rows(self.spark, self.schema).columns)
-            .hint("rebalance", self.date_column)
-            .write.format(self.file_format)
-            .options(**(_CSV_WRITE if self.file_format == "csv" else {}))
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
-            .partitionBy(self.date_column)
-            .mode(mode)
-            .save(self.path)
-        )
+        in_order = rows.select(*StructType.fromDDL(self.schema).names)
+        options = _CSV_WRITE if self.file_format == "csv" else {}
+        write_files(in_order, self.path, [self.date_column], mode, self.file_format, **options)
 
     def read(self) -> DataFrame:
         """Read all files, taking the date from the folder names."""

@@ -1,7 +1,6 @@
 """Parquet folders on any Hadoop file system, written so that a retry is harmless.
 
-Nothing here deletes a file. Like Spark's streaming checkpoints, :func:`write_once` relies on the
-file system renaming atomically.
+Like Spark's streaming checkpoints, :func:`write_once` relies on renames being atomic.
 """
 
 import posixpath
@@ -10,8 +9,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.session import default_settings
+
 ROWS_PER_FILE = 2_000_000
 
+# Creating a file takes long however few rows it gets, so small partitions must not all be merged
+# into one task.
+_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+_ONE_ROW_GROUP_BYTES = range(2**19, 2**27)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -57,16 +64,43 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread_lone_file(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Share out the ``rows`` read from ``path`` if one task would otherwise parse them all.
+
+    That happens to a single Parquet file that is small enough to be one row group. Folders, larger
+    files and trivial ones are left as they are.
+    """
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isFile() and status.getLen() in _ONE_ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, *by)
+    return rows
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT CAST(NULL AS struct<{schema}>) AS row WHERE false").select("row.*")
 
 
-def append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to a Parquet folder, in few files per partition and with hot partitions split."""
+def write_files(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "append",
+    file_format: str = "parquet",
+    **options: str,
+) -> None:
+    """Write files of bounded size. ``overwrite`` replaces only the partitions that get rows.
+
+    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.partitionBy(*partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.mode("append").parquet(path)
+    writer = balanced.write.format(file_format).partitionBy(*partition_by).mode(mode)
+    with default_settings(rows.sparkSession, _MANY_SMALL_FILES if partition_by else {}):
+        writer.save(
+            path, partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE, **options
+        )
 
 
 def append_missing(
@@ -77,7 +111,7 @@ def append_missing(
     if list_folder(spark, path):
         known = spark.read.schema(rows.schema).parquet(path)
         rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
-    append(rows, path, partition_by)
+    write_files(rows, path, partition_by)
 
 
 def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -86,5 +120,5 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if exists(spark, path):
         return
     pending = f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(pending)
+    write_files(rows, pending, partition_by)
     rename_folder(spark, pending, path)

@@ -9,9 +9,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.operators.rows import last_per_key
-from reeltally.sources.folders import list_folder, make_folder, no_rows, read_folder, write_once
+from reeltally.sources.folders import (
+    list_folder,
+    make_folder,
+    no_rows,
+    read_folder,
+    spread_lone_file,
+    write_once,
+)
 
 
 @dataclass(frozen=True)
@@ -32,7 +40,7 @@ class SegmentLog:
         if self.has(name):
             return
         numbered = rows.withColumn(self.position, F.monotonically_increasing_id() + self.end())
-        columns = no_rows(self.spark, self.schema).columns
+        columns = StructType.fromDDL(self.schema).names
         write_once(numbered.select(*columns), self.next_segment(name))
 
     def next_segment(self, name: str) -> str:
@@ -50,7 +58,7 @@ class SegmentLog:
 
     def read(self) -> DataFrame:
         """Read the whole log."""
-        return self._load(self.spark.read)
+        return spread_lone_file(self._load(self.spark.read), self.path, by=[self.position])
 
     def stream(self) -> DataFrame:
         """Read the log as a stream. A micro-batch takes whole segments, so order is kept."""
@@ -75,8 +83,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt did."""
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        write_once(balanced, f"{self.path}/batch_id={batch_id}", self.partition_by)
+        write_once(rows, f"{self.path}/batch_id={batch_id}", self.partition_by)
 
     def read(self) -> DataFrame:
         """Read all rows, each with its ``batch_id``. A filter on it skips the other folders."""
@@ -123,7 +130,7 @@ class VersionedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        columns = no_rows(self.spark, self.schema).columns
+        columns = StructType.fromDDL(self.schema).names
         rows = rows.select(*columns, F.lit(version).cast("bigint").alias("version"))
         kind = "full" if replace or not folders else "changes"
         if kind == "changes" and len(folders) > self.max_changes:

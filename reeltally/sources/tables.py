@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally import schemas
+from reeltally.sources.folders import spread_lone_file
 
 TABLE_SCHEMAS = {
     "watched_playlists": schemas.WATCHED_PLAYLIST,
@@ -14,6 +15,14 @@ TABLE_SCHEMAS = {
     "export_lines": schemas.EXPORT_LINE,
 }
 
+# The tables whose rows are costly to parse, with the columns that tell their rows apart.
+_RAW_TEXT_TABLES = {
+    "playlist_pages": ["response_id"],
+    "video_pages": ["response_id"],
+    "topic_messages": ["msg_offset"],
+    "export_lines": ["file_path", "line_no"],
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies."""
@@ -22,4 +31,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return spread_lone_file(rows, path, _RAW_TEXT_TABLES[name]) if name in _RAW_TEXT_TABLES else rows
