@@ -74,4 +74,5 @@ class StoredKeyFilter:
         return screen_keys(counted, "video_id", self._table().read(), "maybe_stored")
 
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path, KEY_FILTER)
+        # A Parquet file's footer alone would outweigh the filter of a small table.
+        return VersionedTable(self.spark, self.path, KEY_FILTER, file_format="orc")

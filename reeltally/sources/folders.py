@@ -114,11 +114,13 @@ def append_missing(
     write_files(rows, path, partition_by)
 
 
-def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet folder that appears whole or not at all. If it is there, do nothing."""
+def write_once(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
+    """Write a folder that appears whole or not at all. If it is there, do nothing."""
     spark = rows.sparkSession
     if exists(spark, path):
         return
     pending = f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}"
-    write_files(rows, pending, partition_by)
+    write_files(rows, pending, partition_by, file_format=file_format)
     rename_folder(spark, pending, path)

@@ -39,22 +39,24 @@ class SegmentLog:
         """Number ``rows`` above all earlier ones and add them, unless ``name`` is there already."""
         if self.has(name):
             return
-        numbered = rows.withColumn(self.position, F.monotonically_increasing_id() + self.end())
+        last = self.last_position()
+        first = 0 if last is None else last + 1
+        numbered = rows.withColumn(self.position, F.monotonically_increasing_id() + first)
         columns = StructType.fromDDL(self.schema).names
         write_once(numbered.select(*columns), self.next_segment(name))
 
     def next_segment(self, name: str) -> str:
         """Return the path that the next segment takes."""
-        return f"{self.path}/{len(self._segments()):010d}-{name}"
+        return f"{self.path}/segment={len(self._segments()):010d}-{name}"
 
-    def end(self) -> int:
-        """Return a position above all that the log holds."""
+    def last_position(self) -> int | None:
+        """Return the highest position in the log, or None if it is empty."""
         for segment in reversed(self._segments()):
             rows = read_folder(self.spark, f"{self.path}/{segment}", self.schema)
             last = rows.agg(F.max(self.position)).first()[0]
             if last is not None:
-                return last + 1
-        return 0
+                return last
+        return None
 
     def read(self) -> DataFrame:
         """Read the whole log."""
@@ -105,6 +107,7 @@ class VersionedTable:
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
     max_changes: int = 24
+    file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Say whether any version has been written."""
@@ -135,7 +138,7 @@ class VersionedTable:
         kind = "full" if replace or not folders else "changes"
         if kind == "changes" and len(folders) > self.max_changes:
             rows, kind = self._resolve(rows.unionByName(self._scan(folders))), "full"
-        write_once(rows, f"{self.path}/{version:010d}-{kind}")
+        write_once(rows, f"{self.path}/{version:010d}-{kind}", file_format=self.file_format)
 
     def _current(self, before: int | None = None) -> list[str]:
         """Name the latest full version and the changes after it."""
@@ -149,7 +152,8 @@ class VersionedTable:
         schema = f"{self.schema}, version bigint"
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        paths = [f"{self.path}/{name}" for name in folders]
+        return self.spark.read.load(paths, self.file_format, schema)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [*self.precedence, "version"])

@@ -1,6 +1,7 @@
 """The tables of a data folder, each a Parquet file or folder named after it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.sources.folders import spread_lone_file
@@ -30,7 +31,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return spread_lone_file(rows, path, _RAW_TEXT_TABLES[name]) if name in _RAW_TEXT_TABLES else rows
+    """Read the declared columns of one table, however its folder is partitioned."""
+    path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    rows = spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    if name in _RAW_TEXT_TABLES:
+        return spread_lone_file(rows, path, by=_RAW_TEXT_TABLES[name])
+    return rows

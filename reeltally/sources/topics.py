@@ -45,7 +45,8 @@ class FolderTopic:
 
     def stream(self, from_latest: bool = False) -> DataFrame:
         messages = self.log.stream()
-        return messages.where(F.col("msg_offset") >= self.log.end()) if from_latest else messages
+        latest = self.log.last_position() if from_latest else None
+        return messages if latest is None else messages.where(F.col("msg_offset") > latest)
 
 
 @dataclass(frozen=True)

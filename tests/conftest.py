@@ -4,6 +4,7 @@ import pytest
 
 from reeltally.operators.skew import SPLIT_ROWS_SETTING
 from reeltally.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,12 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A data folder whose tables are dense in ties, nulls, repeats and damage."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
 @pytest.fixture
 def small_splits(spark):
     """Split keys every few rows, so that small inputs take the paths meant for hot keys."""
