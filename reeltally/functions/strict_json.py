@@ -27,22 +27,28 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """Read ``fields`` (DDL) as a struct, or null unless ``text`` is exactly one such JSON object.
+def parse_framed(text: Column, fields: str) -> Column:
+    """Parse ``text`` as an object with ``fields`` (DDL), inside a frame for :func:`unframe`.
 
-    The text is parsed with a marker element after it. The parser reaches the marker as the second
+    The frame is an array of the text and a marker. The parser finds the marker as the second
     element only if the text is a single complete value. A field declared as ``string`` accepts any
     JSON value and gives its text.
     """
     framed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
     frame_schema = f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>, corrupt string"
+    return F.from_json(framed, frame_schema, _STRICT)
+
 
-    def unframe(frame: Column) -> Column:
-        elements = frame[_MARKER]
-        is_whole = frame["corrupt"].isNull() & F.get(elements, 1)[_MARKER]
-        return F.when(is_whole, F.get(elements, 0).dropFields(_MARKER))
+def unframe(frame: Column) -> Column:
+    """Return the framed struct, or null unless the text was exactly one object that fits it."""
+    elements = frame[_MARKER]
+    is_whole = frame["corrupt"].isNull() & F.get(elements, 1)[_MARKER]
+    return F.when(is_whole, F.get(elements, 0))
 
-    return _let(F.from_json(framed, frame_schema, _STRICT), unframe)
+
+def parse_object(text: Column, fields: str) -> Column:
+    """Read ``fields`` (DDL) as a struct, or null unless ``text`` is exactly one such object."""
+    return _let(parse_framed(text, fields), lambda frame: unframe(frame).dropFields(_MARKER))
 
 
 def parse_string_literal(text: Column) -> Column:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import poll_date
 from reeltally.operators.messages import (
+    accepted_snapshots,
     decode_messages,
     decode_snapshots,
     encode_messages,
-    split_by_key,
+    judge_messages,
+    rejected_messages,
 )
 from reeltally.schemas import SNAPSHOT, SNAPSHOT_COLUMNS, VIDEO_COLUMNS
 from reeltally.scratch import cached
@@ -30,10 +32,9 @@ def republish_snapshots(snapshots: DataFrame, topic: Topic, delivery: str) -> No
 
 def sort_out_messages(messages: DataFrame, accepted_folder: str, quarantine: str) -> None:
     """Write the messages that have a video id as snapshots, and quarantine all others."""
-    with cached(decode_messages(messages)) as decoded:
-        accepted, rejected = split_by_key(decoded)
-        append_missing(accepted, accepted_folder, ["msg_offset"])
-        append_missing(rejected, quarantine, ["msg_offset"])
+    with cached(judge_messages(messages)) as judged:
+        append_missing(accepted_snapshots(judged), accepted_folder, ["msg_offset"])
+        append_missing(rejected_messages(judged), quarantine, ["msg_offset"])
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

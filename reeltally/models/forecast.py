@@ -38,32 +38,31 @@ def _weekly_examples(snapshots: DataFrame, cutoff: date) -> DataFrame:
     end = F.lit(cutoff + timedelta(WEEK + 1)).cast("timestamp_ntz")
     polls = snapshots.where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
 
-    days = Window.partitionBy("video_id").orderBy("poll_date")
+    days = Window.partitionBy("video_id").orderBy("day")
     rise = F.col("views").cast("double") - F.lag("views").over(days)
-    pace = rise / F.datediff("poll_date", F.lag("poll_date").over(days))
-    day = F.datediff("poll_date", "as_of")
+    pace = rise / (F.col("day") - F.lag("day").over(days))
 
     def gain(from_day: int, to_day: int) -> Column:
-        first, last = (F.max(F.when(day == at, F.col("views"))) for at in (from_day, to_day))
+        first, last = (F.max("views").over(days.rangeBetween(at, at)) for at in (from_day, to_day))
         return F.when(last < first, 0).otherwise(F.try_subtract(last, first))
 
-    def paces(count: int) -> Column:
-        recent = F.when(day.between(1 - count, 0), F.col("pace"))
-        return F.collect_list(recent).alias(f"pace_{count}")
+    def typical_pace(count: int) -> Column:
+        recent = F.collect_list("pace").over(days.rangeBetween(1 - count, 0))
+        return array_median(recent).alias(f"pace_{count}")
 
     return (
         daily_closes(polls)
+        .withColumn("day", F.unix_date("poll_date"))
         .withColumn("pace", pace)
-        .withColumn("as_of", F.explode(F.lit(as_of_dates)))
-        .groupBy("video_id", "as_of")
-        .agg(
+        .select(
+            "video_id",
+            F.col("poll_date").alias("as_of"),
             gain(-2 * WEEK, -WEEK).alias("earlier_gain"),
             gain(-WEEK, 0).alias("last_gain"),
             gain(0, WEEK).alias("actual_gain"),
-            *map(paces, _PACE_DAYS),
+            *map(typical_pace, _PACE_DAYS),
         )
-        .dropna(subset=["last_gain"])
-        .withColumns({f"pace_{n}": array_median(F.col(f"pace_{n}")) for n in _PACE_DAYS})
+        .where(F.col("as_of").isin(as_of_dates) & F.col("last_gain").isNotNull())
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.counters import parse_counter
-from reeltally.functions.strict_json import parse_object
+from reeltally.functions.strict_json import parse_framed, unframe
 from reeltally.functions.times import format_poll_time, parse_poll_time
 from reeltally.operators.rows import with_computed_once
 from reeltally.schemas import COUNTERS, SNAPSHOT_COLUMNS, VIDEO_COLUMNS
@@ -53,8 +53,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     as_text = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
     record = F.col("record")
-    parsed = with_computed_once(messages, "record", parse_object(message_text(), as_text))
-    return parsed.select(
+    parsed = with_computed_once(messages, "frame", parse_framed(message_text(), as_text))
+    return parsed.withColumn("record", unframe(F.col("frame"))).select(
         *messages.columns,
         record.isNotNull().alias("is_object"),
         record["VIDEO_ID"].alias("video_id"),
@@ -76,16 +76,32 @@ def decode_with_exact_time(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).select(*VIDEO_COLUMNS, exact_time)
 
 
-def split_by_key(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split decoded messages into snapshots that have a video id, and rejects with a reason."""
-    has_key = F.col("video_id").isNotNull()
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Decode messages and add ``reason``, which is null for all that have a video id.
+
+    Only rejected messages keep their bytes, for the quarantine.
+    """
+    value, is_rejected = F.col("msg_value"), F.col("video_id").isNull()
     reason = (
-        F.when(F.col("msg_value").isNull(), "null_value")
+        F.when(value.isNull(), "null_value")
         .when(~F.col("is_object"), "not_a_json_object")
-        .otherwise("no_video_id")
+        .when(is_rejected, "no_video_id")
     )
-    accepted = decoded.where(has_key).select(*SNAPSHOT_COLUMNS)
-    rejected = decoded.where(~has_key).select(
-        "msg_offset", "sent_at", "msg_value", "is_object", reason.alias("reason")
+    return decode_messages(messages).select(
+        *SNAPSHOT_COLUMNS,
+        "sent_at",
+        F.when(is_rejected, value).alias("msg_value"),
+        "is_object",
+        reason.alias("reason"),
     )
-    return accepted, rejected
+
+
+def accepted_snapshots(judged: DataFrame) -> DataFrame:
+    """Return the judged messages that have a video id, as snapshots."""
+    return judged.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
+
+
+def rejected_messages(judged: DataFrame) -> DataFrame:
+    """Return the judged messages that have no video id, as rows of ``REJECTED_MESSAGE``."""
+    rejected = judged.dropna(subset=["reason"])
+    return rejected.select("msg_offset", "sent_at", "msg_value", "is_object", "reason")

@@ -5,15 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark remove the checkpoints of finished batches while a job keeps running.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows down each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session without the web UI. Its master defaults to the launcher's."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Get or create a session. Its master defaults to the one that the launcher gives."""
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager

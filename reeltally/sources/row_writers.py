@@ -50,7 +50,7 @@ class SnapshotRecorder:
     def __call__(self, rows: Iterator[Row]) -> None:
         file_system, folder = fs.FileSystem.from_uri(self.folder)
         while chunk := list(islice(rows, _ROWS_PER_FILE)):
-            table = pa.Table.from_pylist([row.asDict() for row in chunk], _SNAPSHOT)
+            table = pa.table(list(zip(*chunk)), schema=_SNAPSHOT)
             name = f"{uuid.uuid4().hex}.parquet"
             file_system.create_dir(folder)
             # Readers skip hidden files, so a task that dies while writing leaves nothing visible.

@@ -1,12 +1,23 @@
 """What all streaming jobs share: a folder for progress and results, and bounded runs."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reeltally.session import default_settings
+
 DEFAULT_TIME_LIMIT = 1000.0
 
+# State that never expires belongs on disk, and each batch should upload only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def await_query(query: StreamingQuery, time_limit: float | None = None) -> bool:
     """Wait for a query and say whether it ended by itself within ``time_limit`` seconds.
@@ -26,6 +37,8 @@ class StreamJob(ABC):
     start over, take a new folder.
     """
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -41,7 +54,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, follow: bool = False) -> StreamingQuery:
         """Resume where the job stopped. Unless it is to ``follow``, it ends when it is drained."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer if follow else writer.trigger(availableNow=True)).start()
+        with default_settings(self.spark, self.settings):
+            return (writer if follow else writer.trigger(availableNow=True)).start()
 
     def run(
         self, *streams: DataFrame, follow: bool = False, time_limit: float | None = None

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import floor_time, seconds_between
 from reeltally.operators.messages import (
+    accepted_snapshots,
     decode_messages,
     decode_with_exact_time,
     encode_messages,
-    split_by_key,
+    judge_messages,
+    rejected_messages,
 )
 from reeltally.reports.topic import field_census
 from tests.builders import at, frame, message, messages, snapshot, snapshots
@@ -96,10 +98,10 @@ def test_decoding_undoes_encoding(spark, videos):
 
 def test_only_a_missing_id_rejects_a_message(spark):
     values = [None, b"oops", b'{"VIDEO_ID": null}', b'{"VIDEO_ID": "", "VIEWS": "many"}']
-    accepted, rejected = split_by_key(decode_messages(messages(spark, *values)))
-    assert_rows(accepted, [(3, "", None, None, None, None, None)])
+    judged = judge_messages(messages(spark, *values))
+    assert_rows(accepted_snapshots(judged), [(3, "", None, None, None, None, None)])
     assert_rows(
-        rejected.select("msg_value", "reason"),
+        rejected_messages(judged).select("msg_value", "reason"),
         zip(values, ["null_value", "not_a_json_object", "no_video_id"]),
     )
 
