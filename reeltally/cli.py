@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ from reeltally.plans.index import all_plans
 from reeltally.schemas import STORED_VIDEO, WATCHED_PLAYLIST
 from reeltally.session import build_session
 from reeltally.sources.catalog import WarehouseTable
-from reeltally.sources.console import show_preview
+from reeltally.sources.console import report, show_preview
 from reeltally.sources.dated_folders import DatedFolder, read_export_lines
 from reeltally.sources.keyed_tables import FolderTable, KeyedTable
 from reeltally.sources.sql_tables import SqlTable
@@ -27,8 +26,6 @@ from reeltally.sources.web_api import WebApi
 from reeltally.streaming import delivery, ingest, monitors
 from reeltally.streaming.job import DEFAULT_TIME_LIMIT
 
-logger = logging.getLogger(__name__)
-
 # The exit status of a run that did all it could, but got no answer to some requests.
 INCOMPLETE = 3
 
@@ -118,7 +115,7 @@ class _Run:
 def _exit_status(unanswered: DataFrame) -> int:
     count = unanswered.count()
     if count:
-        logger.warning("%d requests got no usable response.", count)
+        report(f"{count} requests got no usable response.")
         show_preview(unanswered)
     return INCOMPLETE if count else 0
 
@@ -135,7 +132,8 @@ def _fetch(run: _Run) -> None:
 def _collect(run: _Run) -> int:
     """Publish one counter message per playlist entry of a landed run."""
     reports = f"{run.args.state}/unanswered"
-    return _exit_status(collect.publish_run(run.args.run_date, *run.responses(), run.topic(), reports))
+    unanswered = collect.publish_run(run.args.run_date, *run.responses(), run.topic(), reports)
+    return _exit_status(unanswered)
 
 
 def _ingest(run: _Run) -> None:
@@ -239,6 +237,4 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit status."""
     args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("reeltally").setLevel(logging.INFO)
     return args.command(_Run(build_session("reeltally"), args)) or 0

@@ -11,6 +11,8 @@ from reeltally.sources.dated_folders import DatedFolder, WriteMode
 from reeltally.sources.keyed_tables import KeyedTable
 from reeltally.sources.stores import VersionedTable
 
+_DATE_COUNT = "updated_at date, count bigint"
+
 
 def export_table(
     table: KeyedTable,
@@ -39,7 +41,7 @@ def export_changed_dates(table: KeyedTable, target: DatedFolder) -> list[date |
     recorded beside the export once its files are written; a run that fails before that is simply
     made up for by the next.
     """
-    exported = VersionedTable(target.spark, f"{target.path}/.counts", "updated_at date, count bigint")
+    exported = VersionedTable(target.spark, f"{target.path}/.counts", _DATE_COUNT)
     rows = table.read()
     counts = materialize(rows.groupBy("updated_at").count())
     changed = distinct_dates(counts.subtract(exported.read()), "updated_at")

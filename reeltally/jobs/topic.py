@@ -9,8 +9,8 @@ from reeltally.operators.messages import (
     decode_messages,
     decode_snapshots,
     encode_messages,
-    judge_messages,
     rejected_messages,
+    validate_messages,
 )
 from reeltally.schemas import SNAPSHOT, SNAPSHOT_COLUMNS, VIDEO_COLUMNS
 from reeltally.scratch import cached
@@ -32,9 +32,9 @@ def republish_snapshots(snapshots: DataFrame, topic: Topic, delivery: str) -> No
 
 def sort_out_messages(messages: DataFrame, accepted_folder: str, quarantine: str) -> None:
     """Write the messages that have a video id as snapshots, and quarantine all others."""
-    with cached(judge_messages(messages)) as judged:
-        append_missing(accepted_snapshots(judged), accepted_folder, ["msg_offset"])
-        append_missing(rejected_messages(judged), quarantine, ["msg_offset"])
+    with cached(validate_messages(messages)) as validated:
+        append_missing(accepted_snapshots(validated), accepted_folder, ["msg_offset"])
+        append_missing(rejected_messages(validated), quarantine, ["msg_offset"])
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

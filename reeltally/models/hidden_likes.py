@@ -30,7 +30,7 @@ def estimate_likes(stored: DataFrame, test_from: date) -> tuple[DataFrame, Error
 
     ``row_use`` is ``hidden`` for a video without positive likes. Of the others, those stored before
     ``test_from`` are ``train`` rows and the rest are held out as ``test`` rows. The plain estimate
-    to beat is views times the median like rate; it also serves if there is too little to learn from.
+    to beat is views times the median like rate; it also serves if there are too few train rows.
     """
     likes, views = F.col("likes"), F.col("views")
     row_use = (
@@ -41,7 +41,8 @@ def estimate_likes(stored: DataFrame, test_from: date) -> tuple[DataFrame, Error
     videos = stored.where(views > 0).withColumn("row_use", row_use)
     train, test = (videos.where(F.col("row_use") == use) for use in ("train", "test"))
 
-    (usual_rate,) = exact_median(train.withColumn("rate", likes / views), [], "rate", "rate").first()
+    rates = train.select((likes / views).alias("rate"))
+    (usual_rate,) = exact_median(rates, [], "rate", "usual_rate").first()
     plain = views * (usual_rate or 0.0)
     model = fit_linear(train, _features(), log_count(likes))
     estimate = plain if model is None else from_log_count(model)

@@ -17,12 +17,17 @@ _MAX_LOG_COUNT = 44.0
 
 @dataclass(frozen=True)
 class Errors:
-    """Mean absolute errors of ``ln(1 + count)`` on held-out rows; None if there are no such rows."""
+    """Mean absolute errors of ``ln(1 + count)`` on held-out rows; None without such rows."""
 
     rows: int
     model: float | None
     plain: float | None
 
+    def __str__(self) -> str:
+        if not self.rows:
+            return "no held-out rows to measure the error on"
+        return f"model error {self.model:.3f}, plain error {self.plain:.3f} on {self.rows} rows"
+
 
 def log_count(count: Column) -> Column:
     """Return ``ln(1 + count)``, with a negative count taken as 0."""

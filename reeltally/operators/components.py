@@ -13,7 +13,7 @@ from reeltally.scratch import materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Return ``node`` and ``root``, its component's smallest node, for all linked nodes but roots."""
+    """Give each linked ``node`` its ``root``, the component's smallest; roots are left out."""
     # An edge always points from a node to a smaller neighbour.
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour")

@@ -15,6 +15,7 @@ from reeltally.functions.counters import parse_counter
 from reeltally.functions.times import DATE_PATTERN
 from reeltally.operators.rows import last_per_key, with_computed_once
 from reeltally.schemas import COUNTERS, STORED_COLUMNS, VIDEO_COLUMNS
+from reeltally.scratch import materialize
 
 LINE_KEY = ["file_path", "line_no"]
 
@@ -70,6 +71,21 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.dropna(subset=["reason"]).select(*LINE_KEY, "written_at", "line_text", "reason")
 
 
+def rejoin_split_records(parsed: DataFrame) -> DataFrame:
+    """Recover the rows whose title has a line break, which spread them over two damaged lines.
+
+    Both halves have an unmatched quote. They are rejoined if together they make a good line, which
+    gets the place of the first.
+    """
+    halves = materialize(bad_lines(parsed).where(F.col("reason") == "bad_quoting").drop("reason"))
+    second_halves = halves.select(
+        "file_path", (F.col("line_no") - 1).alias("line_no"), F.col("line_text").alias("rest")
+    )
+    whole_text = F.concat_ws("\n", "line_text", "rest")
+    rejoined = halves.join(second_halves, LINE_KEY).withColumn("line_text", whole_text)
+    return good_lines(parse_export_lines(rejoined)).select(*LINE_KEY, *STORED_COLUMNS)
+
+
 def newest_exported(parsed: DataFrame) -> DataFrame:
     """Return each video's row from the newest export, and ``copies``, its number of good lines."""
     order = ["written_at", *LINE_KEY]

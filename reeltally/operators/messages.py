@@ -76,7 +76,7 @@ def decode_with_exact_time(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).select(*VIDEO_COLUMNS, exact_time)
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame) -> DataFrame:
     """Decode messages and add ``reason``, which is null for all that have a video id.
 
     Only rejected messages keep their bytes, for the quarantine.
@@ -96,12 +96,12 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_snapshots(judged: DataFrame) -> DataFrame:
-    """Return the judged messages that have a video id, as snapshots."""
-    return judged.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
+def accepted_snapshots(validated: DataFrame) -> DataFrame:
+    """Return the validated messages that have a video id, as snapshots."""
+    return validated.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
 
 
-def rejected_messages(judged: DataFrame) -> DataFrame:
-    """Return the judged messages that have no video id, as rows of ``REJECTED_MESSAGE``."""
-    rejected = judged.dropna(subset=["reason"])
+def rejected_messages(validated: DataFrame) -> DataFrame:
+    """Return the validated messages that have no video id, as rows of ``REJECTED_MESSAGE``."""
+    rejected = validated.dropna(subset=["reason"])
     return rejected.select("msg_offset", "sent_at", "msg_value", "is_object", "reason")

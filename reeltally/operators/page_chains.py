@@ -122,6 +122,7 @@ def _double_stride(links: DataFrame, stride: int) -> DataFrame:
         (F.col("page_no") + stride).alias("arrival_no"),
         (F.col("entries_before") + F.col("entries_skipped")).alias("arrival_entries"),
     )
+    first_arrivals = first_per_key(arrivals, [*SCAN, "page"], ["arrival_no"])
     onward = links.select(
         *SCAN,
         F.col("page").alias("via"),
@@ -130,7 +131,7 @@ def _double_stride(links: DataFrame, stride: int) -> DataFrame:
     )
     # A page with nothing ahead joins itself, so finished pages do not pile up on one null key.
     return (
-        links.join(first_per_key(arrivals, [*SCAN, "page"], ["arrival_no"]), [*SCAN, "page"], "left")
+        links.join(first_arrivals, [*SCAN, "page"], "left")
         .withColumn("via", F.coalesce("ahead", "page"))
         .join(onward, [*SCAN, "via"], "left")
         .select(

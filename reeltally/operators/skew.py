@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A key is split at most about once for this many of its rows.
 SPLIT_ROWS_SETTING = "spark.reeltally.splitRows"
-DEFAULT_SPLIT_ROWS = 4096
+DEFAULT_SPLIT_ROWS = 512
 
 MAX_SPLIT_POINTS = 65_535
 _POINTS_PER_PARTITION = 15

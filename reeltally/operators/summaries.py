@@ -34,5 +34,8 @@ def top_gainers(gains: DataFrame, period: str, places: int = CHART_PLACES) -> Da
     Spark applies the limit in every task before the shuffle, so a period is never gathered whole.
     """
     ranking = Window.partitionBy(period).orderBy(F.desc("views_gained"), "video_id")
-    placed = gains.where(F.col("views_gained") > 0).withColumn("place", F.row_number().over(ranking))
-    return placed.where(F.col("place") <= places)
+    return (
+        gains.where(F.col("views_gained") > 0)
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+    )

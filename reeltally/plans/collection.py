@@ -1,7 +1,5 @@
 """Plans over the landed API responses."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs import collect
@@ -10,11 +8,10 @@ from reeltally.operators.playlists import playlist_entries, with_details
 from reeltally.operators.responses import PLAYLISTS, VIDEOS, latest_details, parse_responses
 from reeltally.reports import collection
 from reeltally.scratch import scratch_folder
+from reeltally.sources.console import report
 from reeltally.sources.tables import read_table
 from reeltally.sources.topics import FolderTopic
 
-logger = logging.getLogger(__name__)
-
 
 def _responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "playlist_pages"), read_table(spark, data_dir, "video_pages")
@@ -26,7 +23,7 @@ def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{folder}/video_counters")
     report_folder = f"{folder}/unanswered"
     collect.publish_entries(*_responses(spark, data_dir), topic, "all-runs", report_folder)
-    logger.info("Requests without a usable response are listed in %s", report_folder)
+    report(f"Requests without a usable response are listed in {report_folder}")
     return decode_with_exact_time(topic.read())
 
 
@@ -72,6 +69,11 @@ def api_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookup_quota_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many calls each run would save by looking up every video once, in batches."""
+    return collection.lookup_savings(read_table(spark, data_dir, "video_pages"))
+
+
 def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the videos added to or removed from each playlist between its complete scans."""
     return collection.playlist_changes(read_table(spark, data_dir, "playlist_pages"))

@@ -54,7 +54,8 @@ SELECT run_date, playlist_id,
             WHEN list_contains(tokens, next_token) THEN 'loop' ELSE 'broken' END AS status,
        coalesce(page_no, 0) AS pages, coalesce(entry_count, 0) AS entries,
        coalesce(len(tokens), 0) - coalesce(page_no, 0) AS unreached_pages
-FROM due LEFT JOIN asked USING (run_date, playlist_id) LEFT JOIN landed USING (run_date, playlist_id)
+FROM due
+LEFT JOIN asked USING (run_date, playlist_id) LEFT JOIN landed USING (run_date, playlist_id)
 LEFT JOIN ends USING (run_date, playlist_id) LEFT JOIN counted USING (run_date, playlist_id)
 """
 
@@ -80,6 +81,19 @@ FROM (SELECT *, bool_or(ok) OVER (PARTITION BY endpoint, run_date, request) AS e
 GROUP BY endpoint, run_date
 """
 
+LOOKUP_QUOTA_SAVINGS = """
+SELECT *, (videos + 49) // 50 AS calls_needed, 1 - calls_needed / calls AS share_saved
+FROM (
+    SELECT run_date, count(*) AS calls, count(DISTINCT requested_id) AS videos,
+           max(video_calls) AS most_calls_for_one_video
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY run_date, requested_id) AS video_calls
+        FROM video_pages
+    )
+    GROUP BY run_date
+)
+"""
+
 PLAYLIST_CHANGES = f"""
 WITH RECURSIVE {ENTRIES},
 sets AS (

@@ -1,6 +1,5 @@
 """Plans over the poll archive."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,9 @@ from reeltally.models.growth_shapes import cluster_growth_shapes
 from reeltally.operators.summaries import summarize_counters
 from reeltally.reports import growth, polls
 from reeltally.scratch import scratch_folder
+from reeltally.sources.console import report
 from reeltally.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "video_snapshots")
@@ -103,16 +101,16 @@ def approx_most_polled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, and estimate from them the videos polled per day, week and overall."""
+    """Estimate the videos polled per day, per week and overall, from stored daily sketches."""
     sketches = PolledVideoSketches(spark, scratch_folder(spark, "sketches"))
     sketches.update(_archive(spark, data_dir))
     return sketches.estimates()
 
 
 def view_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 9)) -> DataFrame:
-    """Forecast each video's views gained in the week after ``cutoff``, and log the error."""
+    """Forecast each video's views gained in the week after ``cutoff``, and report the error."""
     forecast = forecast_week(_archive(spark, data_dir), cutoff)
-    logger.info("Forecast from %s: %s", cutoff, forecast_errors(forecast))
+    report(f"Forecast from {cutoff}: {forecast_errors(forecast)}")
     return forecast
 
 

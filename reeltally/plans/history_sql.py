@@ -121,7 +121,8 @@ moments AS (
            count(*) * sum(y * y) - sum(y) * sum(y) AS yy
     FROM points GROUP BY video_id
 )
-SELECT video_id, n AS closes, xy / xx AS views_per_day, (xy / xx) * (xy / nullif(yy, 0)) AS r_squared
+SELECT video_id, n AS closes, xy / xx AS views_per_day,
+       (xy / xx) * (xy / nullif(yy, 0)) AS r_squared
 FROM moments WHERE n >= 7
 """
 
@@ -174,7 +175,8 @@ FROM (
 VIEW_MILESTONES = f"""
 WITH {POLLS},
 started AS (
-    SELECT *, first(views) OVER in_order AS first_views, first(observed_at) OVER in_order AS first_at
+    SELECT *, first(views) OVER in_order AS first_views,
+           first(observed_at) OVER in_order AS first_at
     FROM polls WHERE views IS NOT NULL
     WINDOW in_order AS (PARTITION BY video_id ORDER BY observed_at, msg_offset)
 )

@@ -51,7 +51,8 @@ donors AS (
     FROM polls GROUP BY video_id, poll_date
 )
 SELECT video_id, title, coalesce(s.views, d.views) AS views,
-       coalesce(s.comments, d.comments) AS comments, coalesce(s.likes, d.likes) AS likes, updated_at,
+       coalesce(s.comments, d.comments) AS comments, coalesce(s.likes, d.likes) AS likes,
+       updated_at,
        (s.views IS NULL AND d.views IS NOT NULL)::INT
            + (s.comments IS NULL AND d.comments IS NOT NULL)::INT
            + (s.likes IS NULL AND d.likes IS NOT NULL)::INT AS filled

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.jobs import daily, export, maintenance, warehouse
-from reeltally.operators.export_lines import newest_exported, parse_export_lines
+from reeltally.operators.export_lines import parse_export_lines, rejoin_split_records
 from reeltally.operators.messages import decode_snapshots
 from reeltally.operators.pruning import distinct_dates, is_among
 from reeltally.plans.workspace import copy_of_keyed_table, new_warehouse
-from reeltally.reports.stored import reconcile_with_export
+from reeltally.reports import exports
 from reeltally.schemas import STORED_COLUMNS
 from reeltally.scratch import scratch_folder
 from reeltally.sources.catalog import WarehouseTable
@@ -107,6 +107,15 @@ def catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_export(spark, data_dir).describe()
 
 
+def copy_export_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the keyed table as CSV, and copy that to a Parquet warehouse table elsewhere."""
+    exported = DatedFolder(spark, scratch_folder(spark, "export"))
+    export.export_table(_keyed_table(spark, data_dir), exported, console_rows=0)
+    table = new_warehouse(spark, file_format="parquet")
+    warehouse.publish_export(exported, table)
+    return table.read()
+
+
 def publish_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines of old exports into the warehouse twice, setting damaged lines aside."""
     lines = read_table(spark, data_dir, "export_lines")
@@ -126,8 +135,18 @@ def warehouse_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every video on which the keyed table and its exported files disagree."""
-    exported = newest_exported(parse_export_lines(read_table(spark, data_dir, "export_lines")))
-    return reconcile_with_export(read_table(spark, data_dir, "stored_videos"), exported)
+    lines = read_table(spark, data_dir, "export_lines")
+    return exports.reconcile(read_table(spark, data_dir, "stored_videos"), lines)
+
+
+def export_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size up each earlier export and flag those that stopped halfway."""
+    return exports.export_runs(read_table(spark, data_dir, "export_lines"))
+
+
+def recover_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the exported rows that a line break in the title spread over two lines."""
+    return rejoin_split_records(parse_export_lines(read_table(spark, data_dir, "export_lines")))
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

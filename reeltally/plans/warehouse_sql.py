@@ -2,9 +2,12 @@
 
 from reeltally.plans.shared_sql import DECODED, DETAILS, ENTRIES, counter, first_rows
 
-_LINE = "(?s)^" + ",".join([r'([^,"]*|"(?:[^"\\]|\\.)*")'] * 5) + "$"
+_FIELD = r'([^,"]*|"(?:[^"\\]|\\.)*")'
+_LINE = "(?s)^" + ",".join([_FIELD] * 5) + "$"
 
-_GOOD_LINES = rf"""
+
+def _good_lines(table: str) -> str:
+    return rf"""
 split AS (
     SELECT *, list_transform(
         [{", ".join(f"regexp_extract(line_text, '{_LINE}', {group})" for group in range(1, 6))}],
@@ -12,7 +15,7 @@ split AS (
             THEN regexp_replace(substr(field, 2, length(field) - 2), '\\(.)', '\1', 'gs')
             ELSE nullif(field, '') END
     ) AS fields
-    FROM export_lines WHERE regexp_full_match(line_text, '{_LINE}')
+    FROM {table} WHERE regexp_full_match(line_text, '{_LINE}')
 ),
 good_lines AS (
     SELECT fields[1] AS video_id, fields[2] AS title, {counter("fields[3]")} AS views,
@@ -25,6 +28,9 @@ good_lines AS (
       AND (comments IS NULL) = (fields[4] IS NULL) AND (likes IS NULL) = (fields[5] IS NULL)
 )"""
 
+
+_GOOD_LINES = _good_lines("export_lines")
+
 PUBLISH_TO_WAREHOUSE = f"""
 WITH {_GOOD_LINES} SELECT video_id, title, views, comments, likes, updated_at FROM good_lines
 """
@@ -56,6 +62,32 @@ WITH compared AS (
 SELECT * FROM compared WHERE differing IS DISTINCT FROM ''
 """
 
+EXPORT_RUN_AUDIT = f"""
+WITH {_GOOD_LINES},
+dated AS (
+    SELECT *, try_cast(regexp_extract(file_path, 'updated_at=([^/]*)/', 1) AS DATE) AS folder_date
+    FROM export_lines
+)
+SELECT *, videos < max(videos) OVER (ORDER BY export_date) AS is_short
+FROM (
+    SELECT dated.written_at::DATE AS export_date, count(*) AS lines,
+           count(*) - count(video_id) AS bad_lines, count(DISTINCT video_id) AS videos,
+           max(folder_date) AS newest_date
+    FROM dated LEFT JOIN good_lines USING (file_path, line_no) GROUP BY export_date
+)
+"""
+
+RECOVER_SPLIT_RECORDS = rf"""
+WITH rejoined AS (
+    SELECT a.* REPLACE (a.line_text || chr(10) || b.line_text AS line_text)
+    FROM export_lines a JOIN export_lines b
+      ON b.file_path = a.file_path AND b.line_no = a.line_no + 1
+    WHERE regexp_full_match(a.line_text, '(?s)({_FIELD},)*"(?:[^"\\]|\\.)*\\?')
+),
+{_good_lines("rejoined")}
+SELECT file_path, line_no, video_id, title, views, comments, likes, updated_at FROM good_lines
+"""
+
 EXPORT_APPEND_RUNS = """
 SELECT video_id, title, views, comments, likes, updated_at, count(*) AS copies
 FROM stored_videos

@@ -49,6 +49,22 @@ def response_health(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
+def lookup_savings(video_responses: DataFrame, ids_per_call: int = 50) -> DataFrame:
+    """Compare each run's video calls with those needed to ask for every video once, in batches."""
+    calls, needed = F.col("calls"), F.ceil(F.col("videos") / ids_per_call)
+    return (
+        video_responses.groupBy("run_date", "requested_id")
+        .agg(F.count("*").alias("calls"))
+        .groupBy("run_date")
+        .agg(
+            F.sum(calls).alias("calls"),
+            F.count("*").alias("videos"),
+            F.max(calls).alias("most_calls_for_one_video"),
+        )
+        .withColumns({"calls_needed": needed, "share_saved": 1 - needed / calls})
+    )
+
+
 def scan_audit(watched: DataFrame, playlist_responses: DataFrame) -> DataFrame:
     """Say for every run whether each playlist that was due was read to its last page."""
     # One element per day on which a run took place.
@@ -101,8 +117,8 @@ def uncollected_videos(playlist_responses: DataFrame, video_responses: DataFrame
         .when(~F.col("answered"), "failed")
         .when(F.col("position") == 0, "not_returned")
     )
-    judged = listed.join(lookups, keys, "left").select(*listed.columns, cause.alias("cause"))
-    return judged.dropna(subset=["cause"])
+    explained = listed.join(lookups, keys, "left").select(*listed.columns, cause.alias("cause"))
+    return explained.dropna(subset=["cause"])
 
 
 def playlist_changes(playlist_responses: DataFrame) -> DataFrame:
@@ -119,16 +135,17 @@ def playlist_changes(playlist_responses: DataFrame) -> DataFrame:
         F.lead("run_date").over(runs).alias("run_after"),
     )
 
-    def comparison(earlier: str, later: str, if_alone: str) -> Column:
+    def comparison(earlier: str, later: str, in_later: bool) -> Column:
         return F.struct(
             F.col(earlier).alias("previous_run_date"),
             F.col(later).alias("run_date"),
-            F.lit(if_alone == "added").alias("in_later"),
+            F.lit(in_later).alias("in_later"),
         )
 
     # An entry takes part in two comparisons: with the scan before its own and with the one after.
     comparisons = F.array(
-        comparison("run_before", "run_date", "added"), comparison("run_date", "run_after", "removed")
+        comparison("run_before", "run_date", in_later=True),
+        comparison("run_date", "run_after", in_later=False),
     )
     change_kind = F.when(F.bool_and("in_later"), "added").when(~F.bool_or("in_later"), "removed")
     return (
@@ -191,7 +208,10 @@ def playlist_groups(playlist_responses: DataFrame, at_least: int = MIN_SHARED_VI
     sizes = (
         grouped.unionByName(group_videos.drop("playlist_id"), allowMissingColumns=True)
         .groupBy("group_id")
-        .agg(F.count("playlist_id").alias("playlists"), F.count_distinct("video_id").alias("videos"))
+        .agg(
+            F.count("playlist_id").alias("playlists"),
+            F.count_distinct("video_id").alias("videos"),
+        )
     )
     sized = lookup(grouped, sizes, ["group_id"], spread_by=["playlist_id"])
     return sized.select("playlist_id", "group_id", "playlists", "videos")

@@ -28,7 +28,8 @@ def _days() -> WindowSpec:
 
 def _calendar_days(first: int, last: int) -> WindowSpec:
     """The video's rows from ``first`` to ``last`` calendar days relative to the row's own."""
-    return Window.partitionBy("video_id").orderBy(F.unix_date("poll_date")).rangeBetween(first, last)
+    by_day_number = Window.partitionBy("video_id").orderBy(F.unix_date("poll_date"))
+    return by_day_number.rangeBetween(first, last)
 
 
 def _days_since_previous() -> Column:

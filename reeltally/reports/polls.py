@@ -25,6 +25,7 @@ def counter_falls(snapshots: DataFrame) -> DataFrame:
         timed_polls(snapshots).drop("title"),
         ["video_id"],
         POLL_ORDER,
+        drop_copies=True,
         **{f"previous_{name}": previous(F.col(name)) for name in COUNTERS},
     )
     steps = (
@@ -35,7 +36,6 @@ def counter_falls(snapshots: DataFrame) -> DataFrame:
         )
         for name in COUNTERS
     )
-    # A repeated row equals its copy just before it, so it never shows as a second fall.
     return (
         polls.select("msg_offset", "video_id", "observed_at", F.inline(F.array(*steps)))
         .where(F.col("new_value") < F.col("previous_value"))
@@ -77,28 +77,25 @@ def _title_runs(snapshots: DataFrame) -> DataFrame:
     """Find the runs of equal titles within each slice of a video's polls, numbered from 1."""
     in_slice = ["video_id", "slice_no"]
     in_order = Window.partitionBy(*in_slice).orderBy(*POLL_ORDER)
-
-    def differs_from_previous(name: str) -> Column:
-        return ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
-
+    whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     polls = timed_polls(snapshots, "title").select("video_id", *POLL_ORDER, "title")
-    # A repeated row follows its copy directly, so it neither starts a run nor counts as a poll.
-    marked = cut_into_slices(polls, ["video_id"], POLL_ORDER).withColumns(
-        {"starts_run": differs_from_previous("title"), "is_poll": differs_from_previous("msg_offset")}
+    starts = (
+        cut_into_slices(polls, ["video_id"], POLL_ORDER)
+        .distinct()
+        .select(
+            "*",
+            F.lag("title").over(in_order).alias("old_title"),
+            F.row_number().over(in_order).alias("poll_no"),
+            F.count("*").over(whole_slice).alias("slice_polls"),
+        )
+        .where(~F.col("title").eqNullSafe(F.col("old_title")))
     )
-    whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = marked.withColumns(
-        {
-            "poll_no": F.count_if("is_poll").over(in_order),
-            "poll_after_slice": F.count_if("is_poll").over(whole_slice) + 1,
-        }
-    ).where("starts_run")
-    next_start = F.coalesce(F.lead("poll_no").over(in_order), "poll_after_slice")
+    next_start = F.coalesce(F.lead("poll_no").over(in_order), F.col("slice_polls") + 1)
     return starts.select(
         *in_slice,
         F.row_number().over(in_order).alias("run_no"),
         "title",
-        F.lag("title").over(in_order).alias("old_title"),
+        "old_title",
         F.col("observed_at").alias("valid_from"),
         F.lead("observed_at").over(in_order).alias("valid_to"),
         (next_start - F.col("poll_no")).alias("polls"),

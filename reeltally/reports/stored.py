@@ -1,4 +1,4 @@
-"""What the keyed table holds, and where it disagrees with the archive or its exports."""
+"""What the keyed table holds, and where it disagrees with the archive."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,33 +112,6 @@ def counter_quantiles(
     return estimates.select(F.col("column_name").alias("counter"), "pct", "n", "estimate")
 
 
-def reconcile_with_export(stored: DataFrame, exported: DataFrame) -> DataFrame:
-    """List the videos on which the table and its export, one row per video, disagree.
-
-    Old exports dropped the outer spaces of titles, so those are not compared.
-    """
-    compared = ("title", *COUNTERS, "updated_at")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        trimmed = rows.withColumn("title", F.trim("title"))
-        return trimmed.select("video_id", F.struct(*compared).alias(name))
-
-    ours, theirs = F.col("stored"), F.col("exported")
-    status = (
-        F.when(theirs.isNull(), "not_exported")
-        .when(ours.isNull(), "not_stored")
-        .when(ours != theirs, "different")
-    )
-    names = (F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in compared)
-    differing = F.when(ours != theirs, F.concat_ws(",", *names))
-    return (
-        side(stored, "stored")
-        .join(side(exported, "exported"), "video_id", "full")
-        .select("video_id", status.alias("status"), differing.alias("differing"))
-        .dropna(subset=["status"])
-    )
-
-
 def lost_first_messages(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Find videos that were polled but never stored, stored without a date, or stored days late."""
     days = (

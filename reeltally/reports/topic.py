@@ -1,6 +1,7 @@
 """The health of the topic: damaged and resent messages, schema drift and delays."""
 
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +54,7 @@ def daily_quality(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Count the field names and JSON types that occur, and mark those the format expects."""
-    expected_types = F.create_map(*(F.lit(word) for pair in MESSAGE_FIELDS.items() for word in pair))
+    expected_types = F.create_map(*map(F.lit, chain.from_iterable(MESSAGE_FIELDS.items())))
     expected_type = F.try_element_at(expected_types, F.col("field_name"))
     return (
         decode_messages(messages)

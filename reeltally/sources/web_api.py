@@ -122,7 +122,7 @@ def _fetch(
     ids_per_call: int,
     parameters_for: Callable[[str], Mapping[str, str]],
 ) -> DataFrame:
-    """Ask once for each distinct value of ``ids``. An attempt's ``subject`` is what it asked for."""
+    """Ask once for each distinct value of ``ids``; ``subject`` is what an attempt asked for."""
 
     def attempts(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         client = _Client(api, resource)

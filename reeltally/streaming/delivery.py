@@ -53,7 +53,7 @@ def tail(
 
 
 class FanOut(StreamJob):
-    """Decodes the topic once and feeds every row both to a table and to the caller's ``write_rows``.
+    """Decodes the topic once and feeds every row to a table and to the caller's ``write_rows``.
 
     The table gets each row exactly once. An error in ``write_rows`` fails the batch, so the routine
     gets each row at least once.

@@ -11,7 +11,8 @@ from reeltally.sources.tables import TABLE_SCHEMAS, table_path
 from tests import builders
 from tests.builders import at, day, response
 
-_IDS = ["hot"] * 10 + ["a", "A", "a ", '"a"', "", "\N{PEAR}", "\N{FULLWIDTH TILDE}", *"bcdefghijklm"]
+_AWKWARD_IDS = ["a", "A", "a ", '"a"', "", "\N{PEAR}", "\N{FULLWIDTH TILDE}"]
+_IDS = ["hot"] * 10 + [*_AWKWARD_IDS, *"bcdefghijklm"]
 _TITLES = builders.AWKWARD_TITLES[:-1]
 _PLAYLISTS = [f"p{number}" for number in range(14)]
 _RUNS = [day(0), day(1), day(3)]
@@ -64,7 +65,8 @@ def _playlist_pages(random: Random) -> list[tuple]:
         nearby = ["hot", None, *_IDS[9 + number : 12 + number + number % 2], f"own{number}"]
         entries = random.choices(nearby, k=random.randrange(4))
         body = builders.playlist_body(entries, random.choice([None, None, *_TOKENS]))
-        rows.append(_attempt(random, _PLAYLISTS[number], random.choice([None, None, *_TOKENS]), body))
+        token = random.choice([None, None, *_TOKENS])
+        rows.append(_attempt(random, _PLAYLISTS[number], token, body))
     return builders.numbered(rows)
 
 
@@ -132,9 +134,12 @@ def _stored_videos(random: Random) -> list[tuple]:
 def _export_lines(random: Random) -> list[tuple]:
     folders = ["2024-03-10", "2024-03-01", "2024-02-30", "__HIVE_DEFAULT_PARTITION__"]
     ids = ["a", "a ", "hot", "s1", "s2", "s3", '""', '"\\"a\\""', ""]
-    titles = ["t", "", '""', "null", " padded ", '"a, b"', '"q\\"\\\\"', "b\\", '"cut', 'a"b', "a,b"]
+    titles = ["t", "", '""', "null", " padded ", '"a, b"', '"q\\"\\\\"', "b\\"]
+    titles += ['"cut', 'a"b', "a,b"]
     counters = ["1", "10", "10", "0", "", "-1", '"9"'] * 3 + ['""', "+1", " 1", "9" * 20]
-    return [
+    split = ['s4,"two', 'lines, \\"here\\"",1,2,3', 's5,"cut', 's6,"', '",,,', 's7,"a', 'b",x,2,3']
+    split_lines = [("export/split.csv", number, at(), text) for number, text in enumerate(split, 1)]
+    return split_lines + [
         (
             f"export/updated_at={random.choice(folders)}/part-{random.randrange(3)}.csv",
             line_no,

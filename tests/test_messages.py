@@ -12,8 +12,8 @@ from reeltally.operators.messages import (
     decode_messages,
     decode_with_exact_time,
     encode_messages,
-    judge_messages,
     rejected_messages,
+    validate_messages,
 )
 from reeltally.reports.topic import field_census
 from tests.builders import at, frame, message, messages, snapshot, snapshots
@@ -31,7 +31,8 @@ def test_only_one_whole_utf8_object_is_an_object(spark):
         *(None, b"", b" ", b"null", b"42", b'"text"', b'[{"VIDEO_ID": "v"}]', b'{"VIDEO_ID": "v"'),
         *(b'{"VIDEO_ID": "v"} x', b"{}{}", b"{},{}", b"{}]}", b"{},", b'{"VIDEO_ID": "v",}'),
         *(b"{'VIDEO_ID': 'v'}", b'{"VIEWS": NaN}', b'{"VIEWS": 007}', b'{"X": "\\q"}'),
-        *(b'{"VIDEO_ID": "\xff"}', b'{"VIDEO_ID": "v", "TITLE": "raw\ttab"}', "{}".encode("utf-16")),
+        *(b'{"VIDEO_ID": "\xff"}', b'{"VIDEO_ID": "v", "TITLE": "raw\ttab"}'),
+        "{}".encode("utf-16"),
     ]
     assert_decodes(spark, "is_object", dict.fromkeys(good, True) | dict.fromkeys(damaged, False))
     assert_decodes(spark, "video_id", dict.fromkeys(damaged))
@@ -73,13 +74,12 @@ def test_poll_times_are_cut_to_seconds_and_have_no_zone(spark):
 
 def test_message_format(spark):
     rows = [snapshot(1, "a", 2**40, at(9000.5)), snapshot(2, "b", None, at(1), title=None)]
-    first = '"TITLE":"t","VIEWS":1099511627776,"COMMENTS":2,"LIKES":3,"DATE":"2024-03-10 02:30:00.500000"'
-    second = '"TITLE":null,"VIEWS":null,"COMMENTS":2,"LIKES":3,"DATE":"2024-03-10 00:00:01"'
+    template = '{"VIDEO_ID":"%s","TITLE":%s,"VIEWS":%s,"COMMENTS":2,"LIKES":3,"DATE":"%s"}'
     assert_rows(
         encode_messages(snapshots(spark, rows)),
         [
-            (b"a", f'{{"VIDEO_ID":"a",{first}}}'.encode()),
-            (b"b", f'{{"VIDEO_ID":"b",{second}}}'.encode()),
+            (b"a", (template % ("a", '"t"', 2**40, "2024-03-10 02:30:00.500000")).encode()),
+            (b"b", (template % ("b", "null", "null", "2024-03-10 00:00:01")).encode()),
         ],
     )
 
@@ -98,10 +98,10 @@ def test_decoding_undoes_encoding(spark, videos):
 
 def test_only_a_missing_id_rejects_a_message(spark):
     values = [None, b"oops", b'{"VIDEO_ID": null}', b'{"VIDEO_ID": "", "VIEWS": "many"}']
-    judged = judge_messages(messages(spark, *values))
-    assert_rows(accepted_snapshots(judged), [(3, "", None, None, None, None, None)])
+    validated = validate_messages(messages(spark, *values))
+    assert_rows(accepted_snapshots(validated), [(3, "", None, None, None, None, None)])
     assert_rows(
-        rejected_messages(judged).select("msg_value", "reason"),
+        rejected_messages(validated).select("msg_value", "reason"),
         zip(values, ["null_value", "not_a_json_object", "no_video_id"]),
     )
 

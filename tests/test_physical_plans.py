@@ -42,5 +42,6 @@ def test_a_daily_chart_is_cut_to_ten_before_the_shuffle(executed):
 
 
 def test_the_search_for_a_slice_stays_in_generated_code(executed):
-    steps = [line for line in executed(history.counter_regressions).splitlines() if "found#" in line]
+    operators = executed(history.counter_regressions).splitlines()
+    steps = [line for line in operators if "found#" in line]
     assert steps and all("*(" in line for line in steps)

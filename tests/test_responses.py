@@ -1,5 +1,6 @@
 """Parsing responses and following page tokens. The damaged bodies are made up for these tests."""
 
+import json
 from random import Random
 
 import pytest
@@ -71,11 +72,11 @@ def test_a_chain_has_no_length_limit(spark):
 
 
 def test_unusable_responses_are_quarantined_once_and_odd_items_keep_their_place(spark, tmp_path):
-    odd_items = '{"items": [1, null, [], {"contentDetails": 5}, {"contentDetails": {"videoId": "v"}}]}'
+    odd_items = [1, None, [], {"contentDetails": 5}, {"contentDetails": {"videoId": "v"}}]
     bad_bodies = [None, "<html>", "{}", '{"items": {}}', '{"items": "[]"}', '{"items": []} x']
     landed = playlist_responses(
         spark,
-        response("p", odd_items),
+        response("p", json.dumps({"items": odd_items})),
         response("p", None, status=None),
         response("p", playlist_body(["v"]), status=503),
         *(response("p", body) for body in bad_bodies),

@@ -52,7 +52,7 @@ def test_a_keyed_table_keeps_rows_exactly_and_never_changes_them(spark, keyed_ta
     videos = awkward_videos()
     load_table(stored(spark, videos[:2]), keyed_table)
     load_table(stored(spark, videos), keyed_table)
-    polls = [snapshot(1, "a", 9), snapshot(3, "new", 7, at(0)), snapshot(2, "new", None, at(days=1))]
+    polls = [snapshot(1, "a", 9), snapshot(3, "new", 7), snapshot(2, "new", None, at(days=1))]
     for _ in range(2):
         backfill(snapshots(spark, [*polls, snapshot(4, None)]), keyed_table)
     assert_rows(keyed_table.read(), [*videos, ("new", "t", None, 2, 3, day(1))])
@@ -122,7 +122,8 @@ def test_kafka_options_and_offsets(spark):
             "partition int, offset bigint, key binary, value binary, topic string, "
             "timestamp timestamp, timestampType int"
         )
-        return frame(spark, [(*place, None, b"{}", "counters", at(), 0) for place in places], schema)
+        rows = [(*place, None, b"{}", "counters", at(), 0) for place in places]
+        return frame(spark, rows, schema)
 
     converted = topic.as_messages(records((0, 5), (1, 5), (0, 6)))
     assert converted.dtypes == messages(spark).dtypes

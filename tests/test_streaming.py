@@ -31,7 +31,9 @@ from tests.builders import (
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.failures import fail_once
 
-BATCH, UPSERT, REPLACE = (BatchTable, "append"), (VersionedTable, "upsert"), (VersionedTable, "replace")
+BATCH = BatchTable, "append"
+UPSERT = VersionedTable, "upsert"
+REPLACE = VersionedTable, "replace"
 
 
 @pytest.fixture

@@ -65,7 +65,8 @@ def test_an_export_keeps_text_exactly_and_a_rerun_leaves_one_copy(table, export,
 def test_records_have_five_fields_and_no_header(spark, export):
     export.write(stored(spark, [("v", 'a, "b"', 120, None, 7, day(0))]))
     (file,) = files_of(export)
-    assert (file.parent.name, file.read_text()) == ("updated_at=2024-03-10", 'v,"a, ""b""",120,,7\n')
+    assert file.parent.name == "updated_at=2024-03-10"
+    assert file.read_text() == 'v,"a, ""b""",120,,7\n'
 
 
 def test_appending_leaves_earlier_files_alone(table, export):
@@ -113,7 +114,7 @@ def test_the_description_comes_from_the_catalog(table, export, warehouse):
     assert_rows(warehouse.describe().replace(f"file://{export.path}", storage[-1]), described)
 
 
-def test_an_export_can_be_copied_to_a_warehouse_elsewhere(spark, table, export, warehouse, tmp_path):
+def test_an_export_is_copied_to_a_warehouse_elsewhere(spark, table, export, warehouse, tmp_path):
     export_table(table, export, console_rows=0)
     files = DatedFolder(spark, str(tmp_path / "else where's"), "parquet")
     elsewhere = WarehouseTable(files, warehouse.database, "copied")

@@ -73,7 +73,8 @@ def test_a_run_lands_every_attempt_and_a_rerun_makes_no_calls(spark, tmp_path):
     fetch_run(replace(API, tasks=2), watched, RUN, landing)
     fetch_run(replace(API, key="refused"), watched, RUN, landing)
 
-    pages, lookups = (read_table(spark, landing.path, f"{of}_pages") for of in ("playlist", "video"))
+    pages = read_table(spark, landing.path, "playlist_pages")
+    lookups = read_table(spark, landing.path, "video_pages")
     assert_rows(
         pages.groupBy("playlist_id").count(),
         [("shaky", 4), ("looping", 2), ("down", API.attempts), ("deleted", 1)],
