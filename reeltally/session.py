@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches repeat the same plans. They reuse generated code only if it fits in the cache
+    # and each stream does not get a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
