@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.jobs import collect, daily, export, warehouse
 from reeltally.jobs.topic import replay_topic
 from reeltally.plans.index import all_plans
-from reeltally.schemas import STORED_VIDEO, WATCHED_PLAYLIST
+from reeltally.schemas import WATCHED_PLAYLIST
 from reeltally.session import build_session
 from reeltally.sources.catalog import WarehouseTable
 from reeltally.sources.console import report, show_preview
@@ -101,8 +101,8 @@ class _Run:
     def export(self) -> DatedFolder:
         return DatedFolder(self.spark, self.args.export)
 
-    def warehouse(self, schema: str = STORED_VIDEO) -> WarehouseTable:
-        files = DatedFolder(self.spark, self.args.warehouse, self.args.format, schema)
+    def warehouse(self) -> WarehouseTable:
+        files = DatedFolder(self.spark, self.args.warehouse, self.args.format)
         return WarehouseTable(files, self.args.database, self.args.name)
 
     def deliver(self, result: DataFrame) -> None:
@@ -169,10 +169,8 @@ def _publish(run: _Run) -> None:
 def _load_lines(run: _Run) -> None:
     """Load old, appended exports into the warehouse line by line, setting damaged lines aside."""
     lines, quarantine = read_export_lines(run.spark, run.args.export), f"{run.args.state}/bad_lines"
-    if run.args.compact:
-        warehouse.compact_lines(lines, run.warehouse(warehouse.COMPACTED_VIDEO), quarantine)
-    else:
-        warehouse.publish_lines(lines, run.warehouse(), quarantine)
+    load = warehouse.compact_lines if run.args.compact else warehouse.publish_lines
+    load(lines, run.warehouse(), quarantine)
 
 
 def _query(run: _Run) -> None:

@@ -18,7 +18,7 @@ from reeltally.sources.catalog import WarehouseTable
 from reeltally.sources.dated_folders import DatedFolder
 from reeltally.sources.folders import append_missing
 
-COMPACTED_VIDEO = STORED_VIDEO.replace("updated_at", "copies bigint, updated_at")
+COMPACTED_VIDEO = f"{STORED_VIDEO}, copies bigint"
 
 # The smallest struct is the most viewed video: known views first, then more views, then by id.
 _DAILY_TOTALS = """
@@ -51,7 +51,10 @@ def publish_lines(lines: DataFrame, warehouse: WarehouseTable, quarantine: str)
 
 
 def compact_lines(lines: DataFrame, warehouse: WarehouseTable, quarantine: str) -> None:
-    """Load each video's newest line into an empty table of ``COMPACTED_VIDEO`` rows."""
+    """Load each video's newest good line into a new table, and quarantine the damaged lines.
+
+    A table of ``COMPACTED_VIDEO`` rows also records how many ``copies`` each video had.
+    """
     _load(lines, newest_exported, warehouse, quarantine)
 
 

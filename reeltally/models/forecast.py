@@ -7,7 +7,7 @@ trains on earlier weeks whose outcome was already known on the cutoff date.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.counters import array_median
@@ -18,7 +18,7 @@ from reeltally.models.regression import (
     held_out_errors,
     log_count,
 )
-from reeltally.operators.snapshots import daily_closes
+from reeltally.operators.snapshots import series_gain, view_series
 from reeltally.scratch import materialize
 
 WEEK = 7
@@ -38,31 +38,27 @@ def _weekly_examples(snapshots: DataFrame, cutoff: date) -> DataFrame:
     end = F.lit(cutoff + timedelta(WEEK + 1)).cast("timestamp_ntz")
     polls = snapshots.where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
 
-    days = Window.partitionBy("video_id").orderBy("day")
-    rise = F.col("views").cast("double") - F.lag("views").over(days)
-    pace = rise / (F.col("day") - F.lag("day").over(days))
+    def week_gain(from_day: int) -> Column:
+        gain = series_gain("as_of", from_day, from_day + WEEK)
+        return F.when(gain < 0, 0).otherwise(gain)
 
-    def gain(from_day: int, to_day: int) -> Column:
-        first, last = (F.max("views").over(days.rangeBetween(at, at)) for at in (from_day, to_day))
-        return F.when(last < first, 0).otherwise(F.try_subtract(last, first))
-
-    def typical_pace(count: int) -> Column:
-        recent = F.collect_list("pace").over(days.rangeBetween(1 - count, 0))
-        return array_median(recent).alias(f"pace_{count}")
+    def typical_pace(days: int) -> Column:
+        return array_median(F.array_compact(F.slice("daily_gains", 1, days))).alias(f"pace_{days}")
 
+    newest_first = (series_gain("as_of", -age - 1, -age) for age in range(max(_PACE_DAYS)))
     return (
-        daily_closes(polls)
-        .withColumn("day", F.unix_date("poll_date"))
-        .withColumn("pace", pace)
+        view_series(polls)
+        .withColumn("as_of", F.explode(F.lit(as_of_dates)))
+        .withColumn("daily_gains", F.array(*newest_first))
         .select(
             "video_id",
-            F.col("poll_date").alias("as_of"),
-            gain(-2 * WEEK, -WEEK).alias("earlier_gain"),
-            gain(-WEEK, 0).alias("last_gain"),
-            gain(0, WEEK).alias("actual_gain"),
+            "as_of",
+            week_gain(-2 * WEEK).alias("earlier_gain"),
+            week_gain(-WEEK).alias("last_gain"),
+            week_gain(0).alias("actual_gain"),
             *map(typical_pace, _PACE_DAYS),
         )
-        .where(F.col("as_of").isin(as_of_dates) & F.col("last_gain").isNotNull())
+        .dropna(subset=["last_gain"])
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EXAMPLES_PER_FEATURE = 10
-_RIDGE = 1e-4
+_RIDGE = 0.01
+_ORDINARY_MISS = 0.2
 
 # The logarithm of the largest 64-bit count, rounded up.
 _MAX_LOG_COUNT = 44.0
@@ -42,16 +43,23 @@ def from_log_count(value: Column) -> Column:
 def fit_linear(examples: DataFrame, features: Sequence[Column], target: Column) -> Column | None:
     """Fit a ridge regression and return it as an expression of the same ``features``.
 
-    The normal equations need one pass over the examples, and the expression runs in generated code.
-    Returns None if there are too few examples to learn from.
+    It is fitted twice, the second time with less weight on the examples that the first fit missed
+    by far, so that a few viral videos do not bend it. Each fit is one pass over the examples.
+    Returns None if there are too few of them to learn from.
     """
     if examples.count() < _EXAMPLES_PER_FEATURE * len(features):
         return None
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    training = examples.select(vector.alias("features"), target.alias("label"))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    vector = array_to_vector(F.array(*features)).alias("features")
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+
+    def fit(weight: Column) -> Column:
+        weighted = examples.select(vector, target.alias("label"), weight.alias("weight"))
+        model = regression.fit(weighted)
+        terms = (feature * float(slope) for feature, slope in zip(features, model.coefficients))
+        return sum(terms, F.lit(model.intercept))
+
+    miss = F.abs(target - fit(F.lit(1.0)))
+    return fit(1 / F.greatest(miss, F.lit(_ORDINARY_MISS)))
 
 
 def held_out_errors(rows: DataFrame, actual: Column, model: Column, plain: Column) -> Errors:

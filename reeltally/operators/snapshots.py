@@ -47,6 +47,21 @@ def daily_closes(
     return last_per_key(polls, keys, POLL_ORDER, **aggregates).select(*keys, *columns, *aggregates)
 
 
+def view_series(snapshots: DataFrame) -> DataFrame:
+    """Give each video ``views_by_date``, a map with one entry per day on which it has a close."""
+    views_by_date = F.map_from_entries(F.collect_list(F.struct("poll_date", "views")))
+    return daily_closes(snapshots).groupBy("video_id").agg(views_by_date.alias("views_by_date"))
+
+
+def series_gain(origin: str, from_day: int, to_day: int) -> Column:
+    """Return the rise in ``views_by_date`` between two days counted from the date ``origin``.
+
+    It is null unless the video has a close on exactly those days.
+    """
+    start, end = (f"views_by_date[date_add({origin}, {day})]" for day in (from_day, to_day))
+    return F.expr(f"try_subtract({end}, {start})")
+
+
 def merge_newest(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Upsert each video's newest poll into the stored rows, unless the stored date is later.
 

@@ -3,16 +3,17 @@
 One video can hold a third of the archive, so none of them puts a whole video in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.counters import order_of_magnitude
 from reeltally.functions.times import seconds_between
 from reeltally.operators.ordered import cut_into_slices, previous, with_running
+from reeltally.operators.pruning import narrow_to
 from reeltally.operators.rows import first_per_key
 from reeltally.operators.sketches import frequent_items
 from reeltally.operators.skew import lookup
-from reeltally.operators.snapshots import POLL_ORDER, daily_closes, timed_polls
+from reeltally.operators.snapshots import POLL_ORDER, series_gain, timed_polls, view_series
 from reeltally.schemas import COUNTERS
 from reeltally.scratch import materialize
 
@@ -151,22 +152,13 @@ def title_change_effect(snapshots: DataFrame) -> DataFrame:
             F.col("title").alias("new_title"),
         )
     )
-    # One entry per day on which the video was polled.
-    views_by_date = F.map_from_entries(F.collect_list(F.struct("poll_date", "views")))
-    series = daily_closes(snapshots).groupBy("video_id").agg(views_by_date.alias("views_by_date"))
-
-    def gain(from_day: int, to_day: int) -> Column:
-        start, end = (
-            F.try_element_at("views_by_date", F.date_add("change_date", day))
-            for day in (from_day, to_day)
-        )
-        return F.try_subtract(end, start)
-
-    before, after = F.col("gain_before"), F.col("gain_after")
+    retitled = narrow_to(snapshots, changes.select("video_id").distinct(), ["video_id"])
+    before, after = series_gain("change_date", -8, -1), series_gain("change_date", 0, 7)
     return (
-        lookup(changes, series, ["video_id"], spread_by=["version_no"], how="left")
-        .select(*changes.columns, gain(-8, -1).alias("gain_before"), gain(0, 7).alias("gain_after"))
+        lookup(changes, view_series(retitled), ["video_id"], spread_by=["version_no"], how="left")
+        .withColumns({"gain_before": before, "gain_after": after})
         .withColumn("lift", F.when(before > 0, after / before))
+        .drop("views_by_date")
     )
 
 

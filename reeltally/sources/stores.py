@@ -64,10 +64,11 @@ class SegmentLog:
 
     def stream(self) -> DataFrame:
         """Read the log as a stream. A micro-batch takes whole segments, so order is kept."""
+        make_folder(self.spark, self.path)
+        # By default the source would skip a segment that is much older than the newest one.
         return self._load(self.spark.readStream.option("maxFileAge", "36500d"))
 
     def _load(self, reader) -> DataFrame:
-        make_folder(self.spark, self.path)
         return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def _segments(self) -> list[str]:

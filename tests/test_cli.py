@@ -66,7 +66,7 @@ def test_loading_old_exports(spark, run, tmp_path):
     folder.mkdir(parents=True)
     (folder / "part.csv").write_text('v,old,1,0,0\nv,"a, b",7,0,0\n')
     assert run("load-lines @export @warehouse @state --database test_cli --compact") == 0
-    assert_rows(spark.table("test_cli.videos"), [(*VIDEO[:-1], 2, day(0))])
+    assert_rows(spark.table("test_cli.videos"), [VIDEO])
 
 
 def test_a_plan_runs_on_a_landing_folder(run, tmp_path, capsys):

@@ -3,6 +3,7 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.jobs.maintenance import load_table
 from reeltally.plans import streams, streams_sql
@@ -108,6 +109,20 @@ def test_a_following_job_stops_at_its_time_limit(spark, topic, tmp_path):
     assert time.monotonic() - started < 30 and not spark.streams.active
 
 
+def test_a_batch_that_the_time_limit_cuts_short_is_done_by_the_next_run(
+    spark, topic, send, tmp_path
+):
+    class StuckTable(FolderTable):
+        def insert_missing(self, rows):
+            rows.sparkSession.range(10**13).agg(F.sum(F.hash("id") % 2)).collect()
+
+    folder, path = str(tmp_path / "job"), str(tmp_path / "videos")
+    send(message("a"))
+    assert not ingest.ingest(spark, topic, StuckTable(spark, path), folder, time_limit=2)
+    assert ingest.ingest(spark, topic, FolderTable(spark, path), folder)
+    assert_rows(FolderTable(spark, path).read().select("video_id"), [("a",)])
+
+
 def test_the_archive_resumes_without_reading_finished_messages(spark, topic, send, tmp_path):
     job = ingest.SnapshotArchive(spark, str(tmp_path / "job"))
     send(message(), message())
