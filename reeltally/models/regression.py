@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EXAMPLES_PER_FEATURE = 10
-_RIDGE = 0.01
 _ORDINARY_MISS = 0.2
 
+# The ridge penalty weighs as much as this many examples, so it fades as the examples grow.
+_RIDGE_EXAMPLES = 2
+
 # The logarithm of the largest 64-bit count, rounded up.
 _MAX_LOG_COUNT = 44.0
 
@@ -47,10 +49,13 @@ def fit_linear(examples: DataFrame, features: Sequence[Column], target: Column)
     by far, so that a few viral videos do not bend it. Each fit is one pass over the examples.
     Returns None if there are too few of them to learn from.
     """
-    if examples.count() < _EXAMPLES_PER_FEATURE * len(features):
+    count = examples.count()
+    if count < _EXAMPLES_PER_FEATURE * len(features):
         return None
     vector = array_to_vector(F.array(*features)).alias("features")
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    regression = LinearRegression(
+        solver="normal", regParam=_RIDGE_EXAMPLES / count, weightCol="weight"
+    )
 
     def fit(weight: Column) -> Column:
         weighted = examples.select(vector, target.alias("label"), weight.alias("weight"))
