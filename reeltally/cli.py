@@ -11,8 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import collect, daily, export, warehouse
-from reeltally.jobs.topic import replay_topic
+from reeltally.jobs import collect, daily, export, maintenance, warehouse
+from reeltally.jobs.topic import archive_messages, read_archive, replay_topic, republish_snapshots
 from reeltally.plans.index import all_plans
 from reeltally.schemas import WATCHED_PLAYLIST
 from reeltally.session import build_session
@@ -53,6 +53,8 @@ _OPTIONS = {
     "--state": dict(required=True, help="folder for progress, quarantines and reports"),
     "--time-limit": dict(type=float, default=DEFAULT_TIME_LIMIT, help="seconds until it stops"),
     "--follow": dict(action="store_true", help="wait for more messages when the topic is drained"),
+    "--archive": dict(required=True, help="folder of the poll archive"),
+    "--delivery": dict(required=True, help="a name; a folder topic takes each delivery once"),
     "--export": dict(required=True, help="folder of the exported text files"),
     "--mode": dict(choices=["overwrite", "append", "changed"], default="overwrite"),
     "--warehouse": dict(required=True, help="folder of the warehouse table"),
@@ -152,6 +154,21 @@ def _replay(run: _Run) -> None:
     run.deliver(replay_topic(run.topic()))
 
 
+def _archive(run: _Run) -> None:
+    """Add the retained messages that the poll archive lacks."""
+    archive_messages(run.topic().read(), run.args.archive)
+
+
+def _refill(run: _Run) -> None:
+    """Publish the poll archive to a topic."""
+    republish_snapshots(read_archive(run.spark, run.args.archive), run.topic(), run.args.delivery)
+
+
+def _backfill(run: _Run) -> None:
+    """Insert the archived videos that the keyed table lacks."""
+    maintenance.backfill(read_archive(run.spark, run.args.archive), run.table())
+
+
 def _export(run: _Run) -> None:
     """Export the keyed table as CSV files by date."""
     if run.args.mode == "changed":
@@ -213,6 +230,9 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], int | None], str]] = {
     "load-lines": (_load_lines, f"--export {_WAREHOUSE} --state --compact"),
     "tail": (_tail, f"{_TOPIC} --time-limit"),
     "replay": (_replay, f"{_TOPIC} --output"),
+    "archive": (_archive, f"{_TOPIC} --archive"),
+    "refill": (_refill, f"--archive {_TOPIC} --delivery"),
+    "backfill": (_backfill, f"--archive {_TABLE}"),
     "watch": (_watch, f"monitor {_TOPIC} --state --follow --time-limit --output"),
     "plan": (_plan, "plan --data --output"),
 }

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys are broadcast as 64-bit hashes, so this many of them take 16 MB whatever their length.
-MAX_BROADCAST_KEYS = 2_000_000
+# Keys are broadcast as 64-bit hashes, so this many of them take 4 MB whatever their length.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

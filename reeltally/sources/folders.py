@@ -17,7 +17,8 @@ ROWS_PER_FILE = 2_000_000
 # into one task.
 _MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-_ONE_ROW_GROUP_BYTES = range(2**19, 2**27)
+_TRIVIAL_FILE_BYTES = 2**19
+_ROW_GROUP_BYTES = 2**27
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,7 +44,11 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, because fetching entries one by one takes a call each.
+    jvm = spark._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = map(posixpath.basename, listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -73,7 +78,7 @@ def spread_lone_file(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame
     spark = rows.sparkSession
     file_system, location = _locate(spark, path)
     status = file_system.getFileStatus(location)
-    if status.isFile() and status.getLen() in _ONE_ROW_GROUP_BYTES:
+    if status.isFile() and _TRIVIAL_FILE_BYTES < status.getLen() <= _ROW_GROUP_BYTES:
         return rows.repartition(spark.sparkContext.defaultParallelism, *by)
     return rows
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reeltally.functions.times import poll_date, seconds_between
 from reeltally.operators.messages import decode_messages, decode_snapshots
 from reeltally.operators.ordered import greatest_before, with_running
-from reeltally.operators.pruning import distinct_dates, is_among
+from reeltally.operators.pruning import distinct_dates, is_among, narrow_to
 from reeltally.operators.rows import first_per_key
 from reeltally.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 from reeltally.scratch import cached, scratch_folder
@@ -97,7 +97,8 @@ class DistinctMessages(StreamJob):
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as polls:
             dates = distinct_dates(polls, "poll_date")
-            passed = self._passed.read().where(is_among("poll_date", dates))
+            same_dates = self._passed.read().where(is_among("poll_date", dates))
+            passed = narrow_to(same_dates, polls, ["digest"])
             firsts = first_per_key(polls, ["digest"], ["msg_offset"])
             self._passed.append(firsts.join(passed, "digest", "left_anti"), batch_id)
 

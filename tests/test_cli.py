@@ -61,6 +61,15 @@ def test_the_daily_job_and_a_query(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "output")), [(7,)])
 
 
+def test_the_archive_can_restore_the_table_and_a_topic(spark, run, tmp_path):
+    run("collect --run-date 2024-03-10 @landing @topic @state")
+    run("archive @topic @archive")
+    run("backfill @archive @table")
+    run("refill @archive --delivery all --topic", str(tmp_path / "refilled"))
+    assert_rows(spark.read.parquet(str(tmp_path / "table")), [VIDEO])
+    assert spark.read.parquet(str(tmp_path / "refilled")).count() == 2
+
+
 def test_loading_old_exports(spark, run, tmp_path):
     folder = tmp_path / "export" / "updated_at=2024-03-10"
     folder.mkdir(parents=True)
