@@ -99,9 +99,15 @@ def publish_run(
     topic: Topic,
     report_folder: str,
 ) -> DataFrame:
-    """Do :func:`publish_entries` for the responses of one run, as a delivery named after it."""
+    """Do :func:`publish_entries` for the responses of one run.
+
+    The delivery is named after the run and its number of responses. A plain rerun therefore sends
+    nothing, while a run that was started before all its responses had landed is sent afresh.
+    """
     playlists, videos = of_run(playlist_responses, run_date), of_run(video_responses, run_date)
-    return publish_entries(playlists, videos, topic, f"run-{run_date.isoformat()}", report_folder)
+    landed = playlists.select("run_date").union(videos.select("run_date")).count()
+    delivery = f"run-{run_date.isoformat()}-{landed}"
+    return publish_entries(playlists, videos, topic, delivery, report_folder)
 
 
 def flatten_playlist_pages(playlist_responses: DataFrame, quarantine: str) -> DataFrame:

@@ -6,11 +6,11 @@ from reeltally.jobs import collect
 from reeltally.operators.messages import decode_with_exact_time
 from reeltally.operators.playlists import playlist_entries, with_details
 from reeltally.operators.responses import PLAYLISTS, VIDEOS, latest_details, parse_responses
+from reeltally.plans.workspace import new_topic
 from reeltally.reports import collection
 from reeltally.scratch import scratch_folder
 from reeltally.sources.console import report
 from reeltally.sources.tables import read_table
-from reeltally.sources.topics import FolderTopic
 
 
 def _responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -19,9 +19,7 @@ def _responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a counter message for every playlist entry, and read the messages back."""
-    folder = scratch_folder(spark, "collect")
-    topic = FolderTopic(spark, f"{folder}/video_counters")
-    report_folder = f"{folder}/unanswered"
+    topic, report_folder = new_topic(spark), scratch_folder(spark, "unanswered")
     collect.publish_entries(*_responses(spark, data_dir), topic, "all-runs", report_folder)
     report(f"Requests without a usable response are listed in {report_folder}")
     return decode_with_exact_time(topic.read())

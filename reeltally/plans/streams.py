@@ -7,14 +7,13 @@ depends on the number of parts.
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.messages import decode_with_exact_time
-from reeltally.plans.workspace import copy_of_keyed_table
+from reeltally.plans.workspace import copy_of_keyed_table, new_topic
 from reeltally.reports.topic import sink_totals
 from reeltally.schemas import SNAPSHOT
 from reeltally.scratch import scratch_folder
 from reeltally.sources.folders import read_folder
 from reeltally.sources.row_writers import SnapshotRecorder
 from reeltally.sources.tables import read_table
-from reeltally.sources.topics import FolderTopic
 from reeltally.streaming import delivery, ingest, monitors, responses
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import Feed, replay
@@ -104,7 +103,7 @@ def stream_trending_windows(spark: SparkSession, data_dir: str, parts: int = 2)
 
 def stream_responses_to_topic(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Turn video responses into counter messages as they land, and read the messages back."""
-    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
+    topic = new_topic(spark)
     job = responses.ResponsesToTopic(spark, scratch_folder(spark, "responses"), topic)
     landed = read_table(spark, data_dir, "video_pages")
     return decode_with_exact_time(replay(job, landed, position="response_id", parts=parts))
@@ -119,7 +118,7 @@ def stream_entry_lookup(spark: SparkSession, data_dir: str, parts: int = 2) -> D
 
 def stream_live_tail(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Watch a topic on the console while the recording is sent to it; return what came by."""
-    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
+    topic = new_topic(spark)
     feed = Feed(read_table(spark, data_dir, "topic_messages"), topic.log, parts)
     query = delivery.start_tail(topic)
     try:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.jobs import topic as jobs
 from reeltally.jobs.summaries import StoredKeyFilter
 from reeltally.operators.messages import REJECTED_MESSAGE, decode_messages, decode_snapshots
+from reeltally.plans.workspace import new_topic
 from reeltally.reports import topic as reports
 from reeltally.schemas import SNAPSHOT_COLUMNS, VIDEO_COLUMNS
 from reeltally.scratch import scratch_folder
@@ -20,7 +21,7 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a topic from the poll archive, and read the messages back."""
-    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
+    topic = new_topic(spark)
     jobs.republish_snapshots(read_table(spark, data_dir, "video_snapshots"), topic, "archive")
     return decode_messages(topic.read()).select(*VIDEO_COLUMNS, "date_text")
 

@@ -9,7 +9,7 @@ from reeltally.jobs import daily, export, maintenance, warehouse
 from reeltally.operators.export_lines import parse_export_lines, rejoin_split_records
 from reeltally.operators.messages import decode_snapshots
 from reeltally.operators.pruning import distinct_dates, is_among
-from reeltally.plans.workspace import copy_of_keyed_table, new_warehouse
+from reeltally.plans.workspace import copy_of_keyed_table, new_topic, new_warehouse
 from reeltally.reports import exports
 from reeltally.schemas import STORED_COLUMNS
 from reeltally.scratch import scratch_folder
@@ -18,7 +18,6 @@ from reeltally.sources.console import show_preview
 from reeltally.sources.dated_folders import DatedFolder
 from reeltally.sources.keyed_tables import FolderTable
 from reeltally.sources.tables import read_table, table_path
-from reeltally.sources.topics import FolderTopic
 
 WEEKLY_EXPORTS = (date(2024, 3, 1), date(2024, 3, 8), date(2024, 3, 15))
 
@@ -154,7 +153,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     playlists = read_table(spark, data_dir, "playlist_pages")
     videos = read_table(spark, data_dir, "video_pages")
     locations = daily.Locations(
-        topic=FolderTopic(spark, scratch_folder(spark, "topic")),
+        topic=new_topic(spark),
         table=copy_of_keyed_table(spark, data_dir),
         warehouse=new_warehouse(spark),
         state_folder=scratch_folder(spark, "daily"),

@@ -1,4 +1,4 @@
-"""Fresh tables in the shared scratch folder, so that no two runs of a plan meet."""
+"""Fresh tables and topics in the shared scratch folder, so that no two runs of a plan meet."""
 
 import uuid
 
@@ -8,8 +8,10 @@ from reeltally.jobs.maintenance import load_table
 from reeltally.scratch import scratch_folder
 from reeltally.sources.catalog import WarehouseTable
 from reeltally.sources.dated_folders import DatedFolder
+from reeltally.sources.folders import make_folder
 from reeltally.sources.keyed_tables import FolderTable
 from reeltally.sources.tables import read_table
+from reeltally.sources.topics import FolderTopic
 
 
 def copy_of_keyed_table(spark: SparkSession, data_dir: str) -> FolderTable:
@@ -19,6 +21,13 @@ def copy_of_keyed_table(spark: SparkSession, data_dir: str) -> FolderTable:
     return table
 
 
+def new_topic(spark: SparkSession) -> FolderTopic:
+    """Create an empty topic."""
+    path = f"{scratch_folder(spark, 'topic')}/video_counters"
+    make_folder(spark, path)
+    return FolderTopic(spark, path)
+
+
 def new_warehouse(spark: SparkSession, **layout: str) -> WarehouseTable:
     """Name a warehouse table in a database of its own. ``layout`` goes to its ``DatedFolder``."""
     folder = scratch_folder(spark, "warehouse")

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from reeltally.jobs.collect import flatten_playlist_pages, publish_entries
+from reeltally.jobs.collect import flatten_playlist_pages, publish_run
 from reeltally.operators.messages import decode_messages
 from reeltally.operators.page_chains import SHORT_SCAN_PAGES, follow_chains
 from reeltally.operators.playlists import playlist_entries
@@ -123,8 +123,9 @@ def test_the_collector_sends_each_entry_and_reports_unanswered_requests(spark, t
         response("failed", "oops", status=500),
     )
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    for _ in range(2):
-        unanswered = publish_entries(playlists, videos, topic, "run", str(tmp_path / "reports"))
+    too_early = video_responses(spark)
+    for landed in (too_early, videos, videos):
+        unanswered = publish_run(RUN, playlists, landed, topic, str(tmp_path / "reports"))
 
     assert_rows(decode_messages(topic.read()).select("video_id", "views"), [("twice", 2)] * 2)
     assert_rows(
