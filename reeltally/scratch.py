@@ -35,7 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache while several actions read them."""
+    """Keep ``rows`` in the executors' cache while several actions read them.
+
+    The result of a shuffle is better materialized: a cache keeps all its partitions, however small.
+    """
     rows.persist()
     try:
         yield rows

@@ -10,7 +10,7 @@ from reeltally.operators.ordered import greatest_before, with_running
 from reeltally.operators.pruning import distinct_dates, is_among, narrow_to
 from reeltally.operators.rows import first_per_key
 from reeltally.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
-from reeltally.scratch import cached, scratch_folder
+from reeltally.scratch import cached, materialize, scratch_folder
 from reeltally.sources.console import PREVIEW_ROWS
 from reeltally.sources.row_writers import RowWriter
 from reeltally.sources.stores import BatchTable, VersionedTable
@@ -130,14 +130,13 @@ class LateMessages(StreamJob):
         carried = self._frontier.read(before=batch_id)
         is_late = F.coalesce(F.col("seconds_behind") > self._tolerance_seconds, F.lit(False))
         with cached(batch) as polls:
-            measured = (
+            measured = materialize(
                 with_running(polls, [], ["msg_offset"], frontier=greatest_before(observed_at))
                 .withColumn("frontier", F.greatest("frontier", carried.scalar()))
                 .withColumn("seconds_behind", seconds_between(observed_at, F.col("frontier")))
             )
-            with cached(measured):
-                self._late.append(measured.where(is_late), batch_id)
-                self._timely.append(measured.where(~is_late).select(*SNAPSHOT_COLUMNS), batch_id)
+            self._late.append(measured.where(is_late), batch_id)
+            self._timely.append(measured.where(~is_late).select(*SNAPSHOT_COLUMNS), batch_id)
             times = polls.select(observed_at).unionByName(carried)
             self._frontier.replace(times.agg(F.max(observed_at).alias("observed_at")), batch_id)
 
