@@ -64,6 +64,7 @@ _OPTIONS = {
     "--compact": dict(action="store_true", help="keep only each video's newest line"),
     "--sql": dict(help="the query; by default all rows of the table"),
     "--data": dict(required=True, help="folder with one <table>.parquet per table"),
+    "--set": dict(action="append", default=[], help="a plan's parameter, as in cutoff=2024-05-04"),
     "--output": dict(help="new Parquet folder for the result; without it a preview is shown"),
     "monitor": dict(choices=sorted(_MONITORS)),
     "plan": dict(choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s"),
@@ -212,7 +213,8 @@ def _watch(run: _Run) -> None:
 
 def _plan(run: _Run) -> None:
     """Run a ready-made plan over a folder of tables."""
-    run.deliver(all_plans()[run.args.plan](run.spark, run.args.data))
+    parameters = tomllib.loads("\n".join(run.args.set))
+    run.deliver(all_plans()[run.args.plan](run.spark, run.args.data, **parameters))
 
 
 _TOPIC = "--topic --topic-partitions"
@@ -234,7 +236,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], int | None], str]] = {
     "refill": (_refill, f"--archive {_TOPIC} --delivery"),
     "backfill": (_backfill, f"--archive {_TABLE}"),
     "watch": (_watch, f"monitor {_TOPIC} --state --follow --time-limit --output"),
-    "plan": (_plan, "plan --data --output"),
+    "plan": (_plan, "plan --data --set --output"),
 }
 
 

@@ -64,7 +64,7 @@ class WebApi:
     open_transport: Callable[[], Transport] = HttpTransport
 
 
-class _Client:
+class PacedClient:
     """One task's paced, retrying access to one resource of the API."""
 
     def __init__(self, api: WebApi, resource: str):
@@ -125,7 +125,7 @@ def _fetch(
     """Ask once for each distinct value of ``ids``; ``subject`` is what an attempt asked for."""
 
     def attempts(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        client = _Client(api, resource)
+        client = PacedClient(api, resource)
         wanted = (value for frame in frames for value in frame.iloc[:, 0])
         for chunk in _chunks(wanted, ids_per_call):
             subject = ",".join(chunk)

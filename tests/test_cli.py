@@ -83,6 +83,13 @@ def test_a_plan_runs_on_a_landing_folder(run, tmp_path, capsys):
     assert "|failed|" in capsys.readouterr().out
 
 
+def test_a_plan_takes_parameters(spark, run, odd_dir, tmp_path):
+    dates = "--set first_date=2024-03-10 --set last_date=2024-03-11"
+    run(f"plan warehouse_date_range {dates} @output --data", odd_dir)
+    totals = spark.read.parquet(str(tmp_path / "output"))
+    assert_rows(totals.select("updated_at"), [(day(0),), (day(1),)])
+
+
 def test_fetching_needs_a_key(run):
     with pytest.raises(SystemExit, match="api_key"):
         run("fetch --run-date 2024-03-10 @watched @landing --api-url https://api.invalid")

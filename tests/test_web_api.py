@@ -4,7 +4,6 @@ import json
 import sys
 from collections import Counter
 from dataclasses import replace
-from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +15,7 @@ from reeltally.operators.responses import VIDEOS, latest_details, parse_response
 from reeltally.reports.collection import scan_audit, uncollected_videos
 from reeltally.schemas import WATCHED_PLAYLIST
 from reeltally.sources.tables import read_table
-from reeltally.sources.web_api import HttpTransport, WebApi, fetch_playlist_pages, fetch_video_pages
+from reeltally.sources.web_api import HttpTransport, PacedClient, WebApi, fetch_video_pages
 from tests.builders import RUN, day, frame, playlist_body
 from tests.comparing import assert_rows
 
@@ -62,10 +61,6 @@ API = WebApi(
 )
 
 
-def playlists(spark, *names):
-    return frame(spark, [(name, None) for name in names], WATCHED_PLAYLIST)
-
-
 def test_a_run_lands_every_attempt_and_a_rerun_makes_no_calls(spark, tmp_path):
     rows = [("shaky", None), ("shaky", RUN), ("looping", RUN), ("down", RUN), ("deleted", RUN)]
     watched = frame(spark, [*rows, ("not yet", day(1))], WATCHED_PLAYLIST)
@@ -97,14 +92,18 @@ def test_videos_are_looked_up_several_to_a_call(spark):
 
 
 @pytest.mark.parametrize(
-    "limits, pauses",
-    [({"calls_per_second": 10}, [0.1, 0.1, 0.1]), ({"backoff_seconds": 0.05}, [0.05, 0.1, 0.2])],
+    "limits, call_times",
+    [
+        ({"calls_per_second": 2, "tasks": 4}, [0, 2, 4, 6]),
+        ({"backoff_seconds": 1}, [0, 1, 3, 7]),
+    ],
 )
-def test_calls_keep_to_the_rate_limit_and_retries_back_off(spark, limits, pauses):
-    attempts = fetch_playlist_pages(replace(API, **limits), playlists(spark, "down")).collect()
-    times = sorted(row.fetched_at for row in attempts)
-    for (earlier, later), pause in zip(pairwise(times), pauses, strict=True):
-        assert (later - earlier).total_seconds() > 0.8 * pause
+def test_tasks_share_the_rate_limit_and_retries_back_off(monkeypatch, limits, call_times):
+    sleeps = []
+    clock = SimpleNamespace(sleep=sleeps.append, monotonic=lambda: sum(sleeps))
+    monkeypatch.setattr("reeltally.sources.web_api.time", clock)
+    client = PacedClient(replace(API, **limits), "playlistItems")
+    assert [clock.monotonic() for _ in client.all_pages({"playlistId": "down"})] == call_times
 
 
 def test_the_key_stays_out_of_errors_and_print(monkeypatch):
