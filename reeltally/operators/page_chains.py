@@ -1,9 +1,9 @@
 """Following chains of page tokens, of any length.
 
 A scan is one playlist in one run. Its pages form a linked list that starts at the page without a
-token and may break off or loop. Scans that are known to be short are walked inside one row each.
-Longer ones are never gathered: they are ranked by pointer doubling, in a number of joins that
-grows with the logarithm of their length.
+token and may break off or loop. Pages are ranked by pointer doubling: each step doubles both the
+ranked part of a chain and the distance that every page can look ahead. Scans that are known to be
+short do this inside one row each. Longer ones are never gathered, and take their steps as joins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from reeltally.operators.skew import lookup
 from reeltally.scratch import materialize
 
 SCAN = ["run_date", "playlist_id"]
-SHORT_SCAN_PAGES = 1024
+SHORT_SCAN_PAGES = 4096
 
 _VISITED = [*SCAN, "status", "page_no", "entries_before", "video_ids"]
 
@@ -37,7 +37,7 @@ def follow_chains(pages: DataFrame, short_scan_pages: int = SHORT_SCAN_PAGES) ->
     marked = lookup(pages, long_scans, SCAN, spread_by=["page_token"], how="left")
     short = marked.where(F.col("length").isNull())
     long = materialize(marked.where(F.col("length").isNotNull()))
-    return _walk_in_row(short).unionByName(_walk_by_doubling(long, longest))
+    return _walk_in_row(short).unionByName(_walk_by_joins(long, longest))
 
 
 def _status(last_token: Column, token_has_page: Column) -> Column:
@@ -45,23 +45,31 @@ def _status(last_token: Column, token_has_page: Column) -> Column:
 
 
 def _walk_in_row(pages: DataFrame) -> DataFrame:
-    scans = pages.groupBy(*SCAN).agg(
-        F.collect_list(F.struct("page_token", "next_page_token", "video_ids")).alias("pages")
+    tokens = F.col("tokens")
+    scans = (
+        pages.groupBy(*SCAN)
+        .agg(F.collect_list(F.struct("page_token", "next_page_token", "video_ids")).alias("pages"))
+        .transform(with_computed_once, "tokens", F.col("pages.page_token"))
     )
-    tokens = F.col("pages.page_token")
+    # Pages are named by their position in the row; null stands for no page.
     first = F.array_position(F.transform(tokens, F.isnull), True).cast("int")
+    following = F.transform(
+        "pages.next_page_token",
+        lambda token: F.nullifzero(F.array_position(tokens, token).cast("int")),
+    )
 
-    def last_token(path: Column) -> Column:
-        return F.element_at("pages", F.element_at(path, -1))["next_page_token"]
+    def double(walk: Column, _step: Column) -> Column:
+        def jump(positions: Column) -> Column:
+            return F.transform(positions, lambda at: F.element_at(walk["ahead"], at))
 
-    def extend(path: Column, _page: Column) -> Column:
-        following = F.array(F.array_position(tokens, last_token(path)).cast("int"))
-        return F.array_union(path, F.filter(following, lambda position: position > 0))
+        path = F.concat(walk["path"], jump(walk["path"]))
+        return F.struct(path.alias("path"), jump(walk["ahead"]).alias("ahead"))
 
-    walked = with_computed_once(
-        scans.where(first > 0), "path", F.aggregate("pages", F.array(first), extend)
-    )
-    final_token = last_token(F.col("path"))
+    steps = F.sequence(F.lit(1), F.ceil(F.log2(F.size(tokens) + 1)))
+    start = F.struct(F.array(first).alias("path"), following.alias("ahead"))
+    first_visits = F.array_distinct(F.array_compact(F.aggregate(steps, start, double)["path"]))
+    walked = with_computed_once(scans.where(first > 0), "path", first_visits)
+    final_token = F.element_at("pages", F.element_at("path", -1))["next_page_token"]
     ordered = walked.select(
         *SCAN,
         _status(final_token, F.array_contains(tokens, final_token)).alias("status"),
@@ -76,7 +84,7 @@ def _walk_in_row(pages: DataFrame) -> DataFrame:
     )
 
 
-def _walk_by_doubling(pages: DataFrame, longest: int) -> DataFrame:
+def _walk_by_joins(pages: DataFrame, longest: int) -> DataFrame:
     # Joins need a name for the first page too, so tokens get a prefix and it is the empty string.
     is_first = F.col("page_token").isNull()
     named = pages.withColumns(
