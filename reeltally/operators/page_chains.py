@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.rows import first_per_key, last_per_key, with_computed_once
 from reeltally.operators.skew import lookup
-from reeltally.scratch import materialize
+from reeltally.scratch import save_step
 
 SCAN = ["run_date", "playlist_id"]
 SHORT_SCAN_PAGES = 4096
@@ -36,7 +36,7 @@ def follow_chains(pages: DataFrame, short_scan_pages: int = SHORT_SCAN_PAGES) ->
         return _walk_in_row(pages)
     marked = lookup(pages, long_scans, SCAN, spread_by=["page_token"], how="left")
     short = marked.where(F.col("length").isNull())
-    long = materialize(marked.where(F.col("length").isNotNull()))
+    long = save_step(marked.where(F.col("length").isNotNull()))
     return _walk_in_row(short).unionByName(_walk_by_joins(long, longest))
 
 
@@ -103,7 +103,7 @@ def _walk_by_joins(pages: DataFrame, longest: int) -> DataFrame:
     )
     stride = 1
     while stride < longest:
-        links = materialize(_double_stride(links, stride))
+        links = save_step(_double_stride(links, stride))
         stride *= 2
 
     numbers = links.dropna(subset=["page_no"]).drop("ahead", "entries_skipped")

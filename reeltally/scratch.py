@@ -33,6 +33,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """Write one step of an iterative algorithm to the shared folder, and read it back.
+
+    A checkpoint keeps the size estimate of the plan behind it. Each self-join squares that number,
+    so after some twenty steps planning would take longer than running. Files have their true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache while several actions read them.

@@ -107,13 +107,19 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch):
     assert pruning.narrow_to(table, spark.range(4), ["id"]) is table
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+def test_components_of_a_chain_a_hub_and_a_ring(spark):
     chain = Random(2).sample(range(100), 100)
     links = [*pairwise(chain), *((150, spoke) for spoke in range(100, 200)), (200, 201), (201, 200)]
     roots = connected_components(frame(spark, links, "a int, b int"), "a", "b")
     assert_rows(roots, [(node, node - node % 100) for node in range(202) if node % 100])
 
 
+def test_a_very_long_chain_is_joined_in_few_steps(spark):
+    chain = Random(4).sample(range(40_000), 40_000)
+    roots = connected_components(frame(spark, pairwise(chain), "a int, b int"), "a", "b")
+    assert_rows(roots.groupBy("root").count(), [(0, 39_999)])
+
+
 @pytest.mark.parametrize("at_least", [1, 3])
 def test_overlaps_and_groups_match_comparing_all_pairs(spark, small_splits, at_least):
     random = Random(7)
