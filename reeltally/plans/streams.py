@@ -15,7 +15,7 @@ from reeltally.sources.folders import read_folder
 from reeltally.sources.row_writers import SnapshotRecorder
 from reeltally.sources.tables import read_table
 from reeltally.streaming import delivery, ingest, monitors, responses
-from reeltally.streaming.job import StreamJob
+from reeltally.streaming.job import StreamJob, catch_up
 from reeltally.streaming.replay import Feed, replay
 
 
@@ -124,7 +124,7 @@ def stream_live_tail(spark: SparkSession, data_dir: str, parts: int = 2) -> Data
     try:
         for part in range(parts):
             feed.release(part)
-            query.processAllAvailable()
+            catch_up(query)
     finally:
         query.stop()
     return delivery.tailed_snapshots(topic, query)

@@ -30,6 +30,13 @@ def await_query(query: StreamingQuery, time_limit: float | None = None) -> bool:
         query.stop()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed everything that arrived before this call."""
+    # The first wait can be ended by a trigger that had already looked for data before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables together in ``folder``.
 

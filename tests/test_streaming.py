@@ -13,7 +13,7 @@ from reeltally.sources.sql_tables import SqlTable, in_memory_database
 from reeltally.sources.stores import BatchTable, VersionedTable
 from reeltally.sources.topics import FolderTopic
 from reeltally.streaming import delivery, ingest, monitors
-from reeltally.streaming.job import StreamJob
+from reeltally.streaming.job import StreamJob, catch_up
 from reeltally.streaming.replay import replay
 from reeltally.streaming.responses import EntryLookups, ResponsesToTopic
 from tests.builders import (
@@ -83,6 +83,23 @@ def test_a_batch_that_fails_after_a_write_is_retried_without_harm(
     assert_matches_sql(result, odd_dir, getattr(streams_sql, name.upper()))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_activity", "stream_ingest_first_seen", "stream_poll_bursts"]
+)
+def test_a_job_that_keeps_running_gives_the_same_result(spark, odd_dir, monkeypatch, name):
+    def keep_running(job, *inputs):
+        (query,) = spark.streams.active or [job.start(*inputs, follow=True)]
+        catch_up(query)
+
+    monkeypatch.setattr(StreamJob, "run", keep_running)
+    try:
+        result = getattr(streams, name)(spark, odd_dir, parts=4)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    assert_matches_sql(result, odd_dir, getattr(streams_sql, name.upper()))
+
+
 def test_the_consumer_fills_a_sql_table_and_a_full_replay_changes_nothing(
     spark, topic, send, tmp_path, capsys
 ):
@@ -139,7 +156,7 @@ def test_the_tail_starts_at_the_latest_offset(spark, topic, send):
     query = delivery.start_tail(topic)
     try:
         send(message("new"))
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
     assert_rows(delivery.tailed_snapshots(topic, query).select("video_id"), [("new",)])
