@@ -147,7 +147,7 @@ def _ingest(run: _Run) -> None:
 
 def _tail(run: _Run) -> None:
     """Print new messages on the console."""
-    delivery.tail(run.topic(), run.args.time_limit)
+    delivery.tail(run.spark, run.topic(), run.args.time_limit)
 
 
 def _replay(run: _Run) -> None:

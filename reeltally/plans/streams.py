@@ -120,11 +120,12 @@ def stream_live_tail(spark: SparkSession, data_dir: str, parts: int = 2) -> Data
     """Watch a topic on the console while the recording is sent to it; return what came by."""
     topic = new_topic(spark)
     feed = Feed(read_table(spark, data_dir, "topic_messages"), topic.log, parts)
-    query = delivery.start_tail(topic)
+    job = delivery.LiveTail(spark, scratch_folder(spark, "tail"), keep_transcript=True)
+    query = job.start(topic.stream(from_latest=True), follow=True)
     try:
         for part in range(parts):
             feed.release(part)
             catch_up(query)
     finally:
         query.stop()
-    return delivery.tailed_snapshots(topic, query)
+    return job.result()

@@ -1,8 +1,8 @@
-"""Jobs that pass messages on: to several sinks, without resends, or sorted by lateness."""
+"""Jobs that pass messages on: to the console, to several sinks, without resends, or by lateness."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.functions.times import poll_date, seconds_between
 from reeltally.operators.messages import decode_messages, decode_snapshots
@@ -11,45 +11,48 @@ from reeltally.operators.pruning import distinct_dates, is_among, narrow_to
 from reeltally.operators.rows import first_per_key
 from reeltally.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 from reeltally.scratch import cached, materialize, scratch_folder
-from reeltally.sources.console import PREVIEW_ROWS
+from reeltally.sources.console import PREVIEW_ROWS, show_batch
 from reeltally.sources.row_writers import RowWriter
 from reeltally.sources.stores import BatchTable, VersionedTable
 from reeltally.sources.topics import Topic
-from reeltally.streaming.job import DEFAULT_TIME_LIMIT, StreamJob, await_query
+from reeltally.streaming.job import DEFAULT_TIME_LIMIT, StreamJob
 
 
-def start_tail(topic: Topic, console_rows: int = PREVIEW_ROWS) -> StreamingQuery:
-    """Start printing the messages that arrive from now on, decoded and with cells uncut.
+class LiveTail(StreamJob):
+    """Prints the first decoded rows of every batch, cells uncut, and can keep a full transcript.
 
-    Each progress report of the query has the observed metrics ``tail``: the batch's numbers of
-    ``messages`` and ``unreadable`` messages, and its ``first_offset`` and ``last_offset``.
+    Spark's console sink is not used, because it fetches a whole batch in order to print a few rows.
     """
-    decoded = decode_messages(topic.stream(from_latest=True)).observe(
-        "tail",
-        F.count("*").alias("messages"),
-        F.count_if(~F.col("is_object")).alias("unreadable"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-    )
-    checkpoint = scratch_folder(decoded.sparkSession, "tail")
-    writer = decoded.select(*SNAPSHOT_COLUMNS).writeStream.format("console")
-    return writer.start(truncate=False, numRows=console_rows, checkpointLocation=checkpoint)
-
-
-def tailed_snapshots(topic: Topic, query: StreamingQuery) -> DataFrame:
-    """Read in full the messages of a tail's recent batches, of which it printed only the first."""
-    reports = [report for report in query.recentProgress if report.numInputRows]
-    batches = [report.observedMetrics["tail"] for report in reports]
-    first = min((batch.first_offset for batch in batches if batch.messages), default=None)
-    last = max((batch.last_offset for batch in batches if batch.messages), default=None)
-    return decode_snapshots(topic.read().where(F.col("msg_offset").between(first, last)))
-
-
-def tail(
-    topic: Topic, time_limit: float = DEFAULT_TIME_LIMIT, console_rows: int = PREVIEW_ROWS
-) -> None:
-    """Watch the topic on the console for ``time_limit`` seconds."""
-    await_query(start_tail(topic, console_rows), time_limit)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        console_rows: int = PREVIEW_ROWS,
+        keep_transcript: bool = False,
+    ):
+        super().__init__(spark, folder)
+        self._console_rows = console_rows
+        self._keep_transcript = keep_transcript
+        self._transcript = BatchTable(spark, f"{folder}/transcript", SNAPSHOT)
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return decode_snapshots(messages).writeStream.foreachBatch(self._write_batch)
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        show_batch(batch, batch_id, self._console_rows)
+        if self._keep_transcript:
+            self._transcript.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        """Read the transcript."""
+        return self._transcript.read().drop("batch_id")
+
+
+def tail(spark: SparkSession, topic: Topic, time_limit: float = DEFAULT_TIME_LIMIT) -> None:
+    """Watch the topic on the console from its latest offset, for ``time_limit`` seconds."""
+    job = LiveTail(spark, scratch_folder(spark, "tail"))
+    job.run(topic.stream(from_latest=True), follow=True, time_limit=time_limit)
 
 
 class FanOut(StreamJob):

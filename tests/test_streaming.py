@@ -151,16 +151,18 @@ def test_the_archive_resumes_without_reading_finished_messages(spark, topic, sen
     assert_rows(job.result().select("msg_offset", "poll_date"), enumerate([day(0), day(0), None]))
 
 
-def test_the_tail_starts_at_the_latest_offset(spark, topic, send):
+def test_the_tail_prints_only_new_messages_with_cells_uncut(spark, topic, send, tmp_path, capsys):
     send(message("retained"))
-    query = delivery.start_tail(topic)
+    job = delivery.LiveTail(spark, str(tmp_path / "job"), keep_transcript=True)
+    query = job.start(topic.stream(from_latest=True), follow=True)
     try:
-        send(message("new"))
+        send(message("new", title="uncut " * 20))
         catch_up(query)
     finally:
         query.stop()
-    assert_rows(delivery.tailed_snapshots(topic, query).select("video_id"), [("new",)])
-    assert "Console" in query.lastProgress.sink.description
+    printed = capsys.readouterr().out
+    assert "uncut " * 20 in printed and "retained" not in printed
+    assert_rows(job.result().select("video_id"), [("new",)])
 
 
 def test_an_error_of_the_row_writer_fails_the_batch_and_a_restart_completes_it(
