@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import textwrap
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -67,7 +68,7 @@ _OPTIONS = {
     "--set": dict(action="append", default=[], help="a plan's parameter, as in cutoff=2024-05-04"),
     "--output": dict(help="new Parquet folder for the result; without it a preview is shown"),
     "monitor": dict(choices=sorted(_MONITORS)),
-    "plan": dict(choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s"),
+    "plan": dict(choices=sorted(all_plans()), metavar="plan", help="one of those below"),
 }
 
 
@@ -251,6 +252,12 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in options.split():
             subparser.add_argument(option, **_OPTIONS[option])
+    plan_parser = subcommands.choices["plan"]
+    plan_parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    plan_parser.epilog = "\n\n".join(
+        f"{name}\n{textwrap.indent(inspect.getdoc(plan), '    ')}"
+        for name, plan in all_plans().items()
+    )
     return parser
 
 

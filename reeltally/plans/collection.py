@@ -18,7 +18,11 @@ def _responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a counter message for every playlist entry, and read the messages back."""
+    """Send all landed runs to a new topic, and return the messages as they read back.
+
+    There is one message per playlist entry whose video was returned, so a video that is listed
+    twice is sent twice. Poll times keep their microseconds.
+    """
     topic, report_folder = new_topic(spark), scratch_folder(spark, "unanswered")
     collect.publish_entries(*_responses(spark, data_dir), topic, "all-runs", report_folder)
     report(f"Requests without a usable response are listed in {report_folder}")
@@ -26,41 +30,65 @@ def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def playlist_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each playlist's ordered entries for each run by following its page tokens."""
+    """Return what each playlist held in each run, one row per entry in playlist order.
+
+    The latest usable answer stands for a page. Pages that the token chain never reaches are
+    ignored, while entries before a break or a loop are kept.
+    """
     responses = read_table(spark, data_dir, "playlist_pages")
     return playlist_entries(parse_responses(responses, PLAYLISTS))
 
 
 def flatten_playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every usable playlist response into entry rows, and quarantine the others."""
+    """Return the raw entries of all usable playlist responses, retries and stray pages included.
+
+    The other responses go to a quarantine with the reason why they could not be used.
+    """
     responses = read_table(spark, data_dir, "playlist_pages")
     return collect.flatten_playlist_pages(responses, scratch_folder(spark, "quarantine"))
 
 
 def video_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the video responses as one flat record per run and video."""
+    """Return the last thing that each run learned about each video, and when.
+
+    Counters that the API hid are 0, and those that are not numbers are null.
+    """
     return latest_details(parse_responses(read_table(spark, data_dir, "video_pages"), VIDEOS))
 
 
 def playlist_video_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each playlist's entries with their videos' titles and counters."""
+    """Join the entries of ``playlist_scan`` to the ``video_details`` of the same run.
+
+    An entry without details drops out, and the others keep their numbers.
+    """
     entries = playlist_scan(spark, data_dir).drop("page_no")
     return with_details(entries, video_details(spark, data_dir))
 
 
 def unavailable_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the listed videos that a run could not collect, and say why."""
+    """Explain why a run has no counters for videos that its playlists list.
+
+    The ``cause`` is ``not_requested``, ``failed``, or ``not_returned`` if the API answered without
+    the video. Only the first two are the collector's fault.
+    """
     return collection.uncollected_videos(*_responses(spark, data_dir))
 
 
 def playlist_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for every run that each watched playlist was read to its last page."""
+    """Grade each run's due playlists as ``complete``, ``loop``, ``broken`` or ``not_run``.
+
+    Each row also counts the pages and entries read, and the pages that landed but were not reached.
+    """
     watched = read_table(spark, data_dir, "watched_playlists")
     return collection.scan_audit(watched, read_table(spark, data_dir, "playlist_pages"))
 
 
 def api_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the calls spent per run and endpoint, and how they failed."""
+    """Show how the API behaved, per endpoint and run.
+
+    Calls are split by outcome. A request is ``failed`` if no attempt at it was usable, and
+    ``shaky`` if only some were.
+    """
     playlists, videos = _responses(spark, data_dir)
     return collection.response_health(playlists, PLAYLISTS).unionByName(
         collection.response_health(videos, VIDEOS)
@@ -73,20 +101,35 @@ def lookup_quota_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the videos added to or removed from each playlist between its complete scans."""
+    """Return one row for each video that entered or left a playlist.
+
+    Only scans that reached their last page are compared, so a failed run never looks like a
+    removal.
+    """
     return collection.playlist_changes(read_table(spark, data_dir, "playlist_pages"))
 
 
 def playlist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each playlist's counters per run and name its most viewed video."""
+    """Size up each playlist per run, counting a video once however often it is listed there.
+
+    ``top_share`` shows how much of the playlist's views rests on its biggest video.
+    """
     return collection.playlist_totals(*_responses(spark, data_dir))
 
 
 def playlist_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of playlists that share at least three videos."""
+    """Return the playlist pairs with three or more videos in common, over all runs.
+
+    Such pairs make the collector ask for the same videos again. ``similarity`` is their Jaccard
+    index.
+    """
     return collection.playlist_overlap(read_table(spark, data_dir, "playlist_pages"))
 
 
 def playlist_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the playlists that shared videos tie together, to be collected as one unit."""
+    """Assign every playlist to a group, closed under the pairs of ``playlist_overlap``.
+
+    Collecting a group together lets its playlists share their lookups. A group is named after its
+    smallest playlist id.
+    """
     return collection.playlist_groups(read_table(spark, data_dir, "playlist_pages"))

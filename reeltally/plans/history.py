@@ -19,84 +19,126 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the three counters: count, mean, standard deviation, minimum and maximum."""
+    """Return one row of descriptive statistics per counter, over every archived row as it is."""
     return summarize_counters(_archive(spark, data_dir))
 
 
 def video_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a daily table with each video's last counters of the day."""
+    """Write and return the closes: each video's last poll with a view count on each day.
+
+    The table is partitioned by date, and ``polls`` says how many polls a close stands for.
+    """
     return write_daily_closes(_archive(spark, data_dir), scratch_folder(spark, "closes"))
 
 
 def video_daily_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the views, comments and likes gained since each video's previous polled day."""
+    """Return the difference between each close and the video's close before it.
+
+    ``days`` is more than 1 after missed polls, which ``views_per_day`` evens out.
+    """
     return growth.daily_gains(_archive(spark, data_dir))
 
 
 def daily_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every video an unbroken daily series of views."""
+    """Return each video's views for every day from its first close to its last, ready to plot.
+
+    Days without a poll lie on a straight line and are marked ``is_filled``.
+    """
     return growth.filled_series(_archive(spark, data_dir))
 
 
 def rolling_week_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each video's views gained over the trailing week, for every polled day."""
+    """Return each close's gain over the video's latest close that is at least a week older."""
     return growth.trailing_gains(_archive(spark, data_dir))
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of days on which a video wasn't polled."""
+    """Return the runs of days without a poll of a video, after its first.
+
+    A gap that ``is_open`` lasts to the end of the archive, so the video may be gone.
+    """
     return growth.poll_gaps(_archive(spark, data_dir))
 
 
 def trending_videos_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each day's ten videos with the most views gained."""
+    """Return the ten largest overnight view gains of each day.
+
+    ``previous_place`` is null for a video that was not in the chart the day before.
+    """
     return growth.daily_chart(_archive(spark, data_dir))
 
 
 def view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a video gained far more views than it usually does."""
+    """Return the overnight gains of 100 views or more that exceed five times the usual gain.
+
+    Usual is the median over the two weeks before, of which at least seven days must be known.
+    """
     return growth.view_spikes(_archive(spark, data_dir))
 
 
 def view_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight line to each video's daily views."""
+    """Return the least-squares slope of views per day for videos with seven closes or more.
+
+    ``r_squared`` near 1 means steady growth; it is null if the views never moved.
+    """
     return growth.trend_lines(_archive(spark, data_dir))
 
 
 def growth_since_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each stored video's first-seen counters with its newest archived ones."""
+    """Return what each video has gained between its stored row and its newest poll.
+
+    Videos that were not polled after their stored date are left out.
+    """
     stored = read_table(spark, data_dir, "stored_videos")
     return growth.growth_since_stored(stored, _archive(spark, data_dir))
 
 
 def first_seen_cohort_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the videos first seen in each week keep gaining views in the weeks after."""
+    """Return total and median views gained since storing, by week of storing and age in weeks.
+
+    This lets newer videos be compared with older ones at the same age.
+    """
     stored = read_table(spark, data_dir, "stored_videos")
     return growth.cohort_growth(stored, _archive(spark, data_dir))
 
 
 def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each video's title history, with the period in which every version was seen."""
+    """Return one row per stretch of polls in which a video kept the same title.
+
+    A title that comes back is a new version. ``valid_to`` is null for the current one.
+    """
     return polls.title_versions(_archive(spark, data_dir)).drop("old_title")
 
 
 def title_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the views gained in the week before and the week after each title change."""
+    """Return every retitling with the views gained in the weeks on either side of it.
+
+    A ``lift`` above 1 means that the video grew faster under its new title.
+    """
     return polls.title_change_effect(_archive(spark, data_dir))
 
 
 def view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record when each video was first seen to pass each tenfold view count."""
+    """Return the first poll at which a video had 1,000 views, 10,000, and so on to ten billion.
+
+    Milestones that it had passed before its first poll are left out.
+    """
     return polls.view_milestones(_archive(spark, data_dir))
 
 
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the polls at which a running total fell."""
+    """Return every poll and counter whose value is lower than the one known before.
+
+    Totals should only rise, so these are stale reads, corrections or, if ``to_zero``, hiding.
+    """
     return polls.counter_falls(_archive(spark, data_dir))
 
 
 def approx_most_polled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the few videos that take a large share of all polls, and so of the API quota."""
+    """Return the videos with about half a percent of all polls or more, from a sketch.
+
+    They are where looking a video up only once would save the most calls.
+    """
     return polls.most_polled(_archive(spark, data_dir))
 
 
@@ -108,7 +150,10 @@ def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 9)) -> DataFrame:
-    """Forecast each video's views gained in the week after ``cutoff``, and report the error."""
+    """Predict the views that each video gains in the week after ``cutoff``.
+
+    Nothing later than the cutoff is learned from, and the error on that week is reported.
+    """
     forecast = forecast_week(_archive(spark, data_dir), cutoff)
     report(f"Forecast from {cutoff}: {forecast_errors(forecast)}")
     return forecast
@@ -117,5 +162,8 @@ def view_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024,
 def growth_shape_clusters(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 2, 11)
 ) -> DataFrame:
-    """Sort videos into four groups by how their growth was spread over five weeks."""
+    """Cluster videos by how their gain was spread over the five weeks from ``first_day``.
+
+    Shares of the gain are compared, so size plays no part. There are four clusters.
+    """
     return cluster_growth_shapes(_archive(spark, data_dir), first_day)

@@ -25,34 +25,50 @@ def _replay_topic(job: StreamJob, data_dir: str, parts: int) -> DataFrame:
 
 
 def stream_ingest_first_seen(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
-    """Run the consumer, which keeps each video's first message, and return the keyed table."""
+    """Run the consumer on a copy of the keyed table, and return the table.
+
+    A video that is not stored yet gets the row of its lowest offset. Stored rows never change.
+    """
     table = copy_of_keyed_table(spark, data_dir)
     job = ingest.FirstSeenIngest(spark, scratch_folder(spark, "ingest"), table)
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_archive_restart(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Archive the decoded stream in date folders, each message exactly once."""
+    """Return the archive that the stream leaves in folders by poll date.
+
+    It has each offset once despite the restart, and undecodable messages as rows of nulls.
+    """
     job = ingest.SnapshotArchive(spark, scratch_folder(spark, "archive"))
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_latest_upsert(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Keep a table of each video's current counters up to date."""
+    """Return the keyed table as it would be if every video showed its newest poll.
+
+    Poll time decides, not arrival. ``msg_offset`` is null for a stored row that no message
+    replaced.
+    """
     stored = read_table(spark, data_dir, "stored_videos")
     job = ingest.LatestCounters(spark, scratch_folder(spark, "latest"), stored)
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_enrich_first_seen(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Attach to each message what its video has gained since it was first stored."""
+    """Return every message that has a video id, with its gains over the video's stored row.
+
+    The gains are null for a video that is not stored.
+    """
     stored = read_table(spark, data_dir, "stored_videos")
     job = ingest.GrowthSinceStored(spark, scratch_folder(spark, "growth"), stored)
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Feed one stream to a table and to a row writer, and total what each of them holds."""
+    """Deliver the stream to a table and to a row writer, and total both by poll date.
+
+    Equal totals for ``table`` and ``writer`` show that neither sink missed a message.
+    """
     recorded = scratch_folder(spark, "recorded")
     job = delivery.FanOut(spark, scratch_folder(spark, "fan-out"), SnapshotRecorder(recorded))
     table = _replay_topic(job, data_dir, parts)
@@ -60,49 +76,71 @@ def stream_fan_out(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFr
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Pass each distinct message on once."""
+    """Return the messages that have a video id and whose bytes had not been seen before.
+
+    This undoes the producer's retries, at any distance, without merging polls that merely look
+    alike.
+    """
     job = delivery.DistinctMessages(spark, scratch_folder(spark, "distinct"))
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Divert the messages that arrive more than an hour behind the newest poll time."""
+    """Return the messages polled over an hour before the latest poll that preceded them.
+
+    They are written apart from the timely ones, so that consumers can rely on near order.
+    """
     job = delivery.LateMessages(spark, scratch_folder(spark, "late"))
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_counter_changes(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Emit an event whenever a fresh poll shows changed counters."""
+    """Return one event per poll that moved a video's counters, with the size of each move.
+
+    Resent and overtaken polls are skipped, so they never make a counter seem to jump back.
+    """
     job = monitors.CounterChanges(spark, scratch_folder(spark, "changes"))
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Keep hourly counts of polls and polled videos, correcting old hours for late messages."""
+    """Return messages, different videos and messages sent over ten minutes late, per hour polled.
+
+    A message counts in the hour of its poll whenever it arrives.
+    """
     job = monitors.HourlyActivity(spark, scratch_folder(spark, "hours"))
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_running_summary(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Keep summary statistics of the three counters."""
+    """Return the figures of ``counter_summary`` for the topic, kept current batch by batch."""
     job = monitors.RunningSummary(spark, scratch_folder(spark, "summary"))
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_poll_bursts(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Find bursts of repeated polls of one video, which waste API quota."""
+    """Return the runs of two or more polls of a video with at most ten minutes between neighbours.
+
+    All but one poll of such a run were API calls that could have been saved.
+    """
     job = monitors.PollBursts(spark, scratch_folder(spark, "bursts"))
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_trending_windows(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Keep a top ten of videos by views gained in sliding 48-hour windows."""
+    """Return the ten biggest view gains of every 48 hours that start at midnight or noon.
+
+    A gain runs from the video's first poll in the window to its last.
+    """
     job = monitors.TrendingWindows(spark, scratch_folder(spark, "trending"))
     return _replay_topic(job, data_dir, parts)
 
 
 def stream_responses_to_topic(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Turn video responses into counter messages as they land, and read the messages back."""
+    """Publish a message for every video in every usable response, and return the messages.
+
+    Unlike ``collect_and_publish`` this does not wait for a run to end, so each lookup is sent.
+    """
     topic = new_topic(spark)
     job = responses.ResponsesToTopic(spark, scratch_folder(spark, "responses"), topic)
     landed = read_table(spark, data_dir, "video_pages")
@@ -110,7 +148,10 @@ def stream_responses_to_topic(spark: SparkSession, data_dir: str, parts: int = 2
 
 
 def stream_entry_lookup(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Pair playlist entries with the lookups that follow them, while both are still arriving."""
+    """Return each playlist entry with the first lookup of its video in the next 15 minutes.
+
+    Either response may land first. Entries without such a lookup are left out.
+    """
     job = responses.EntryLookups(spark, scratch_folder(spark, "lookups"))
     landed = (read_table(spark, data_dir, name) for name in ("playlist_pages", "video_pages"))
     return replay(job, *landed, position="response_id", parts=parts)

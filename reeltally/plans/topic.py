@@ -15,19 +15,30 @@ from reeltally.sources.topics import FolderTopic
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every retained message into a typed row."""
+    """Return one typed row per offset of the topic.
+
+    A value that is not a JSON object has ``is_object`` false and nulls; a bad field is null on its
+    own.
+    """
     return jobs.replay_topic(FolderTopic(spark, table_path(data_dir, "topic_messages")))
 
 
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a topic from the poll archive, and read the messages back."""
+    """Turn the poll archive back into messages on a new topic, and return them as they read back.
+
+    This restores history that a topic's retention has dropped. ``date_text`` is the time as it was
+    written.
+    """
     topic = new_topic(spark)
     jobs.republish_snapshots(read_table(spark, data_dir, "video_snapshots"), topic, "archive")
     return decode_messages(topic.read()).select(*VIDEO_COLUMNS, "date_text")
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that have no video id, with their bytes and a reason."""
+    """Sort the topic into usable snapshots and a quarantine, and return the quarantine.
+
+    Only the lack of a video id rejects a message. Its bytes are kept so that it can be looked into.
+    """
     folder = scratch_folder(spark, "messages")
     messages = read_table(spark, data_dir, "topic_messages")
     jobs.sort_out_messages(messages, f"{folder}/accepted", f"{folder}/quarantine")
@@ -35,7 +46,10 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the retained messages to a copy of the poll archive, without doubling the overlap."""
+    """Return a copy of the poll archive, by poll date, after the topic has been added to it.
+
+    Offsets identify rows, so messages that are already archived are not added again.
+    """
     archive = scratch_folder(spark, "archive")
     jobs.archive_snapshots(read_table(spark, data_dir, "video_snapshots"), archive)
     jobs.archive_messages(read_table(spark, data_dir, "topic_messages"), archive)
@@ -43,22 +57,35 @@ def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's unreadable, incomplete, oversized and resent messages."""
+    """Return a daily scorecard of the topic, by the date of sending.
+
+    A message counts under each defect that it has. It is ``resent`` if the same bytes came at a
+    lower offset.
+    """
     return reports.daily_quality(read_table(spark, data_dir, "topic_messages"))
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect schema drift: which field names and JSON types occur, how often and since when."""
+    """Return each combination of top-level field name and JSON type that the topic holds.
+
+    A row that is not ``expected`` points to a changed producer, and its offsets show when that was.
+    """
     return reports.field_census(read_table(spark, data_dir, "topic_messages"))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's typical and worst delays between a poll and its message."""
+    """Return each day's 50th, 95th and 99th percentile of the seconds from poll to message.
+
+    The percentiles come from a sketch; the count and the maximum are exact.
+    """
     return reports.delivery_lag(read_table(spark, data_dir, "topic_messages"))
 
 
 def approx_known_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the topic's video ids against a Bloom filter of the stored ones."""
+    """Ask a Bloom filter of the stored ids about every video in the topic.
+
+    Where ``maybe_stored`` is false the video is certainly new, and the table need not be consulted.
+    """
     key_filter = StoredKeyFilter(spark, scratch_folder(spark, "key-filter"))
     key_filter.rebuild(read_table(spark, data_dir, "stored_videos"))
     return key_filter.screen(decode_snapshots(read_table(spark, data_dir, "topic_messages")))

@@ -44,7 +44,10 @@ def export_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_append_runs(
     spark: SparkSession, data_dir: str, export_dates: tuple[date, ...] = WEEKLY_EXPORTS
 ) -> DataFrame:
-    """Append one export per date to the same folders, and count the copies of each row."""
+    """Export in append mode as of each date, and return the rows with their number of ``copies``.
+
+    Appending never touches a file, at the price of repeating the whole table every time.
+    """
     target = DatedFolder(spark, scratch_folder(spark, "export"))
     for as_of in export_dates:
         export.export_table(_keyed_table(spark, data_dir), target, "append", as_of, console_rows=0)
@@ -52,7 +55,10 @@ def export_append_runs(
 
 
 def export_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch the warehouse up with the topic, rewriting only the dates that gained videos."""
+    """Export the keyed table, add the topic's new videos, and export again only where needed.
+
+    Returns the warehouse's totals per date, and whether the second export rewrote that date.
+    """
     table, published = copy_of_keyed_table(spark, data_dir), new_warehouse(spark)
     export.export_changed_dates(table, published.files)
     published.register()
@@ -97,7 +103,10 @@ def warehouse_date_range(
     first_date: date = date(2024, 2, 1),
     last_date: date = date(2024, 2, 29),
 ) -> DataFrame:
-    """Ask the warehouse table about a range of dates, touching only their folders."""
+    """Return totals and the most viewed video for each date in a range, by SQL on the warehouse.
+
+    The folders of all other dates are not read.
+    """
     return warehouse.daily_totals(_published_export(spark, data_dir), first_date, last_date)
 
 
@@ -125,7 +134,10 @@ def publish_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse repeated appended exports into a Parquet table with one row per video."""
+    """Write and return a Parquet table with each video's line from the newest of the old exports.
+
+    ``copies`` says how many good lines the row replaces. Damaged lines are quarantined.
+    """
     table = new_warehouse(spark, file_format="parquet", schema=warehouse.COMPACTED_VIDEO)
     lines = read_table(spark, data_dir, "export_lines")
     warehouse.compact_lines(lines, table, scratch_folder(spark, "quarantine"))
@@ -133,7 +145,10 @@ def warehouse_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every video on which the keyed table and its exported files disagree."""
+    """Return the videos that are ``not_exported``, ``not_stored`` or ``different`` in the exports.
+
+    ``differing`` names the columns in which the newest exported line departs from the table.
+    """
     lines = read_table(spark, data_dir, "export_lines")
     return exports.reconcile(read_table(spark, data_dir, "stored_videos"), lines)
 
