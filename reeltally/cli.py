@@ -24,8 +24,8 @@ from reeltally.sources.keyed_tables import FolderTable, KeyedTable
 from reeltally.sources.sql_tables import SqlTable
 from reeltally.sources.topics import FolderTopic, KafkaTopic, Topic
 from reeltally.sources.web_api import WebApi
-from reeltally.streaming import delivery, ingest, monitors
-from reeltally.streaming.job import DEFAULT_TIME_LIMIT
+from reeltally.streaming import delivery, ingest, monitors, responses
+from reeltally.streaming.job import DEFAULT_TIME_LIMIT, StreamJob
 
 # The exit status of a run that did all it could, but got no answer to some requests.
 INCOMPLETE = 3
@@ -41,6 +41,8 @@ _MONITORS = {
     "trending": monitors.TrendingWindows,
 }
 
+_TRACKERS = {"growth": ingest.GrowthSinceStored, "latest-counters": ingest.LatestCounters}
+
 _OPTIONS = {
     "--run-date": dict(required=True, type=date.fromisoformat, help="the run, as yyyy-mm-dd"),
     "--watched": dict(required=True, help="Parquet list of the playlists to poll"),
@@ -68,6 +70,7 @@ _OPTIONS = {
     "--set": dict(action="append", default=[], help="a plan's parameter, as in cutoff=2024-05-04"),
     "--output": dict(help="new Parquet folder for the result; without it a preview is shown"),
     "monitor": dict(choices=sorted(_MONITORS)),
+    "tracker": dict(choices=sorted(_TRACKERS)),
     "plan": dict(choices=sorted(all_plans()), metavar="plan", help="one of those below"),
 }
 
@@ -109,6 +112,9 @@ class _Run:
         files = DatedFolder(self.spark, self.args.warehouse, self.args.format)
         return WarehouseTable(files, self.args.database, self.args.name)
 
+    def stream(self, job: StreamJob, source: DataFrame) -> None:
+        job.run(source, follow=self.args.follow, time_limit=self.args.time_limit)
+
     def deliver(self, result: DataFrame) -> None:
         if self.args.output:
             result.write.parquet(self.args.output)
@@ -143,7 +149,7 @@ def _collect(run: _Run) -> int:
 def _ingest(run: _Run) -> None:
     """Keep each video's first message in the keyed table."""
     job = ingest.FirstSeenIngest(run.spark, f"{run.args.state}/ingest", run.table())
-    job.run(run.topic().stream(), follow=run.args.follow, time_limit=run.args.time_limit)
+    run.stream(job, run.topic().stream())
 
 
 def _tail(run: _Run) -> None:
@@ -208,10 +214,24 @@ def _daily(run: _Run) -> int:
 def _watch(run: _Run) -> None:
     """Run one of the streaming monitors on the topic and give its result so far."""
     job = _MONITORS[run.args.monitor](run.spark, f"{run.args.state}/{run.args.monitor}")
-    job.run(run.topic().stream(), follow=run.args.follow, time_limit=run.args.time_limit)
+    run.stream(job, run.topic().stream())
     run.deliver(job.result())
 
 
+def _track(run: _Run) -> None:
+    """Follow how the topic's videos move on from their stored rows, and give the result so far."""
+    folder = f"{run.args.state}/{run.args.tracker}"
+    job = _TRACKERS[run.args.tracker](run.spark, folder, run.table().read())
+    run.stream(job, run.topic().stream())
+    run.deliver(job.result())
+
+
+def _relay(run: _Run) -> None:
+    """Publish video responses as counter messages as soon as they land."""
+    job = responses.ResponsesToTopic(run.spark, f"{run.args.state}/relay", run.topic())
+    run.stream(job, run.landing().video_pages.stream())
+
+
 def _plan(run: _Run) -> None:
     """Run a ready-made plan over a folder of tables."""
     parameters = tomllib.loads("\n".join(run.args.set))
@@ -220,12 +240,13 @@ def _plan(run: _Run) -> None:
 
 _TOPIC = "--topic --topic-partitions"
 _TABLE = "--table --table-name"
+_STREAM = "--state --follow --time-limit"
 _WAREHOUSE = "--warehouse --format --database --name"
 
 _COMMANDS: dict[str, tuple[Callable[[_Run], int | None], str]] = {
     "fetch": (_fetch, "--run-date --watched --api-url --calls-per-second --landing"),
     "collect": (_collect, f"--run-date --landing {_TOPIC} --state"),
-    "ingest": (_ingest, f"{_TOPIC} {_TABLE} --state --follow --time-limit"),
+    "ingest": (_ingest, f"{_TOPIC} {_TABLE} {_STREAM}"),
     "export": (_export, f"{_TABLE} --export --mode"),
     "publish": (_publish, f"--export {_WAREHOUSE}"),
     "daily": (_daily, f"--run-date --landing {_TOPIC} {_TABLE} {_WAREHOUSE} --state"),
@@ -236,7 +257,9 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], int | None], str]] = {
     "archive": (_archive, f"{_TOPIC} --archive"),
     "refill": (_refill, f"--archive {_TOPIC} --delivery"),
     "backfill": (_backfill, f"--archive {_TABLE}"),
-    "watch": (_watch, f"monitor {_TOPIC} --state --follow --time-limit --output"),
+    "watch": (_watch, f"monitor {_TOPIC} {_STREAM} --output"),
+    "track": (_track, f"tracker {_TOPIC} {_TABLE} {_STREAM} --output"),
+    "relay": (_relay, f"--landing {_TOPIC} {_STREAM}"),
     "plan": (_plan, "plan --data --set --output"),
 }
 

@@ -37,7 +37,7 @@ FROM (
 
 def publish_export(export: DatedFolder, warehouse: WarehouseTable) -> None:
     """Make an export visible as the warehouse table, copying it if the table lies elsewhere."""
-    if warehouse.files.path != export.path:
+    if warehouse.files.full_path() != export.full_path():
         warehouse.files.write(export.read())
     warehouse.register()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.sources.dated_folders import DatedFolder
-from reeltally.sources.folders import make_folder
+from reeltally.sources.folders import full_path, make_folder
 
 
 def _literal(text: str) -> str:
@@ -18,7 +18,7 @@ def _literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A table partitioned by ``updated_at`` that reads ``files`` where they lie.
+    """A table partitioned by date that reads ``files`` where they lie.
 
     ``database_path`` places a new database somewhere other than the session's warehouse folder.
     """
@@ -43,15 +43,10 @@ class WarehouseTable:
 
     def register(self) -> None:
         """Create the database and the table unless they exist, and pick up all date folders."""
-        placed = f"LOCATION {_literal(self.database_path)}" if self.database_path else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {placed}")
-        make_folder(self.spark, self.files.path)
-        options = {**self.files.read_options(), "path": self.files.path}
-        listed = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({self.files.schema}) "
-            f"USING {self.files.file_format} OPTIONS ({listed}) PARTITIONED BY (updated_at)"
-        )
+        if not self.spark.catalog.tableExists(self.full_name):
+            self._create()
+        elif full_path(self.spark, self._location()) != self.files.full_path():
+            raise ValueError(f"{self.full_name} is registered over {self._location()} already.")
         self.refresh()
 
     def refresh(self) -> None:
@@ -83,8 +78,6 @@ class WarehouseTable:
         if table is None:
             raise LookupError(f"The catalog has no table {self.full_name}.")
 
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}")
-        location = details.where(F.col("col_name") == "Location").first()["data_type"]
         columns = [
             F.struct(
                 F.lit(ordinal).alias("ordinal"),
@@ -101,9 +94,24 @@ class WarehouseTable:
             "partition_count",
             F.lit(table.database).alias("database_name"),
             F.lit(table.name).alias("table_name"),
-            F.lit(location).alias("table_location"),
+            F.lit(self._location()).alias("table_location"),
+        )
+
+    def _create(self) -> None:
+        placed = f"LOCATION {_literal(self.database_path)}" if self.database_path else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {placed}")
+        make_folder(self.spark, self.files.path)
+        options = {**self.files.read_options(), "path": self.files.full_path()}
+        listed = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
+        self.spark.sql(
+            f"CREATE TABLE {self.full_name} ({self.files.schema}) USING {self.files.file_format} "
+            f"OPTIONS ({listed}) PARTITIONED BY ({self.files.date_column})"
         )
 
+    def _location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}")
+        return details.where(F.col("col_name") == "Location").first()["data_type"]
+
     @contextmanager
     def _database_selected(self) -> Iterator[None]:
         catalog = self.spark.catalog

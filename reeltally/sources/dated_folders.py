@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.schemas import STORED_VIDEO
-from reeltally.sources.folders import make_folder, write_files
+from reeltally.sources.folders import full_path, make_folder, write_files
 
 WriteMode = Literal["overwrite", "append"]
 
@@ -31,6 +31,10 @@ class DatedFolder:
     schema: str = STORED_VIDEO
     date_column: str = "updated_at"
 
+    def full_path(self) -> str:
+        """Return the folder's path in a form that means the same everywhere."""
+        return full_path(self.spark, self.path)
+
     def read_options(self) -> dict[str, str]:
         """Return the options with which the files read back exactly."""
         return dict(_CSV_READ) if self.file_format == "csv" else {}

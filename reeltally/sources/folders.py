@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """Return a path with its file system and working folder filled in."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, path)

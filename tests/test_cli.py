@@ -70,6 +70,13 @@ def test_the_archive_can_restore_the_table_and_a_topic(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "refilled")).count() == 2
 
 
+def test_relaying_responses_and_tracking_their_videos(spark, run, tmp_path):
+    run("relay @landing @topic @state")
+    run("ingest @topic @table @state")
+    run("track latest-counters @topic @table @state @output")
+    assert_rows(spark.read.parquet(str(tmp_path / "output")).drop("msg_offset"), [VIDEO])
+
+
 def test_loading_old_exports(spark, run, tmp_path):
     folder = tmp_path / "export" / "updated_at=2024-03-10"
     folder.mkdir(parents=True)

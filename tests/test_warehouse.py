@@ -1,5 +1,7 @@
 """Exports, the warehouse table and the daily job. Damaged lines are made up for these tests."""
 
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -102,6 +104,16 @@ def test_dropping_the_table_leaves_its_files(spark, table, export, warehouse):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_table_is_not_silently_left_on_other_files(spark, table, export, warehouse, tmp_path):
+    export_table(table, export, console_rows=0)
+    by_relative_path = replace(warehouse, files=DatedFolder(spark, os.path.relpath(export.path)))
+    publish_export(export, by_relative_path)
+    warehouse.register()
+    assert_rows(warehouse.read(), awkward_videos())
+    with pytest.raises(ValueError, match="registered over"):
+        replace(warehouse, files=DatedFolder(spark, str(tmp_path / "other"))).register()
+
+
 def test_the_description_comes_from_the_catalog(table, export, warehouse):
     export_table(table, export, console_rows=0)
     warehouse.register()
@@ -111,7 +123,7 @@ def test_the_description_comes_from_the_catalog(table, export, warehouse):
         (ordinal, name, data_type, name == "updated_at", *storage)
         for ordinal, (name, data_type) in enumerate(table.read().dtypes, 1)
     ]
-    assert_rows(warehouse.describe().replace(f"file://{export.path}", storage[-1]), described)
+    assert_rows(warehouse.describe(), described)
 
 
 def test_an_export_is_copied_to_a_warehouse_elsewhere(spark, table, export, warehouse, tmp_path):
