@@ -21,12 +21,23 @@ _MARKER = "end_7c1f9a52e4b3"
 
 _STRING_LITERAL = r'\A"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
+HUGE_NUMBER_DIGITS = 1000
+_STRING_OR_HUGE_NUMBER = r'("(?:[^"\\]|\\.)*+"?)|([0-9]{300})[0-9]{700,}+'
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]
 
 
+def shorten_huge_numbers(text: Column) -> Column:
+    """Shorten bare numbers of a thousand digits, for which the parser would refuse the whole text.
+
+    They remain numbers, far beyond any counter. Strings are left as they are.
+    """
+    return F.regexp_replace(text, _STRING_OR_HUGE_NUMBER, "$1$2")
+
+
 def parse_framed(text: Column, fields: str) -> Column:
     """Parse ``text`` as an object with ``fields`` (DDL), inside a frame for :func:`unframe`.
 
@@ -34,7 +45,8 @@ def parse_framed(text: Column, fields: str) -> Column:
     element only if the text is a single complete value. A field declared as ``string`` accepts any
     JSON value and gives its text.
     """
-    framed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    before, after = f'{{"{_MARKER}":[', f',{{"{_MARKER}":true}}]}}'
+    framed = F.concat(F.lit(before), text, F.lit(after))
     frame_schema = f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>, corrupt string"
     return F.from_json(framed, frame_schema, _STRICT)
 

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.counters import parse_counter
-from reeltally.functions.strict_json import parse_framed, unframe
+from reeltally.functions.strict_json import (
+    HUGE_NUMBER_DIGITS,
+    parse_framed,
+    shorten_huge_numbers,
+    unframe,
+)
 from reeltally.functions.times import format_poll_time, parse_poll_time
 from reeltally.operators.rows import with_computed_once
 from reeltally.schemas import COUNTERS, SNAPSHOT_COLUMNS, VIDEO_COLUMNS
@@ -41,8 +46,10 @@ def encode_messages(videos: DataFrame, poll_time: str = "observed_at") -> DataFr
 
 
 def message_text() -> Column:
-    """Return ``msg_value`` as text, or null if its bytes are not UTF-8."""
-    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+    """Return ``msg_value`` as text to parse, or null if its bytes are not UTF-8."""
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    is_short = F.length("msg_value") < HUGE_NUMBER_DIGITS
+    return F.when(is_short, text).otherwise(shorten_huge_numbers(text))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

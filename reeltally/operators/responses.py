@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.counters import counter_or_zero
-from reeltally.functions.strict_json import parse_object
+from reeltally.functions.strict_json import parse_object, shorten_huge_numbers
 from reeltally.operators.rows import last_per_key, with_computed_once
 
 
@@ -29,9 +29,9 @@ VIDEOS = Endpoint(
 
 
 def _parse_page(body: Column, item_type: str) -> Column:
-    """Parse a body in one go or, if an item has an unexpected shape, item by item."""
+    """Parse a body in one go or, if an item is too odd for that, item by item."""
     typed = parse_object(body, f"items array<{item_type}>, nextPageToken string")
-    loose = parse_object(body, "items array<string>, nextPageToken string")
+    loose = parse_object(shorten_huge_numbers(body), "items array<string>, nextPageToken string")
     items = F.transform(loose["items"], lambda item: F.from_json(item, item_type))
     itemwise = F.struct(items.alias("items"), loose["nextPageToken"].alias("nextPageToken"))
     return F.coalesce(typed, itemwise)

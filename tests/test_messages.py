@@ -61,6 +61,13 @@ def test_counters_are_whole_numbers_within_64_bits(spark):
     assert_decodes(spark, "likes", dict.fromkeys(values, 5))
 
 
+def test_a_number_of_any_size_harms_no_other_field(spark):
+    digits = "9" * 1500
+    topic = messages(spark, f'{{"TITLE": "\\"{digits}", "VIEWS": {digits}, "LIKES": 5}}'.encode())
+    assert_rows(decode_messages(topic).select("title", "views", "likes"), [(f'"{digits}', None, 5)])
+    assert_rows(field_census(topic).select("expected"), [(True,)] * 3)
+
+
 def test_poll_times_are_cut_to_seconds_and_have_no_zone(spark):
     times = {
         "2024-03-09 23:59:59.999999": at(-1),

@@ -99,11 +99,17 @@ def test_absent_counters_are_zero_and_junk_is_null(spark):
         {"id": "junk", "statistics": {"viewCount": "x", "likeCount": 4, "commentCount": None}},
         {"snippet": [1, {"title": "no"}], "id": "misshapen", "statistics": {"viewCount": "5"}},
         video_item(None),
+        video_item("huge", 10**1500),
     ]
     landed = video_responses(spark, response("v", video_body(*items)))
     assert_rows(
         latest_details(parse_responses(landed, VIDEOS)).drop("run_date", "input_time"),
-        [("bare", None, 0, 0, 0), ("junk", None, None, 4, 0), ("misshapen", None, 5, 0, 0)],
+        [
+            ("bare", None, 0, 0, 0),
+            ("junk", None, None, 4, 0),
+            ("misshapen", None, 5, 0, 0),
+            ("huge", "t", None, 0, 0),
+        ],
     )
 
 
