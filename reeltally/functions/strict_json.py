@@ -1,66 +1,75 @@
-"""JSON parsing that tells damaged text from good text.
+"""JSON parsing that tells damaged text from good text, and keeps numbers as they were written.
 
 Left to itself, ``from_json`` accepts single quotes and NaN, ignores whatever follows the first
-value, and returns the fields it read before a syntax error. These functions close those gaps
-without parsing the text a second time.
+value, returns the fields it read before a syntax error, and gives ``1e3`` the text ``1000.0``.
+These functions close those gaps, and parse an ordinary text only once.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reeltally.functions.binding import let
+
+_NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _STRICT = {
+    **_NO_LIMITS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# A field name that no payload uses.
-_MARKER = "end_7c1f9a52e4b3"
-
 _STRING_LITERAL = r'\A"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
-HUGE_NUMBER_DIGITS = 1000
-_STRING_OR_HUGE_NUMBER = r'("(?:[^"\\]|\\.)*+"?)|([0-9]{300})[0-9]{700,}+'
+# What may be a number that the parser would respell, or take long over. It may lie in a string.
+_UNUSUAL_NUMBER = r"[:,\[]\s*+(?:-?[0-9]++[.eE][-+.eE0-9]*+|-0|-?[0-9]{100,}+)\s*+[,\]}]"
+_UP_TO_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` refers to it."""
-    return F.transform(F.array(value), body)[0]
+def parse_json(text: Column, schema: str, options: dict[str, str] = _NO_LIMITS) -> Column:
+    """Like ``from_json`` with a ``schema`` of strings, but numbers keep their exact text.
 
+    If a text has an unusual number, its numbers are parsed as strings between two marks, which are
+    removed afterwards. The mark is a digest of the text, so the text cannot contain it.
+    """
 
-def shorten_huge_numbers(text: Column) -> Column:
-    """Shorten bare numbers of a thousand digits, for which the parser would refuse the whole text.
+    def by_marking(mark: Column) -> Column:
+        as_string = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+        marked = F.regexp_replace(text, F.lit(_UP_TO_NEXT_NUMBER), as_string)
+        restored = F.to_json(F.from_json(marked, schema, options))
+        # Within the text of a nested value, the quotes have to go as well.
+        for addition in (F.concat(F.lit('\\"'), mark), F.concat(mark, F.lit('\\"')), mark):
+            restored = F.replace(restored, addition)
+        return F.from_json(restored, schema, _NO_LIMITS)
 
-    They remain numbers, far beyond any counter. Strings are left as they are.
-    """
-    return F.regexp_replace(text, _STRING_OR_HUGE_NUMBER, "$1$2")
+    exact = let(F.concat(F.lit("n"), F.sha2(text, 256)), by_marking)
+    return F.when(text.rlike(_UNUSUAL_NUMBER), exact).otherwise(F.from_json(text, schema, options))
 
 
-def parse_framed(text: Column, fields: str) -> Column:
-    """Parse ``text`` as an object with ``fields`` (DDL), inside a frame for :func:`unframe`.
+def parse_object(text: Column, fields: str) -> Column:
+    """Read ``fields`` (DDL) as a struct, or null unless ``text`` is exactly one such object.
 
-    The frame is an array of the text and a marker. The parser finds the marker as the second
-    element only if the text is a single complete value. A field declared as ``string`` accepts any
-    JSON value and gives its text.
+    The text is parsed inside an array, ahead of a seal that holds its hash. The parser finds the
+    seal as the second element only if the text is a single complete value. A field declared as
+    ``string`` accepts any JSON value and gives its text.
     """
-    before, after = f'{{"{_MARKER}":[', f',{{"{_MARKER}":true}}]}}'
-    framed = F.concat(F.lit(before), text, F.lit(after))
-    frame_schema = f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>, corrupt string"
-    return F.from_json(framed, frame_schema, _STRICT)
+    seal = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"frame":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    schema = f"frame array<struct<{fields}, seal string>>, corrupt string"
 
+    def unframed(parsed: Column) -> Column:
+        is_whole = parsed["corrupt"].isNull() & (F.get(parsed["frame"], 1)["seal"] == seal)
+        return F.when(is_whole, F.get(parsed["frame"], 0))
 
-def unframe(frame: Column) -> Column:
-    """Return the framed struct, or null unless the text was exactly one object that fits it."""
-    elements = frame[_MARKER]
-    is_whole = frame["corrupt"].isNull() & F.get(elements, 1)[_MARKER]
-    return F.when(is_whole, F.get(elements, 0))
+    return let(let(framed, lambda whole: parse_json(whole, schema, _STRICT)), unframed)
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """Read ``fields`` (DDL) as a struct, or null unless ``text`` is exactly one such object."""
-    return _let(parse_framed(text, fields), lambda frame: unframe(frame).dropFields(_MARKER))
+def are_objects(object_text: Column, field: str) -> Column:
+    """Say of each element of a valid object's array ``field`` whether it is an object."""
+    elements = F.from_json(_spaced(object_text), f"` {field}` array<string>", _NO_LIMITS)
+    return F.transform(elements[f" {field}"], lambda element: _type(element) == "object")
 
 
 def parse_string_literal(text: Column) -> Column:
@@ -70,13 +79,12 @@ def parse_string_literal(text: Column) -> Column:
 
 
 def field_types(object_text: Column) -> Column:
-    """List the top-level ``(field_name, json_type)`` pairs of a valid object; last repeat wins.
+    """List the top-level ``(field_name, json_type)`` pairs of an object; last repeat wins."""
 
-    Spark gives the same text for ``12`` and ``"12"``. A space after every quote leaves the JSON
-    valid and makes each string start with a space, so the first character tells every type.
-    """
-    spaced = F.replace(object_text, F.lit('"'), F.lit('" '))
-    values = F.map_values(F.from_json(spaced, "map<string, string>"))
+    def as_map(text: Column) -> Column:
+        return F.from_json(text, "map<string, string>", _NO_LIMITS)
+
+    values = F.map_values(as_map(_spaced(object_text)))
 
     def last_of_each_name(names: Column) -> Column:
         fields = F.zip_with(
@@ -88,7 +96,15 @@ def field_types(object_text: Column) -> Column:
             fields, lambda field, index: F.array_position(names, field["field_name"]) == index + 1
         )
 
-    return _let(F.reverse(F.json_object_keys(object_text)), last_of_each_name)
+    return let(F.reverse(F.map_keys(as_map(object_text))), last_of_each_name)
+
+
+def _spaced(text: Column) -> Column:
+    """Put a space after every quote, so that the first character of a value tells its type.
+
+    Spark gives the same text for ``12`` and ``"12"``. The spaces leave the JSON valid.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
 def _type(spaced_value: Column) -> Column:

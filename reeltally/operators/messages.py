@@ -7,12 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.counters import parse_counter
-from reeltally.functions.strict_json import (
-    HUGE_NUMBER_DIGITS,
-    parse_framed,
-    shorten_huge_numbers,
-    unframe,
-)
+from reeltally.functions.strict_json import parse_object
 from reeltally.functions.times import format_poll_time, parse_poll_time
 from reeltally.operators.rows import with_computed_once
 from reeltally.schemas import COUNTERS, SNAPSHOT_COLUMNS, VIDEO_COLUMNS
@@ -47,9 +42,7 @@ def encode_messages(videos: DataFrame, poll_time: str = "observed_at") -> DataFr
 
 def message_text() -> Column:
     """Return ``msg_value`` as text to parse, or null if its bytes are not UTF-8."""
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    is_short = F.length("msg_value") < HUGE_NUMBER_DIGITS
-    return F.when(is_short, text).otherwise(shorten_huge_numbers(text))
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -60,8 +53,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     as_text = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
     record = F.col("record")
-    parsed = with_computed_once(messages, "frame", parse_framed(message_text(), as_text))
-    return parsed.withColumn("record", unframe(F.col("frame"))).select(
+    return with_computed_once(messages, "record", parse_object(message_text(), as_text)).select(
         *messages.columns,
         record.isNotNull().alias("is_object"),
         record["VIDEO_ID"].alias("video_id"),
@@ -83,32 +75,34 @@ def decode_with_exact_time(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).select(*VIDEO_COLUMNS, exact_time)
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages and add ``reason``, which is null for all that have a video id.
+def validate_messages(messages: DataFrame, refusal: Column | None = None) -> DataFrame:
+    """Decode messages and add ``reason``, which is null for those that are accepted.
 
+    A message needs a video id, and ``refusal`` may give a further reason from its decoded columns.
     Only rejected messages keep their bytes, for the quarantine.
     """
-    value, is_rejected = F.col("msg_value"), F.col("video_id").isNull()
+    value = F.col("msg_value")
     reason = (
         F.when(value.isNull(), "null_value")
         .when(~F.col("is_object"), "not_a_json_object")
-        .when(is_rejected, "no_video_id")
+        .when(F.col("video_id").isNull(), "no_video_id")
+        .otherwise(refusal)
     )
     return decode_messages(messages).select(
         *SNAPSHOT_COLUMNS,
         "sent_at",
-        F.when(is_rejected, value).alias("msg_value"),
+        F.when(reason.isNotNull(), value).alias("msg_value"),
         "is_object",
         reason.alias("reason"),
     )
 
 
 def accepted_snapshots(validated: DataFrame) -> DataFrame:
-    """Return the validated messages that have a video id, as snapshots."""
+    """Return the validated messages that were accepted, as snapshots."""
     return validated.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
 
 
 def rejected_messages(validated: DataFrame) -> DataFrame:
-    """Return the validated messages that have no video id, as rows of ``REJECTED_MESSAGE``."""
+    """Return the validated messages that were rejected, as rows of ``REJECTED_MESSAGE``."""
     rejected = validated.dropna(subset=["reason"])
     return rejected.select("msg_offset", "sent_at", "msg_value", "is_object", "reason")

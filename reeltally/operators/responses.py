@@ -1,13 +1,15 @@
 """Landed web API responses: telling usable ones from failures, and flattening their items."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.binding import let
 from reeltally.functions.counters import counter_or_zero
-from reeltally.functions.strict_json import parse_object, shorten_huge_numbers
-from reeltally.operators.rows import last_per_key, with_computed_once
+from reeltally.functions.strict_json import are_objects, parse_json, parse_object
+from reeltally.operators.rows import first_per_key, last_per_key, with_computed_once
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,17 @@ VIDEOS = Endpoint(
 def _parse_page(body: Column, item_type: str) -> Column:
     """Parse a body in one go or, if an item is too odd for that, item by item."""
     typed = parse_object(body, f"items array<{item_type}>, nextPageToken string")
-    loose = parse_object(shorten_huge_numbers(body), "items array<string>, nextPageToken string")
-    items = F.transform(loose["items"], lambda item: F.from_json(item, item_type))
-    itemwise = F.struct(items.alias("items"), loose["nextPageToken"].alias("nextPageToken"))
-    return F.coalesce(typed, itemwise)
+    loose = parse_object(body, "items array<string>, nextPageToken string")
+
+    def itemwise(page: Column) -> Column:
+        items = F.zip_with(
+            page["items"],
+            are_objects(body, "items"),
+            lambda item, is_object: F.when(is_object, parse_json(item, item_type)),
+        )
+        return page.withField("items", items)
+
+    return F.coalesce(typed, let(loose, itemwise))
 
 
 def parse_responses(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -64,6 +73,11 @@ def is_usable() -> Column:
     return F.col("reason").isNull()
 
 
+def requested_ids() -> Column:
+    """Return the ids that a video response was asked for."""
+    return F.coalesce("requested_ids", F.array("requested_id"))
+
+
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """Return the responses that gave no page, as they were landed, with their ``reason``."""
     return parsed.where(~is_usable()).drop("items", "next_page_token")
@@ -114,10 +128,20 @@ def video_items(parsed: DataFrame) -> DataFrame:
 
 def latest_details(parsed: DataFrame) -> DataFrame:
     """Reduce video responses to each run's latest answer per video, fetched at ``input_time``."""
-    latest = last_per_key(
-        video_items(parsed).drop("requested_id", "page_token", "next_page_token"),
-        keys=["run_date", "video_id"],
-        order=["fetched_at", "response_id", "item_no"],
-    )
+    return _details(video_items(parsed), last_per_key, ["fetched_at", "response_id", "item_no"])
+
+
+def first_own_details(parsed: DataFrame) -> DataFrame:
+    """Like :func:`latest_details`, from the first answer to a call that asked for the video.
+
+    Responses that land later cannot change it.
+    """
+    own = video_items(parsed).where(F.array_contains(requested_ids(), F.col("video_id")))
+    return _details(own, first_per_key, ["response_id", "item_no"])
+
+
+def _details(items: DataFrame, choose: Callable[..., DataFrame], order: list[str]) -> DataFrame:
+    narrow = items.drop("requested_id", "requested_ids", "page_token", "next_page_token")
+    chosen = choose(narrow, ["run_date", "video_id"], order)
     input_time = F.col("fetched_at").alias("input_time")
-    return latest.select("run_date", "video_id", "title", "views", "likes", "comments", input_time)
+    return chosen.select("run_date", "video_id", "title", "views", "likes", "comments", input_time)

@@ -23,6 +23,11 @@ WATCHED_PLAYLIST = "playlist_id string, watched_since date"
 # One attempt to fetch one page. Status and body are null if no answer came.
 ATTEMPT = "page_token string, fetched_at timestamp_ntz, http_status int, body string"
 PLAYLIST_RESPONSE = f"response_id bigint, run_date date, playlist_id string, {ATTEMPT}"
-VIDEO_RESPONSE = f"response_id bigint, run_date date, requested_id string, {ATTEMPT}"
+
+# A call for several videos is known by the first, and lists them all in requested_ids.
+VIDEO_RESPONSE = (
+    f"response_id bigint, run_date date, requested_id string, {ATTEMPT}, "
+    "requested_ids array<string>"
+)
 
 EXPORT_LINE = "file_path string, line_no bigint, written_at timestamp_ntz, line_text string"

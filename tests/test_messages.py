@@ -32,6 +32,7 @@ def test_only_one_whole_utf8_object_is_an_object(spark):
         *(b'{"VIDEO_ID": "v"} x', b"{}{}", b"{},{}", b"{}]}", b"{},", b'{"VIDEO_ID": "v",}'),
         *(b"{'VIDEO_ID': 'v'}", b'{"VIEWS": NaN}', b'{"VIEWS": 007}', b'{"X": "\\q"}'),
         *(b'{"VIDEO_ID": "\xff"}', b'{"VIDEO_ID": "v", "TITLE": "raw\ttab"}'),
+        *(b'{"VIDEO_ID": "v"},{"seal": "1"}', b'{"VIDEO_ID": "v"},{"seal": "1"}]}', b"{1.5: 1.5}"),
         "{}".encode("utf-16"),
     ]
     assert_decodes(spark, "is_object", dict.fromkeys(good, True) | dict.fromkeys(damaged, False))
@@ -68,6 +69,20 @@ def test_a_number_of_any_size_harms_no_other_field(spark):
     assert_rows(field_census(topic).select("expected"), [(True,)] * 3)
 
 
+def test_numbers_in_text_fields_keep_their_exact_text(spark):
+    long = ["1" * 999 + "2", "1" * 999 + "3", "0.12345678901234567890123"]
+    texts = [*long, "1e999", "1e3", "1.50", "-0", '[1.50,"2.50",{"a":-1E+2}]']
+    cases = {f'{{"X": "\\":1.0,", "VIDEO_ID": {text} }}'.encode(): text for text in texts}
+    assert_decodes(spark, "video_id", cases)
+
+
+def test_a_long_fraction_or_deep_nesting_harms_no_other_field(spark):
+    extras = ["1" * 600 + "." + "1" * 600, "[" * 1100 + "]" * 1100]
+    values = [f'{{"VIDEO_ID": "a: 1.0,", "X": {extra}, "LIKES": 5}}'.encode() for extra in extras]
+    decoded = decode_messages(messages(spark, *values, values[0].replace(b'"X"', b'"VIEWS"')))
+    assert_rows(decoded.select("video_id", "views", "likes"), [("a: 1.0,", None, 5)] * 3)
+
+
 def test_poll_times_are_cut_to_seconds_and_have_no_zone(spark):
     times = {
         "2024-03-09 23:59:59.999999": at(-1),

@@ -100,6 +100,8 @@ def test_absent_counters_are_zero_and_junk_is_null(spark):
         {"snippet": [1, {"title": "no"}], "id": "misshapen", "statistics": {"viewCount": "5"}},
         video_item(None),
         video_item("huge", 10**1500),
+        video_item(10**1500),
+        json.dumps(video_item("a string is no item")),
     ]
     landed = video_responses(spark, response("v", video_body(*items)))
     assert_rows(
@@ -109,6 +111,7 @@ def test_absent_counters_are_zero_and_junk_is_null(spark):
             ("junk", None, None, 4, 0),
             ("misshapen", None, 5, 0, 0),
             ("huge", "t", None, 0, 0),
+            (str(10**1500), "t", 1, 0, 0),
         ],
     )
 
