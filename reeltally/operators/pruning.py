@@ -1,7 +1,9 @@
 """Letting a small batch meet a large table without reading or shuffling all of the table."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +36,21 @@ def is_among(date_column: str, dates: Sequence[date | None]) -> Column:
     return listed | F.col(date_column).isNull() if None in dates else listed
 
 
-def in_range_of(
-    rows: DataFrame, time_column: str, before: Column, after: Column | None = None
-) -> Column:
-    """Return a filter for the stretch of time that ``rows`` span, widened by two intervals.
+def is_on_days(time_column: str, days: Sequence[date]) -> Column:
+    """Return a filter for times on ``days``, as ranges by which a Parquet scan can skip rows."""
+    time = F.col(time_column)
 
-    Without ``after`` the stretch has no end. The bounds are literals, so a scan skips the Parquet
-    row groups outside them.
-    """
+    def midnight(day: date) -> Column:
+        return F.lit(day).cast("timestamp_ntz")
+
+    ranges = ((time >= midnight(day)) & (time < midnight(day + timedelta(1))) for day in days)
+    return reduce(or_, ranges)
+
+
+def dates_near(rows: DataFrame, time_column: str, reach: Column) -> list[date]:
+    """List the dates within the interval ``reach`` of any row's time, and none in between."""
     time = F.col(time_column)
-    bounds = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-    has_begun = time >= earliest - before
-    return has_begun if after is None else has_begun & (time <= latest + after)
+    ends = (F.unix_date(end.cast("date")) for end in (time - reach, time + reach))
+    near = rows.select(F.explode(F.sequence(*ends)).alias("day"))
+    days = near.select(F.date_from_unix_date("day").alias("day"))
+    return distinct_dates(days.where(F.year("day").between(MINYEAR, MAXYEAR)), "day")

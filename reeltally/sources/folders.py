@@ -4,8 +4,11 @@ Like Spark's streaming checkpoints, :func:`write_once` relies on renames being a
 """
 
 import posixpath
+import re
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,7 +58,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
     listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
     names = map(posixpath.basename, listing.splitlines())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted((name for name in names if not name.startswith(("_", "."))), key=_by_task)
+
+
+def _by_task(name: str) -> str:
+    """Sort the files of Spark's tasks by number, also beyond the five digits that it pads to."""
+    return re.sub("(?<=^part-)[0-9]+", lambda number: number[0].zfill(10), name)
 
 
 def rename_folder(spark: SparkSession, source: str, target: str) -> None:
@@ -68,6 +76,33 @@ def rename_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def stamp_in_order(spark: SparkSession, path: str, after: str | None) -> None:
+    """Give a new folder's files rising times in order of name, all later than those in ``after``.
+
+    A file stream takes files in order of their times, so it then follows the names.
+    """
+    file_system, _ = _locate(spark, path)
+    millis = time.time_ns() // 10**6
+    for name in list_folder(spark, after)[-1:] if after else []:
+        newest = file_system.getFileStatus(_locate(spark, f"{after}/{name}")[1])
+        millis = max(millis, newest.getModificationTime() + 1)
+    for stamp, name in enumerate(list_folder(spark, path), millis):
+        file_system.setTimes(_locate(spark, f"{path}/{name}")[1], stamp, -1)
+
+
+@contextmanager
+def pending_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Lend the block a new hidden folder, which becomes ``path`` or, on a failure, is removed."""
+    pending = f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}"
+    try:
+        yield pending
+        rename_folder(spark, pending, path)
+    except Exception:
+        file_system, location = _locate(spark, pending)
+        file_system.delete(location, True)
+        raise
+
+
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet folder. One that was never written reads as empty."""
     if not exists(spark, path):
@@ -132,6 +167,5 @@ def write_once(
     spark = rows.sparkSession
     if exists(spark, path):
         return
-    pending = f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}"
-    write_files(rows, pending, partition_by, file_format=file_format)
-    rename_folder(spark, pending, path)
+    with pending_folder(spark, path) as pending:
+        write_files(rows, pending, partition_by, file_format=file_format)

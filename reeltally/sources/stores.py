@@ -6,6 +6,7 @@ readers never see half of one and a failed write leaves the previous contents as
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,64 +17,108 @@ from reeltally.sources.folders import (
     list_folder,
     make_folder,
     no_rows,
+    pending_folder,
     read_folder,
+    rename_folder,
     spread_lone_file,
+    stamp_in_order,
+    write_files,
     write_once,
 )
 
+# A segment notes the next free position under this hidden name, so that later ones need not read it.
+_NEXT = "_next"
+
 
 @dataclass(frozen=True)
 class SegmentLog:
-    """An append-only log of named segments whose rows are numbered, with gaps, as they arrive."""
+    """An append-only log of named segments whose rows are numbered, with gaps, as they arrive.
+
+    The times of its files rise with the numbers, so copy a log with its times. A micro-batch takes
+    about ``batch_bytes`` of files, by default 16 MiB for each core.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     position: str
+    batch_bytes: int | None = None
 
-    def has(self, name: str) -> bool:
-        """Say whether the segment called ``name`` has been appended."""
-        return any(segment.partition("-")[2] == name for segment in self._segments())
+    def names(self) -> list[str]:
+        """Name the segments, oldest first."""
+        return [_name_of(segment) for segment in self._segments()]
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Number ``rows`` above all earlier ones and add them, unless ``name`` is there already."""
-        if self.has(name):
+        if name in self.names():
             return
-        last = self.last_position()
-        first = 0 if last is None else last + 1
+        first = self.next_position() or 0
         numbered = rows.withColumn(self.position, F.monotonically_increasing_id() + first)
-        columns = StructType.fromDDL(self.schema).names
-        write_once(numbered.select(*columns), self.next_segment(name))
-
-    def next_segment(self, name: str) -> str:
-        """Return the path that the next segment takes."""
-        return f"{self.path}/segment={len(self._segments()):010d}-{name}"
-
-    def last_position(self) -> int | None:
-        """Return the highest position in the log, or None if it is empty."""
+        with pending_folder(self.spark, self._next_segment(name)) as pending:
+            write_files(numbered.select(*StructType.fromDDL(self.schema).names), pending)
+            make_folder(self.spark, f"{pending}/{_NEXT}/{self._after_last(pending) or first}")
+            self._stamp(pending)
+
+    def adopt(self, folder: str, name: str) -> None:
+        """Append a folder whose rows are numbered already, in the order of its files' names."""
+        self._stamp(folder)
+        rename_folder(self.spark, folder, self._next_segment(name))
+
+    def next_position(self) -> int | None:
+        """Return the position after the highest in the log, or None if the log is new."""
         for segment in reversed(self._segments()):
-            rows = read_folder(self.spark, f"{self.path}/{segment}", self.schema)
-            last = rows.agg(F.max(self.position)).first()[0]
-            if last is not None:
-                return last
+            if noted := list_folder(self.spark, f"{self.path}/{segment}/{_NEXT}"):
+                return int(noted[0])
+            if (found := self._after_last(f"{self.path}/{segment}")) is not None:
+                return found
         return None
 
-    def read(self) -> DataFrame:
-        """Read the whole log."""
-        return spread_lone_file(self._load(self.spark.read), self.path, by=[self.position])
+    def read(self, prefix: str = "") -> DataFrame:
+        """Read the log, without listing the segments whose names lack ``prefix``."""
+        if not prefix or not self._is_segmented():
+            rows = self._reader(self.spark.read).load(self.path)
+            return spread_lone_file(rows, self.path, by=[self.position])
+        named = [segment for segment in self._segments() if _name_of(segment).startswith(prefix)]
+        if not named:
+            return no_rows(self.spark, self.schema)
+        return self._reader(self.spark.read).load([f"{self.path}/{segment}" for segment in named])
 
     def stream(self) -> DataFrame:
-        """Read the log as a stream. A micro-batch takes whole segments, so order is kept."""
+        """Read the log as a stream, in order and in bounded batches.
+
+        Files that something else has put there have no known order, so they are taken all at once.
+        """
         make_folder(self.spark, self.path)
         # By default the source would skip a segment that is much older than the newest one.
-        return self._load(self.spark.readStream.option("maxFileAge", "36500d"))
+        reader = self._reader(self.spark.readStream).option("maxFileAge", "36500d")
+        if self._is_segmented():
+            limit = self.batch_bytes or 2**24 * self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", limit)
+        return reader.load(self.path)
 
-    def _load(self, reader) -> DataFrame:
-        return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+    def _after_last(self, folder: str) -> int | None:
+        return read_folder(self.spark, folder, self.schema).agg(F.max(self.position) + 1).first()[0]
+
+    def _reader(self, reader):
+        return reader.format("parquet").schema(self.schema).option("recursiveFileLookup", True)
 
     def _segments(self) -> list[str]:
         return list_folder(self.spark, self.path)
 
+    def _is_segmented(self) -> bool:
+        return all(entry.startswith("segment=") for entry in self._segments())
+
+    def _next_segment(self, name: str) -> str:
+        return f"{self.path}/segment={len(self._segments()):010d}-{name}"
+
+    def _stamp(self, folder: str) -> None:
+        segments = self._segments() if self._is_segmented() else []
+        stamp_in_order(self.spark, folder, f"{self.path}/{segments[-1]}" if segments else None)
+
+
+def _name_of(segment: str) -> str:
+    return segment.partition("-")[2]
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -99,7 +144,8 @@ class VersionedTable:
 
     An upsert writes only its own rows, and a read keeps for each key the row that is highest in
     ``precedence`` and then newest. After ``max_changes`` upserts the next one writes the table in
-    full, which bounds the cost of reading. Earlier versions stay readable.
+    full, which bounds the cost of reading. Earlier versions stay readable. A filter on keys that
+    are also in ``partition_by`` skips the other folders.
     """
 
     spark: SparkSession
@@ -109,6 +155,7 @@ class VersionedTable:
     precedence: Sequence[str] = ()
     max_changes: int = 24
     file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Say whether any version has been written."""
@@ -139,7 +186,7 @@ class VersionedTable:
         kind = "full" if replace or not folders else "changes"
         if kind == "changes" and len(folders) > self.max_changes:
             rows, kind = self._resolve(rows.unionByName(self._scan(folders))), "full"
-        write_once(rows, f"{self.path}/{version:010d}-{kind}", file_format=self.file_format)
+        write_once(rows, f"{self.path}/{version:010d}-{kind}", self.partition_by, self.file_format)
 
     def _current(self, before: int | None = None) -> list[str]:
         """Name the latest full version and the changes after it."""
@@ -154,7 +201,10 @@ class VersionedTable:
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self.path}/{name}" for name in folders]
-        return self.spark.read.load(paths, self.file_format, schema)
+        # Spark finds partition folders under only one root at a time.
+        scans = paths if self.partition_by else [paths]
+        parts = (self.spark.read.load(scan, self.file_format, schema) for scan in scans)
+        return reduce(DataFrame.unionByName, parts)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [*self.precedence, "version"])

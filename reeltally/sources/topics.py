@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from reeltally.schemas import TOPIC_MESSAGE
 from reeltally.sources.stores import SegmentLog
 
+_MESSAGES_PER_CORE = 250_000
+
 
 class Topic(Protocol):
     """What jobs need of a topic. Both kinds of read give rows of ``schemas.TOPIC_MESSAGE``."""
@@ -28,8 +30,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A single-partition topic kept as Parquet files. A repeated delivery is not sent again."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.log = SegmentLog(spark, path, TOPIC_MESSAGE, position="msg_offset")
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
+        self.log = SegmentLog(spark, path, TOPIC_MESSAGE, "msg_offset", batch_bytes)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         envelope = {
@@ -45,8 +47,8 @@ class FolderTopic:
 
     def stream(self, from_latest: bool = False) -> DataFrame:
         messages = self.log.stream()
-        latest = self.log.last_position() if from_latest else None
-        return messages if latest is None else messages.where(F.col("msg_offset") > latest)
+        first = self.log.next_position() if from_latest else None
+        return messages if first is None else messages.where(F.col("msg_offset") >= first)
 
 
 @dataclass(frozen=True)
@@ -81,12 +83,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def reader_options(self, from_latest: bool = False) -> dict[str, str]:
-        """Return the connector's options for reading, with even one partition split into tasks."""
+        """Return the options for reading in bounded batches, each split over all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest" if from_latest else "earliest",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _MESSAGES_PER_CORE),
             **self.options,
         }
 

@@ -1,5 +1,10 @@
 """Jobs that pass messages on: to the console, to several sinks, without resends, or by lateness."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +20,7 @@ from reeltally.sources.console import PREVIEW_ROWS, show_batch
 from reeltally.sources.row_writers import RowWriter
 from reeltally.sources.stores import BatchTable, VersionedTable
 from reeltally.sources.topics import Topic
-from reeltally.streaming.job import DEFAULT_TIME_LIMIT, StreamJob
+from reeltally.streaming.job import DEFAULT_TIME_LIMIT, StreamJob, catch_up
 
 
 class LiveTail(StreamJob):
@@ -37,22 +42,46 @@ class LiveTail(StreamJob):
         self._transcript = BatchTable(spark, f"{folder}/transcript", SNAPSHOT)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return decode_snapshots(messages).writeStream.foreachBatch(self._write_batch)
+        return decode_snapshots(messages).writeStream.foreachBatch(self._on_batch)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        show_batch(batch, batch_id, self._console_rows)
-        if self._keep_transcript:
-            self._transcript.append(batch, batch_id)
+        with cached(batch) as snapshots:
+            show_batch(snapshots, batch_id, self._console_rows)
+            if self._keep_transcript:
+                self._transcript.append(snapshots, batch_id)
 
     def result(self) -> DataFrame:
         """Read the transcript."""
         return self._transcript.read().drop("batch_id")
 
 
-def tail(spark: SparkSession, topic: Topic, time_limit: float = DEFAULT_TIME_LIMIT) -> None:
-    """Watch the topic on the console from its latest offset, for ``time_limit`` seconds."""
-    job = LiveTail(spark, scratch_folder(spark, "tail"))
-    job.run(topic.stream(from_latest=True), follow=True, time_limit=time_limit)
+def tail(
+    spark: SparkSession,
+    topic: Topic,
+    time_limit: float = DEFAULT_TIME_LIMIT,
+    console_rows: int = PREVIEW_ROWS,
+    keep_transcript: bool = False,
+    during: Callable[[], None] | None = None,
+) -> DataFrame:
+    """Watch the topic on the console from its latest offset, and return any transcript.
+
+    Watching ends after ``time_limit`` seconds. ``during`` may be a producer to run meanwhile; it
+    then ends sooner, once that has returned and its messages have been shown.
+    """
+    job = LiveTail(spark, scratch_folder(spark, "tail"), console_rows, keep_transcript)
+    query = job.start(topic.stream(from_latest=True), follow=True)
+    with ThreadPoolExecutor(max_workers=1) as timekeeper:
+        watching = timekeeper.submit(job.finish, query, time_limit)
+        try:
+            if during:
+                during()
+                with suppress(StreamingQueryException):
+                    catch_up(query)
+                query.stop()
+            watching.result()
+        finally:
+            query.stop()
+    return job.result()
 
 
 class FanOut(StreamJob):
@@ -68,7 +97,7 @@ class FanOut(StreamJob):
         self._table = BatchTable(spark, f"{folder}/table", SNAPSHOT)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return decode_snapshots(messages).writeStream.foreachBatch(self._write_batch)
+        return decode_snapshots(messages).writeStream.foreachBatch(self._on_batch)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as snapshots:
@@ -95,7 +124,7 @@ class DistinctMessages(StreamJob):
         digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
         keyed = decode_messages(messages).dropna(subset=["video_id"])
         polls = keyed.select(*SNAPSHOT_COLUMNS, digest, poll_date())
-        return polls.writeStream.foreachBatch(self._write_batch)
+        return polls.writeStream.foreachBatch(self._on_batch)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as polls:
@@ -126,7 +155,7 @@ class LateMessages(StreamJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         polls = decode_snapshots(messages).dropna(subset=["observed_at"])
-        return polls.writeStream.foreachBatch(self._write_batch)
+        return polls.writeStream.foreachBatch(self._on_batch)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         observed_at = F.col("observed_at")

@@ -1,8 +1,11 @@
 """What all streaming jobs share: a folder for progress and results, and bounded runs."""
 
+import math
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,16 +21,16 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_IDLE = "Waiting for data to arrive"
 
-def await_query(query: StreamingQuery, time_limit: float | None = None) -> bool:
-    """Wait for a query and say whether it ended by itself within ``time_limit`` seconds.
+# How long a job that has just finished its last batch may take to notice that, and how often a job
+# that is out of time is looked at.
+_SECONDS_TO_END = 5.0
+_SECONDS_PER_LOOK = 0.05
 
-    A failure of the query is raised. It is stopped in any case.
-    """
-    try:
-        return query.awaitTermination(time_limit) is not False
-    finally:
-        query.stop()
+
+class TimeIsUp(Exception):
+    """Ends a stream before a batch has begun, which its next run then takes up."""
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -49,6 +52,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._is_out_of_time = self._has_written = self._has_declined = False
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -60,6 +64,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, follow: bool = False) -> StreamingQuery:
         """Resume where the job stopped. Unless it is to ``follow``, it ends when it is drained."""
+        self._is_out_of_time = self._has_written = self._has_declined = False
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         with default_settings(self.spark, self.settings):
             return (writer if follow else writer.trigger(availableNow=True)).start()
@@ -67,5 +72,47 @@ class StreamJob(ABC):
     def run(
         self, *streams: DataFrame, follow: bool = False, time_limit: float | None = None
     ) -> bool:
-        """Start the job and wait. Return False if ``time_limit`` seconds ran out first."""
-        return await_query(self.start(*streams, follow=follow), time_limit)
+        """Start the job and wait for at least one batch; see :meth:`finish`."""
+        return self.finish(self.start(*streams, follow=follow), time_limit)
+
+    def finish(self, query: StreamingQuery, time_limit: float | None) -> bool:
+        """Wait until the job's query ends or the time is up, and say whether it is drained.
+
+        The job stops only between batches, so even a limit shorter than a batch makes progress. A
+        failure of the query is raised. It is stopped in any case.
+        """
+        try:
+            if query.awaitTermination(time_limit) is not False:
+                return True
+            self._is_out_of_time = True
+            return _await_end_of_batch(query)
+        except StreamingQueryException:
+            if not self._has_declined:
+                raise
+            return False
+        finally:
+            query.stop()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """The function for ``foreachBatch`` in jobs that define ``_write_batch``."""
+        if self._is_out_of_time and self._has_written:
+            self._has_declined = True
+            raise TimeIsUp(f"Batch {batch_id} is left to the next run.")
+        self._write_batch(batch, batch_id)
+        self._has_written = True
+
+
+def _await_end_of_batch(query: StreamingQuery) -> bool:
+    """Wait until the running batch, if any, is committed. Say whether nothing more is waiting."""
+    latest_batch, give_up_at = _latest_batch(query), math.inf
+    while time.monotonic() < give_up_at:
+        if query.awaitTermination(_SECONDS_PER_LOOK) or query.status["message"] == _IDLE:
+            return True
+        if _latest_batch(query) != latest_batch:
+            give_up_at = min(give_up_at, time.monotonic() + _SECONDS_TO_END)
+    return False
+
+
+def _latest_batch(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress and progress["timestamp"]

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.scratch import scratch_folder
-from reeltally.sources.folders import exists, rename_folder
+from reeltally.sources.folders import exists
 from reeltally.sources.stores import SegmentLog
-from reeltally.streaming.job import StreamJob
+from reeltally.streaming.job import DEFAULT_TIME_LIMIT, StreamJob
 
 
 class Feed:
@@ -18,22 +18,28 @@ class Feed:
         fractions = [part / parts for part in range(1, parts)]
         bounds = recorded.approxQuantile(log.position, fractions, 0.01) if fractions else []
         passed = ((F.col(log.position) > int(bound)).cast("int") for bound in bounds)
-        recorded.withColumn("part", sum(passed, F.lit(0))).write.partitionBy("part").parquet(
-            self._waiting
-        )
+        in_order = recorded.repartitionByRange(log.position)
+        parted = in_order.withColumn("part", sum(passed, F.lit(0)))
+        parted.write.partitionBy("part").parquet(self._waiting)
 
     def release(self, part: int) -> None:
         """Append one part to the log. Parts must be released in order."""
-        spark, waiting = self.log.spark, f"{self._waiting}/part={part}"
-        if exists(spark, waiting):
-            rename_folder(spark, waiting, self.log.next_segment(f"part-{part}"))
-
-
-def replay(job: StreamJob, *recorded: DataFrame, position: str, parts: int = 2) -> DataFrame:
+        waiting = f"{self._waiting}/part={part}"
+        if exists(self.log.spark, waiting):
+            self.log.adopt(waiting, f"part-{part}")
+
+
+def replay(
+    job: StreamJob,
+    *recorded: DataFrame,
+    position: str,
+    parts: int = 2,
+    time_limit: float = DEFAULT_TIME_LIMIT,
+) -> DataFrame:
     """Stream each ``recorded`` log through ``job`` in order of ``position``; return its result.
 
-    The logs arrive in ``parts`` of about equal size. The job stops after each part and resumes
-    from its checkpoint for the next, as it does when it is run on a schedule.
+    The logs arrive in ``parts`` of about equal size. The job stops after each part, and whenever
+    its time is up, and resumes from its checkpoint, as it does when it is run on a schedule.
     """
     feeds = []
     for rows in recorded:
@@ -42,5 +48,7 @@ def replay(job: StreamJob, *recorded: DataFrame, position: str, parts: int = 2)
     for part in range(parts):
         for feed in feeds:
             feed.release(part)
-        job.run(*(feed.log.stream() for feed in feeds))
+        is_drained = False
+        while not is_drained:
+            is_drained = job.run(*(feed.log.stream() for feed in feeds), time_limit=time_limit)
     return job.result()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reeltally.functions.times import seconds
 from reeltally.operators.messages import encode_messages
 from reeltally.operators.ordered import previous, with_running
-from reeltally.operators.pruning import in_range_of
+from reeltally.operators.pruning import dates_near, is_among
 from reeltally.operators.responses import (
     PLAYLISTS,
     VIDEOS,
@@ -36,7 +36,7 @@ class ResponsesToTopic(StreamJob):
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", schema)
 
     def writer(self, video_responses: DataFrame) -> DataStreamWriter:
-        return parse_responses(video_responses, VIDEOS).writeStream.foreachBatch(self._write_batch)
+        return parse_responses(video_responses, VIDEOS).writeStream.foreachBatch(self._on_batch)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
@@ -58,8 +58,8 @@ class EntryLookups(StreamJob):
 
     A stream-stream join would pair every entry of a much-listed video with every lookup of it.
     Instead, entries and lookups go on one timeline per video, which is read backwards so that each
-    entry sees just the nearest lookup. A batch revisits only the stretch of time that it can
-    affect, and a late lookup that comes earlier replaces the entry's pair.
+    entry sees just the nearest lookup. A batch revisits only the days that it can affect, and a
+    late lookup that comes earlier replaces the entry's pair.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait_seconds: int = 900):
@@ -69,7 +69,8 @@ class EntryLookups(StreamJob):
             spark,
             f"{folder}/timeline",
             "run_date date, video_id string, fetched_at timestamp_ntz, response_id bigint, "
-            "item_no int, is_lookup boolean, playlist_id string, views bigint",
+            "item_no int, is_lookup boolean, playlist_id string, views bigint, fetch_date date",
+            partition_by=["fetch_date"],
         )
         self._pairs = VersionedTable(
             spark,
@@ -88,14 +89,15 @@ class EntryLookups(StreamJob):
             *shared, F.lit(True).alias("is_lookup"), "views"
         )
         events = entries.dropna(subset=["video_id"]).unionByName(lookups, allowMissingColumns=True)
-        return events.writeStream.foreachBatch(self._write_batch)
+        return events.writeStream.foreachBatch(self._on_batch)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._timeline.append(batch, batch_id)
+        self._timeline.append(batch.withColumn("fetch_date", F.to_date("fetched_at")), batch_id)
         timeline = self._timeline.read()
         is_new = F.col("batch_id") == batch_id
         wait = seconds(self._wait_seconds)
-        affected = timeline.where(in_range_of(timeline.where(is_new), "fetched_at", wait, wait))
+        touched = dates_near(timeline.where(is_new), "fetched_at", wait)
+        affected = timeline.where(is_among("fetch_date", touched))
 
         as_lookup = F.struct(
             F.col("response_id").alias("lookup_id"),

@@ -3,9 +3,10 @@
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
+from reeltally.jobs.fetch import Landing
 from reeltally.jobs.maintenance import load_table
+from reeltally.operators import ordered
 from reeltally.plans import streams, streams_sql
 from reeltally.sources.keyed_tables import FolderTable
 from reeltally.sources.row_writers import row_by_row
@@ -72,7 +73,7 @@ def test_a_batch_that_fails_after_a_write_is_retried_without_harm(
     real_run = StreamJob.run
     failures_by_part = iter([[], steps, [], []])
 
-    def run_with_failures(job, *inputs):
+    def run_with_failures(job, *inputs, time_limit):
         for step in next(failures_by_part):
             with fail_once(*step):
                 real_run(job, *inputs)
@@ -87,9 +88,10 @@ def test_a_batch_that_fails_after_a_write_is_retried_without_harm(
     "name", ["stream_hourly_activity", "stream_ingest_first_seen", "stream_poll_bursts"]
 )
 def test_a_job_that_keeps_running_gives_the_same_result(spark, odd_dir, monkeypatch, name):
-    def keep_running(job, *inputs):
+    def keep_running(job, *inputs, time_limit):
         (query,) = spark.streams.active or [job.start(*inputs, follow=True)]
         catch_up(query)
+        return True
 
     monkeypatch.setattr(StreamJob, "run", keep_running)
     try:
@@ -117,27 +119,50 @@ def test_the_consumer_fills_a_sql_table_and_a_full_replay_changes_nothing(
     assert long_title in capsys.readouterr().out
 
 
-def test_a_following_job_stops_at_its_time_limit(spark, topic, tmp_path):
+def test_a_following_job_stops_drained_at_its_time_limit(spark, topic, tmp_path):
     table = FolderTable(spark, str(tmp_path / "videos"))
     load_table(stored(spark, []), table)
     job = ingest.FirstSeenIngest(spark, str(tmp_path / "job"), table)
     started = time.monotonic()
-    assert not job.run(topic.stream(), follow=True, time_limit=1)
+    assert job.run(topic.stream(), follow=True, time_limit=1)
     assert time.monotonic() - started < 30 and not spark.streams.active
 
 
-def test_a_batch_that_the_time_limit_cuts_short_is_done_by_the_next_run(
+def test_a_backlog_longer_than_the_limit_drains_over_runs_that_each_commit(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), batch_bytes=1)
+    for delivery in "ab":
+        polls = [message(name, views) for views in range(9) for name in ("v", f"{delivery}{views}")]
+        topic.publish(messages(spark, *polls).repartitionByRange(3, "msg_offset"), delivery)
+    table, sizes, is_drained = FolderTable(spark, str(tmp_path / "videos")), [], False
+    while not is_drained:
+        is_drained = ingest.ingest(spark, topic, table, str(tmp_path / "job"), time_limit=0.001)
+        sizes.append(table.read().count())
+    assert sizes == [4, 7, 10, 13, 16, 19]
+    assert_rows(table.read().where("video_id = 'v'").select("views"), [(0,)])
+
+
+def test_a_job_on_a_file_sink_also_makes_progress_under_any_limit(spark, topic, send, tmp_path):
+    job = ingest.SnapshotArchive(spark, str(tmp_path / "job"))
+    send(message())
+    assert job.run(topic.stream(), time_limit=0.001)
+    assert job.result().count() == 1
+
+
+def test_rows_that_do_not_fit_are_quarantined_but_an_outage_fails_the_batch(
     spark, topic, send, tmp_path
 ):
-    class StuckTable(FolderTable):
-        def insert_missing(self, rows):
-            rows.sparkSession.range(10**13).agg(F.sum(F.hash("id") % 2)).collect()
-
-    folder, path = str(tmp_path / "job"), str(tmp_path / "videos")
-    send(message("a"))
-    assert not ingest.ingest(spark, topic, StuckTable(spark, path), folder, time_limit=2)
-    assert ingest.ingest(spark, topic, FolderTable(spark, path), folder)
-    assert_rows(FolderTable(spark, path).read().select("video_id"), [("a",)])
+    table = SqlTable(spark, in_memory_database(spark), "videos", takes_nul=False)
+    table.create(counter_type="INTEGER")
+    job = ingest.FirstSeenIngest(spark, str(tmp_path / "job"), table)
+    unfit = [message("a", 2**31), message("a", 2**31, title="\0"), message("\N{PEAR}" * 4001)]
+    send(*unfit, message("a", -(2**31)))
+    with fail_once(SqlTable, "_stored_among"):
+        job.run(topic.stream())
+    assert_rows(job.rejected(), [])
+    job.run(topic.stream())
+    assert_rows(table.read().select("video_id", "views"), [("a", -(2**31))])
+    reasons = ["out_of_range", "bad_text", "bad_text"]
+    assert_rows(job.rejected().select("msg_value", "reason"), zip(unfit, reasons))
 
 
 def test_the_archive_resumes_without_reading_finished_messages(spark, topic, send, tmp_path):
@@ -214,3 +239,58 @@ def test_unusable_responses_are_quarantined_from_the_stream(spark, topic, tmp_pa
     job = ResponsesToTopic(spark, str(tmp_path / "job"), topic)
     assert_rows(replay(job, landed, position="response_id", parts=1), [])
     assert_rows(job.rejected().select("response_id", "body", "reason"), [(1, "busy", "http_error")])
+
+
+def test_the_tail_says_how_many_rows_it_left_out(spark, topic, send, capsys):
+    delivery.tail(spark, topic, console_rows=2, during=lambda: send(*[message("shown")] * 5))
+    printed = capsys.readouterr().out
+    assert "5 rows, 3 not shown" in printed and printed.count("|shown") == 2
+
+
+def test_counter_changes_of_one_video_are_found_in_several_slices(
+    spark, topic, send, tmp_path, small_splits, monkeypatch
+):
+    slices, real = set(), ordered.cut_into_slices
+
+    def noting_slices(*arguments):
+        sliced = real(*arguments)
+        slices.update(sliced.select("slice_no").collect())
+        return sliced
+
+    monkeypatch.setattr(ordered, "cut_into_slices", noting_slices)
+    job = monitors.CounterChanges(spark, str(tmp_path / "job"))
+    send(*(message("hot", second, at(second)) for second in range(100)))
+    job.run(topic.stream())
+    assert len(slices) > 10
+    assert_rows(job.result().groupBy("views_change").count(), [(1, 99)])
+
+
+def spoil_days_between(folder):
+    """Make any read of the day that lies half a year back fail."""
+    files = list(folder.rglob(f"*={day(-180)}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("not Parquet")
+
+
+@pytest.mark.parametrize("monitor", [monitors.PollBursts, monitors.TrendingWindows])
+def test_a_year_old_poll_does_not_reread_the_days_since(spark, topic, send, tmp_path, monitor):
+    job = monitor(spark, str(tmp_path / "job"))
+    send(*(message(time=at(days=days)) for days in (-365, -180, 0)))
+    job.run(topic.stream())
+    spoil_days_between(tmp_path / "job")
+    send(message(time=at(1, days=-365)), message(time=at(1)))
+    assert job.run(topic.stream())
+
+
+def test_a_year_old_lookup_does_not_reread_the_days_since(spark, tmp_path):
+    job, landing = EntryLookups(spark, str(tmp_path / "job")), Landing(spark, str(tmp_path))
+    logs = landing.playlist_pages, landing.video_pages
+    listed = (response("p", playlist_body(["v"]), time=at(-1, days)) for days in (-365, -179, 0))
+    logs[0].append(playlist_responses(spark, *listed), "entries")
+    job.run(*(log.stream() for log in logs))
+    spoil_days_between(tmp_path / "job")
+    late = (response("v", video_body(video_item("v")), time=at(1, days)) for days in (-365, 0))
+    logs[1].append(video_responses(spark, *late), "lookups")
+    job.run(*(log.stream() for log in logs))
+    assert_rows(job.result().select("looked_up_at"), [(at(1, -365),), (at(1),)])
