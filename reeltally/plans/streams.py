@@ -5,17 +5,20 @@ depends on the number of parts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reeltally.operators.messages import decode_with_exact_time
+from reeltally.functions.times import poll_date
+from reeltally.operators.messages import decode_messages, decode_with_exact_time
 from reeltally.plans.workspace import copy_of_keyed_table, new_topic
 from reeltally.reports.topic import sink_totals
-from reeltally.schemas import SNAPSHOT
+from reeltally.schemas import SNAPSHOT, VIDEO_COLUMNS
 from reeltally.scratch import scratch_folder
 from reeltally.sources.folders import read_folder
 from reeltally.sources.row_writers import SnapshotRecorder
+from reeltally.sources.sql_tables import SqlTable, in_memory_database
 from reeltally.sources.tables import read_table
 from reeltally.streaming import delivery, ingest, monitors, responses
-from reeltally.streaming.job import StreamJob, catch_up
+from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import Feed, replay
 
 
@@ -34,6 +37,23 @@ def stream_ingest_first_seen(spark: SparkSession, data_dir: str, parts: int = 3)
     return _replay_topic(job, data_dir, parts)
 
 
+def stream_quarantine_unstorable(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
+    """Run the consumer on a SQL table with 32-bit counters and no room for the NUL character.
+
+    Returns the table's rows as ``stored``, and each quarantined message as ``no_id``, ``bad_text``
+    or ``out_of_range``. A video is stored from its first message that fits.
+    """
+    table = SqlTable(spark, in_memory_database(spark), "videos", takes_nul=False)
+    table.create(counter_type="INTEGER")
+    job = ingest.FirstSeenIngest(spark, scratch_folder(spark, "ingest"), table, console_rows=0)
+    stored = _replay_topic(job, data_dir, parts).withColumn("outcome", F.lit("stored"))
+    outcome = F.when(F.col("video_id").isNull(), "no_id").otherwise(F.col("reason"))
+    refused = decode_messages(job.rejected().drop("is_object")).select(
+        outcome.alias("outcome"), "msg_offset", *VIDEO_COLUMNS, poll_date().alias("updated_at")
+    )
+    return refused.unionByName(stored, allowMissingColumns=True)
+
+
 def stream_archive_restart(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Return the archive that the stream leaves in folders by poll date.
 
@@ -158,15 +178,18 @@ def stream_entry_lookup(spark: SparkSession, data_dir: str, parts: int = 2) -> D
 
 
 def stream_live_tail(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Watch a topic on the console while the recording is sent to it; return what came by."""
-    topic = new_topic(spark)
-    feed = Feed(read_table(spark, data_dir, "topic_messages"), topic.log, parts)
-    job = delivery.LiveTail(spark, scratch_folder(spark, "tail"), keep_transcript=True)
-    query = job.start(topic.stream(from_latest=True), follow=True)
-    try:
+    """Start watching halfway through the recorded offsets, and return what then comes by.
+
+    The earlier messages are in the topic already, and are not shown.
+    """
+    messages, topic = read_table(spark, data_dir, "topic_messages"), new_topic(spark)
+    first, last = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    is_live = F.col("msg_offset") > (0 if first is None else (first + last) // 2)
+    Feed(messages.where(~is_live), topic.log, parts=1).release(0)
+    live = Feed(messages.where(is_live), topic.log, parts)
+
+    def send_the_rest() -> None:
         for part in range(parts):
-            feed.release(part)
-            catch_up(query)
-    finally:
-        query.stop()
-    return job.result()
+            live.release(part)
+
+    return delivery.tail(spark, topic, keep_transcript=True, during=send_the_rest)

@@ -19,7 +19,28 @@ UNION ALL
 SELECT * FROM ({first_rows("decoded")}) ANTI JOIN stored_videos USING (video_id)
 """
 
-STREAM_LIVE_TAIL = f"WITH {DECODED} SELECT {_SNAPSHOT_COLUMNS} FROM decoded"
+STREAM_QUARANTINE_UNSTORABLE = f"""
+WITH {DECODED},
+judged AS (
+    SELECT *, CASE
+        WHEN video_id IS NULL THEN 'no_id'
+        WHEN contains(concat(video_id, title), chr(0)) THEN 'bad_text'
+        WHEN least(views, comments, likes) < -2147483648
+          OR greatest(views, comments, likes) > 2147483647 THEN 'out_of_range'
+    END AS outcome
+    FROM decoded
+),
+fitting AS (SELECT * FROM judged WHERE outcome IS NULL)
+SELECT outcome, msg_offset, video_id, title, views, comments, likes, observed_at::DATE AS updated_at
+FROM judged WHERE outcome IS NOT NULL
+UNION ALL
+SELECT 'stored', NULL, * FROM ({first_rows("fitting")})
+"""
+
+STREAM_LIVE_TAIL = f"""
+WITH {DECODED} SELECT {_SNAPSHOT_COLUMNS} FROM decoded
+WHERE 2 * msg_offset > (SELECT min(msg_offset) + max(msg_offset) FROM topic_messages)
+"""
 
 STREAM_ARCHIVE_RESTART = f"""
 WITH {DECODED} SELECT {_SNAPSHOT_COLUMNS}, observed_at::DATE AS poll_date FROM decoded
