@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.skew import with_group_aggregates
-from reeltally.scratch import materialize, save_step
+from reeltally.scratch import Iteration
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour")
     )
-    edges = save_step(edges.distinct())
+    steps = Iteration()
+    edges = steps.advance(edges.distinct())
     while not _are_stars(edges):
-        edges = save_step(_small_star(materialize(_large_star(edges))))
+        edges = steps.advance(_small_star(steps.advance(_large_star(edges))))
     return edges.withColumnRenamed("neighbour", "root")
 
 

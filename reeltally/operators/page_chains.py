@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.rows import first_per_key, last_per_key, with_computed_once
 from reeltally.operators.skew import lookup
-from reeltally.scratch import save_step
+from reeltally.scratch import Iteration, save_step
 
 SCAN = ["run_date", "playlist_id"]
 SHORT_SCAN_PAGES = 4096
@@ -45,18 +45,29 @@ def _status(last_token: Column, token_has_page: Column) -> Column:
 
 
 def _walk_in_row(pages: DataFrame) -> DataFrame:
-    tokens = F.col("tokens")
+    tokens, page = F.col("tokens"), F.struct("page_token", "next_page_token", "video_ids")
     scans = (
         pages.groupBy(*SCAN)
-        .agg(F.collect_list(F.struct("page_token", "next_page_token", "video_ids")).alias("pages"))
+        .agg(F.sort_array(F.collect_list(page)).alias("pages"))
         .transform(with_computed_once, "tokens", F.col("pages.page_token"))
     )
     # Pages are named by their position in the row; null stands for no page.
     first = F.array_position(F.transform(tokens, F.isnull), True).cast("int")
-    following = F.transform(
-        "pages.next_page_token",
-        lambda token: F.nullifzero(F.array_position(tokens, token).cast("int")),
-    )
+    steps = F.sequence(F.floor(F.log2(F.size(tokens) + 0.5)).cast("int"), F.lit(0))
+
+    def position_of(token: Column) -> Column:
+        """Find a token among the sorted ones by binary search."""
+
+        def narrow(found: Column, bit: Column) -> Column:
+            further = found + F.pow(F.lit(2), bit).cast("int")
+            probe = F.try_element_at(tokens, further)
+            return F.when((further == first) | (probe <= token), further).otherwise(found)
+
+        return F.aggregate(
+            steps, F.lit(0), narrow, lambda found: F.when(F.get(tokens, found - 1) == token, found)
+        )
+
+    following = F.transform("pages.next_page_token", position_of)
 
     def double(walk: Column, _step: Column) -> Column:
         def jump(positions: Column) -> Column:
@@ -65,7 +76,6 @@ def _walk_in_row(pages: DataFrame) -> DataFrame:
         path = F.concat(walk["path"], jump(walk["path"]))
         return F.struct(path.alias("path"), jump(walk["ahead"]).alias("ahead"))
 
-    steps = F.sequence(F.lit(1), F.ceil(F.log2(F.size(tokens) + 1)))
     start = F.struct(F.array(first).alias("path"), following.alias("ahead"))
     first_visits = F.array_distinct(F.array_compact(F.aggregate(steps, start, double)["path"]))
     walked = with_computed_once(scans.where(first > 0), "path", first_visits)
@@ -101,9 +111,9 @@ def _walk_by_joins(pages: DataFrame, longest: int) -> DataFrame:
         F.when(is_first, 1).cast("bigint").alias("page_no"),
         F.when(is_first, 0).cast("bigint").alias("entries_before"),
     )
-    stride = 1
+    stride, steps = 1, Iteration()
     while stride < longest:
-        links = save_step(_double_stride(links, stride))
+        links = steps.advance(_double_stride(links, stride))
         stride *= 2
 
     numbers = links.dropna(subset=["page_no"]).drop("ahead", "entries_skipped")

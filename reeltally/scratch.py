@@ -39,10 +39,29 @@ def save_step(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of the plan behind it. Each self-join squares that number,
     so after some twenty steps planning would take longer than running. Files have their true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    return _save(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Iteration:
+    """Saves successive steps like :func:`save_step`, and removes each once the next is written."""
+
+    def __init__(self):
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Save the next step. The one before can no longer be read."""
+        spark = rows.sparkSession
+        previous, self._latest = self._latest, scratch_folder(spark, "step")
+        saved = _save(rows, self._latest)
+        if previous:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(previous)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return saved
+
+
+def _save(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

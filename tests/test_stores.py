@@ -15,8 +15,7 @@ from reeltally.jobs.topic import (
     sort_out_messages,
 )
 from reeltally.schemas import STORED_VIDEO
-from reeltally.sources import sql_tables
-from reeltally.sources.folders import list_folder
+from reeltally.sources.folders import exists, list_folder
 from reeltally.sources.keyed_tables import FolderTable
 from reeltally.sources.sql_tables import SqlTable, in_memory_database
 from reeltally.sources.stores import BatchTable, VersionedTable
@@ -70,13 +69,25 @@ def test_sql_slices_lose_and_repeat_no_row(spark, slices):
 def test_a_sql_insert_recovers_from_rows_committed_behind_its_back(spark, monkeypatch):
     table = SqlTable(spark, in_memory_database(spark), "videos")
     load_table(stored(spark, awkward_videos()[:3]), table)
-    answers = iter([lambda _stored, rows: rows])
-    real = sql_tables.missing_from
-    monkeypatch.setattr(sql_tables, "missing_from", lambda *sides: next(answers, real)(*sides))
+    answers, real = iter([lambda _table, rows: rows.limit(0)]), SqlTable._stored_among
+    monkeypatch.setattr(SqlTable, "_stored_among", lambda *sides: next(answers, real)(*sides))
     table.insert_missing(stored(spark, awkward_videos()))
     assert_rows(table.read(), awkward_videos())
 
 
+def test_a_sql_insert_fetches_only_its_own_keys_and_leaves_no_staging_table(spark, monkeypatch):
+    table = SqlTable(spark, in_memory_database(spark), "videos")
+    load_table(stored(spark, [(f"v{n}", "t", 1, 1, 1, None) for n in range(500)]), table)
+    offered = stored(spark, [("v7", "t", 2, 2, 2, None), ("new", "t", 2, 2, 2, None)])
+    assert_rows(table._stored_among(offered), [("v7",)])
+    with monkeypatch.context() as patch:
+        patch.delattr(SqlTable, "_key_ranges")
+        table.insert_missing(offered)
+    assert_rows(table.read().groupBy("views").count(), [(1, 500), (2, 1)])
+    tables = spark.read.jdbc(table.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert_rows(tables.select("TABLENAME"), [("VIDEOS",)])
+
+
 def test_other_sql_errors_are_raised(spark):
     table = SqlTable(spark, in_memory_database(spark), "videos")
     with pytest.raises(Exception, match="truncation"):
@@ -109,6 +120,7 @@ def test_kafka_options_and_offsets(spark):
     # The broker and the password are made up for this test.
     topic = KafkaTopic(spark, "broker.invalid:9092", "counters", 2, {"kafka.password": "made-up"})
     assert topic.reader_options()["startingOffsets"] == "earliest"
+    assert int(topic.reader_options()["maxOffsetsPerTrigger"]) > 0
     assert topic.reader_options(from_latest=True)["startingOffsets"] == "latest"
     assert topic.writer_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
@@ -138,6 +150,7 @@ def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         table.append(failing(rows), 0)
     assert_rows(table.read(), [])
+    assert not list(tmp_path.rglob("_pending-*"))
     for batch_id in (0, 0, 1):
         table.append(rows, batch_id)
     assert_rows(table.read(), [("a", 1, 0), ("a", 1, 1)])
@@ -193,6 +206,14 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert first.startswith(shared) and first != second
 
 
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    steps = scratch.Iteration()
+    first = steps.advance(spark.range(3))
+    first_files = first.inputFiles()
+    assert_rows(steps.advance(first.where("id > 1")), [(2,)])
+    assert not any(exists(spark, file) for file in first_files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _conf, _name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
