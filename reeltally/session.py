@@ -26,6 +26,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def metastore_settings(location: str) -> dict[str, str]:
+    """Return the settings for a catalog that outlives the process.
+
+    ``location`` is the ``thrift://`` address of a Hive metastore, or a local folder in which one
+    process at a time keeps an embedded one.
+    """
+    if location.startswith("thrift://"):
+        place = {"spark.hadoop.hive.metastore.uris": location}
+    else:
+        url = f"jdbc:derby:;databaseName={location};create=true"
+        place = {"spark.hadoop.javax.jdo.option.ConnectionURL": url}
+    return {"spark.sql.catalogImplementation": "hive", **place}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, apply those of ``settings`` that the caller has not set."""

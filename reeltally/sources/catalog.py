@@ -1,6 +1,7 @@
 """The warehouse: an external table over a dated folder, in whichever catalog the session has."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,21 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def query_database(
+    spark: SparkSession, database: str, query: str, catalog: str | None = None
+) -> DataFrame:
+    """Run a query on tables that are registered already, knowing nothing but their names.
+
+    It runs in a fresh session, and within parentheses, where only a query is valid. It can
+    therefore change neither ``spark`` nor any table. An unknown name is an error.
+    """
+    reader = spark.newSession()
+    if catalog:
+        reader.catalog.setCurrentCatalog(catalog)
+    reader.catalog.setCurrentDatabase(database)
+    return reader.sql(f"(\n{query.strip().removesuffix(';')}\n)")
+
+
 @dataclass(frozen=True)
 class WarehouseTable:
     """A table partitioned by date that reads ``files`` where they lie.
@@ -102,7 +118,9 @@ class WarehouseTable:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {placed}")
         make_folder(self.spark, self.files.path)
         options = {**self.files.read_options(), "path": self.files.full_path()}
-        listed = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
+        # A metastore cannot hold an option without a value. A fresh random one matches no text.
+        unmatched = uuid.uuid4().hex
+        listed = ", ".join(f"{key} {_literal(text or unmatched)}" for key, text in options.items())
         self.spark.sql(
             f"CREATE TABLE {self.full_name} ({self.files.schema}) USING {self.files.file_format} "
             f"OPTIONS ({listed}) PARTITIONED BY ({self.files.date_column})"

@@ -14,11 +14,19 @@ WriteMode = Literal["overwrite", "append"]
 
 # The CSV dialect: quotes are doubled, null is an empty field and the empty string is "".
 _CSV = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-_CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# The reader turns every field that equals nullValue into null, even a quoted one. Setting it to
-# Unicode noncharacters keeps "" an empty string, while an empty field is still null.
-_CSV_READ = {**_CSV, "multiLine": "true", "nullValue": 3 * chr(0xFDD0), "mode": "FAILFAST"}
+# The writer quotes a first field that starts with the comment character. Naming the byte order mark
+# keeps an id that starts with one from losing it at the top of a file.
+_CSV_WRITE = {
+    **_CSV,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "comment": "\N{BYTE ORDER MARK}",
+}
+
+# The reader turns every field that equals nullValue into null, even a quoted one. Without such a
+# value "" stays an empty string, while an empty field is still null.
+_CSV_READ = {**_CSV, "multiLine": "true", "nullValue": None, "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +43,7 @@ class DatedFolder:
         """Return the folder's path in a form that means the same everywhere."""
         return full_path(self.spark, self.path)
 
-    def read_options(self) -> dict[str, str]:
+    def read_options(self) -> dict[str, str | None]:
         """Return the options with which the files read back exactly."""
         return dict(_CSV_READ) if self.file_format == "csv" else {}
 

@@ -5,13 +5,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reeltally.jobs import daily
 from reeltally.jobs.export import export_changed_dates, export_table
 from reeltally.jobs.maintenance import load_table
 from reeltally.jobs.warehouse import daily_totals, publish_export, publish_lines
 from reeltally.session import default_settings
-from reeltally.sources.catalog import WarehouseTable
+from reeltally.sources.catalog import WarehouseTable, query_database
 from reeltally.sources.dated_folders import DatedFolder, read_export_lines
 from reeltally.sources.keyed_tables import FolderTable
 from reeltally.sources.stores import VersionedTable
@@ -71,6 +72,31 @@ def test_records_have_five_fields_and_no_header(spark, export):
     assert file.read_text() == 'v,"a, ""b""",120,,7\n'
 
 
+def test_no_text_is_taken_for_a_byte_order_mark_or_for_null(spark, export, warehouse):
+    rows = [("\N{BYTE ORDER MARK}a", 3 * chr(0xFDD0), 1, 2, 3, day(0)), ("#", "", 1, 2, 3, day(1))]
+    export.write(stored(spark, rows))
+    warehouse.register()
+    assert_rows(export.read(), rows)
+    assert_rows(warehouse.read(), rows)
+
+
+def test_a_query_by_name_sees_only_what_is_registered_and_changes_nothing(spark, export, warehouse):
+    export.write(stored(spark, awkward_videos()))
+    warehouse.register()
+    export.write(stored(spark, [("unfinished", "t", 1, 2, 3, day(9))]))
+    for database, statement in [
+        (warehouse.database, "DROP TABLE videos"),
+        (warehouse.database, "INSERT INTO videos TABLE videos"),
+        (warehouse.database, "SELECT * FROM unknown"),
+        ("unknown", "SELECT 1"),
+    ]:
+        with pytest.raises(AnalysisException):
+            query_database(spark, database, statement)
+    rows = query_database(spark, warehouse.database, "SELECT * FROM videos;", "spark_catalog")
+    assert_rows(rows, awkward_videos())
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_appending_leaves_earlier_files_alone(table, export):
     export_table(table, export, "append", as_of=day(0), console_rows=0)
     earlier = {file: file.read_bytes() for file in files_of(export)}
