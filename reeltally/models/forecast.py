@@ -2,7 +2,7 @@
 
 The plain forecast repeats last week's gain. The model learns how far to depart from it, given how
 that gain came about: a single spike or a fading pace promises less than steady growth does. It
-trains on earlier weeks whose outcome was already known on the cutoff date.
+trains on every earlier week whose outcome was already known on the cutoff date.
 """
 
 from datetime import date, timedelta
@@ -11,32 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.counters import array_median
-from reeltally.models.regression import (
-    Errors,
-    fit_linear,
-    from_log_count,
-    held_out_errors,
-    log_count,
-)
+from reeltally.models.regression import Errors, fit_correction, held_out_errors, log_count
 from reeltally.operators.snapshots import series_gain, view_series
 from reeltally.scratch import materialize
 
 WEEK = 7
-TRAINING_WEEKS = 2
 
 # The typical daily pace is taken over these numbers of days.
 _PACE_DAYS = (3, 7, 14)
 
 
 def _weekly_examples(snapshots: DataFrame, cutoff: date) -> DataFrame:
-    """Describe each video as of the cutoff and of the training weeks before it.
+    """Describe each video as of the cutoff and of every week before it since its first close.
 
     Only ``actual_gain`` looks past a row's own ``as_of`` date.
     """
-    as_of_dates = [cutoff - timedelta(weeks=weeks) for weeks in range(TRAINING_WEEKS + 1)]
-    start = F.lit(as_of_dates[-1] - timedelta(max(_PACE_DAYS))).cast("timestamp_ntz")
+    first_close = F.least(F.array_min(F.map_keys("views_by_date")), F.lit(cutoff))
+    as_of_dates = F.transform(
+        F.sequence(F.lit(0), F.datediff(F.lit(cutoff), first_close), F.lit(WEEK)),
+        lambda age: F.date_sub(F.lit(cutoff), age),
+    )
     end = F.lit(cutoff + timedelta(WEEK + 1)).cast("timestamp_ntz")
-    polls = snapshots.where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
+    polls = snapshots.where(F.col("observed_at") < end)
 
     def week_gain(from_day: int) -> Column:
         gain = series_gain("as_of", from_day, from_day + WEEK)
@@ -48,7 +44,7 @@ def _weekly_examples(snapshots: DataFrame, cutoff: date) -> DataFrame:
     newest_first = (series_gain("as_of", -age - 1, -age) for age in range(max(_PACE_DAYS)))
     return (
         view_series(polls)
-        .withColumn("as_of", F.explode(F.lit(as_of_dates)))
+        .withColumn("as_of", F.explode(as_of_dates))
         .withColumn("daily_gains", F.array(*newest_first))
         .select(
             "video_id",
@@ -76,24 +72,17 @@ def _features() -> list[Column]:
     ]
 
 
-def forecast_week(snapshots: DataFrame, cutoff: date) -> DataFrame:
+def forecast_week(snapshots: DataFrame, cutoff: date) -> tuple[DataFrame, Errors]:
     """Forecast the week after ``cutoff`` for each video with a close then and a week before.
 
     Returns ``last_gain``, ``predicted_gain`` and, where the archive already has it, the
-    ``actual_gain``. Polls after the cutoff have no influence on the forecast.
+    ``actual_gain``, with the errors on that week. Later polls have no influence on the forecast.
     """
     examples = materialize(_weekly_examples(snapshots, cutoff))
-    plain = log_count(F.col("last_gain"))
     past = examples.where((F.col("as_of") < cutoff) & F.col("actual_gain").isNotNull())
-    correction = fit_linear(past, _features(), log_count(F.col("actual_gain")) - plain)
-    predicted = from_log_count(plain if correction is None else plain + correction)
-    return examples.where(F.col("as_of") == cutoff).select(
-        "video_id", "last_gain", "actual_gain", predicted.alias("predicted_gain")
-    )
+    learned = fit_correction(past, _features(), F.col("actual_gain"), F.col("last_gain"))
 
-
-def forecast_errors(forecast: DataFrame) -> Errors:
-    """Score the forecast and the plain forecast on the held-out week."""
-    return held_out_errors(
-        forecast, F.col("actual_gain"), model=F.col("predicted_gain"), plain=F.col("last_gain")
-    )
+    present = examples.where(F.col("as_of") == cutoff)
+    predicted = F.coalesce(learned, "last_gain").alias("predicted_gain")
+    forecast = present.select("video_id", "last_gain", "actual_gain", predicted)
+    return forecast, held_out_errors(present, F.col("actual_gain"), learned, F.col("last_gain"))

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.pruning import is_on_days
 from reeltally.operators.snapshots import daily_closes
 from reeltally.scratch import materialize
 
@@ -25,7 +26,7 @@ def weekly_shares(snapshots: DataFrame, first_day: date, weeks: int) -> DataFram
     A video needs a close at every week's start and end. A week in which views fell counts as 0.
     """
     days = [first_day + timedelta(weeks=week) for week in range(weeks + 1)]
-    closes = daily_closes(snapshots).where(F.col("poll_date").isin(days))
+    closes = daily_closes(snapshots.where(is_on_days("observed_at", days)))
     names = [f"views_{week}" for week in range(weeks + 1)]
     on_days = (
         F.max(F.when(F.col("poll_date") == day, F.col("views"))).alias(name)

@@ -5,13 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.models.regression import (
-    Errors,
-    fit_linear,
-    from_log_count,
-    held_out_errors,
-    log_count,
-)
+from reeltally.models.regression import Errors, fit_correction, held_out_errors, log_count
 from reeltally.operators.ordered import exact_median
 
 
@@ -30,7 +24,7 @@ def estimate_likes(stored: DataFrame, test_from: date) -> tuple[DataFrame, Error
 
     ``row_use`` is ``hidden`` for a video without positive likes. Of the others, those stored before
     ``test_from`` are ``train`` rows and the rest are held out as ``test`` rows. The plain estimate
-    to beat is views times the median like rate; it also serves if there are too few train rows.
+    to beat is views times the median like rate, and the model learns how to correct it.
     """
     likes, views = F.col("likes"), F.col("views")
     row_use = (
@@ -44,8 +38,8 @@ def estimate_likes(stored: DataFrame, test_from: date) -> tuple[DataFrame, Error
     rates = train.select((likes / views).alias("rate"))
     (usual_rate,) = exact_median(rates, [], "rate", "usual_rate").first()
     plain = views * (usual_rate or 0.0)
-    model = fit_linear(train, _features(), log_count(likes))
-    estimate = plain if model is None else from_log_count(model)
+    learned = fit_correction(train, _features(), likes, plain)
 
-    estimates = videos.select("video_id", "row_use", likes, estimate.alias("estimated_likes"))
-    return estimates, held_out_errors(test, likes, estimate, plain)
+    estimate = F.coalesce(learned, plain).alias("estimated_likes")
+    estimates = videos.select("video_id", "row_use", likes, estimate)
+    return estimates, held_out_errors(test, likes, learned, plain)

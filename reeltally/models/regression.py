@@ -8,7 +8,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EXAMPLES_PER_FEATURE = 10
 _ORDINARY_MISS = 0.2
 
 # The ridge penalty weighs as much as this many examples, so it fades as the examples grow.
@@ -20,7 +19,7 @@ _MAX_LOG_COUNT = 44.0
 
 @dataclass(frozen=True)
 class Errors:
-    """Mean absolute errors of ``ln(1 + count)`` on held-out rows; None without such rows."""
+    """Mean absolute errors of ``ln(1 + count)`` on held-out rows; None without rows or a model."""
 
     rows: int
     model: float | None
@@ -29,7 +28,10 @@ class Errors:
     def __str__(self) -> str:
         if not self.rows:
             return "no held-out rows to measure the error on"
-        return f"model error {self.model:.3f}, plain error {self.plain:.3f} on {self.rows} rows"
+        plain = f"plain error {self.plain:.3f} on {self.rows} rows"
+        if self.model is None:
+            return f"no rows to learn from, so the plain rule stands in; {plain}"
+        return f"model error {self.model:.3f}, {plain}"
 
 
 def log_count(count: Column) -> Column:
@@ -42,16 +44,18 @@ def from_log_count(value: Column) -> Column:
     return F.expm1(F.least(F.greatest(value, F.lit(0.0)), F.lit(_MAX_LOG_COUNT)))
 
 
-def fit_linear(examples: DataFrame, features: Sequence[Column], target: Column) -> Column | None:
-    """Fit a ridge regression and return it as an expression of the same ``features``.
+def fit_correction(
+    examples: DataFrame, features: Sequence[Column], actual: Column, plain: Column
+) -> Column:
+    """Learn how a ``plain`` rule misses the ``actual`` count; return the corrected rule.
 
-    It is fitted twice, the second time with less weight on the examples that the first fit missed
-    by far, so that a few viral videos do not bend it. Each fit is one pass over the examples.
-    Returns None if there are too few of them to learn from.
+    A ridge regression is fitted twice, the second time with less weight on the examples that the
+    first fit missed by far, so that a few viral videos do not bend it. Each fit is one pass over
+    the examples. Without any, the result is null.
     """
-    count = examples.count()
-    if count < _EXAMPLES_PER_FEATURE * len(features):
-        return None
+    count, target = examples.count(), log_count(actual) - log_count(plain)
+    if not count:
+        return F.lit(None).cast("double")
     vector = array_to_vector(F.array(*features)).alias("features")
     regression = LinearRegression(
         solver="normal", regParam=_RIDGE_EXAMPLES / count, weightCol="weight"
@@ -64,7 +68,7 @@ def fit_linear(examples: DataFrame, features: Sequence[Column], target: Column)
         return sum(terms, F.lit(model.intercept))
 
     miss = F.abs(target - fit(F.lit(1.0)))
-    return fit(1 / F.greatest(miss, F.lit(_ORDINARY_MISS)))
+    return from_log_count(log_count(plain) + fit(1 / F.greatest(miss, F.lit(_ORDINARY_MISS))))
 
 
 def held_out_errors(rows: DataFrame, actual: Column, model: Column, plain: Column) -> Errors:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.jobs.summaries import PolledVideoSketches, StoredKeyFilter
-from reeltally.models.forecast import forecast_errors, forecast_week
+from reeltally.models.forecast import forecast_week
 from reeltally.models.growth_shapes import cluster_growth_shapes
 from reeltally.models.hidden_likes import estimate_likes
 from reeltally.operators.sketches import frequent_items
@@ -142,7 +142,7 @@ def test_the_key_filter_is_small_and_seldom_wrong(spark, tmp_path, keys):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
-    forecast = history.view_forecast(spark, data_dir)
+    forecast, errors = forecast_week(read_table(spark, data_dir, "video_snapshots"), CUTOFF)
     expected = [
         (name, max(views[0] - views[-7], 0), max(views[7] - views[0], 0) if 7 in views else None)
         for name, views in closing_views(data_dir).items()
@@ -152,7 +152,6 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     assert all(0 <= row.predicted_gain < np.inf for row in forecast.collect())
 
     last, actual, predicted = np.log1p([row[1:] for row in forecast.dropna().collect()]).T
-    errors = forecast_errors(forecast)
     assert errors.model == pytest.approx(np.abs(predicted - actual).mean())
     assert errors.plain == pytest.approx(np.abs(last - actual).mean())
     assert errors.rows >= 2000 and errors.model <= 0.9 * errors.plain
@@ -161,13 +160,27 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
 def test_polls_after_the_cutoff_do_not_influence_the_forecast(spark, data_root):
     archive = read_table(spark, f"{data_root}/sf0.01", "video_snapshots")
     known_then = archive.where(F.to_date("observed_at") <= CUTOFF)
-    blind, informed = (forecast_week(polls, CUTOFF) for polls in (known_then, archive))
+    blind, informed = (forecast_week(polls, CUTOFF)[0] for polls in (known_then, archive))
     assert_rows(informed.drop("actual_gain"), blind.drop("actual_gain").collect())
 
 
 def test_without_history_the_forecast_repeats_last_week(spark):
     polls = snapshots(spark, [snapshot(1, views=10, time=at(days=-7)), snapshot(2, views=40)])
-    assert_rows(forecast_week(polls, day(0)), [("v", 30, None, 30.0)])
+    assert_rows(forecast_week(polls, day(0))[0], [("v", 30, None, 30.0)])
+
+
+def test_the_forecast_learns_from_a_single_week_long_ago(spark):
+    views = {("old", -364): 0, ("old", -357): 99, ("old", -350): 108, ("v", -7): 0, ("v", 0): 99}
+    polls = [snapshot(0, name, count, at(days=days)) for (name, days), count in views.items()]
+    assert_rows(forecast_week(snapshots(spark, polls), day(0))[0], [("v", 99, None, 9.0)])
+
+
+def test_both_models_keep_their_bounds_on_small_tables(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    _, errors = forecast_week(read_table(spark, data_dir, "video_snapshots"), CUTOFF)
+    assert errors.model <= 1.1 * errors.plain
+    _, errors = estimate_likes(read_table(spark, data_dir, "stored_videos"), date(2024, 1, 15))
+    assert errors.model <= 0.9 * errors.plain
 
 
 def test_like_estimates_beat_the_median_rate_and_ignore_test_rows(spark, data_dir):
@@ -189,7 +202,7 @@ def test_like_estimates_beat_the_median_rate_and_ignore_test_rows(spark, data_di
     assert_rows(misled.drop("likes"), estimates.drop("likes").collect())
 
 
-def test_with_little_to_learn_from_likes_follow_the_median_rate(spark):
+def test_a_model_is_fitted_to_a_single_row_and_its_absence_is_reported(spark):
     videos = [
         ("train", "t", 100, 1, 10, day(-1)),
         ("undated", "t", 20, 1, 1, None),
@@ -203,6 +216,8 @@ def test_with_little_to_learn_from_likes_follow_the_median_rate(spark):
         [("train", "train", 10.0), ("undated", "test", 2.0), ("zero", "hidden", 5.0)]
         + [("null", "hidden", 3.0)],
     )
+    _, errors = estimate_likes(stored(spark, videos[1:]), test_from=day(0))
+    assert errors.model is None and "no rows to learn from" in str(errors)
 
 
 def test_identical_training_rows_still_give_finite_estimates(spark):

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from reeltally.models.growth_shapes import weekly_shares
 from reeltally.plans import collection, history, topic, warehouse
+from reeltally.session import default_settings
+from reeltally.sources.tables import read_table
+from tests.builders import day
 
 
 @pytest.fixture
@@ -37,6 +41,13 @@ def test_scans_read_only_the_columns_they_need_and_push_filters_down(executed):
     assert "PushedFilters: [IsNotNull(video_id)" in scan
 
 
+def test_growth_shapes_read_only_their_six_days(spark, data_root):
+    archive = read_table(spark, f"{data_root}/sf0.01", "video_snapshots")
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = weekly_shares(archive, day(0), 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("PushedFilters")[2].count("LessThan(observed_at") == 6
+
+
 def test_a_daily_chart_is_cut_to_ten_before_the_shuffle(executed):
     assert re.search(r"WindowGroupLimit .* 10, Partial", executed(history.trending_videos_daily))
 
