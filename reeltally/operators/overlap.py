@@ -1,18 +1,26 @@
-"""Finding playlists that share videos, exactly, without pairing all that list a popular one.
+"""Finding playlists that share ``k`` videos, exactly, without pairing all that list a popular one.
 
-Put every playlist's videos in one order, the most widely listed first. If two playlists share ``k``
-videos, the last of those has ``k - 1`` others ahead of it in both. So playlists need only be
-matched on their tails, the videos after their first ``k - 1``, and the most popular videos pair
-nobody. Those leading videos are afterwards looked up for the matched pairs alone.
+Each playlist is matched in the way that is cheaper for it. The choice never changes the result.
+
+*By signatures.* Every set of ``k`` of its videos is a key. Playlists that share a key overlap for
+certain, so no candidate is wasted, but only short playlists have few enough such sets.
+
+*By tails.* Put every playlist's videos in one order, the most widely listed first. If two playlists
+share ``k`` videos, the last of those has ``k - 1`` others ahead of it in both. So they need only be
+matched on the videos after their first ``k - 1``. Those leading videos are afterwards looked up for
+the matched pairs alone. A playlist that goes this way is matched with those of both kinds.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.components import connected_components
 from reeltally.operators.skew import lookup, with_group_aggregates
 from reeltally.scratch import materialize
 
+_MOST_VIDEOS_FOR_SIGNATURES = 48
 _LISTINGS_PER_SALT = 256
 _MAX_SALTS = 256
 
@@ -23,9 +31,28 @@ def overlapping_pairs(members: DataFrame, at_least: int) -> DataFrame:
     ``members`` has one row per ``playlist_id`` and ``video_id``.
     """
     shareable = _shareable(members)
-    tails = _tails(shareable, _leading_videos(shareable, at_least))
-    matches = _match_on_video(_side(tails, "a"), _side(tails, "b"))
-    return _count_shared(matches.where("playlist_a < playlist_b"), shareable, at_least)
+    playlists = _playlists(shareable, at_least)
+    signatures = _signatures(playlists, at_least)
+    # A crowd of copies meets once per signature, which is more often than by tails.
+    meetings = signatures.groupBy("playlist_id").agg(F.expr("sum(listings - 1) AS meetings"))
+    is_cheaper = F.col("is_signed") & (F.zeroifnull("meetings") <= F.col("tail_meetings"))
+    playlists = playlists.join(meetings, "playlist_id", "left").withColumn("is_signed", is_cheaper)
+    playlists = materialize(playlists.select("playlist_id", "leading", "is_signed"))
+
+    signed = signatures.join(playlists.where("is_signed"), "playlist_id", "left_semi")
+    # All but the first k - 1 of a pair's shared videos end one of its shared signatures.
+    shared = F.count_distinct(F.element_at("signature", -1)) + at_least - 1
+    by_signatures = (
+        _match(_side(signed, "a"), _side(signed, "b"), "signature")
+        .where("playlist_a < playlist_b")
+        .groupBy("playlist_a", "playlist_b")
+        .agg(shared.alias("shared"))
+    )
+    tails = _tails(shareable, playlists)
+    matches = _match(_side(tails.where("NOT is_signed"), "a"), _side(tails, "b"), "video_id")
+    once = matches.where("signed_b OR playlist_a < playlist_b")
+    counted, names = _count_shared(once, shareable, at_least), ["playlist_a", "playlist_b"]
+    return by_signatures.union(counted.select(F.least(*names), F.greatest(*names), "shared"))
 
 
 def linked_groups(members: DataFrame, at_least: int) -> DataFrame:
@@ -33,22 +60,26 @@ def linked_groups(members: DataFrame, at_least: int) -> DataFrame:
 
     A playlist that is tied to no other may be left out. Playlists that lead with the same
     ``at_least`` videos are linked for certain. They form a block and are never compared with each
-    other, so a crowd of copies costs no more than its rows.
+    other, and the holders of a signature are only linked to the smallest of them. A crowd of copies
+    therefore costs no more than its rows.
     """
     shareable = _shareable(members)
-    leading = materialize(_leading_videos(shareable, at_least))
+    playlists = _playlists(shareable, at_least)
     blocks = materialize(
-        with_group_aggregates(leading, ["leading"], ["playlist_id"], block=F.min("playlist_id"))
+        with_group_aggregates(playlists, ["leading"], ["playlist_id"], block=F.min("playlist_id"))
     )
-    tails = _tails(shareable, blocks)
+    signatures = _signatures(blocks, at_least, "block", smallest=F.min("block"))
+
+    tails = _tails(shareable, blocks.select("playlist_id", "leading", "is_signed", "block"))
     others = _side(tails, "b")
-    other_blocks = others.select("video_id", "listings", "block_b").distinct()
-    matches = (
-        _match_on_video(_side(tails, "a"), other_blocks)
-        .where("block_a < block_b")
-        .join(others, ["video_id", "block_b"])
+    other_blocks = others.select("video_id", "listings", "block_b", "signed_b").distinct()
+    near_blocks = _match(_side(tails.where("NOT is_signed"), "a"), other_blocks, "video_id").where(
+        "block_a < block_b OR block_a > block_b AND signed_b"
     )
-    links = _count_shared(matches, shareable, at_least, "block_a", "block_b")
+    matches = _match(near_blocks, others, "video_id", "block_b", "signed_b")
+    linked = _count_shared(matches, shareable, at_least, "block_a", "block_b")
+
+    links = linked.select("block_a", "block_b").union(signatures.select("block", "smallest"))
     roots = connected_components(links, "block_a", "block_b").withColumnRenamed("node", "block")
     rooted = lookup(blocks, roots, ["block"], ["playlist_id"], "left")
     return rooted.select("playlist_id", F.coalesce("root", "block").alias("group_id"))
@@ -60,19 +91,47 @@ def _shareable(members: DataFrame) -> DataFrame:
     return materialize(counted.where(F.col("listings") > 1))
 
 
-def _leading_videos(shareable: DataFrame, count: int) -> DataFrame:
-    """List the first ``count`` videos of each playlist that has so many."""
+def _playlists(shareable: DataFrame, count: int) -> DataFrame:
+    """Describe each playlist that has ``count`` videos, which are its ``leading`` ones.
+
+    It ``is_signed`` if it has fewer signatures than its tail would have ``tail_meetings`` with
+    other playlists. Its ``videos`` are then all there.
+    """
     popular_first = Window.partitionBy("playlist_id").orderBy(F.desc("listings"), "video_id")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "video_id")))["video_id"]
-    return (
+    place, size = F.col("place"), F.size("videos")
+    signatures = math.prod((size - taken) / (taken + 1) for taken in range(count))
+    is_signed = (size <= _MOST_VIDEOS_FOR_SIGNATURES) & (signatures < F.col("tail_meetings"))
+    return materialize(
         shareable.withColumn("place", F.row_number().over(popular_first))
-        .where(F.col("place") <= count)
+        .where(place <= max(_MOST_VIDEOS_FOR_SIGNATURES + 1, count))
         .groupBy("playlist_id")
-        .agg(in_order.alias("leading"))
-        .where(F.size("leading") == count)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "video_id")))["video_id"].alias("videos"),
+            F.sum(F.when(place >= count, F.col("listings") - 1)).alias("tail_meetings"),
+        )
+        .where(size >= count)
+        .withColumns({"leading": F.slice("videos", 1, count), "is_signed": is_signed})
     )
 
 
+def _signatures(playlists: DataFrame, count: int, *kept: str, **aggregates: Column) -> DataFrame:
+    """List the signed playlists' sets of ``count`` videos that have several ``listings``."""
+    sets = playlists.where("is_signed").select(
+        "playlist_id", *kept, F.slice("videos", 1, 0).alias("signature"), "videos"
+    )
+    for _ in range(count):
+        sets = sets.select("*", F.posexplode("videos").alias("place", "video_id")).select(
+            "playlist_id",
+            *kept,
+            F.array_append("signature", F.col("video_id")).alias("signature"),
+            F.slice("videos", F.col("place") + 2, F.size("videos")).alias("videos"),
+        )
+    counted = with_group_aggregates(
+        sets.drop("videos"), ["signature"], ["playlist_id"], listings=F.count("*"), **aggregates
+    )
+    return materialize(counted.where(F.col("listings") > 1))
+
+
 def _tails(shareable: DataFrame, leading: DataFrame) -> DataFrame:
     """Return the videos to match on, each with the ``head`` of videos that its playlist skips."""
     head = F.slice("leading", 1, F.size("leading") - 1)
@@ -81,17 +140,17 @@ def _tails(shareable: DataFrame, leading: DataFrame) -> DataFrame:
     return materialize(with_heads.where(~F.array_contains("head", F.col("video_id"))))
 
 
-def _side(tails: DataFrame, suffix: str) -> DataFrame:
-    names = {"playlist_id": "playlist", "head": "head", "block": "block"}
-    return tails.withColumnsRenamed({old: f"{new}_{suffix}" for old, new in names.items()})
+def _side(rows: DataFrame, suffix: str) -> DataFrame:
+    names = {"playlist_id": "playlist", "head": "head", "block": "block", "is_signed": "signed"}
+    return rows.withColumnsRenamed({old: f"{new}_{suffix}" for old, new in names.items()})
 
 
-def _match_on_video(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join on the video, spreading a widely listed one over several tasks."""
+def _match(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Join on ``keys``, spreading one that has many ``listings`` over several tasks."""
     salts = F.least(F.ceil(F.col("listings") / _LISTINGS_PER_SALT), F.lit(_MAX_SALTS))
     spread = left.withColumn("salt", F.pmod(F.xxhash64("playlist_a"), salts))
     replicated = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(replicated, ["video_id", "listings", "salt"])
+    return spread.join(replicated, [*keys, "listings", "salt"])
 
 
 def _count_shared(matches: DataFrame, shareable: DataFrame, at_least: int, *kept: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reeltally.operators import pruning
+from reeltally.operators import overlap, pruning
 from reeltally.operators.components import connected_components
 from reeltally.operators.ordered import (
     cut_into_slices,
@@ -129,6 +129,8 @@ def test_overlaps_and_groups_match_comparing_all_pairs(spark, small_splits, at_l
         for number in range(150)
     }
     sets |= {f"copy{number}": {500, 501, 502, 503 + number} for number in range(5)}
+    sets |= {f"long{number}": set(random.sample(range(399), 70)) for number in range(3)}
+    sets |= {f"short{number}": set(random.sample(range(600, 640), 4)) for number in range(200)}
     members = frame(spark, [(name, str(video)) for name in sets for video in sets[name]], MEMBERS)
 
     shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)}
@@ -143,6 +145,21 @@ def test_overlaps_and_groups_match_comparing_all_pairs(spark, small_splits, at_l
     assert {name: found.get(name, name) for name in sets} == {n: min(g) for n, g in groups.items()}
 
 
+@pytest.mark.parametrize("find", [overlapping_pairs, linked_groups])
+def test_equally_popular_videos_give_few_more_candidates_than_results(spark, monkeypatch, find):
+    random, candidates, real = Random(8), [], overlap._match
+
+    def counted(*arguments):
+        candidates.append(real(*arguments).count())
+        return real(*arguments)
+
+    monkeypatch.setattr(overlap, "_match", counted)
+    rows = [(f"p{n}", str(video)) for n in range(8000) for video in random.sample(range(200), 5)]
+    rows += [("long", str(video)) for video in range(200)]
+    results = find(frame(spark, rows, MEMBERS), 3).count()
+    assert results > 8000 and sum(candidates) < len(rows) + 2 * results
+
+
 def crowd(spark, playlists, *common):
     """Playlists that all list the ``common`` videos, and one more video shared by two each."""
     videos = F.array(*map(F.lit, common), F.floor(F.col("id") / 2).cast("string"))
