@@ -109,6 +109,14 @@ def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.playlist_changes(read_table(spark, data_dir, "playlist_pages"))
 
 
+def playlist_reorderings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the entries that a playlist's owner moved since its previous complete scan.
+
+    Entries that additions, removals or other moves merely shifted are not listed.
+    """
+    return collection.playlist_reorderings(read_table(spark, data_dir, "playlist_pages"))
+
+
 def playlist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up each playlist per run, counting a video once however often it is listed there.
 

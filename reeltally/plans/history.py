@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.jobs.summaries import PolledVideoSketches, write_daily_closes
-from reeltally.models.forecast import forecast_errors, forecast_week
+from reeltally.models.forecast import forecast_week
 from reeltally.models.growth_shapes import cluster_growth_shapes
 from reeltally.operators.summaries import summarize_counters
-from reeltally.reports import growth, polls
+from reeltally.reports import growth, polls, priorities
 from reeltally.scratch import scratch_folder
 from reeltally.sources.console import report
 from reeltally.sources.tables import read_table
@@ -142,6 +142,20 @@ def approx_most_polled(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.most_polled(_archive(spark, data_dir))
 
 
+def poll_priorities(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 3, 10),
+    last_day: date = date(2024, 3, 17),
+    daily_quota: int | None = None,
+) -> DataFrame:
+    """Suggest how many times a day to poll each video, from its pace between two days.
+
+    Faster videos get more polls, up to one an hour. The quota defaults to three for each video.
+    """
+    return priorities.poll_priorities(_archive(spark, data_dir), first_day, last_day, daily_quota)
+
+
 def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the videos polled per day, per week and overall, from stored daily sketches."""
     sketches = PolledVideoSketches(spark, scratch_folder(spark, "sketches"))
@@ -154,8 +168,8 @@ def view_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024,
 
     Nothing later than the cutoff is learned from, and the error on that week is reported.
     """
-    forecast = forecast_week(_archive(spark, data_dir), cutoff)
-    report(f"Forecast from {cutoff}: {forecast_errors(forecast)}")
+    forecast, errors = forecast_week(_archive(spark, data_dir), cutoff)
+    report(f"Forecast from {cutoff}: {errors}")
     return forecast
 
 

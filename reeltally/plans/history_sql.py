@@ -196,3 +196,23 @@ SELECT msg_offset, counter, video_id, observed_at,
 FROM (UNPIVOT polls ON views, comments, likes INTO NAME counter VALUE new_value)
 QUALIFY new_value < previous_value
 """
+
+# The factor is a multiple of every divisor, so that worths compare as exact integers.
+POLL_PRIORITIES = f"""
+WITH {_CLOSES},
+rises AS (
+    SELECT video_id, arg_max(views, poll_date)::HUGEINT - arg_min(views, poll_date) AS rise,
+           max(poll_date) - min(poll_date) AS days
+    FROM closes WHERE poll_date BETWEEN DATE '2024-03-10' AND DATE '2024-03-17'
+    GROUP BY video_id HAVING rise > 0
+),
+granted AS (
+    SELECT video_id FROM rises, range(2, 25) AS polls(k)
+    QUALIFY row_number() OVER (
+        ORDER BY rise * (420 * 5354228880 // (days * k * (k - 1))) DESC, video_id
+    ) <= (SELECT 2 * count(DISTINCT video_id) FROM closes)
+)
+SELECT video_id, coalesce(rise::DOUBLE / days, 0) AS views_per_day,
+       (SELECT 1 + count(*) FROM granted WHERE granted.video_id = v.video_id)::INT AS polls_per_day
+FROM (SELECT DISTINCT video_id FROM closes) v LEFT JOIN rises USING (video_id)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.counters import most_viewed
+from reeltally.operators.moves import moved_rows
 from reeltally.operators.overlap import linked_groups, overlapping_pairs
 from reeltally.operators.page_chains import SCAN, follow_chains
 from reeltally.operators.playlists import latest_pages, playlist_entries, with_details
@@ -18,12 +19,15 @@ from reeltally.operators.responses import (
     latest_details,
     parse_responses,
     playlist_items,
+    requested_ids,
 )
 from reeltally.operators.skew import lookup
 from reeltally.scratch import materialize
 
 MIN_SHARED_VIDEOS = 3
 
+_COMPARISON = ["playlist_id", "previous_run_date", "run_date"]
+
 
 def response_health(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Count per run the calls spent on an endpoint, how they failed, and the requests affected."""
@@ -52,14 +56,16 @@ def response_health(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 def lookup_savings(video_responses: DataFrame, ids_per_call: int = 50) -> DataFrame:
     """Compare each run's video calls with those needed to ask for every video once, in batches."""
     calls, needed = F.col("calls"), F.ceil(F.col("videos") / ids_per_call)
+    # A call for several videos counts once, with the first of them.
     return (
-        video_responses.groupBy("run_date", "requested_id")
-        .agg(F.count("*").alias("calls"))
+        video_responses.select("run_date", F.posexplode(requested_ids()).alias("place", "video_id"))
+        .groupBy("run_date", "video_id")
+        .agg(F.count_if(F.col("place") == 0).alias("calls"), F.count("*").alias("asked"))
         .groupBy("run_date")
         .agg(
             F.sum(calls).alias("calls"),
             F.count("*").alias("videos"),
-            F.max(calls).alias("most_calls_for_one_video"),
+            F.max("asked").alias("most_calls_for_one_video"),
         )
         .withColumns({"calls_needed": needed, "share_saved": 1 - needed / calls})
     )
@@ -103,28 +109,28 @@ def uncollected_videos(playlist_responses: DataFrame, video_responses: DataFrame
         .groupBy(*keys)
         .agg(F.count("*").alias("entries"), F.count_distinct("playlist_id").alias("playlists"))
     )
-    # A response speaks about the id it asked for, at position 0, and about each id it returns.
-    returned_ids = F.coalesce(F.col("items.id"), F.array())
-    mentioned = F.posexplode(F.concat(F.array("requested_id"), returned_ids))
+    # A response speaks about the ids that it asked for, and then about those that it returns.
+    mentioned = F.concat(requested_ids(), F.coalesce(F.col("items.id"), F.array()))
+    is_returned = F.col("position") >= F.size(requested_ids())
     lookups = (
         parse_responses(video_responses, VIDEOS)
-        .select("run_date", "reason", mentioned.alias("position", "video_id"))
+        .select("*", F.posexplode(mentioned).alias("position", "video_id"))
         .groupBy(*keys)
-        .agg(F.max("position").alias("position"), F.bool_or(is_usable()).alias("answered"))
+        .agg(F.bool_or(is_returned).alias("returned"), F.bool_or(is_usable()).alias("answered"))
     )
     cause = (
-        F.when(F.col("position").isNull(), "not_requested")
+        F.when(F.col("answered").isNull(), "not_requested")
         .when(~F.col("answered"), "failed")
-        .when(F.col("position") == 0, "not_returned")
+        .when(~F.col("returned"), "not_returned")
     )
     explained = listed.join(lookups, keys, "left").select(*listed.columns, cause.alias("cause"))
     return explained.dropna(subset=["cause"])
 
 
-def playlist_changes(playlist_responses: DataFrame) -> DataFrame:
-    """List the videos added to or removed from each playlist between its complete scans.
+def _compared_entries(playlist_responses: DataFrame) -> DataFrame:
+    """List both sides' entries for each ``_COMPARISON`` of a complete scan with the one before.
 
-    Incomplete scans are skipped, so that a broken chain never looks like a removal.
+    Incomplete scans are skipped, so that a broken chain never looks like a change.
     """
     visited = follow_chains(latest_pages(parse_responses(playlist_responses, PLAYLISTS)))
     pages = materialize(visited.where(F.col("status") == "complete"))
@@ -147,18 +153,52 @@ def playlist_changes(playlist_responses: DataFrame) -> DataFrame:
         comparison("run_before", "run_date", in_later=True),
         comparison("run_date", "run_after", in_later=False),
     )
-    change_kind = F.when(F.bool_and("in_later"), "added").when(~F.bool_or("in_later"), "removed")
     return (
         lookup(pages, neighbours, SCAN, spread_by=["page_no"])
-        .select("playlist_id", "video_ids", F.inline(comparisons))
-        .withColumn("video_id", F.explode("video_ids"))
-        .dropna(subset=["video_id", "run_date", "previous_run_date"])
+        .select("playlist_id", "video_ids", "entries_before", F.inline(comparisons))
+        .select("*", F.posexplode("video_ids").alias("position", "video_id"))
+        .withColumn("entry_no", F.col("entries_before") + F.col("position") + 1)
+        .select(*_COMPARISON, "in_later", "entry_no", "video_id")
+        .dropna()
+    )
+
+
+def playlist_changes(playlist_responses: DataFrame) -> DataFrame:
+    """List the videos added to or removed from each playlist between its complete scans."""
+    change_kind = F.when(F.bool_and("in_later"), "added").when(~F.bool_or("in_later"), "removed")
+    return (
+        _compared_entries(playlist_responses)
         .groupBy("playlist_id", "run_date", "video_id", "previous_run_date")
         .agg(change_kind.alias("change_kind"))
         .dropna(subset=["change_kind"])
     )
 
 
+def playlist_reorderings(playlist_responses: DataFrame) -> DataFrame:
+    """List the fewest entries that must have been moved between a playlist's complete scans.
+
+    A video's entries are paired in order if both scans list it equally often; others are ignored.
+    """
+
+    def entry_numbers(is_on_side: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_on_side, F.col("entry_no"))))
+
+    pairs = (
+        _compared_entries(playlist_responses)
+        .groupBy(*_COMPARISON, "video_id")
+        .agg(
+            entry_numbers(F.col("in_later")).alias("entry_no"),
+            entry_numbers(~F.col("in_later")).alias("previous_entry_no"),
+        )
+        .where(F.size("entry_no") == F.size("previous_entry_no"))
+        .select(*_COMPARISON, "video_id", F.inline(F.arrays_zip("entry_no", "previous_entry_no")))
+    )
+    moved = moved_rows(materialize(pairs), _COMPARISON, "previous_entry_no", "entry_no")
+    return moved.select(
+        "playlist_id", "run_date", "entry_no", "video_id", "previous_run_date", "previous_entry_no"
+    )
+
+
 def playlist_totals(playlist_responses: DataFrame, video_responses: DataFrame) -> DataFrame:
     """Total each playlist's counters per run, each video once, and name its most viewed video."""
     entries = playlist_entries(parse_responses(playlist_responses, PLAYLISTS))

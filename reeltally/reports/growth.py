@@ -108,9 +108,12 @@ def poll_gaps(snapshots: DataFrame) -> DataFrame:
 
 def daily_chart(snapshots: DataFrame) -> DataFrame:
     """Chart each day's ten videos with the most views gained, with their place the day before."""
-    gains = _overnight_gains(daily_closes(snapshots, ["views", "title"]))
+    gains = _overnight_gains(daily_closes(snapshots, ["views", "msg_offset"]))
+    # Only the ten closes that each day charts need a title, so no other is ever shuffled.
+    charted = F.broadcast(top_gainers(gains, "poll_date"))
+    titled = snapshots.select("msg_offset", "title").join(charted, "msg_offset").distinct()
     previous_place = F.when(_days_since_previous() == 1, F.lag("place").over(_days()))
-    return top_gainers(gains, "poll_date").select(
+    return titled.select(
         "poll_date",
         "place",
         "video_id",
