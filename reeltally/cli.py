@@ -12,13 +12,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import collect, daily, export, maintenance, warehouse
+from reeltally.jobs import collect, daily, export, fetch, maintenance, warehouse
 from reeltally.jobs.topic import archive_messages, read_archive, replay_topic, republish_snapshots
 from reeltally.plans.index import all_plans
 from reeltally.schemas import WATCHED_PLAYLIST
-from reeltally.session import build_session
-from reeltally.sources.catalog import WarehouseTable
-from reeltally.sources.console import report, show_preview
+from reeltally.session import build_session, metastore_settings
+from reeltally.sources.catalog import WarehouseTable, query_database
+from reeltally.sources.console import PREVIEW_ROWS, show_preview
 from reeltally.sources.dated_folders import DatedFolder, read_export_lines
 from reeltally.sources.keyed_tables import FolderTable, KeyedTable
 from reeltally.sources.sql_tables import SqlTable
@@ -27,7 +27,7 @@ from reeltally.sources.web_api import WebApi
 from reeltally.streaming import delivery, ingest, monitors, responses
 from reeltally.streaming.job import DEFAULT_TIME_LIMIT, StreamJob
 
-# The exit status of a run that did all it could, but got no answer to some requests.
+# The exit status of a run that left requests unanswered or messages unread. Run it again.
 INCOMPLETE = 3
 
 _MONITORS = {
@@ -53,6 +53,9 @@ _OPTIONS = {
     "--topic-partitions": dict(type=int, default=1, help="number of partitions of a Kafka topic"),
     "--table": dict(required=True, help="the keyed table: a folder or a JDBC URL"),
     "--table-name": dict(default="videos", help="name of the keyed table in a SQL database"),
+    "--slices": dict(type=int, default=SqlTable.slices, help="most connections to a SQL database"),
+    "--batch-bytes": dict(type=int, help="bytes of a folder topic's files in one micro-batch"),
+    "--rows": dict(type=int, default=PREVIEW_ROWS, help="rows to show of each micro-batch"),
     "--state": dict(required=True, help="folder for progress, quarantines and reports"),
     "--time-limit": dict(type=float, default=DEFAULT_TIME_LIMIT, help="seconds until it stops"),
     "--follow": dict(action="store_true", help="wait for more messages when the topic is drained"),
@@ -65,7 +68,8 @@ _OPTIONS = {
     "--database": dict(required=True, help="catalog database of the warehouse table"),
     "--name": dict(default=WarehouseTable.name, help="name of the warehouse table"),
     "--compact": dict(action="store_true", help="keep only each video's newest line"),
-    "--sql": dict(help="the query; by default all rows of the table"),
+    "--catalog": dict(help="a catalog that the session has been given, if not its default one"),
+    "--sql": dict(default=f"SELECT * FROM {WarehouseTable.name}", help="the query"),
     "--data": dict(required=True, help="folder with one <table>.parquet per table"),
     "--set": dict(action="append", default=[], help="a plan's parameter, as in cutoff=2024-05-04"),
     "--output": dict(help="new Parquet folder for the result; without it a preview is shown"),
@@ -86,15 +90,23 @@ class _Run:
     def secrets(self) -> dict:
         return tomllib.loads(self.args.secrets.read_text()) if self.args.secrets else {}
 
-    def landing(self) -> collect.Landing:
-        return collect.Landing(self.spark, self.args.landing)
+    def api(self) -> WebApi:
+        if "api_key" not in self.secrets:
+            raise SystemExit("Calling the API needs a --secrets file with an api_key.")
+        return WebApi(self.args.api_url, self.secrets["api_key"], self.args.calls_per_second)
+
+    def watched(self) -> DataFrame:
+        return self.spark.read.schema(WATCHED_PLAYLIST).parquet(self.args.watched)
+
+    def landing(self) -> fetch.Landing:
+        return fetch.Landing(self.spark, self.args.landing)
 
     def responses(self) -> tuple[DataFrame, DataFrame]:
-        return self.landing().playlist_pages.read(), self.landing().video_pages.read()
+        return self.landing().responses(self.args.run_date)
 
     def topic(self) -> Topic:
         if not self.args.topic.startswith("kafka://"):
-            return FolderTopic(self.spark, self.args.topic)
+            return FolderTopic(self.spark, self.args.topic, self.args.batch_bytes)
         servers, _, name = self.args.topic.removeprefix("kafka://").partition("/")
         options = self.secrets.get("kafka", {})
         return KafkaTopic(self.spark, servers, name, self.args.topic_partitions, options)
@@ -103,7 +115,8 @@ class _Run:
         if not self.args.table.startswith("jdbc:"):
             return FolderTable(self.spark, self.args.table)
         properties = self.secrets.get("jdbc", {})
-        return SqlTable(self.spark, self.args.table, self.args.table_name, properties)
+        name, slices = self.args.table_name, self.args.slices
+        return SqlTable(self.spark, self.args.table, name, properties, slices)
 
     def export(self) -> DatedFolder:
         return DatedFolder(self.spark, self.args.export)
@@ -112,8 +125,18 @@ class _Run:
         files = DatedFolder(self.spark, self.args.warehouse, self.args.format)
         return WarehouseTable(files, self.args.database, self.args.name)
 
-    def stream(self, job: StreamJob, source: DataFrame) -> None:
-        job.run(source, follow=self.args.follow, time_limit=self.args.time_limit)
+    def locations(self) -> daily.Locations:
+        return daily.Locations(self.topic(), self.table(), self.warehouse(), self.args.state)
+
+    def stream(self, job: StreamJob, source: DataFrame) -> daily.Outcome:
+        is_drained = job.run(source, follow=self.args.follow, time_limit=self.args.time_limit)
+        return daily.Outcome(is_drained=is_drained)
+
+    def stream_and_deliver(self, job: StreamJob) -> daily.Outcome:
+        outcome = self.stream(job, self.topic().stream())
+        if outcome.is_drained:
+            self.deliver(job.result())
+        return outcome
 
     def deliver(self, result: DataFrame) -> None:
         if self.args.output:
@@ -122,39 +145,28 @@ class _Run:
             show_preview(result)
 
 
-def _exit_status(unanswered: DataFrame) -> int:
-    count = unanswered.count()
-    if count:
-        report(f"{count} requests got no usable response.")
-        show_preview(unanswered)
-    return INCOMPLETE if count else 0
-
-
-def _fetch(run: _Run) -> None:
+def _fetch(run: _Run) -> daily.Outcome:
     """Fetch the watched playlists and their videos from the web API, and land every response."""
-    if "api_key" not in run.secrets:
-        raise SystemExit("fetch needs a --secrets file with an api_key.")
-    api = WebApi(run.args.api_url, run.secrets["api_key"], run.args.calls_per_second)
-    watched = run.spark.read.schema(WATCHED_PLAYLIST).parquet(run.args.watched)
-    collect.fetch_run(api, watched, run.args.run_date, run.landing())
+    api, watched = run.api(), run.watched()
+    return daily.Outcome(fetch.fetch_run(api, watched, run.args.run_date, run.landing()))
 
 
-def _collect(run: _Run) -> int:
+def _collect(run: _Run) -> daily.Outcome:
     """Publish one counter message per playlist entry of a landed run."""
     reports = f"{run.args.state}/unanswered"
     unanswered = collect.publish_run(run.args.run_date, *run.responses(), run.topic(), reports)
-    return _exit_status(unanswered)
+    return daily.Outcome(unanswered)
 
 
-def _ingest(run: _Run) -> None:
+def _ingest(run: _Run) -> daily.Outcome:
     """Keep each video's first message in the keyed table."""
     job = ingest.FirstSeenIngest(run.spark, f"{run.args.state}/ingest", run.table())
-    run.stream(job, run.topic().stream())
+    return run.stream(job, run.topic().stream())
 
 
 def _tail(run: _Run) -> None:
     """Print new messages on the console."""
-    delivery.tail(run.spark, run.topic(), run.args.time_limit)
+    delivery.tail(run.spark, run.topic(), run.args.time_limit, run.args.rows)
 
 
 def _replay(run: _Run) -> None:
@@ -199,37 +211,38 @@ def _load_lines(run: _Run) -> None:
 
 
 def _query(run: _Run) -> None:
-    """Query the warehouse table by SQL."""
-    table = run.warehouse()
-    table.register()
-    run.deliver(table.sql(run.args.sql) if run.args.sql else table.read())
+    """Run a SQL query on a database of the catalog, changing nothing."""
+    run.deliver(query_database(run.spark, run.args.database, run.args.sql, run.args.catalog))
+
+
+def _daily(run: _Run) -> daily.Outcome:
+    """Fetch one day from the web API, then publish, ingest, export and register it."""
+    sources = run.api(), run.watched(), run.landing()
+    return daily.run_day_from_api(run.args.run_date, *sources, run.locations(), run.args.time_limit)
 
 
-def _daily(run: _Run) -> int:
-    """Collect, ingest, export and publish one landed run."""
-    locations = daily.Locations(run.topic(), run.table(), run.warehouse(), run.args.state)
-    return _exit_status(daily.run_day(run.args.run_date, *run.responses(), locations))
+def _daily_landed(run: _Run) -> daily.Outcome:
+    """Do the daily job for a run whose responses have been landed already."""
+    return daily.run_day(run.args.run_date, *run.responses(), run.locations(), run.args.time_limit)
 
 
-def _watch(run: _Run) -> None:
-    """Run one of the streaming monitors on the topic and give its result so far."""
+def _watch(run: _Run) -> daily.Outcome:
+    """Run one of the streaming monitors on the topic and, once it is drained, give its result."""
     job = _MONITORS[run.args.monitor](run.spark, f"{run.args.state}/{run.args.monitor}")
-    run.stream(job, run.topic().stream())
-    run.deliver(job.result())
+    return run.stream_and_deliver(job)
 
 
-def _track(run: _Run) -> None:
-    """Follow how the topic's videos move on from their stored rows, and give the result so far."""
+def _track(run: _Run) -> daily.Outcome:
+    """Follow how the topic's videos move on from their stored rows, and give the result."""
     folder = f"{run.args.state}/{run.args.tracker}"
     job = _TRACKERS[run.args.tracker](run.spark, folder, run.table().read())
-    run.stream(job, run.topic().stream())
-    run.deliver(job.result())
+    return run.stream_and_deliver(job)
 
 
-def _relay(run: _Run) -> None:
+def _relay(run: _Run) -> daily.Outcome:
     """Publish video responses as counter messages as soon as they land."""
     job = responses.ResponsesToTopic(run.spark, f"{run.args.state}/relay", run.topic())
-    run.stream(job, run.landing().video_pages.stream())
+    return run.stream(job, run.landing().video_pages.stream())
 
 
 def _plan(run: _Run) -> None:
@@ -238,21 +251,24 @@ def _plan(run: _Run) -> None:
     run.deliver(all_plans()[run.args.plan](run.spark, run.args.data, **parameters))
 
 
-_TOPIC = "--topic --topic-partitions"
-_TABLE = "--table --table-name"
+_TOPIC = "--topic --topic-partitions --batch-bytes"
+_TABLE = "--table --table-name --slices"
+_API = "--run-date --watched --api-url --calls-per-second --landing"
 _STREAM = "--state --follow --time-limit"
 _WAREHOUSE = "--warehouse --format --database --name"
+_DAILY = f"{_TOPIC} {_TABLE} {_WAREHOUSE} --state --time-limit"
 
-_COMMANDS: dict[str, tuple[Callable[[_Run], int | None], str]] = {
-    "fetch": (_fetch, "--run-date --watched --api-url --calls-per-second --landing"),
+_COMMANDS: dict[str, tuple[Callable[[_Run], daily.Outcome | None], str]] = {
+    "fetch": (_fetch, _API),
     "collect": (_collect, f"--run-date --landing {_TOPIC} --state"),
     "ingest": (_ingest, f"{_TOPIC} {_TABLE} {_STREAM}"),
     "export": (_export, f"{_TABLE} --export --mode"),
     "publish": (_publish, f"--export {_WAREHOUSE}"),
-    "daily": (_daily, f"--run-date --landing {_TOPIC} {_TABLE} {_WAREHOUSE} --state"),
-    "query": (_query, f"{_WAREHOUSE} --sql --output"),
+    "daily": (_daily, f"{_API} {_DAILY}"),
+    "daily-landed": (_daily_landed, f"--run-date --landing {_DAILY}"),
+    "query": (_query, "--catalog --database --sql --output"),
     "load-lines": (_load_lines, f"--export {_WAREHOUSE} --state --compact"),
-    "tail": (_tail, f"{_TOPIC} --time-limit"),
+    "tail": (_tail, f"{_TOPIC} --time-limit --rows"),
     "replay": (_replay, f"{_TOPIC} --output"),
     "archive": (_archive, f"{_TOPIC} --archive"),
     "refill": (_refill, f"--archive {_TOPIC} --delivery"),
@@ -268,6 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Declare all subcommands and their options."""
     parser = argparse.ArgumentParser(prog="reeltally")
     parser.add_argument("--secrets", type=Path, help="TOML file with api_key, [jdbc] and [kafka]")
+    parser.add_argument("--metastore", help="durable catalog: a thrift:// address or a folder")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, options) in _COMMANDS.items():
         summary = inspect.getdoc(command)
@@ -287,4 +304,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit status."""
     args = build_parser().parse_args(argv)
-    return args.command(_Run(build_session("reeltally"), args)) or 0
+    settings = metastore_settings(args.metastore) if args.metastore else {}
+    outcome = args.command(_Run(build_session("reeltally", settings=settings), args))
+    return 0 if outcome is None or outcome.announce() else INCOMPLETE

@@ -1,9 +1,8 @@
-"""The collector: from watched playlists to landed responses, and from those to messages."""
+"""From landed responses, whoever fetched them, to messages and flat entries."""
 
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.messages import encode_messages
@@ -17,30 +16,9 @@ from reeltally.operators.responses import (
     unanswered_requests,
     unusable_responses,
 )
-from reeltally.schemas import PLAYLIST_RESPONSE, VIDEO_RESPONSE
 from reeltally.scratch import cached, materialize
 from reeltally.sources.folders import append_missing, write_once
-from reeltally.sources.stores import SegmentLog
 from reeltally.sources.topics import Topic
-from reeltally.sources.web_api import WebApi, fetch_playlist_pages, fetch_video_pages
-
-
-@dataclass(frozen=True)
-class Landing:
-    """The folder in which every API response is kept as it came."""
-
-    spark: SparkSession
-    path: str
-
-    @property
-    def playlist_pages(self) -> SegmentLog:
-        path = f"{self.path}/playlist_pages.parquet"
-        return SegmentLog(self.spark, path, PLAYLIST_RESPONSE, position="response_id")
-
-    @property
-    def video_pages(self) -> SegmentLog:
-        path = f"{self.path}/video_pages.parquet"
-        return SegmentLog(self.spark, path, VIDEO_RESPONSE, position="response_id")
 
 
 def of_run(responses: DataFrame, run_date: date) -> DataFrame:
@@ -48,24 +26,6 @@ def of_run(responses: DataFrame, run_date: date) -> DataFrame:
     return responses.where(F.col("run_date") == run_date)
 
 
-def fetch_run(api: WebApi, watched: DataFrame, run_date: date, landing: Landing) -> None:
-    """Fetch every playlist that is due and every video it lists, and land all responses.
-
-    A video is looked up once however many entries list it. The playlist pages are landed before the
-    lookups begin, and a step that has landed is skipped on a rerun, so no quota is spent twice.
-    """
-    name, since = run_date.isoformat(), F.col("watched_since")
-    due = watched.where(since.isNull() | (since <= run_date))
-    pages = fetch_playlist_pages(api, due).withColumn("run_date", F.lit(run_date))
-    landing.playlist_pages.append(pages, name)
-
-    if not landing.video_pages.has(name):
-        landed = of_run(landing.playlist_pages.read(), run_date)
-        entries = playlist_entries(parse_responses(landed, PLAYLISTS))
-        lookups = fetch_video_pages(api, entries).withColumn("run_date", F.lit(run_date))
-        landing.video_pages.append(lookups, name)
-
-
 def publish_entries(
     playlist_responses: DataFrame,
     video_responses: DataFrame,

@@ -1,4 +1,8 @@
-"""The daily job, from landed responses to the warehouse table."""
+"""The daily job, from the web API or from landed responses to the warehouse table.
+
+Each stage starts when the one before it has ended, and finds for itself what is left to do. A run
+can therefore be repeated, or retried after a failure anywhere, without losing or doubling a row.
+"""
 
 from dataclasses import dataclass
 from datetime import date
@@ -7,9 +11,12 @@ from pyspark.sql import DataFrame
 
 from reeltally.jobs.collect import publish_run
 from reeltally.jobs.export import export_changed_dates
+from reeltally.jobs.fetch import Landing, fetch_run, publish_fetched
 from reeltally.sources.catalog import WarehouseTable
+from reeltally.sources.console import report, show_preview
 from reeltally.sources.keyed_tables import KeyedTable
 from reeltally.sources.topics import Topic
+from reeltally.sources.web_api import WebApi
 from reeltally.streaming.ingest import ingest
 
 
@@ -23,20 +30,56 @@ class Locations:
     state_folder: str
 
 
-def run_day(
-    run_date: date, playlist_responses: DataFrame, video_responses: DataFrame, locations: Locations
-) -> DataFrame:
-    """Publish one run's messages, ingest them, export the table and publish the export.
-
-    Each stage starts when the one before it has ended, and finds for itself what is left to do. A
-    run can therefore be repeated, or retried after a failure anywhere, without losing or doubling a
-    row. Returns the run's requests that never got a usable response.
-    """
-    topic, table, warehouse = locations.topic, locations.table, locations.warehouse
-    reports, progress = f"{locations.state_folder}/unanswered", f"{locations.state_folder}/ingest"
+@dataclass(frozen=True)
+class Outcome:
+    """What a run has left for the next: ``unanswered`` requests, and messages unless drained."""
+
+    unanswered: DataFrame | None = None
+    is_drained: bool = True
+
+    def announce(self) -> bool:
+        """Print what is left, and say whether the run was complete."""
+        requests = 0 if self.unanswered is None else self.unanswered.count()
+        if requests:
+            report(f"The run is incomplete: {requests} requests have no usable response.")
+            show_preview(self.unanswered)
+        if not self.is_drained:
+            report("The run is incomplete: time ran out before all messages were read.")
+        return self.is_drained and not requests
+
 
+def run_day_from_api(
+    run_date: date,
+    api: WebApi,
+    watched: DataFrame,
+    landing: Landing,
+    locations: Locations,
+    time_limit: float | None = None,
+) -> Outcome:
+    """Fetch and land the day's responses, and take what was answered through to the warehouse."""
+    unanswered = fetch_run(api, watched, run_date, landing)
+    publish_fetched(run_date, landing, locations.topic, f"{locations.state_folder}/outbox")
+    return Outcome(unanswered, _load(locations, time_limit))
+
+
+def run_day(
+    run_date: date,
+    playlist_responses: DataFrame,
+    video_responses: DataFrame,
+    locations: Locations,
+    time_limit: float | None = None,
+) -> Outcome:
+    """Take a run that another collector has landed through to the warehouse."""
+    topic, reports = locations.topic, f"{locations.state_folder}/unanswered"
     unanswered = publish_run(run_date, playlist_responses, video_responses, topic, reports)
-    ingest(warehouse.spark, topic, table, progress, time_limit=None, console_rows=0)
+    return Outcome(unanswered, _load(locations, time_limit))
+
+
+def _load(locations: Locations, time_limit: float | None) -> bool:
+    """Ingest the topic, export the table and publish the export. Say if the topic is drained."""
+    topic, table, warehouse = locations.topic, locations.table, locations.warehouse
+    progress = f"{locations.state_folder}/ingest"
+    is_drained = ingest(warehouse.spark, topic, table, progress, time_limit, console_rows=0)
     export_changed_dates(table, warehouse.files)
     warehouse.register()
-    return unanswered
+    return is_drained

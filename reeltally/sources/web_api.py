@@ -9,16 +9,18 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import batched, groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 import requests
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reeltally.functions.strict_json import parse_object
-from reeltally.operators.rows import with_computed_once
+from reeltally.schemas import ATTEMPT
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,9 +31,13 @@ Transport = Callable[[str, Mapping[str, str], float], tuple[int | None, str | No
 # Statuses that another attempt cannot change.
 _FINAL_STATUSES = {400, 401, 404, 410}
 
-_ATTEMPT_COLUMNS = ["subject", "page_token", "fetched_at", "http_status", "body"]
-_ATTEMPT = "subject string, page_token string, fetched_at timestamp, http_status int, body string"
-_ATTEMPTS_PER_FRAME = 256
+_ATTEMPT = f"ids array<string>, {ATTEMPT}"
+_ATTEMPTS_PER_BATCH = 256
+
+
+def utc_clock() -> datetime:
+    """Return the time in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 class HttpTransport:
@@ -60,8 +66,10 @@ class WebApi:
     attempts: int = 4
     backoff_seconds: float = 1.0
     timeout_seconds: float = 30.0
-    items_per_call: int = 50
+    entries_per_page: int = 50
+    videos_per_call: int = 50
     open_transport: Callable[[], Transport] = HttpTransport
+    clock: Callable[[], datetime] = utc_clock
 
 
 class PacedClient:
@@ -73,14 +81,20 @@ class PacedClient:
         self._transport = api.open_transport()
         self._next_call_at = 0.0
 
-    def all_pages(self, parameters: Mapping[str, str]) -> Iterator[tuple]:
-        """Yield every attempt at every page, until the pages end, loop or cannot be had."""
-        token, seen = None, set()
+    def all_pages(
+        self, parameters: Mapping[str, str], token: str | None = None, answered: Iterable[str] = ()
+    ) -> Iterator[tuple]:
+        """Yield every attempt from page ``token`` on, until the pages end, loop or cannot be had.
+
+        A page that was ``answered`` earlier is not asked for again.
+        """
+        seen = {None, *answered} - {token}
         while token not in seen:
             seen.add(token)
             page = yield from self._one_page(parameters, token)
             following = page.get("nextPageToken")
-            token = None if following is None else str(following)
+            is_text = following is None or isinstance(following, str)
+            token = following if is_text else json.dumps(following, separators=(",", ":"))
 
     def _one_page(self, parameters: Mapping[str, str], token: str | None):
         query = {**parameters, "key": self._api.key}
@@ -89,7 +103,7 @@ class PacedClient:
         for attempt in range(self._api.attempts):
             self._wait(self._api.backoff_seconds * 2 ** (attempt - 1) if attempt else 0.0)
             status, body = self._transport(self._url, query, self._api.timeout_seconds)
-            yield token, datetime.now(UTC), status, body
+            yield token, self._api.clock(), status, body
             page = _usable_page(status, body)
             if page or status in _FINAL_STATUSES:
                 return page
@@ -103,77 +117,72 @@ class PacedClient:
 def _usable_page(status: int | None, body: str | None) -> dict:
     """Return the parsed body of a usable response, else an empty dictionary."""
     try:
-        page = json.loads(body) if status == 200 and body else None
-    except ValueError:
+        # As when Spark reads the body, numbers keep their text and NaN is an error.
+        strictly = {"parse_int": str, "parse_float": str, "parse_constant": int}
+        page = json.loads(body, **strictly) if status == 200 and body else None
+    except (ValueError, RecursionError):
         return {}
     return page if isinstance(page, dict) and isinstance(page.get("items"), list) else {}
 
 
-def _chunks(items: Iterable, size: int) -> Iterator[list]:
-    remaining = iter(items)
-    while chunk := list(islice(remaining, size)):
-        yield chunk
-
-
 def _fetch(
     api: WebApi,
-    ids: DataFrame,
+    wanted: DataFrame,
     resource: str,
     ids_per_call: int,
-    parameters_for: Callable[[str], Mapping[str, str]],
+    parameters_for: Callable[[list[str]], Mapping[str, str]],
 ) -> DataFrame:
-    """Ask once for each distinct value of ``ids``; ``subject`` is what an attempt asked for."""
-
-    def attempts(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Follow each open request to its last page. Those for first pages share calls."""
+    schema = to_arrow_schema(StructType.fromDDL(_ATTEMPT))
+
+    def calls(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for is_first_page, alike in groupby(rows, lambda row: row["page_token"] is None):
+            if is_first_page:
+                ids = (value for row in alike for value in row["ids"])
+                yield from ((list(chunk), None, ()) for chunk in batched(ids, ids_per_call))
+            else:
+                yield from map(itemgetter("ids", "page_token", "answered_tokens"), alike)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = PacedClient(api, resource)
-        wanted = (value for frame in frames for value in frame.iloc[:, 0])
-        for chunk in _chunks(wanted, ids_per_call):
-            subject = ",".join(chunk)
-            for attempt in client.all_pages(parameters_for(subject)):
-                yield subject, *attempt
+        attempts = (
+            (ids, *attempt)
+            for ids, token, answered in calls(batches)
+            for attempt in client.all_pages(parameters_for(ids), token, answered)
+        )
+        for chunk in batched(attempts, _ATTEMPTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
-    def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _chunks(attempts(frames), _ATTEMPTS_PER_FRAME):
-            yield pd.DataFrame(chunk, columns=_ATTEMPT_COLUMNS).astype({"http_status": "Int32"})
+    spread = wanted.repartition(api.tasks, "ids").sortWithinPartitions("page_token", "ids")
+    return spread.mapInArrow(task, _ATTEMPT)
 
-    fetched = ids.dropna().distinct().repartition(api.tasks).mapInPandas(task, _ATTEMPT)
-    return fetched.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
 
+def fetch_playlist_pages(api: WebApi, wanted: DataFrame) -> DataFrame:
+    """Page on from each open request for a playlist, giving one row per attempt.
 
-def fetch_playlist_pages(api: WebApi, playlists: DataFrame) -> DataFrame:
-    """Page through every ``playlist_id``, giving one row per attempt.
-
-    Each action on the result calls the API again, so land it before using it.
+    A request has the playlist in ``ids``, the ``page_token`` to start at, and the playlist's
+    ``answered_tokens``. Each action on the result calls the API again, so land it before using it.
     """
-    page_size = str(api.items_per_call)
+    page_size = str(api.entries_per_page)
 
-    def parameters_for(playlist_id: str) -> dict[str, str]:
-        return {"part": "contentDetails", "playlistId": playlist_id, "maxResults": page_size}
+    def parameters_for(ids: list[str]) -> dict[str, str]:
+        return {"part": "contentDetails", "playlistId": ids[0], "maxResults": page_size}
 
-    attempts = _fetch(api, playlists.select("playlist_id"), "playlistItems", 1, parameters_for)
-    return attempts.withColumnRenamed("subject", "playlist_id")
+    attempts = _fetch(api, wanted, "playlistItems", 1, parameters_for)
+    return attempts.withColumn("playlist_id", F.col("ids")[0]).drop("ids")
 
 
-def fetch_video_pages(api: WebApi, videos: DataFrame) -> DataFrame:
-    """Look up every ``video_id`` once, many to a call, giving one row per attempt and video.
+def fetch_video_pages(api: WebApi, wanted: DataFrame) -> DataFrame:
+    """Like :func:`fetch_playlist_pages` for videos, of which one call asks for many.
 
-    A usable body is cut down to the items of the row's own ``requested_id``; a failure is repeated
-    for each video of the call. Each action on the result calls the API again.
+    Each attempt is one row with its body unchanged, and names the call's videos in
+    ``requested_ids``.
     """
 
-    def parameters_for(video_ids: str) -> dict[str, str]:
-        return {"part": "snippet,statistics", "id": video_ids}
-
-    attempts = _fetch(api, videos.select("video_id"), "videos", api.items_per_call, parameters_for)
-    items = F.transform(
-        parse_object(F.col("body"), "items array<string>")["items"],
-        lambda item: F.struct(F.get_json_object(item, "$.id").alias("id"), item.alias("text")),
-    )
-    own_items = F.filter("items", lambda item: item["id"] == F.col("requested_id"))["text"]
-    own_body = F.concat(F.lit('{"items":['), F.array_join(own_items, ","), F.lit("]}"))
-    return (
-        with_computed_once(attempts, "items", items)
-        .withColumn("requested_id", F.explode(F.split("subject", ",")))
-        .withColumn("body", F.coalesce(own_body, "body"))
-        .drop("subject", "items")
-    )
+    def parameters_for(ids: list[str]) -> dict[str, str]:
+        return {"part": "snippet,statistics", "id": ",".join(ids)}
+
+    attempts = _fetch(api, wanted, "videos", api.videos_per_call, parameters_for)
+    named = attempts.withColumn("requested_id", F.col("ids")[0])
+    return named.withColumnRenamed("ids", "requested_ids")

@@ -1,11 +1,18 @@
 """The command line, from landed responses to a SQL answer."""
 
+import subprocess
+import sys
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from reeltally import cli
-from reeltally.jobs.collect import Landing
+from reeltally.jobs.fetch import Landing, land
+from reeltally.schemas import WATCHED_PLAYLIST
 from tests.builders import (
     day,
+    frame,
     playlist_body,
     playlist_responses,
     response,
@@ -14,8 +21,10 @@ from tests.builders import (
     video_responses,
 )
 from tests.comparing import assert_rows
+from tests.test_web_api import HalfDownTransport, ScriptedTransport
 
 VIDEO = ("v", "a, b", 7, 0, 0, day(0))
+DAILY = "@topic @table @warehouse @state --database test_cli"
 
 
 @pytest.fixture
@@ -28,8 +37,8 @@ def run(spark, tmp_path):
         response("v", video_body(video_item("v", "7", "a, b"))),
         response("failed", None, status=None),
     )
-    landing.playlist_pages.append(pages, "run")
-    landing.video_pages.append(lookups, "run")
+    land(landing.playlist_pages, pages, day(0))
+    land(landing.video_pages, lookups, day(0))
 
     def command(line, *more):
         words = [f"--{w[1:]}={tmp_path / w[1:]}" if w[0] == "@" else w for w in line.split()]
@@ -44,7 +53,7 @@ def test_the_stages_one_by_one(spark, run, tmp_path, capsys):
     assert run("ingest @topic @table @state") == 0
     assert run("export @table @export") == 0
     assert run("publish @export @warehouse --format parquet --database test_cli") == 0
-    assert run("query @warehouse --format parquet --database test_cli @output") == 0
+    assert run("query --database test_cli @output") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "output")), [VIDEO])
 
     capsys.readouterr()
@@ -56,8 +65,8 @@ def test_the_stages_one_by_one(spark, run, tmp_path, capsys):
 
 
 def test_the_daily_job_and_a_query(spark, run, tmp_path):
-    run("daily --run-date 2024-03-10 @landing @topic @table @warehouse @state --database test_cli")
-    run("query @warehouse --database test_cli @output --sql", "SELECT max(views) AS v FROM videos")
+    run(f"daily-landed --run-date 2024-03-10 @landing {DAILY}")
+    run("query --database test_cli @output --sql", "SELECT max(views) AS v FROM videos")
     assert_rows(spark.read.parquet(str(tmp_path / "output")), [(7,)])
 
 
@@ -100,3 +109,40 @@ def test_a_plan_takes_parameters(spark, run, odd_dir, tmp_path):
 def test_fetching_needs_a_key(run):
     with pytest.raises(SystemExit, match="api_key"):
         run("fetch --run-date 2024-03-10 @watched @landing --api-url https://api.invalid")
+
+
+def test_the_exit_status_tells_open_requests(spark, run, tmp_path, monkeypatch):
+    # The key is made up for this test.
+    (tmp_path / "secrets").write_text('api_key = "made-up"')
+    frame(spark, [("looping", None)], WATCHED_PLAYLIST).write.parquet(str(tmp_path / "watched"))
+    source = "--run-date 2024-03-11 @watched @landing --api-url https://api.invalid/v3"
+    quick = partial(cli.WebApi, backoff_seconds=0, tasks=1)
+    monkeypatch.setattr(cli, "WebApi", partial(quick, open_transport=HalfDownTransport))
+    assert run(f"@secrets fetch {source}") == cli.INCOMPLETE
+    monkeypatch.setattr(cli, "WebApi", partial(quick, open_transport=ScriptedTransport))
+    assert run(f"@secrets daily {source} {DAILY}") == 0
+    assert_rows(spark.table("test_cli.videos").select("video_id"), [("c",)])
+
+
+def test_an_undrained_monitor_delivers_nothing_and_says_so(run, tmp_path):
+    run("collect --run-date 2024-03-10 @landing @topic @state")
+    run("relay @landing @topic @state")
+    watch = "watch running-summary @topic @state @output"
+    assert run(f"{watch} --batch-bytes 1 --time-limit 0.001") == cli.INCOMPLETE
+    assert not (tmp_path / "output").exists()
+    assert run(watch) == 0 and (tmp_path / "output").exists()
+
+
+def test_a_later_process_finds_the_table_by_name_in_a_durable_catalog(tmp_path, monkeypatch):
+    def run_apart(line):
+        command = [sys.executable, "-m", "reeltally", "--metastore", "metastore", *line.split()]
+        done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+        assert done.returncode == 0, done.stderr
+        return done.stdout
+
+    monkeypatch.setenv("PYTHONPATH", str(Path(cli.__file__).parents[1]))
+    folder = tmp_path / "export" / "updated_at=2024-03-10"
+    folder.mkdir(parents=True)
+    (folder / "part.csv").write_text('v,"a, b",7,0,0\n')
+    run_apart("publish --export export --warehouse export --database durable")
+    assert "|a, b " in run_apart("query --database durable")

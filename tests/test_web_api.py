@@ -10,14 +10,27 @@ import pytest
 import requests
 from pyspark import cloudpickle
 
-from reeltally.jobs.collect import Landing, fetch_run
+from reeltally.jobs.daily import Locations, run_day_from_api
+from reeltally.jobs.fetch import Landing, fetch_run
+from reeltally.jobs.topic import replay_topic
 from reeltally.operators.responses import VIDEOS, latest_details, parse_responses
-from reeltally.reports.collection import scan_audit, uncollected_videos
+from reeltally.reports.collection import (
+    lookup_savings,
+    response_health,
+    scan_audit,
+    uncollected_videos,
+)
 from reeltally.schemas import WATCHED_PLAYLIST
+from reeltally.sources.catalog import WarehouseTable
+from reeltally.sources.dated_folders import DatedFolder
+from reeltally.sources.keyed_tables import FolderTable
+from reeltally.sources.stores import BatchTable, SegmentLog
 from reeltally.sources.tables import read_table
-from reeltally.sources.web_api import HttpTransport, PacedClient, WebApi, fetch_video_pages
-from tests.builders import RUN, day, frame, playlist_body
+from reeltally.sources.topics import FolderTopic
+from reeltally.sources.web_api import HttpTransport, PacedClient, WebApi
+from tests.builders import RUN, at, day, frame, playlist_body
 from tests.comparing import assert_rows
+from tests.failures import fail_once
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,6 +64,15 @@ class ScriptedTransport:
         return ANSWERS[page][: self.calls[page]][-1]
 
 
+class HalfDownTransport(ScriptedTransport):
+    """Serves only first pages."""
+
+    def __call__(self, url, parameters, timeout):
+        if "pageToken" in parameters:
+            return 503, "busy"
+        return super().__call__(url, parameters, timeout)
+
+
 API = WebApi(
     "https://api.invalid/v3/",
     key="made-up",
@@ -61,18 +83,19 @@ API = WebApi(
 )
 
 
-def test_a_run_lands_every_attempt_and_a_rerun_makes_no_calls(spark, tmp_path):
+def test_a_run_lands_every_attempt_and_a_rerun_repeats_only_open_requests(spark, tmp_path):
     rows = [("shaky", None), ("shaky", RUN), ("looping", RUN), ("down", RUN), ("deleted", RUN)]
     watched = frame(spark, [*rows, ("not yet", day(1))], WATCHED_PLAYLIST)
     landing = Landing(spark, str(tmp_path))
     fetch_run(replace(API, tasks=2), watched, RUN, landing)
-    fetch_run(replace(API, key="refused"), watched, RUN, landing)
+    still_open = fetch_run(API, watched, RUN, landing)
+    assert_rows(still_open, [("playlist", "down", None), ("playlist", "deleted", None)])
 
     pages = read_table(spark, landing.path, "playlist_pages")
     lookups = read_table(spark, landing.path, "video_pages")
     assert_rows(
         pages.groupBy("playlist_id").count(),
-        [("shaky", 4), ("looping", 2), ("down", API.attempts), ("deleted", 1)],
+        [("shaky", 4), ("looping", 2), ("down", 2 * API.attempts), ("deleted", 2)],
     )
     assert_rows(
         scan_audit(watched, pages).select("playlist_id", "status"),
@@ -83,12 +106,59 @@ def test_a_run_lands_every_attempt_and_a_rerun_makes_no_calls(spark, tmp_path):
     assert_rows(uncollected_videos(pages, lookups), [(RUN, "gone", 1, 1, "not_returned")])
 
 
-def test_videos_are_looked_up_several_to_a_call(spark):
-    ids = frame(spark, [("a",), ("gone",), ("a",), (None,)], "video_id string")
-    attempts = fetch_video_pages(API, ids).collect()
-    assert len({row.fetched_at for row in attempts}) == 1
-    returned = {row.requested_id: len(json.loads(row.body)["items"]) for row in attempts}
-    assert returned == {"a": 1, "gone": 0}
+def test_one_call_for_several_videos_lands_once_and_unchanged(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    fetch_run(API, frame(spark, [("shaky", None)], WATCHED_PLAYLIST), RUN, landing)
+    _, lookups = landing.responses(RUN)
+    asked = {"key": "made-up", "id": "a,b,gone"}
+    bodies = [
+        ScriptedTransport()("https://api.invalid/v3/videos", {**asked, **page}, 1)[1]
+        for page in ({}, {"pageToken": "1"})
+    ]
+    assert_rows(lookups.select("requested_ids", "body"), [(["a", "b", "gone"], b) for b in bodies])
+    assert_rows(response_health(lookups, VIDEOS).select("responses"), [(2,)])
+    assert_rows(lookup_savings(lookups).select("calls", "videos"), [(2, 3)])
+
+
+@pytest.fixture
+def run_day(spark, tmp_path):
+    """The daily job over two playlists, and where it writes."""
+    warehouse = WarehouseTable(DatedFolder(spark, str(tmp_path / "export")), "test_web_api")
+    stores = FolderTopic(spark, f"{tmp_path}/topic"), FolderTable(spark, f"{tmp_path}/table")
+    locations = Locations(*stores, warehouse, str(tmp_path / "state"))
+    watched = frame(spark, [("shaky", None), ("looping", None)], WATCHED_PLAYLIST)
+    landing = Landing(spark, str(tmp_path / "landing"))
+
+    def run(transport, run_date=RUN):
+        api = replace(API, open_transport=transport, clock=at)
+        return run_day_from_api(run_date, api, watched, landing, locations).announce()
+
+    yield run, landing, locations
+    spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
+
+
+def test_an_outage_and_failed_stages_are_made_up_for_without_repeating_anything(run_day):
+    run, landing, locations = run_day
+    assert not run(HalfDownTransport)
+    for step in [(SegmentLog, "append"), (BatchTable, "append"), (FolderTopic, "publish")]:
+        with fail_once(*step):
+            run(ScriptedTransport)
+    assert run(ScriptedTransport)
+
+    assert_rows(replay_topic(locations.topic).select("video_id"), zip("aabc"))
+    assert_rows(locations.warehouse.read(), [(name, None, 7, 0, 0, RUN) for name in "abc"])
+    for responses in landing.responses(RUN):
+        answers = responses.where("body LIKE '%}'").drop("response_id")
+        assert answers.count() == answers.distinct().count()
+
+
+def test_a_day_s_run_opens_no_other_day_s_responses(run_day, tmp_path):
+    run, _, locations = run_day
+    assert run(ScriptedTransport)
+    for file in (tmp_path / "landing").rglob("part-*"):
+        file.write_text("reading this file would fail")
+    assert run(ScriptedTransport, day(1))
+    assert locations.topic.read().count() == 8
 
 
 @pytest.mark.parametrize(
