@@ -33,6 +33,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _MENTIONS = frozenset("and category has no tag with without".split())
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -46,6 +47,7 @@ class Token(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
+    block: str
     words: str | None
     is_in_article: bool
 
@@ -56,12 +58,12 @@ class PageTokenizer(HTMLParser):
     def __init__(self):
         super().__init__()
         self.tokens: list[Token] = []
-        self._open = [_Element("", PLAIN_WORD, False)]
+        self._open = [_Element("", "", PLAIN_WORD, False)]
         self._depths = Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if _ends_silently(self._open[-1].tag, tag):
-            self._close_innermost()
+        if _ends_silently(self._open[-1].block, tag):
+            self._close(self._open[-1].block)
         element = _nested(self._open[-1], tag, dict(attrs))
         self._add_tag(element)
         if tag not in _VOID_TAGS:
@@ -70,9 +72,7 @@ class PageTokenizer(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._depths[tag]:
-            while (element := self._close_innermost()).tag != tag:
-                continue
-            self._add_tag(element)
+            self._add_tag(self._close(tag))
         elif tag == "p":
             self._add_tag(self._open[-1]._replace(tag=tag))
 
@@ -81,9 +81,23 @@ class PageTokenizer(HTMLParser):
             shown = "" if feature == FURNITURE_WORD else data
             self.tokens.append(Token(feature, len(data.split()), shown))
 
-    def _close_innermost(self) -> _Element:
-        self._depths[self._open[-1].tag] -= 1
-        return self._open.pop()
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do, where the base class would fail."""
+        return self.parse_bogus_comment(i, report)
+
+    def close(self) -> None:
+        """End the page. A tag or comment that it breaks off in is no text."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
+    def _close(self, tag: str) -> _Element:
+        """Close the innermost element with ``tag``, and all that are still open within it."""
+        while True:
+            element = self._open.pop()
+            self._depths[element.tag] -= 1
+            if element.tag == tag:
+                return element
 
     def _add_tag(self, element: _Element) -> None:
         if element.words:
@@ -110,7 +124,8 @@ def _nested(parent: _Element, tag: str, attributes: dict) -> _Element:
         words = FURNITURE_WORD
     else:
         words = LINK_WORD if tag == "a" else parent.words
-    return _Element(tag, words, parent.is_in_article or tag == "article")
+    block = parent.block if tag in INLINE_TAGS else tag
+    return _Element(tag, block, words, parent.is_in_article or tag == "article")
 
 
 def _is_hidden(attributes: dict) -> bool:

@@ -25,7 +25,9 @@ from reeltally.llm.html_tokens import (
 )
 
 _WORDS = (PLAIN_WORD, LINK_WORD, FURNITURE_WORD)
-_PROSE_TAGS = "blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre td th tr ul".split()
+_PROSE_TAGS = (
+    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre td th tr ul"
+).split()
 _SMALLEST_WEIGHT = 0.001
 
 # Where training starts, and what holds for tags that no labelled page has.
