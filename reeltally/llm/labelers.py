@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltally.llm.frames import let
+from reeltally.functions.binding import let
 
 
 def _any_of(words: str) -> str:
@@ -30,7 +30,9 @@ _THINGS = _any_of(
     "Agreement Avenue Bank City College Company Foundation Hospital Inc Institute Licence License"
     " Ltd Museum Park Public Road School Software States Street University"
 )
-_ROLES = _any_of("abuse admin contact help info no-?reply office postmaster sales support webmaster")
+_ROLES = _any_of(
+    "abuse admin contact help info no-?reply office postmaster sales support webmaster"
+)
 _MAIL_HOSTS = _any_of("aol gmail gmx hotmail icloud mail[0-9]* orange outlook proton web yahoo")
 _TOP_DOMAINS = _any_of("com de edu es eu fr gov io net org uk")
 _CALLING_CODES = _any_of("1 7 2[07] 3[0-469] 4[013-9] 5[1-8] 6[0-6] 8[1246] 9[0-58]")

@@ -3,6 +3,9 @@
 Each is a pair of an SPDX identifier and a text. Callers may add full licence texts to these.
 """
 
+# Many licences open with a reservation of rights, so this one counts only if nothing is granted.
+NO_GRANT = "LicenseRef-Proprietary"
+
 _GNU_NOTICE = "This work is licensed under the GNU {name}, version {version}."
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the"
@@ -85,7 +88,7 @@ _WORDINGS = (
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (NO_GRANT, "All rights reserved."),
     *(
         (identifier, wording.format(name=name, version=version))
         for identifier, name, version in _GNU_LICENSES

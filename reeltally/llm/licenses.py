@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.frames import attach, let
-from reeltally.llm.license_texts import TEMPLATES
+from reeltally.functions.binding import let
+from reeltally.llm.frames import attach
+from reeltally.llm.license_texts import NO_GRANT, TEMPLATES
 from reeltally.operators.rows import last_per_key
 from reeltally.operators.skew import lookup
 from reeltally.scratch import save_step
@@ -23,6 +24,7 @@ _COPYRIGHT_CLAIM = r"(?:copyright|©) ?(?:\(c\)|©)? ?[0-9]{4}[^.\n]*+"
 _TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 
 _FILE = ["doc_id", "path"]
+_PREFERENCE = ["grants", "similarity", "license"]
 _MATCH_BYTES = 96
 
 
@@ -87,14 +89,15 @@ def scan_licenses(
 
     ``basis`` is ``own`` if a passage anywhere in the file reaches ``min_similarity``. Otherwise it
     is ``inherited`` from the nearest folder whose licence file does, or ``none``, with a null
-    ``license`` and ``similarity``. ``license_path`` names the deciding file. Ties go to the last
-    licence and path in alphabetical order. A null text is empty, a null ``repo`` is one more tree,
-    and a file with a null ``path`` lies at the top. Null and repeated ids and rows pass through,
-    other columns are ignored, and no rows give no rows.
+    ``license`` and ``similarity``. ``license_path`` names the deciding file. A grant outranks a
+    mere reservation of rights, and ties go to the last licence and path in alphabetical order. A
+    null text is empty, a null ``repo`` is one more tree, and a file with a null ``path`` lies at
+    the top. Null and repeated ids and rows pass through, other columns are ignored, and no rows
+    give no rows.
     """
     listed = save_step(_list_files(files))
     best = _best_matches(listed, templates, min_similarity)
-    finding = F.struct("similarity", "license", F.col("path").alias("license_path"))
+    finding = F.struct(*_PREFERENCE, F.col("path").alias("license_path"))
     judged = attach(listed.drop("passages"), best, "notices", _FILE, "left", _MATCH_BYTES)
     judged = judged.withColumn("own", F.when(F.col("license").isNotNull(), finding))
     return (
@@ -134,7 +137,8 @@ def _best_matches(
     matches = match_templates(passages, templates).where(F.col("similarity") >= min_similarity)
     keyed = passages.select("notices", F.xxhash64("text").alias("key")).distinct()
     scored = attach(keyed, save_step(matches), "key", ["notices"], row_bytes=_MATCH_BYTES)
-    return save_step(last_per_key(scored.drop("key"), ["notices"], ["similarity", "license"]))
+    ranked = scored.drop("key").withColumn("grants", F.col("license") != NO_GRANT)
+    return save_step(last_per_key(ranked, ["notices"], _PREFERENCE))
 
 
 def _folder_key(names: Column) -> Column:
