@@ -6,8 +6,9 @@ combination of lengths is used as many times as the stock allows in a single ste
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -62,25 +63,53 @@ class SumIndex:
 
 
 def plan_layouts(stock: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Place ``stock[length]`` pieces of each length: in full sequences, then by best fit."""
-    index = SumIndex(stock, capacity)
+    """Place ``stock[length]`` pieces of each length: in full sequences, then by best fit.
+
+    Filling greedily can use up the short pieces that a very common length would have needed. So
+    several orders and numbers of partners are tried, unless one leaves no sequence to be saved.
+    """
+    fewest = -(-sum(length * count for length, count in stock.items()) // capacity)
+    longest_first = [(length,) for length in sorted(stock, reverse=True)]
+    by_bulk = sorted(stock, key=lambda size: (2 * size > capacity, size * stock[size], size))
+    bulk_first = [(length,) * (capacity // length) for length in reversed(by_bulk)] + longest_first
+    plans = []
+    for most_partners, openings in product((3, 2, 1), (longest_first, bulk_first)):
+        plans.append(_plan(stock, capacity, openings, most_partners))
+        if _sequences(plans[-1]) == fewest:
+            break
+    return min(plans, key=_sequences)
+
+
+def _sequences(layouts: Sequence[Layout]) -> int:
+    return sum(layout.sequences for layout in layouts)
+
+
+def _plan(
+    stock: Mapping[int, int], capacity: int, openings: Sequence[tuple], most_partners: int
+) -> list[Layout]:
+    index, layouts = SumIndex(stock, capacity), []
     # Two pieces that fill a sequence share one in some optimal packing, so they go first.
-    layouts = [*_exact_fills(index, capacity, 1), *_exact_fills(index, capacity, 3)]
+    for length in sorted(stock, reverse=True):
+        layouts += _exact_fills(index, (length,), capacity, 1)
+    for opening in openings:
+        layouts += _exact_fills(index, opening, capacity, most_partners)
     left = {length: int(index.stock[length]) for length in stock if index.stock[length]}
     return layouts + _best_fit(left, capacity)
 
 
-def _exact_fills(index: SumIndex, capacity: int, most_partners: int) -> Iterator[Layout]:
-    """From the longest piece down, fill the gap beside it with as few partners as will do."""
-    for opener in np.flatnonzero(index.stock)[::-1].tolist():
-        gap = capacity - opener
-        for size in range(most_partners + 1):
-            while index.stock[opener] and (fill := index.complete((opener,), gap, size)):
-                runs = Counter(fill)
-                sequences = min(int(index.stock[length]) // runs[length] for length in runs)
-                for length, copies in runs.items():
-                    index.add(length, -copies * sequences)
-                yield Layout(tuple(runs.items()), sequences)
+def _exact_fills(
+    index: SumIndex, opening: tuple[int, ...], capacity: int, most_partners: int
+) -> Iterator[Layout]:
+    """Fill the gap beside some pieces of one length with as few partners as will do, repeatedly."""
+    gap = capacity - sum(opening)
+    for size in range(most_partners + 1):
+        while index.stock[opening[0]] >= len(opening):
+            if not (runs := Counter(index.complete(opening, gap, size))):
+                break
+            sequences = min(int(index.stock[length]) // runs[length] for length in runs)
+            for length, copies in runs.items():
+                index.add(length, -copies * sequences)
+            yield Layout(tuple(runs.items()), sequences)
 
 
 def _best_fit(stock: Mapping[int, int], capacity: int) -> list[Layout]:

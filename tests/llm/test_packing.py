@@ -97,5 +97,14 @@ def test_a_plan_uses_up_the_stock_and_does_not_grow_with_it(copies):
     assert sum(layout.sequences for layout in layouts) <= 1.002 * fewest
 
 
+def test_a_length_that_a_third_of_the_pieces_have_is_not_left_without_partners():
+    random = Random(2)
+    stock = Counter(math.ceil(random.lognormvariate(6.4, 1)) % 2048 + 1 for _ in range(20_000))
+    stock[700] += 10_000
+    # A sequence holds at most two pieces of 700 or more, and only one if that is over 1,348.
+    fewest = sum(n * ((size >= 700) + (size > 1348)) for size, n in stock.items()) / 2
+    assert sum(layout.sequences for layout in plan_layouts(stock, 2048)) <= 1.02 * fewest
+
+
 def test_no_rows(spark):
     assert_rows(plans.packing_layout(documents(spark, [])), [])
