@@ -26,7 +26,7 @@ from reeltally.sources.folders import (
     write_once,
 )
 
-# A segment notes the next free position under this hidden name, so that later ones need not read it.
+# A segment notes the next free position under this hidden name, so no later one reads it.
 _NEXT = "_next"
 
 
