@@ -11,6 +11,10 @@ LINK_WORD = "link word"
 FURNITURE_WORD = "furniture word"
 FURNITURE_TAG = "furniture tag"
 
+# The feature of a division that holds other blocks, and so is more than a paragraph.
+WRAPPER_TAG = "wrapper tag"
+
+CONTENT_TAGS = frozenset(["article", "main"])
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q s samp small"
     " span strike strong sub sup time tt u var wbr".split()
@@ -46,33 +50,51 @@ class Token(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element: the feature of its ``words``, and the ``block`` that they belong to."""
+
     tag: str
-    block: str
     words: str | None
     is_in_article: bool
+    block: str
+    block_token: int
 
 
 class PageTokenizer(HTMLParser):
-    """Collects ``tokens``. Scripts, styles, comments and other hidden parts give none."""
+    """Collects ``tokens``. Scripts, styles, comments and other hidden parts give none.
+
+    A ``blind`` tokenizer sees the page as if it were built of plain divisions without names.
+    """
 
-    def __init__(self):
+    def __init__(self, blind: bool = False):
         super().__init__()
         self.tokens: list[Token] = []
-        self._open = [_Element("", "", PLAIN_WORD, False)]
+        self._blind = blind
+        self._open = [_Element("", PLAIN_WORD, False, "", 0)]
         self._depths = Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        tag = self._as_seen(tag)
         if _ends_silently(self._open[-1].block, tag):
             self._close(self._open[-1].block)
-        element = _nested(self._open[-1], tag, dict(attrs))
+        parent = self._open[-1]
+        words = self._words_within(parent, tag, dict(attrs))
+        element = _Element(tag, words, parent.is_in_article or tag == "article", *parent[3:])
+        if tag not in INLINE_TAGS:
+            element = element._replace(block=tag, block_token=len(self.tokens))
+            if words and parent.block == "div" and parent.words != FURNITURE_WORD:
+                self.tokens[parent.block_token] = Token(WRAPPER_TAG, 1, None)
         self._add_tag(element)
         if tag not in _VOID_TAGS:
             self._open.append(element)
             self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._depths[tag]:
-            self._add_tag(self._close(tag))
+        if self._depths[tag := self._as_seen(tag)]:
+            element = self._close(tag)
+            if element.words and tag == "div":
+                self.tokens.append(self.tokens[element.block_token])
+            else:
+                self._add_tag(element)
         elif tag == "p":
             self._add_tag(self._open[-1]._replace(tag=tag))
 
@@ -106,6 +128,19 @@ class PageTokenizer(HTMLParser):
             shown = " " if tag == "br" else "" if tag in INLINE_TAGS else None
             self.tokens.append(Token(feature, 1, shown))
 
+    def _as_seen(self, tag: str) -> str:
+        return "div" if self._blind and tag in _FURNITURE_TAGS | CONTENT_TAGS else tag
+
+    def _words_within(self, parent: _Element, tag: str, attributes: dict) -> str | None:
+        if not parent.words or tag in _HIDDEN_TAGS or attributes and _is_hidden(attributes):
+            return None
+        names = {} if self._blind else attributes
+        if tag in ("html", "body", "main") or names.get("role") == "main":
+            return PLAIN_WORD
+        if parent.words == FURNITURE_WORD or _is_furniture(tag, names, parent.is_in_article):
+            return FURNITURE_WORD
+        return LINK_WORD if tag == "a" else parent.words
+
 
 def _ends_silently(open_tag: str, next_tag: str) -> bool:
     if open_tag == "p":
@@ -113,21 +148,6 @@ def _ends_silently(open_tag: str, next_tag: str) -> bool:
     return open_tag == next_tag and open_tag in _SELF_ENDING_TAGS
 
 
-def _nested(parent: _Element, tag: str, attributes: dict) -> _Element:
-    """Work out what kind of words an element holds."""
-    is_main = tag == "main" or attributes.get("role") == "main"
-    if not parent.words or tag in _HIDDEN_TAGS or attributes and _is_hidden(attributes):
-        words = None
-    elif is_main or tag in ("html", "body"):
-        words = PLAIN_WORD
-    elif parent.words == FURNITURE_WORD or _is_furniture(tag, attributes, parent.is_in_article):
-        words = FURNITURE_WORD
-    else:
-        words = LINK_WORD if tag == "a" else parent.words
-    block = parent.block if tag in INLINE_TAGS else tag
-    return _Element(tag, block, words, parent.is_in_article or tag == "article")
-
-
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 

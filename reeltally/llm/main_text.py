@@ -3,11 +3,15 @@
 See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009). Words score above zero and tags below, so the best contiguous run is where
 text is densest. Furniture inside that run, such as an advert between paragraphs, is left out.
+
+Pages that mark their content by an element have their own weights. Those for all other pages are
+learned from the same labelled pages, read with their telling tags and names removed.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import groupby, product, starmap
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,30 +19,32 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.frames import bounded_sample
 from reeltally.llm.html_tokens import (
+    CONTENT_TAGS,
     FURNITURE_TAG,
     FURNITURE_WORD,
     INLINE_TAGS,
     LINK_WORD,
     PLAIN_WORD,
+    WRAPPER_TAG,
     PageTokenizer,
-    Token,
 )
 
 _WORDS = (PLAIN_WORD, LINK_WORD, FURNITURE_WORD)
 _PROSE_TAGS = (
-    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre td th tr ul"
+    "blockquote dd div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header li ol p pre td th tr ul"
 ).split()
+_MARKS = [f"<{tag}>" for tag in sorted(CONTENT_TAGS)]
 _SMALLEST_WEIGHT = 0.001
 
 # Where training starts, and what holds for tags that no labelled page has.
 _OTHER_TAG_WEIGHT = -2.0
-INITIAL_WEIGHTS = {
+_INITIAL_WEIGHTS = {
     PLAIN_WORD: 1.0,
     LINK_WORD: 0.2,
     FURNITURE_WORD: _SMALLEST_WEIGHT,
     FURNITURE_TAG: -0.5,
-    "<article>": -10.0,
-    "<main>": -10.0,
+    WRAPPER_TAG: -2.0,
+    **dict.fromkeys(_MARKS, -10.0),
     **{f"<{tag}>": -0.25 for tag in (*_PROSE_TAGS, *sorted(INLINE_TAGS))},
 }
 
@@ -46,6 +52,13 @@ _EXAMPLE = "features array<string>, counts array<long>, first long, end long"
 _PARTS = ("before", "content", "after")
 
 
+class Weights(NamedTuple):
+    """The weights of tokens on pages with and without an element that marks their content."""
+
+    marked: Mapping[str, float] = _INITIAL_WEIGHTS
+    unmarked: Mapping[str, float] = {**_INITIAL_WEIGHTS, WRAPPER_TAG: -10.0}
+
+
 def best_region(scores: Sequence[float]) -> slice:
     """Return the first contiguous run with the highest positive sum, by Kadane's linear scan."""
     best, best_total, first, total = slice(0, 0), 0.0, 0, 0.0
@@ -62,17 +75,23 @@ def _region_of(tokens: Sequence[tuple], weights: Mapping[str, float]) -> slice:
     return best_region([weights.get(token[0], _OTHER_TAG_WEIGHT) * token[1] for token in tokens])
 
 
-def main_text(html: str, weights: Mapping[str, float]) -> str:
+def _is_marked(tokens: Sequence[tuple]) -> bool:
+    return any(token[0] in _MARKS for token in tokens)
+
+
+def main_text(html: str, weights: Weights) -> str:
     """Return the blocks of one page's best region, with white space tidied, a blank line apart."""
     tokenizer = PageTokenizer()
     tokenizer.feed(html)
     tokenizer.close()
-    shown = (token.text for token in tokenizer.tokens[_region_of(tokenizer.tokens, weights)])
+    tokens = tokenizer.tokens
+    region = _region_of(tokens, weights.marked if _is_marked(tokens) else weights.unmarked)
+    shown = (token.text for token in tokens[region])
     runs = ("".join(run) for is_end, run in groupby(shown, lambda text: text is None) if not is_end)
     return "\n\n".join(filter(None, (" ".join(run.split()) for run in runs)))
 
 
-def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Return each row's ``page_id`` and ``url``, and the main ``text`` of its whole ``html``.
 
     The text is empty for a null or empty page and for one with nothing but furniture. Of two
@@ -103,7 +122,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 def fit_weights(
     labelled: DataFrame, max_pages: int = 1000, max_tokens: int = 4000, epochs: int = 12
-) -> dict[str, float]:
+) -> Weights:
     """Learn token weights from pages that are split into ``before``, ``content`` and ``after``.
 
     Training uses at most ``max_pages`` of them, drawn by hash, and skips any with more than
@@ -112,7 +131,7 @@ def fit_weights(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            examples = (_example(**page) for page in batch.to_pylist())
+            examples = starmap(_example, product(batch.to_pylist(), (False, True)))
             usable = [each for each in examples if each and len(each["counts"]) <= max_tokens]
             if usable:
                 yield pa.RecordBatch.from_pylist(usable)
@@ -120,17 +139,20 @@ def fit_weights(
     sample = bounded_sample(labelled.select(*_PARTS).fillna(""), _PARTS, max_pages)
     rows = sorted(sample.mapInArrow(task, _EXAMPLE).collect())
     examples = [(list(zip(row.features, row.counts)), slice(row.first, row.end)) for row in rows]
-    return _train(examples, epochs)
+    marked = [example for example in examples if _is_marked(example[0])]
+    unmarked = [example for example in examples if not _is_marked(example[0])]
+    start = Weights()
+    return Weights(_train(start.marked, marked, epochs), _train(start.unmarked, unmarked, epochs))
 
 
-def _example(before: str, content: str, after: str) -> dict | None:
+def _example(page: dict[str, str], blind: bool) -> dict | None:
     """Tokenize a labelled page. Its region runs from the content's first word to its last."""
-    tokenizer, ends = PageTokenizer(), []
-    for part in (before, content, after):
-        tokenizer.feed(part)
+    tokenizer, ends = PageTokenizer(blind), []
+    for part in _PARTS:
+        tokenizer.feed(page[part])
         ends.append(len(tokenizer.tokens))
     tokenizer.close()
-    tokens: list[Token] = tokenizer.tokens
+    tokens = tokenizer.tokens
     words = [place for place in range(ends[0], ends[1]) if (tokens[place].text or "").strip()]
     if not words:
         return None
@@ -138,7 +160,9 @@ def _example(before: str, content: str, after: str) -> dict | None:
     return {"features": features, "counts": counts, "first": words[0], "end": words[-1] + 1}
 
 
-def _train(examples: Sequence[tuple[list, slice]], epochs: int) -> dict[str, float]:
+def _train(
+    start: Mapping[str, float], examples: Sequence[tuple[list, slice]], epochs: int
+) -> dict[str, float]:
     """Run a passive-aggressive structured perceptron, and keep the epoch with the fewest mistakes.
 
     A plain word keeps its weight of 1, which sets the scale, and no weight may change its sign.
@@ -151,7 +175,7 @@ def _train(examples: Sequence[tuple[list, slice]], epochs: int) -> dict[str, flo
                 difference[feature] += sign * count
         return difference if difference[PLAIN_WORD] or difference[LINK_WORD] else Counter()
 
-    weights, tried = dict(INITIAL_WEIGHTS), []
+    weights, tried = dict(start), []
     for _ in range(epochs + 1):
         mistakes = [example for example in examples if shortfall(*example)]
         tried.append((len(mistakes), dict(weights)))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from reeltally.llm import plans
 from reeltally.llm.main_text import (
-    INITIAL_WEIGHTS,
+    Weights,
     best_region,
     extract_main_text,
     fit_weights,
@@ -52,7 +52,7 @@ def test_sample_pages(spark, sample_dir):
 
 @pytest.mark.parametrize("html, text", ARTICLES.items(), ids=range(len(ARTICLES)))
 def test_layouts(html, text):
-    assert main_text(html, INITIAL_WEIGHTS) == text
+    assert main_text(html, Weights()) == text
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -81,8 +81,20 @@ def test_labelled_pages_teach_a_layout_that_the_initial_weights_get_wrong(spark)
         right = [main_text("".join(page[:3]), weights) == "\n\n".join(page[3]) for page in held_out]
         return sum(right) / len(right)
 
-    assert accuracy(INITIAL_WEIGHTS) < 0.2 and accuracy(weights) > 0.95
-    assert all((weight > 0) == name.endswith("word") for name, weight in weights.items())
+    assert accuracy(Weights()) < 0.2 and accuracy(weights) > 0.95
+    assert all((weight > 0) == name.endswith("word") for name, weight in weights.unmarked.items())
+
+
+def test_marked_pages_teach_how_to_read_unmarked_ones(spark, sample_dir):
+    pages = read_pages(spark, sample_dir)
+    weights = fit_weights(label_by_markup(pages.where("page_id % 2 = 0")))
+    held_out = [row.html for row in pages.where("page_id % 2 = 1").collect()]
+
+    def unmarked(html):
+        return re.sub("<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", html)
+
+    right = [main_text(unmarked(html), weights) == main_text(html, weights) for html in held_out]
+    assert sum(right) > 0.95 * len(right)
 
 
 def test_odd_rows(spark):
@@ -96,5 +108,5 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     nothing = frame(spark, [], PAGE)
-    assert fit_weights(label_by_markup(nothing)) == INITIAL_WEIGHTS
-    assert_rows(extract_main_text(nothing, INITIAL_WEIGHTS), [])
+    assert fit_weights(label_by_markup(nothing)) == Weights()
+    assert_rows(extract_main_text(nothing, Weights()), [])
