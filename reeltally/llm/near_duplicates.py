@@ -97,12 +97,14 @@ class NearDuplicates:
         while True:
             search = partial(self._filter.likeliest, partners=partners)
             tiles = self._tiles(members, roots, sketches)
-            candidates = save_step(tiles.mapInArrow(search, f"{_PAIR}, has_more boolean"))
+            candidates = save_step(tiles.mapInArrow(search, f"{_PAIR}, has_more boolean, hub long"))
             links = self._links(candidates, texts)
             if links.count():
                 roots = connected_components(links.union(roots), "first", "second")
-            if not candidates.where("has_more").count():
+            unfinished = candidates.where("has_more").select("hub")
+            if not unfinished.count():
                 return roots
+            members = save_step(among(members, F.col("hub"), save_step(unfinished.distinct())))
             partners *= _PARTNERS_GROWTH
 
     def _with_sketch(self, rows: DataFrame, sketches: DataFrame, key: str, other: str) -> DataFrame:
@@ -116,7 +118,7 @@ class NearDuplicates:
         """
         size = self.block_size
         labelled = attach(members, roots.toDF("id", "root"), "id", ["hub"], "left")
-        labelled = labelled.withColumn("root", F.coalesce("root", "id"))
+        labelled = save_step(labelled.withColumn("root", F.coalesce("root", "id")))
         shapes = save_step(
             labelled.groupBy("hub", "root")
             .agg(F.count("*").alias("n"))
@@ -145,7 +147,7 @@ class NearDuplicates:
             .selectExpr("*", "explode(sequence(0, partner_blocks - 1)) AS partner")
             .groupBy("hub", F.least("block", "partner"), F.greatest("block", "partner"))
             .agg(F.sort_array(F.collect_list(member)).alias("tile"))
-            .select("tile")
+            .select("hub", "tile")
         )
 
     def _links(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:

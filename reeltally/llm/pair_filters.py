@@ -52,13 +52,14 @@ class PairFilter:
     def likeliest(self, batches: Batches, partners: int) -> Batches:
         """Pair each member of a ``tile`` with its best ``partners``, and say if it ``has_more``.
 
-        A tile lists ``block``, ``id``, ``root`` and ``sketch`` of one or two blocks, in order.
-        Pairs lie across the blocks if there are two, and never within one root.
+        A tile lists ``block``, ``id``, ``root`` and ``sketch`` of one or two blocks of a ``hub``,
+        in order. Pairs lie across the blocks if there are two, and never within one root.
         """
         for batch in batches:
             found = [self._search_tile(tile.values, partners) for tile in batch["tile"]]
-            first, second, has_more = map(np.concatenate, zip(*found))
-            yield pa.record_batch({"first": first, "second": second, "has_more": has_more})
+            hubs = np.repeat(batch["hub"].to_numpy(), [len(pairs[0]) for pairs in found])
+            columns = [*map(np.concatenate, zip(*found)), hubs]
+            yield pa.record_batch(columns, ["first", "second", "has_more", "hub"])
 
     def confirmed(self, batches: Batches) -> Batches:
         """Keep ``first`` and ``second`` if ``first_text`` and ``second_text`` are linked."""
