@@ -39,47 +39,78 @@ def passages_of(text: Column, is_license_file: Column) -> Column:
     return F.when(text.rlike(_CUE), found).otherwise(F.array())
 
 
-def _term_counts(texts: DataFrame) -> DataFrame:
-    """Count the hashed words and pairs of neighbouring words in each ``key``'s ``text``."""
+def _term_counts(text: Column) -> Column:
+    """List the hashed words and pairs of neighbouring words of a text: ``term`` and ``count``."""
 
-    def with_pairs(words: Column) -> Column:
+    def hashed_terms(words: Column) -> Column:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-        return F.concat(words, F.array_compact(pairs))
-
-    plain = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
+        return F.transform(F.concat(words, F.array_compact(pairs)), lambda term: F.xxhash64(term))
+
+    def runs(terms: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            return F.transform(
+                ends,
+                lambda end, i: F.struct(
+                    terms[end - 1].alias("term"),
+                    (end - F.zeroifnull(F.get(ends, i - 1))).alias("count"),
+                ),
+            )
+
+        marks = F.transform(terms, lambda t, i: F.when(~t.eqNullSafe(F.get(terms, i + 1)), i + 1))
+        return let(F.array_compact(marks), counted)
+
+    plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     words = F.regexp_extract_all(F.regexp_replace(plain, _COPYRIGHT_CLAIM, " "), F.lit(_TERM), 0)
-    terms = texts.select("key", "license", F.explode(let(words, with_pairs)).alias("term"))
-    return terms.groupBy("key", "license", F.xxhash64("term").alias("term")).count()
+    return let(F.sort_array(let(words, hashed_terms)), runs)
 
 
 def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Give each distinct ``text``, as its hash ``key``, the closest ``license`` and ``similarity``.
 
-    Document frequencies are counted over all distinct passages and the templates.
+    Document frequencies are counted over all distinct passages and the templates. A text that
+    shares no term with any template is left out.
     """
     pairs = F.arrays_zip(*(F.lit(list(column)) for column in zip(*templates)))
     known = passages.sparkSession.range(1).select(F.inline(pairs)).toDF("license", "text")
-    texts = passages.select("text").unionByName(known, allowMissingColumns=True).distinct()
-    texts = save_step(texts.withColumn("key", F.xxhash64("text", "license")))
-    counts = save_step(_term_counts(texts))
-
-    rarity = 1 + F.log((1 + texts.count()) / (1 + F.count("*")))
-    rarities = save_step(counts.groupBy("term").agg(rarity.alias("rarity")))
-    vectors = attach(counts, rarities, "term", ["key"]).selectExpr(
-        "key", "license", "term", "(1 + ln(count)) * rarity AS weight"
-    )
-    norm = F.expr("sqrt(sum(weight * weight) OVER (PARTITION BY key))")
-    units = vectors.withColumn("weight", F.col("weight") / norm)
+    distinct = passages.select("text").unionByName(known, allowMissingColumns=True).distinct()
+    key, terms = F.xxhash64("text", "license"), _term_counts(F.col("text"))
+    texts = save_step(distinct.select(key.alias("key"), "license", terms.alias("terms")))
+
+    # Most terms occur in a single text, and need no row to say so.
+    spreads = texts.select(F.inline("terms")).groupBy("term").agg(F.count("*").alias("spread"))
+    spreads = save_step(spreads.where("spread > 1"))
+    weight = f"(1 + ln(count)) * (1 + ln({1 + texts.count()} / (1 + coalesce(spread, 1))))"
+
+    def vectors(condition: str) -> DataFrame:
+        counts = texts.where(condition).select("key", "license", F.inline("terms"))
+        return attach(counts, spreads, "term", ["key"], "left").withColumn("weight", F.expr(weight))
+
     # The caller's list bounds the size of this side.
-    of_templates = units.where("license IS NOT NULL").toDF("template", "license", "term", "theirs")
-    cosines = (
-        units.where("license IS NULL")
-        .drop("license")
-        .join(F.broadcast(of_templates), "term")
+    by_term = (
+        vectors("license IS NOT NULL")
+        .selectExpr("*", "weight / sqrt(sum(weight * weight) OVER (PARTITION BY key)) AS factor")
+        .groupBy("term")
+        .agg(F.expr("collect_list(struct(key AS template, license, factor)) AS partners"))
+    )
+    # A vector is also multiplied with itself, as a null template, which gives its squared length.
+    itself = "struct(bigint(NULL) AS template, license, weight AS factor)"
+    return (
+        vectors("license IS NULL")
+        .join(F.broadcast(by_term), "term", "left")
+        .selectExpr("key", "weight", f"inline(array_append(coalesce(partners, array()), {itself}))")
         .groupBy("key", "template", "license")
-        .agg(F.round(F.sum(F.col("weight") * F.col("theirs")), 6).alias("similarity"))
+        .agg(F.expr("sum(weight * factor) AS product"))
+        .groupBy("key")
+        .agg(
+            F.expr("sqrt(max(product) FILTER (WHERE template IS NULL)) AS length"),
+            F.expr(
+                "max(struct(round(product, 9) AS product, license))"
+                " FILTER (WHERE template IS NOT NULL) AS best"
+            ),
+        )
+        .selectExpr("key", "best.license", "round(best.product / length, 6) AS similarity")
+        .dropna()
     )
-    return last_per_key(cosines.drop("template"), ["key"], ["similarity", "license"])
 
 
 def scan_licenses(
