@@ -3,6 +3,8 @@
 Everything here is stateless and serves batch and streaming DataFrames alike.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,15 +47,19 @@ def message_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
+@cache
+def _parse_record() -> Column:
+    return parse_object(message_text(), ", ".join(f"{name} string" for name in MESSAGE_FIELDS))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``is_object``, the video columns, ``date_text`` and ``observed_at`` to every message.
 
     Fields are read as text and typed one by one, so a bad field becomes null and harms no other.
     A value that is not one JSON object gives ``is_object`` false and nulls throughout.
     """
-    as_text = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
     record = F.col("record")
-    return with_computed_once(messages, "record", parse_object(message_text(), as_text)).select(
+    return with_computed_once(messages, "record", _parse_record()).select(
         *messages.columns,
         record.isNotNull().alias("is_object"),
         record["VIDEO_ID"].alias("video_id"),

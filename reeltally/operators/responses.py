@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,10 @@ VIDEOS = Endpoint(
 )
 
 
-def _parse_page(body: Column, item_type: str) -> Column:
-    """Parse a body in one go or, if an item is too odd for that, item by item."""
+@cache
+def _parse_page(item_type: str) -> Column:
+    """Parse ``body`` in one go or, if an item is too odd for that, item by item."""
+    body = F.col("body")
     typed = parse_object(body, f"items array<{item_type}>, nextPageToken string")
     loose = parse_object(body, "items array<string>, nextPageToken string")
 
@@ -53,7 +56,7 @@ def parse_responses(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     ``items`` array. Only unusable responses keep their ``body``, for the quarantine.
     """
     status, items = F.col("http_status"), F.col("page.items")
-    page = F.when(status == 200, _parse_page(F.col("body"), endpoint.item_type))
+    page = F.when(status == 200, _parse_page(endpoint.item_type))
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status != 200, "http_error")

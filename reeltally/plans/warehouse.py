@@ -59,7 +59,7 @@ def export_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the warehouse's totals per date, and whether the second export rewrote that date.
     """
-    table, published = copy_of_keyed_table(spark, data_dir), new_warehouse(spark)
+    table, published = copy_of_keyed_table(spark, data_dir, by_date=True), new_warehouse(spark)
     export.export_changed_dates(table, published.files)
     published.register()
 
@@ -169,7 +169,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     videos = read_table(spark, data_dir, "video_pages")
     locations = daily.Locations(
         topic=new_topic(spark),
-        table=copy_of_keyed_table(spark, data_dir),
+        table=copy_of_keyed_table(spark, data_dir, by_date=True),
         warehouse=new_warehouse(spark),
         state_folder=scratch_folder(spark, "daily"),
     )

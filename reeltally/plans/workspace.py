@@ -14,9 +14,9 @@ from reeltally.sources.tables import read_table
 from reeltally.sources.topics import FolderTopic
 
 
-def copy_of_keyed_table(spark: SparkSession, data_dir: str) -> FolderTable:
-    """Copy the keyed table to a folder that a plan may write to."""
-    table = FolderTable(spark, scratch_folder(spark, "videos"))
+def copy_of_keyed_table(spark: SparkSession, data_dir: str, by_date: bool = False) -> FolderTable:
+    """Copy the keyed table for a plan to write to, ``by_date`` if it will export single dates."""
+    table = FolderTable(spark, scratch_folder(spark, "videos"), by_date)
     load_table(read_table(spark, data_dir, "stored_videos"), table)
     return table
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.scratch import scratch_folder
-from reeltally.sources.folders import exists
+from reeltally.sources.folders import ROWS_PER_FILE, exists
 from reeltally.sources.stores import SegmentLog
 from reeltally.streaming.job import DEFAULT_TIME_LIMIT, StreamJob
 
@@ -18,9 +18,12 @@ class Feed:
         fractions = [part / parts for part in range(1, parts)]
         bounds = recorded.approxQuantile(log.position, fractions, 0.01) if fractions else []
         passed = ((F.col(log.position) > int(bound)).cast("int") for bound in bounds)
-        in_order = recorded.repartitionByRange(log.position)
+        partitions = int(log.spark.conf.get("spark.sql.shuffle.partitions"))
+        files_per_part = min(partitions, log.spark.sparkContext.defaultParallelism)
+        in_order = recorded.repartitionByRange(parts * files_per_part, log.position)
         parted = in_order.withColumn("part", sum(passed, F.lit(0)))
-        parted.write.partitionBy("part").parquet(self._waiting)
+        writer = parted.sortWithinPartitions("part", log.position).write.partitionBy("part")
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(self._waiting)
 
     def release(self, part: int) -> None:
         """Append one part to the log. Parts must be released in order."""
