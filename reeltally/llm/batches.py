@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reeltally.llm.memory import return_freed_memory
+
 # What a row costs besides its text, so that a run of empty texts ends too.
 _ROW_BYTES = 32
 
@@ -34,8 +36,10 @@ def regrouped(
             if held_bytes >= limit:
                 yield pa.concat_batches(held)
                 held, held_bytes = [], 0
+                return_freed_memory()
     if held:
         yield pa.concat_batches(held)
+        return_freed_memory()
 
 
 def starts_of(sizes: np.ndarray) -> np.ndarray:

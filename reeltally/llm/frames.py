@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.skew import lookup
 
-# A saved table of fixed-width rows is broadcast if its count shows it to be no larger than this.
+# A saved table is broadcast if its count and the width of its rows show it to be this small.
 BROADCAST_BYTES_SETTING = "spark.reeltally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 2**24
 
+# What a row of a few numbers takes in a broadcast hash table.
+_NARROW_ROW_BYTES = 128
 
-def _is_small(table: DataFrame, row_bytes: int) -> bool:
+
+def _is_small(table: DataFrame, row_bytes: float) -> bool:
     limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return table.count() * row_bytes <= int(limit)
+    return table.count() * max(row_bytes, _NARROW_ROW_BYTES) <= int(limit)
 
 
 def attach(
@@ -23,11 +26,11 @@ def attach(
     key: str,
     spread_by: Sequence[str],
     how: str = "inner",
-    row_bytes: int = 32,
+    row_bytes: float = _NARROW_ROW_BYTES,
 ) -> DataFrame:
     """Join ``rows`` to a saved ``table``: by broadcast if it is small, else with hot keys salted.
 
-    ``row_bytes`` bounds the width of the table's rows, and ``spread_by`` tells a key's rows apart.
+    ``row_bytes`` bounds the mean width of the table's rows; ``spread_by`` tells a key's rows apart.
     """
     if _is_small(table, row_bytes):
         return rows.join(F.broadcast(table), key, how)
@@ -35,7 +38,7 @@ def attach(
 
 
 def among(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
-    """Keep the rows whose ``key`` is in the one integer column of the saved table ``ids``."""
+    """Keep the rows whose ``key`` is in ``ids``, one integer column that is cheap to count."""
     return _filter_by(rows, key, ids, "left_semi")
 
 
@@ -47,8 +50,7 @@ def not_among(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
 def _filter_by(rows: DataFrame, key: Column, ids: DataFrame, how: str) -> DataFrame:
     free_name = "listed" + "_" * max(map(len, rows.columns))
     listed = ids.toDF(free_name)
-    if _is_small(listed, row_bytes=16):
-        listed = F.broadcast(listed)
+    listed = F.broadcast(listed) if _is_small(listed, _NARROW_ROW_BYTES) else listed.distinct()
     return rows.join(listed, key == F.col(free_name), how)
 
 

@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.frames import among, attach
 from reeltally.llm.hamming import MultiIndex
+from reeltally.llm.memory import small_batches
 from reeltally.llm.minhash import PARITY_BYTES, sketch_texts
 from reeltally.llm.pair_filters import PairFilter
 from reeltally.operators.components import connected_components
 from reeltally.operators.rows import first_per_key
-from reeltally.operators.skew import lookup
 from reeltally.scratch import save_step
 
 _PAIR = "first long, second long"
 _SIDES = (("second", "first"), ("first", "second"))
 _FIRST_PARTNERS = 4
 _PARTNERS_GROWTH = 8
+_ROW_OVERHEAD = 64
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class NearDuplicates:
             F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("tie"), "text"
         )
         sketched = sketch_texts(texts, self.width, self.index.symbols)
-        sketches = save_step(first_per_key(sketched, ["id"], ["tie"]))
+        with small_batches(documents.sparkSession):
+            sketches = save_step(first_per_key(sketched, ["id"], ["tie"]))
         copied = save_step(
             sketches.where("size > 0")
             .groupBy("fingerprint")
@@ -104,11 +106,11 @@ class NearDuplicates:
             unfinished = candidates.where("has_more").select("hub")
             if not unfinished.count():
                 return roots
-            members = save_step(among(members, F.col("hub"), save_step(unfinished.distinct())))
+            members = save_step(among(members, F.col("hub"), unfinished))
             partners *= _PARTNERS_GROWTH
 
     def _with_sketch(self, rows: DataFrame, sketches: DataFrame, key: str, other: str) -> DataFrame:
-        width = self.index.symbols + PARITY_BYTES + 64
+        width = self.index.symbols + PARITY_BYTES + _ROW_OVERHEAD
         return attach(rows, sketches, key, [other], row_bytes=width)
 
     def _tiles(self, members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -155,9 +157,11 @@ class NearDuplicates:
         pairs = candidates.select("first", "second")
         if not pairs.count():
             return pairs
-        wanted = save_step(pairs.select(F.explode(F.array("first", "second"))).distinct())
+        wanted = pairs.select("first").union(pairs.select("second"))
         chosen = first_per_key(among(texts, F.col("id"), wanted), ["id"], ["tie"])
         chosen, pairs = save_step(chosen.drop("tie")), pairs.distinct()
+        (width,) = chosen.agg(F.avg(F.octet_length("text")) + _ROW_OVERHEAD).first()
         for side, other in _SIDES:
-            pairs = lookup(pairs, chosen.toDF(side, f"{side}_text"), [side], [other])
-        return save_step(pairs.mapInArrow(self._filter.confirmed, _PAIR))
+            pairs = attach(pairs, chosen.toDF(side, f"{side}_text"), side, [other], row_bytes=width)
+        with small_batches(pairs.sparkSession):
+            return save_step(pairs.mapInArrow(self._filter.confirmed, _PAIR))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.batches import cut_at, regrouped, starts_of
 from reeltally.llm.frames import with_total_before
+from reeltally.llm.memory import small_batches
 from reeltally.llm.packing_plan import Layout, plan_layouts
 from reeltally.llm.tokenizing import BatchEncoder
 from reeltally.scratch import save_step
@@ -64,7 +65,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     place, so both columns are null.
     """
     spark = pieces.sparkSession
-    saved = save_step(pieces.drop("sequence_id", "offset"))
+    with small_batches(spark):
+        saved = save_step(pieces.drop("sequence_id", "offset"))
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     stock = dict(saved.where(fits).groupBy("length").count().collect())
     slots = _slots(spark, plan_layouts(stock, capacity))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from reeltally.llm.batches import flat_bytes
+from reeltally.llm.memory import tidily
 from reeltally.llm.minhash import shingle_set
 
 Batches = Iterator[pa.RecordBatch]
@@ -43,7 +44,7 @@ class PairFilter:
 
     def plausible(self, batches: Batches) -> Batches:
         """Keep ``first`` and ``second`` if ``first_sketch`` and ``second_sketch`` allow a link."""
-        for batch in batches:
+        for batch in tidily(batches):
             ours, theirs = _Sketches.of(batch["first_sketch"]), _Sketches.of(batch["second_sketch"])
             is_near = self._are_near(ours.signatures, theirs.signatures)
             pairs = batch.select(["first", "second"])
@@ -55,7 +56,7 @@ class PairFilter:
         A tile lists ``block``, ``id``, ``root`` and ``sketch`` of one or two blocks of a ``hub``,
         in order. Pairs lie across the blocks if there are two, and never within one root.
         """
-        for batch in batches:
+        for batch in tidily(batches):
             found = [self._search_tile(tile.values, partners) for tile in batch["tile"]]
             hubs = np.repeat(batch["hub"].to_numpy(), [len(pairs[0]) for pairs in found])
             columns = [*map(np.concatenate, zip(*found)), hubs]
@@ -70,7 +71,7 @@ class PairFilter:
             shared = len(ours & theirs)
             return 100 * shared >= self.percent * (len(ours) + len(theirs) - shared)
 
-        for batch in batches:
+        for batch in tidily(batches):
             verdicts = list(map(is_link, batch["first_text"], batch["second_text"]))
             yield batch.select(["first", "second"]).filter(verdicts)
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import Words, regrouped, runs_of_size, split_words, starts_of
+from reeltally.llm.memory import return_freed_memory, small_batches
 from reeltally.scratch import save_step
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -57,7 +58,8 @@ class PhraseIndex:
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         # Positions never repeat within a segment, so a dictionary of them would be wasted work.
         writer = texts.mapInArrow(task, _POSTINGS).write.option("parquet.enable.dictionary", False)
-        writer.parquet(self.path, compression="zstd")
+        with small_batches(self.spark):
+            writer.parquet(self.path, compression="zstd")
 
     def documents(self) -> DataFrame:
         """Return the ``segment``, ``ordinal``, ``doc_id`` and ``n_words`` of every document."""
@@ -93,7 +95,9 @@ class PhraseIndex:
 
         def search(postings: pa.Table) -> pa.Table:
             phrase_ids, fields = shared.value
-            return _search_segment(postings, phrase_ids, Words(**fields), slop)
+            matches = _search_segment(postings, phrase_ids, Words(**fields), slop)
+            return_freed_memory()
+            return matches
 
         terms = pa.table({"term": pa.concat_arrays([pa.array([""]), words.terms])})
         lists = self._postings().join(F.broadcast(self.spark.createDataFrame(terms)), "term")
