@@ -15,8 +15,12 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def return_freed_memory() -> None:
-    """Give the system back what the allocators of Arrow and NumPy hold without using it."""
+    """Give the system back what this worker's allocators hold without using it.
+
+    Arrow's own allocator never returns all of that, so from here on Arrow shares NumPy's.
+    """
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 
