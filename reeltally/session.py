@@ -15,8 +15,6 @@ _SETTINGS = {
     # and each stream does not get a class loader of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Listing a few years of date folders is quicker than starting a task for each of them.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
