@@ -17,8 +17,21 @@ from reeltally.operators.skew import lookup
 from reeltally.scratch import save_step
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*|\.(?:lesser|md|rst|txt))?$"
-_CUE = "(?i)licen[cs]|rights reserved|public domain|hereby granted|redistribution and use"
+# A line break and a comment mark can stand between the words of a phrase.
+_CUE = (
+    r"(?i)licen[cs]|rights\W++reserved|public\W++domain|hereby\W++granted"
+    r"|redistribution\W++and\W++use"
+)
+# The conditions that follow a grant need not speak of licensing themselves.
+_CUE_OR_CONDITION = rf"{_CUE}|above\W++copyright|endorse\W++or\W++promote"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?){2,}+"
+# A block that is never closed runs to the end, so that no text is searched twice.
+_DELIMITED_BLOCKS = [
+    rf"(?s){opening}.*?(?:{closing}|\z)"
+    for opening, closing in ((r"/\*", r"\*/"), ("<!--", "-->"), ('"{3}', '"{3}'), ("'{3}", "'{3}"))
+]
+# A line without a letter or digit, such as a bare comment mark, counts as blank.
+_PARAGRAPH = r"(?md)(?:^[^\p{L}\p{N}\n]*+.++\n?)++"
 # A line that names a copyright's years and holder says nothing about the terms.
 _COPYRIGHT_CLAIM = r"(?:copyright|©) ?(?:\(c\)|©)? ?[0-9]{4}[^.\n]*+"
 _TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
@@ -29,14 +42,31 @@ _MATCH_BYTES = 96
 
 
 def passages_of(text: Column, is_license_file: Column) -> Column:
-    """Return the lines, comment blocks and whole licence files that speak of licensing."""
+    """Return the lines, paragraphs, comments and whole licence files that speak of licensing.
+
+    Neighbouring paragraphs of licence terms are also taken together, whatever surrounds them.
+    """
+
+    def with_runs(paragraphs: Column) -> Column:
+        terms = F.transform(paragraphs, lambda each: F.when(each.rlike(_CUE_OR_CONDITION), each))
+        return F.concat(paragraphs, _find_all(F.array_join(terms, "", "\n"), _PARAGRAPH))
+
     units = F.concat(
         F.split(text, "\n"),
-        F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
+        let(_find_all(text, _PARAGRAPH), with_runs),
+        *(_find_all(text, block) for block in (_COMMENT_BLOCK, *_DELIMITED_BLOCKS)),
         F.array(F.when(is_license_file, text)),
     )
-    found = F.array_distinct(F.filter(units, lambda unit: unit.rlike(_CUE)))
-    return F.when(text.rlike(_CUE), found).otherwise(F.array())
+    found = F.transform(F.filter(units, lambda unit: unit.rlike(_CUE)), _trimmed)
+    return F.when(text.rlike(_CUE), F.array_distinct(found)).otherwise(F.array())
+
+
+def _find_all(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))
 
 
 def _term_counts(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 from itertools import pairwise
 
@@ -78,5 +79,28 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark, no_broad
     assert_rows(found.drop("similarity"), expected)
 
 
+def test_wrapped_headers_need_no_comment_mark_on_each_line(spark):
+    def wrapped(identifier, opening, gap):
+        terms = next(text for name, text in TEMPLATES if name == identifier and opening in text)
+        clauses = re.split(r" (?=Redistributions|Neither|The above)", terms)
+        return gap.join(textwrap.fill(clause, 40) for clause in clauses)
+
+    # The holder and the code around the headers are made up for the test.
+    claim = "Copyright (c) 2020 Made-Up Makers.\nAll rights reserved.\n\n"
+    code = "".join(f"total_{n} = {n}\n" for n in range(300))
+    openings = {"MIT": "Permission", "BSD-2-Clause": "Redistrib", "BSD-3-Clause": "Redistrib"}
+    marks = [("/*", "*/"), ("<!--", "-->"), ('"' * 3, '"' * 3), ("'" * 3, "'" * 3), ("\n", "\n")]
+    headers = [
+        (name, f"{code}{start}{claim}{wrapped(name, opening, gap)}{end}\n{code}".replace("\n", eol))
+        for name, opening in openings.items()
+        for start, end in marks
+        for gap in ("\n", "\n\n")
+        for eol in ("\n", "\r\n")
+    ]
+    rows = [(n, "a", f"{n}.src", text) for n, (_, text) in enumerate(headers)]
+    found = scan_licenses(frame(spark, rows, FILE)).select("doc_id", "license", "basis")
+    assert_rows(found, [(n, name, "own") for n, (name, _) in enumerate(headers)])
+
+
 def test_no_rows(spark):
     assert_rows(scan_licenses(frame(spark, [], FILE)), [])
