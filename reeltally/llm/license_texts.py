@@ -1,11 +1,17 @@
-"""Templates of common licences: their usual one-line notices and their standard header wording.
+"""Templates of common licences: their one-line notices, standard header wording and full texts.
 
-Each is a pair of an SPDX identifier and a text. Callers may add full licence texts to these.
+Each is a pair of an SPDX identifier and a text. A full text is ``full_licenses/<identifier>.txt``.
 """
 
+from importlib import resources
+
 # Many licences open with a reservation of rights, so this one counts only if nothing is granted.
 NO_GRANT = "LicenseRef-Proprietary"
 
+# A variant shares nearly all its text with another licence; its title and notices tell them apart.
+VARIANT_OF = {"AGPL-3.0": "GPL-3.0"}
+
+_GNU_TITLE = "GNU {name} Version {version}, {date}"
 _GNU_NOTICE = "This work is licensed under the GNU {name}, version {version}."
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the"
@@ -15,11 +21,11 @@ _GNU_HEADER = (
     " MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
 )
 _GNU_LICENSES = (
-    ("GPL-2.0", "General Public License", "2"),
-    ("GPL-3.0", "General Public License", "3"),
-    ("LGPL-2.1", "Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "Lesser General Public License", "3"),
-    ("AGPL-3.0", "Affero General Public License", "3"),
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
 )
 
 _CREATIVE_COMMONS = (
@@ -90,9 +96,9 @@ _WORDINGS = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     (NO_GRANT, "All rights reserved."),
     *(
-        (identifier, wording.format(name=name, version=version))
-        for identifier, name, version in _GNU_LICENSES
-        for wording in (_GNU_NOTICE, _GNU_HEADER)
+        (identifier, wording.format(name=name, version=version, date=date))
+        for identifier, name, version, date in _GNU_LICENSES
+        for wording in (_GNU_TITLE, _GNU_NOTICE, _GNU_HEADER)
     ),
     *(
         (f"CC-{code}-4.0", wording)
@@ -104,7 +110,15 @@ _WORDINGS = (
     ),
 )
 
-TEMPLATES = (
+NOTICES = (
     *_WORDINGS,
     *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in dict(_WORDINGS)),
 )
+
+_FULL_TEXTS = sorted(
+    (file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+    for file in (resources.files(__package__) / "full_licenses").iterdir()
+    if file.name.endswith(".txt")
+)
+
+TEMPLATES = (*NOTICES, *_FULL_TEXTS)

@@ -6,12 +6,12 @@ vectors. A file without a notice of its own inherits from the nearest folder wit
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.binding import let
 from reeltally.llm.frames import attach
-from reeltally.llm.license_texts import NO_GRANT, TEMPLATES
+from reeltally.llm.license_texts import NO_GRANT, TEMPLATES, VARIANT_OF
 from reeltally.operators.rows import last_per_key
 from reeltally.operators.skew import lookup
 from reeltally.scratch import save_step
@@ -24,6 +24,7 @@ _CUE = (
 )
 # The conditions that follow a grant need not speak of licensing themselves.
 _CUE_OR_CONDITION = rf"{_CUE}|above\W++copyright|endorse\W++or\W++promote"
+_TITLE = r"(?imd)^.*licen[cs]e\W++version [0-9].*+"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?){2,}+"
 # A block that is never closed runs to the end, so that no text is searched twice.
 _DELIMITED_BLOCKS = [
@@ -42,7 +43,7 @@ _MATCH_BYTES = 96
 
 
 def passages_of(text: Column, is_license_file: Column) -> Column:
-    """Return the lines, paragraphs, comments and whole licence files that speak of licensing.
+    """Return the lines, titles, paragraphs, comments and whole licence files about licensing.
 
     Neighbouring paragraphs of licence terms are also taken together, whatever surrounds them.
     """
@@ -54,7 +55,7 @@ def passages_of(text: Column, is_license_file: Column) -> Column:
     units = F.concat(
         F.split(text, "\n"),
         let(_find_all(text, _PARAGRAPH), with_runs),
-        *(_find_all(text, block) for block in (_COMMENT_BLOCK, *_DELIMITED_BLOCKS)),
+        *(_find_all(text, block) for block in (_TITLE, _COMMENT_BLOCK, *_DELIMITED_BLOCKS)),
         F.array(F.when(is_license_file, text)),
     )
     found = F.transform(F.filter(units, lambda unit: unit.rlike(_CUE)), _trimmed)
@@ -151,15 +152,16 @@ def scan_licenses(
     ``basis`` is ``own`` if a passage anywhere in the file reaches ``min_similarity``. Otherwise it
     is ``inherited`` from the nearest folder whose licence file does, or ``none``, with a null
     ``license`` and ``similarity``. ``license_path`` names the deciding file. A grant outranks a
-    mere reservation of rights, and ties go to the last licence and path in alphabetical order. A
-    null text is empty, a null ``repo`` is one more tree, and a file with a null ``path`` lies at
-    the top. Null and repeated ids and rows pass through, other columns are ignored, and no rows
-    give no rows.
+    mere reservation of rights, and what a licence file matches as a whole outranks what only its
+    parts match. ``similarity`` is that of the licence's best passage, and ties go to the last
+    licence and path in alphabetical order. A null text is empty, a null ``repo`` is one more tree,
+    and a file with a null ``path`` lies at the top. Null and repeated ids and rows pass through,
+    other columns are ignored, and no rows give no rows.
     """
     listed = save_step(_list_files(files))
     best = _best_matches(listed, templates, min_similarity)
     finding = F.struct(*_PREFERENCE, F.col("path").alias("license_path"))
-    judged = attach(listed.drop("passages"), best, "notices", _FILE, "left", _MATCH_BYTES)
+    judged = attach(listed.drop("passages", "whole"), best, "notices", _FILE, "left", _MATCH_BYTES)
     judged = judged.withColumn("own", F.when(F.col("license").isNotNull(), finding))
     return (
         lookup(judged, _inherited(judged), ["folder"], _FILE, "left")
@@ -177,7 +179,10 @@ def scan_licenses(
 
 
 def _list_files(files: DataFrame) -> DataFrame:
-    """Reduce each file to its place and its ``passages``, which ``notices`` is the hash of."""
+    """Reduce each file to its place, its ``passages`` and the key of a licence file's ``whole``.
+
+    ``notices`` is the hash of the last two.
+    """
     names = F.array_remove(F.split(F.coalesce("path", F.lit("")), "/"), "")
     is_license_file = F.try_element_at(names, F.lit(-1)).rlike(_LICENSE_FILE)
     return files.select(
@@ -187,19 +192,30 @@ def _list_files(files: DataFrame) -> DataFrame:
         F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))).alias("folders"),
         is_license_file.alias("is_license_file"),
         passages_of(F.col("text"), is_license_file).alias("passages"),
-    ).withColumns({"notices": F.xxhash64("passages"), "folder": _folder_key(F.col("folders"))})
+        F.when(is_license_file, F.xxhash64(_trimmed(F.col("text")))).alias("whole"),
+    ).withColumns(
+        {"notices": F.xxhash64("passages", "whole"), "folder": _folder_key(F.col("folders"))}
+    )
 
 
 def _best_matches(
     listed: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
     """Give each distinct set of ``notices`` the best ``license`` of any of its passages."""
-    passages = listed.select("notices", F.explode("passages").alias("text"))
+    passages = listed.select("notices", "whole", F.explode("passages").alias("text"))
     matches = match_templates(passages, templates).where(F.col("similarity") >= min_similarity)
-    keyed = passages.select("notices", F.xxhash64("text").alias("key")).distinct()
+    keyed = passages.select("notices", "whole", F.xxhash64("text").alias("key")).distinct()
     scored = attach(keyed, save_step(matches), "key", ["notices"], row_bytes=_MATCH_BYTES)
-    ranked = scored.drop("key").withColumn("grants", F.col("license") != NO_GRANT)
-    return save_step(last_per_key(ranked, ["notices"], _PREFERENCE))
+    with_family = scored.withColumn("family", F.col("license")).replace(VARIANT_OF, subset="family")
+    ranked = with_family.select(
+        "notices",
+        "license",
+        "similarity",
+        (F.col("license") != NO_GRANT).alias("grants"),
+        F.expr("any(key <=> whole)").over(Window.partitionBy("notices", "family")).alias("wholly"),
+    )
+    order = ["grants", "wholly", "similarity", "license"]
+    return save_step(last_per_key(ranked, ["notices"], order).drop("wholly"))
 
 
 def _folder_key(names: Column) -> Column:

@@ -4,9 +4,10 @@ import math
 import re
 import textwrap
 from collections import Counter
+from importlib import resources
 from itertools import pairwise
 
-from reeltally.llm.license_texts import TEMPLATES
+from reeltally.llm.license_texts import NOTICES, TEMPLATES
 from reeltally.llm.licenses import match_templates, scan_licenses
 from tests.builders import frame
 from tests.comparing import assert_rows
@@ -16,7 +17,11 @@ FILE = "doc_id long, repo string, path string, text string"
 
 
 def longest_template(identifier):
-    return max((text for name, text in TEMPLATES if name == identifier), key=len)
+    return max((text for name, text in NOTICES if name == identifier), key=len)
+
+
+def full_text(identifier):
+    return (resources.files("reeltally.llm") / f"full_licenses/{identifier}.txt").read_text("utf-8")
 
 
 def as_header(text):
@@ -102,5 +107,23 @@ def test_wrapped_headers_need_no_comment_mark_on_each_line(spark):
     assert_rows(found, [(n, name, "own") for n, (name, _) in enumerate(headers)])
 
 
+def test_a_licence_file_is_judged_by_its_whole_text(spark):
+    names = "GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 Apache-2.0 MPL-2.0 CC0-1.0 MIT ISC Unlicense"
+    texts = [(name, full_text(name)) for name in [*names.split(), "BSD-2-Clause", "BSD-3-Clause"]]
+    # The added note and the retitled texts are made up for the test.
+    texts.append(("GPL-2.0", full_text("GPL-2.0") + "\nIcons:\nLicensed under the MIT License.\n"))
+    body = full_text("GPL-3.0").split("\n", 2)[2]
+    texts += [
+        ("AGPL-3.0", f"GNU AFFERO GENERAL PUBLIC LICENSE{gap}Version 3, 19 November 2007\n{body}")
+        for gap in ("\n", "\n\n")
+    ]
+    rows, expected = [], []
+    for number, (name, text) in enumerate(texts):
+        rows += [(number, str(number), "COPYING", text), (number, str(number), "src/a.c", "code")]
+        expected += [(number, name, "own"), (number, name, "inherited")]
+    found = scan_licenses(frame(spark, rows, FILE)).where("similarity > 0.99")
+    assert_rows(found.select("doc_id", "license", "basis"), expected)
+
+
 def test_no_rows(spark):
     assert_rows(scan_licenses(frame(spark, [], FILE)), [])
