@@ -98,13 +98,17 @@ def judge_quality(
     many repeated ones; it then has no distance. The others are compared with their group, and kept
     unless only the share ``false_alarms`` of a normal distribution lies further out. Null is a
     language or source like any other. Copies weigh as one document in their group and get the same
-    verdict, and a group too small to have outliers is kept. Null and repeated ids pass through,
-    other columns are ignored, and no rows give no rows.
+    verdict. A group too small to show outliers is widened by dropping ``group_by`` columns from the
+    end: to its language, then to the corpus. Only a corpus that small is kept as it is. Null and
+    repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     robust = RobustFit(len(features))
-    group = F.xxhash64(F.to_json(F.struct(*group_by))).alias("group")
+    keys = (
+        F.xxhash64(F.to_json(F.struct(F.lit(depth), *group_by[:depth])))
+        for depth in range(len(group_by), -1, -1)
+    )
     counts = F.inline(F.array(text_statistics(F.col("text"))))
-    statistics = save_step(documents.select("doc_id", group, counts))
+    statistics = save_step(documents.select("doc_id", F.array(*keys).alias("groups"), counts))
     is_short = F.col("n_words") < max(min_words, 1)
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     points = statistics.withColumn("base_failed", is_short | is_repetitive).withColumns(
@@ -113,10 +117,10 @@ def judge_quality(
             for name, (feature, unit) in zip(robust.coordinates, features.items())
         }
     )
-    scored = robust.with_distances(points, robust.fit(points.where("NOT base_failed")))
+    scored = robust.with_peer_distances(points)
     is_typical = F.col("squared_distance") <= chi_square_limit(1 - false_alarms, len(features))
     return scored.select(
-        *statistics.drop("group").columns,
+        *statistics.drop("groups").columns,
         "base_failed",
         (~F.col("base_failed") & is_typical).alias("kept"),
         F.sqrt(F.abs("squared_distance")).alias("distance"),

@@ -15,7 +15,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.frames import attach
+from reeltally.llm.frames import among, attach
 from reeltally.operators.rows import first_per_key
 from reeltally.scratch import save_step
 
@@ -73,6 +73,30 @@ class RobustFit:
         sums = inliers.groupBy("group").agg(*self._sums())
         return save_step(self._estimate(sums, ["group"], _REWEIGHTING_SHARE))
 
+    def with_peer_distances(self, points: DataFrame) -> DataFrame:
+        """Fit and add ``squared_distance`` for points with ``groups``, nested and narrowest first.
+
+        With at most one point more than there are dimensions, the nearest half is the whole group
+        and hides its outliers. A point is therefore measured in the first of its groups that has
+        more distinct points, or else in the last. Points with null coordinates take no part.
+        """
+        points = points.withColumn("narrowest", F.col("groups")[0])
+        known = points.dropna(subset=self.coordinates)
+        members = known.select(F.explode("groups").alias("group"), *self.coordinates)
+        sizes = save_step(members.distinct().groupBy("group").agg(F.count("*").alias("n")))
+        nestings = known.select("narrowest", "groups").distinct()
+        levels = nestings.select("*", F.posexplode("groups").alias("level", "group"))
+        usable = attach(levels, sizes, "group", ["narrowest"]).where(
+            f"n > {len(self._axes) + 1} OR level = size(groups) - 1"
+        )
+        chosen = usable.groupBy("narrowest").agg(F.min_by("group", "level").alias("group"))
+        chosen = save_step(chosen)
+        estimates = self.fit(among(members, F.col("group"), chosen.select("group")))
+        points = points.drop("groups")
+        placed = attach(points, chosen, "narrowest", points.columns, "left")
+        placed = placed.withColumn("group", F.coalesce("group", "narrowest")).drop("narrowest")
+        return self.with_distances(placed, estimates)
+
     def with_distances(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Add each point's estimate and ``squared_distance`` (Mahalanobis), or nulls for none."""
         terms = (

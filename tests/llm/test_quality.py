@@ -36,7 +36,7 @@ def test_sample_documents_match_plain_counts_and_their_labels(spark, sample_dir,
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     judged = verdicts.where("NOT base_failed").join(labels, "doc_id").collect()
     assert np.mean([row.kept for row in judged if row.quality == 1]) > 0.99
-    assert np.mean([row.kept for row in judged if row.quality == 0]) < 0.4
+    assert np.mean([row.kept for row in judged if row.quality == 0]) == 0
 
 
 def test_odd_rows_get_defined_verdicts(spark):
@@ -59,6 +59,20 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     assert_rows(verdicts, [(n, n < 80) for n in range(180)])
 
 
+def test_tiny_groups_are_judged_by_their_language_or_the_corpus(spark):
+    random = Random(8)
+    good = [(prose(random, 150), "en", "large") for _ in range(60)]
+    good += [(prose(random, 150).upper(), "de", "large") for _ in range(20)]
+    good += [(prose(random, 150).upper(), "de", "tiny"), (prose(random, 150), "fr", None)]
+    good += [(prose(random, 150), "en", None) for _ in range(6)]
+    # The corrupted text is made up for the test. Its copies do not make a group larger.
+    junk = prose(random, 150).replace(" ", "$$$ ")
+    bad = [(junk, "en", None), (junk, "fr", None)] * 10
+    rows = [(n, *row) for n, row in enumerate(good + bad)]
+    verdicts = judge_quality(documents(spark, rows)).select("doc_id", "kept")
+    assert_rows(verdicts, [(n, n < len(good)) for n in range(len(rows))])
+
+
 def test_the_fit_ignores_a_third_of_outliers_and_finds_the_correlation(spark, no_broadcasts):
     random = np.random.default_rng(1)
     covariance = np.array([[400.0, 360.0], [360.0, 400.0]])
