@@ -14,7 +14,6 @@ from reeltally.llm.batches import starts_of
 MIN_PAIR_COUNT = 6
 
 _MIN_RULES = 2**12
-_MAX_RULES = 2**16
 _FREQUENCY_STEP = 4
 _SLOT_BITS = 18
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -63,22 +62,43 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray,
     """Return a grammar, the symbols that stand for ``ids``, and the documents' starts among them.
 
     No rule spans two documents, so each can be decoded alone. Symbols have 16 bits if that leaves
-    room for some thousand rules, and otherwise 32.
+    room for some thousand rules, and otherwise 32. If 16-bit symbols run out, the grammar is
+    finished with 32-bit ones, and the smaller of the two results is returned.
     """
     terminals = int(ids.max(initial=0)) + 1
     kind = np.dtype("<u2" if terminals + _MIN_RULES < 2**16 else "<u4")
-    border = np.iinfo(kind).max
-    symbols = np.insert(ids.astype(kind), starts, border)
-    grammar = Grammar(terminals, np.empty((0, 2), kind), np.empty(0, np.int64))
-    floor, room = len(symbols), min(border - terminals, _MAX_RULES)
-    while room:
+    empty = Grammar(terminals, np.empty((0, 2), kind), np.empty(0, np.int64))
+    grammar, symbols, starts = first = _add_rules(empty, ids, starts, kind)
+    if _free_symbols(grammar):
+        return first
+    return min(first, _add_rules(grammar, symbols, starts, np.dtype("<u4")), key=_stored_bytes)
+
+
+def _free_symbols(grammar: Grammar) -> int:
+    return np.iinfo(grammar.rules.dtype).max - grammar.terminals - len(grammar.rules)
+
+
+def _stored_bytes(compressed: tuple[Grammar, np.ndarray, np.ndarray]) -> int:
+    """Count the symbols, the rules and a 32-bit length for each rule."""
+    grammar, symbols, _ = compressed
+    return symbols.nbytes + grammar.rules.nbytes + 4 * len(grammar.rules)
+
+
+def _add_rules(
+    grammar: Grammar, symbols: np.ndarray, starts: np.ndarray, kind: np.dtype
+) -> tuple[Grammar, np.ndarray, np.ndarray]:
+    """Replace pairs until none is frequent, or no symbol of this ``kind`` is free."""
+    terminals, border = grammar.terminals, np.iinfo(kind).max
+    symbols = np.insert(symbols.astype(kind), starts, border)
+    grammar = Grammar(terminals, grammar.rules.astype(kind), grammar.rule_lengths)
+    floor = len(symbols)
+    while room := _free_symbols(grammar):
         pairs = _neighbour_pairs(symbols)
         frequent, counts = _frequent_pairs(pairs, kind)
         if not len(frequent):
             break
         floor = min(floor, counts[0]) // _FREQUENCY_STEP
         chosen = frequent[counts >= floor][:room]
-        room -= len(chosen)
         places, choice = _disjoint_occurrences(pairs, chosen)
 
         is_used = np.bincount(choice, minlength=len(chosen)) > 0
@@ -102,13 +122,19 @@ def _neighbour_pairs(symbols: np.ndarray) -> np.ndarray:
     return np.ndarray(len(symbols) - 1, f"<u{2 * width}", symbols, strides=width).copy()
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    kind, bits = pairs.dtype.type, 8 * pairs.itemsize
+    return (pairs * kind(_GOLDEN_RATIO >> 64 - bits) >> bits - _SLOT_BITS).astype(np.intp)
+
+
 def _frequent_pairs(pairs: np.ndarray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """Return the pairs within documents that are worth a rule, and their falling counts."""
     ordered = np.sort(pairs)
     firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
     counts = np.diff(firsts)
     worthy = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    worthy = worthy[np.argsort(-counts[worthy], kind="stable")]
+    # Ties in order of value would let only one pair of a rising sequence be replaced per pass.
+    worthy = worthy[np.lexsort((_slots(ordered[firsts[worthy]]), -counts[worthy]))]
     frequent = ordered[firsts[worthy]]
     is_inside = (frequent.view(kind).reshape(-1, 2) != np.iinfo(kind).max).all(axis=1)
     return frequent[is_inside], counts[worthy][is_inside]
@@ -119,15 +145,10 @@ def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.nda
 
     A pair that loses its slot in the hash table to an earlier one waits for the next pass.
     """
-    kind, bits = pairs.dtype.type, 8 * pairs.itemsize
-
-    def slot(values: np.ndarray) -> np.ndarray:
-        return (values * kind(_GOLDEN_RATIO >> 64 - bits) >> bits - _SLOT_BITS).astype(np.intp)
-
-    taken, owners = np.unique(slot(chosen), return_index=True)
-    keys, ranks = np.zeros(2**_SLOT_BITS, kind), np.zeros(2**_SLOT_BITS, np.int32)
+    taken, owners = np.unique(_slots(chosen), return_index=True)
+    keys, ranks = np.zeros(2**_SLOT_BITS, pairs.dtype), np.zeros(2**_SLOT_BITS, np.int32)
     keys[taken], ranks[taken] = chosen[owners], 2 * (len(chosen) - owners)
-    slots = slot(pairs)
+    slots = _slots(pairs)
     priority = np.zeros(len(pairs) + 2, np.int32)
     np.multiply(ranks.take(slots), keys.take(slots) == pairs, out=priority[1:-1])
     # In a run of one symbol, every other place wins.

@@ -108,3 +108,17 @@ def test_odd_rows_in_many_shards_beside_a_lost_task_s_file(spark, tmp_path):
 def test_no_rows(spark, tmp_path):
     write_token_shards(documents(spark, []), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2)
     assert_rows(read_token_shards(spark, str(tmp_path)), [])
+
+
+@pytest.mark.parametrize("repeated, noise, width", [(80_000, 0, 4), (8_000, 300_000, 2)])
+def test_symbols_widen_where_more_rules_make_the_result_smaller(repeated, noise, width):
+    random = np.random.default_rng(2)
+    copies = np.tile(random.integers(60_000, size=repeated), 8)
+    ids = np.concatenate([copies, random.integers(60_000, size=noise)]).astype("<u4")
+    grammar, symbols, _ = compress(ids, np.array([0, len(ids)]))
+    assert np.array_equal(grammar.expand(symbols), ids)
+    assert symbols.itemsize == width
+    if width == 4:
+        assert len(symbols) < 20
+    else:
+        assert grammar.terminals + len(grammar.rules) == 2**16 - 1
