@@ -3,6 +3,7 @@
 Both steps find for themselves what is left to do, so running them again makes up for an outage.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,6 +30,7 @@ from reeltally.sources.topics import Topic
 from reeltally.sources.web_api import WebApi, fetch_playlist_pages, fetch_video_pages
 
 _ENTRY = ["response_id", "item_no"]
+_PAGING = ["page_token", "next_page_token", "reason"]
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,11 @@ class Landing:
 
     def responses(self, run_date: date) -> tuple[DataFrame, DataFrame]:
         """Read one run's playlist and video responses, without opening another day's files."""
-        logs = self.playlist_pages, self.video_pages
-        return tuple(of_run(log.read(prefix=run_date.isoformat()), run_date) for log in logs)
+        return _landed(self.playlist_pages, run_date), _landed(self.video_pages, run_date)
+
+
+def _landed(log: SegmentLog, run_date: date) -> DataFrame:
+    return of_run(log.read(prefix=run_date.isoformat()), run_date)
 
 
 def land(log: SegmentLog, responses: DataFrame, run_date: date) -> None:
@@ -69,21 +74,20 @@ def fetch_run(api: WebApi, watched: DataFrame, run_date: date, landing: Landing)
     since = F.col("watched_since")
     due = watched.where(since.isNull() | (since <= run_date)).select("playlist_id")
 
-    def playlists() -> DataFrame:
-        return parse_responses(landing.responses(run_date)[0], PLAYLISTS)
+    def complete(log: SegmentLog, wanted: DataFrame, fetch: Callable, links: Callable) -> DataFrame:
+        """Land what ``wanted`` lacks. Return the ``links`` of all responses, parsing each once."""
+        earlier, first_new = materialize(links(_landed(log, run_date))), log.next_position() or 0
+        land(log, fetch(api, open_requests(wanted, earlier, F.col("ids"))), run_date)
+        new = _landed(log, run_date).where(F.col(log.position) >= first_new)
+        return earlier.union(materialize(links(new)))
 
-    def videos() -> DataFrame:
-        return parse_responses(landing.responses(run_date)[1], VIDEOS)
-
-    pages = open_requests(due, playlists(), F.array("playlist_id"))
-    land(landing.playlist_pages, fetch_playlist_pages(api, pages), run_date)
-    listed = materialize(playlist_items(playlists()).select("video_id").distinct())
-    lookups = open_requests(listed, videos(), requested_ids())
-    land(landing.video_pages, fetch_video_pages(api, lookups), run_date)
+    playlists = complete(landing.playlist_pages, due, fetch_playlist_pages, _playlist_links)
+    listed = materialize(playlists.select(F.explode("video_ids")).distinct())
+    videos = complete(landing.video_pages, listed, fetch_video_pages, _video_links)
 
     still_open = {
-        PLAYLISTS: open_requests(due, playlists(), F.array("playlist_id")),
-        VIDEOS: open_requests(listed, videos(), requested_ids()),
+        PLAYLISTS: open_requests(due, playlists, F.col("ids")),
+        VIDEOS: open_requests(listed, videos, F.col("ids")),
     }
     subject = F.explode("ids").alias("subject")
     pages, lookups = (
@@ -93,6 +97,17 @@ def fetch_run(api: WebApi, watched: DataFrame, run_date: date, landing: Landing)
     return materialize(pages.union(lookups))
 
 
+def _playlist_links(responses: DataFrame) -> DataFrame:
+    """Reduce playlist responses to what was asked for, and the pages and videos they lead to."""
+    ids, videos = F.array("playlist_id"), F.col("items.contentDetails.videoId")
+    parsed = parse_responses(responses, PLAYLISTS)
+    return parsed.select(ids.alias("ids"), *_PAGING, videos.alias("video_ids"))
+
+
+def _video_links(responses: DataFrame) -> DataFrame:
+    return parse_responses(responses, VIDEOS).select(requested_ids().alias("ids"), *_PAGING)
+
+
 def publish_fetched(run_date: date, landing: Landing, topic: Topic, outbox_folder: str) -> None:
     """Send one message for each fetched entry whose video is collected, unless it has been sent.
 

@@ -110,7 +110,8 @@ class PacedClient:
         return {}
 
     def _wait(self, at_least: float) -> None:
-        time.sleep(max(at_least, self._next_call_at - time.monotonic()))
+        if pause := max(at_least, self._next_call_at - time.monotonic()):
+            time.sleep(pause)
         self._next_call_at = time.monotonic() + self._api.tasks / self._api.calls_per_second
 
 
@@ -125,6 +126,11 @@ def _usable_page(status: int | None, body: str | None) -> dict:
     return page if isinstance(page, dict) and isinstance(page.get("items"), list) else {}
 
 
+def deal_to_tasks(api: WebApi, rows: DataFrame) -> DataFrame:
+    """Put each row in the partition of the task that makes the calls for its ``ids``."""
+    return rows.repartition(api.tasks, "ids")
+
+
 def _fetch(
     api: WebApi,
     wanted: DataFrame,
@@ -154,8 +160,8 @@ def _fetch(
         for chunk in batched(attempts, _ATTEMPTS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
-    spread = wanted.repartition(api.tasks, "ids").sortWithinPartitions("page_token", "ids")
-    return spread.mapInArrow(task, _ATTEMPT)
+    order = F.col("page_token").isNotNull(), "ids", "page_token"
+    return deal_to_tasks(api, wanted).sortWithinPartitions(*order).mapInArrow(task, _ATTEMPT)
 
 
 def fetch_playlist_pages(api: WebApi, wanted: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 import requests
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from reeltally.jobs.daily import Locations, run_day_from_api
 from reeltally.jobs.fetch import Landing, fetch_run
@@ -27,7 +28,7 @@ from reeltally.sources.keyed_tables import FolderTable
 from reeltally.sources.stores import BatchTable, SegmentLog
 from reeltally.sources.tables import read_table
 from reeltally.sources.topics import FolderTopic
-from reeltally.sources.web_api import HttpTransport, PacedClient, WebApi
+from reeltally.sources.web_api import HttpTransport, PacedClient, WebApi, fetch_video_pages
 from tests.builders import RUN, at, day, frame, playlist_body
 from tests.comparing import assert_rows
 from tests.failures import fail_once
@@ -120,6 +121,28 @@ def test_one_call_for_several_videos_lands_once_and_unchanged(spark, tmp_path):
     assert_rows(lookup_savings(lookups).select("calls", "videos"), [(2, 3)])
 
 
+def test_a_fetch_parses_each_landed_response_once(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        "reeltally.jobs.fetch.parse_responses",
+        lambda responses, endpoint: parse_responses(responses.where(counted()), endpoint),
+    )
+    watched = frame(spark, [("shaky", None), ("looping", None)], WATCHED_PLAYLIST)
+    landing = Landing(spark, str(tmp_path))
+    for transport in (HalfDownTransport, ScriptedTransport):
+        parsed.value = 0
+        fetch_run(replace(API, open_transport=transport), watched, RUN, landing)
+        assert parsed.value == sum(responses.count() for responses in landing.responses(RUN))
+
+
+def test_a_task_asks_for_first_pages_and_then_for_later_ones_in_order_of_id(spark):
+    rows = [(["d"], None, None), (["b"], "1", []), (["a"], "2", []), (["c"], None, None)]
+    schema = "ids array<string>, page_token string, answered_tokens array<string>"
+    attempts = fetch_video_pages(replace(API, videos_per_call=1), frame(spark, rows, schema))
+    assert [row.requested_id for row in attempts.collect()] == ["c", "d", "a", "b"]
+
+
 @pytest.fixture
 def run_day(spark, tmp_path):
     """The daily job over two playlists, and where it writes."""
