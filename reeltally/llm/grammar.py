@@ -7,15 +7,21 @@ step, each pass replaces all pairs that are nearly as frequent as the most frequ
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from reeltally.llm.batches import starts_of
 
 # A rule takes the room of four short symbols, so rarer pairs save nothing.
 MIN_PAIR_COUNT = 6
 
+_NARROW, _WIDE = np.dtype("<u2"), np.dtype("<u4")
 _MIN_RULES = 2**12
 _FREQUENCY_STEP = 4
+# A pair takes at most three places when set apart, so from here on that halves the work of a pass.
+_SYMBOLS_PER_SPARSE_PAIR = 6
 _SLOT_BITS = 18
+_PAIRS_IN_CACHE = 2**14
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
@@ -63,15 +69,15 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray,
 
     No rule spans two documents, so each can be decoded alone. Symbols have 16 bits if that leaves
     room for some thousand rules, and otherwise 32. If 16-bit symbols run out, the grammar is
-    finished with 32-bit ones, and the smaller of the two results is returned.
+    finished with 32-bit ones whenever that gives a smaller result.
     """
     terminals = int(ids.max(initial=0)) + 1
-    kind = np.dtype("<u2" if terminals + _MIN_RULES < 2**16 else "<u4")
+    kind = _NARROW if terminals + _MIN_RULES < 2**16 else _WIDE
     empty = Grammar(terminals, np.empty((0, 2), kind), np.empty(0, np.int64))
-    grammar, symbols, starts = first = _add_rules(empty, ids, starts, kind)
-    if _free_symbols(grammar):
+    first, fewest_symbols = _add_rules(empty, ids, starts, kind)
+    if _free_symbols(first[0]) or _WIDE.itemsize * fewest_symbols >= _stored_bytes(first):
         return first
-    return min(first, _add_rules(grammar, symbols, starts, np.dtype("<u4")), key=_stored_bytes)
+    return min(first, _add_rules(*first, _WIDE)[0], key=_stored_bytes)
 
 
 def _free_symbols(grammar: Grammar) -> int:
@@ -86,34 +92,87 @@ def _stored_bytes(compressed: tuple[Grammar, np.ndarray, np.ndarray]) -> int:
 
 def _add_rules(
     grammar: Grammar, symbols: np.ndarray, starts: np.ndarray, kind: np.dtype
-) -> tuple[Grammar, np.ndarray, np.ndarray]:
-    """Replace pairs until none is frequent, or no symbol of this ``kind`` is free."""
+) -> tuple[tuple[Grammar, np.ndarray, np.ndarray], int]:
+    """Replace pairs until none is frequent, or no symbol of this ``kind`` is free.
+
+    Neighbours that form a rare pair stay apart for good, as any later pair across them is at least
+    as rare. Once most pairs are rare, the passes therefore cover only the stretches of the others.
+    Returns the result, and a number of symbols that no further rules could get below.
+    """
     terminals, border = grammar.terminals, np.iinfo(kind).max
     symbols = np.insert(symbols.astype(kind), starts, border)
     grammar = Grammar(terminals, grammar.rules.astype(kind), grammar.rule_lengths)
-    floor = len(symbols)
-    while room := _free_symbols(grammar):
-        pairs = _neighbour_pairs(symbols)
-        frequent, counts = _frequent_pairs(pairs, kind)
-        if not len(frequent):
-            break
-        floor = min(floor, counts[0]) // _FREQUENCY_STEP
-        chosen = frequent[counts >= floor][:room]
+    floor, set_aside = len(symbols), []
+    pairs = _neighbour_pairs(symbols)
+    frequent, counts = _frequent_pairs(pairs, kind)
+    while len(frequent) and (room := _free_symbols(grammar)):
+        if counts.sum() * _SYMBOLS_PER_SPARSE_PAIR < len(symbols):
+            symbols, settled = _take_stretches(symbols, pairs, frequent)
+            set_aside.append(settled)
+            pairs = _neighbour_pairs(symbols)
+        floor = min(floor, counts.max()) // _FREQUENCY_STEP
+        chosen = _most_frequent_first(frequent[counts >= floor], counts[counts >= floor])[:room]
         places, choice = _disjoint_occurrences(pairs, chosen)
 
-        is_used = np.bincount(choice, minlength=len(chosen)) > 0
+        uses = np.bincount(choice, minlength=len(chosen))
+        is_used = uses > 0
         symbols[places] = (terminals + len(grammar.rules) + np.cumsum(is_used) - 1)[choice]
         stays = np.ones(len(symbols), bool)
         stays[places + 1] = False
         symbols = symbols.compress(stays)
+
+        # Only the pairs at a replacement are gone, and only those with a new symbol are new.
+        counts[np.searchsorted(frequent, chosen)] -= uses
+        counts -= _occurrences(frequent, pairs[_beside(places, 2)])
+        pairs = _neighbour_pairs(symbols)
+        new, new_counts = _frequent_pairs(pairs[_beside(places - np.arange(len(places)), 1)], kind)
+        frequent, counts = frequent[counts >= MIN_PAIR_COUNT], counts[counts >= MIN_PAIR_COUNT]
+        at = np.searchsorted(frequent, new)
+        frequent, counts = np.insert(frequent, at, new), np.insert(counts, at, new_counts)
+
         rules = chosen[is_used].view(kind).reshape(-1, 2)
         grammar = Grammar(
             terminals,
             np.concatenate([grammar.rules, rules]),
             np.concatenate([grammar.rule_lengths, grammar.lengths(rules).sum(axis=1)]),
         )
+    for settled in reversed(set_aside):
+        symbols = settled.around(symbols)
     borders = np.flatnonzero(symbols == border)
-    return grammar, np.delete(symbols, borders), borders - np.arange(len(borders))
+    symbols, starts = np.delete(symbols, borders), borders - np.arange(len(borders))
+    return (grammar, symbols, starts), len(symbols) - int(counts.sum())
+
+
+@dataclass(frozen=True)
+class _Settled:
+    """Symbols that are final unless ``is_open``. The open stretches begin at ``firsts``."""
+
+    symbols: np.ndarray
+    is_open: np.ndarray
+    firsts: np.ndarray
+
+    def around(self, stretches: np.ndarray) -> np.ndarray:
+        """Return all symbols, with the shortened ``stretches`` put back in their places."""
+        is_border = stretches == np.iinfo(stretches.dtype).max
+        borders, inside = np.flatnonzero(is_border), np.flatnonzero(~is_border)
+        places = inside + np.repeat(self.firsts - borders[:-1] - 1, np.diff(borders) - 1)
+        symbols, stays = self.symbols.copy(), ~self.is_open
+        symbols[places], stays[places] = stretches[inside], True
+        return symbols.compress(stays)
+
+
+def _take_stretches(
+    symbols: np.ndarray, pairs: np.ndarray, frequent: np.ndarray
+) -> tuple[np.ndarray, _Settled]:
+    """Return the unbroken stretches of ``frequent`` pairs between borders, and what is left."""
+    is_joined = np.zeros(len(symbols) + 1, bool)
+    is_joined[1:-1] = pc.is_in(pa.array(pairs), pa.array(frequent)).to_numpy(zero_copy_only=False)
+    is_open = is_joined[:-1] | is_joined[1:]
+    places = np.flatnonzero(is_open)
+    starts = np.flatnonzero(~is_joined[places])
+    border = np.iinfo(symbols.dtype).max
+    stretches = np.insert(symbols[places], np.append(starts, len(places)), border)
+    return stretches, _Settled(symbols, is_open, places[starts])
 
 
 def _neighbour_pairs(symbols: np.ndarray) -> np.ndarray:
@@ -128,16 +187,30 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
 
 
 def _frequent_pairs(pairs: np.ndarray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Return the pairs within documents that are worth a rule, and their falling counts."""
+    """Return the pairs within documents that are worth a rule, in order, and their counts."""
+    ordered, reach = np.sort(pairs), MIN_PAIR_COUNT - 1
+    is_worthy = ordered[reach:] == ordered[:-reach]
+    firsts, ends = np.flatnonzero(np.diff(is_worthy, prepend=False, append=False)).reshape(-1, 2).T
+    frequent = ordered[firsts]
+    lefts, rights = frequent.view(kind).reshape(-1, 2).T
+    is_inside = np.maximum(lefts, rights) != np.iinfo(kind).max
+    return frequent[is_inside], (ends - firsts + reach)[is_inside]
+
+
+def _beside(places: np.ndarray, width: int) -> np.ndarray:
+    """Locate, once each, the pairs across both ends of ``width`` symbols at rising ``places``."""
+    is_apart = np.diff(places, prepend=-width) > width
+    return np.concatenate([places.compress(is_apart) - 1, places + (width - 1)])
+
+
+def _occurrences(wanted: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     ordered = np.sort(pairs)
-    firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-    counts = np.diff(firsts)
-    worthy = np.flatnonzero(counts >= MIN_PAIR_COUNT)
+    return np.searchsorted(ordered, wanted, side="right") - np.searchsorted(ordered, wanted)
+
+
+def _most_frequent_first(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     # Ties in order of value would let only one pair of a rising sequence be replaced per pass.
-    worthy = worthy[np.lexsort((_slots(ordered[firsts[worthy]]), -counts[worthy]))]
-    frequent = ordered[firsts[worthy]]
-    is_inside = (frequent.view(kind).reshape(-1, 2) != np.iinfo(kind).max).all(axis=1)
-    return frequent[is_inside], counts[worthy][is_inside]
+    return pairs[np.lexsort((_slots(pairs), -counts))]
 
 
 def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,13 +219,19 @@ def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.nda
     A pair that loses its slot in the hash table to an earlier one waits for the next pass.
     """
     taken, owners = np.unique(_slots(chosen), return_index=True)
-    keys, ranks = np.zeros(2**_SLOT_BITS, pairs.dtype), np.zeros(2**_SLOT_BITS, np.int32)
-    keys[taken], ranks[taken] = chosen[owners], 2 * (len(chosen) - owners)
-    slots = _slots(pairs)
-    priority = np.zeros(len(pairs) + 2, np.int32)
-    np.multiply(ranks.take(slots), keys.take(slots) == pairs, out=priority[1:-1])
+    # A free slot holds a pair that belongs in another, so nothing matches it.
+    keys, ranks = np.full(2**_SLOT_BITS, chosen[0]), np.empty(2**_SLOT_BITS, np.int32)
+    keys[taken], ranks[taken] = chosen[owners], owners
+    is_chosen = np.empty(len(pairs), bool)
+    for first in range(0, len(pairs), _PAIRS_IN_CACHE):
+        run = slice(first, first + _PAIRS_IN_CACHE)
+        np.equal(keys.take(_slots(pairs[run]), mode="wrap"), pairs[run], out=is_chosen[run])
+    places = np.flatnonzero(is_chosen)
+    choice = ranks.take(_slots(pairs.take(places)))
     # In a run of one symbol, every other place wins.
-    priority[::2] |= 1
-    own = priority[1:-1]
-    places = np.flatnonzero((own > 1) & (own > priority[:-2]) & (own > priority[2:]))
-    return places, len(chosen) - (own[places] >> 1)
+    turn = 2 * choice - (places.astype(np.int32) & 1)
+    overlaps, left_wins = np.diff(places) == 1, turn[:-1] < turn[1:]
+    wins = np.ones(len(places), bool)
+    wins[1:] &= ~(overlaps & left_wins)
+    wins[:-1] &= ~overlaps | left_wins
+    return places.compress(wins), choice.compress(wins)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reeltally.llm.batches import cut_at, flat_bytes, runs_of_size, starts_of
 
@@ -46,11 +46,13 @@ class BatchEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._cuts_texts = _splits_at_our_cuts(json.loads(tokenizer.to_str()))
+        config = json.loads(tokenizer.to_str())
+        self._cuts_texts = _splits_at_our_cuts(config)
+        token_bytes = _token_bytes(tokenizer, config) if self._cuts_texts else None
         # A Python worker keeps its copy of a broadcast between tasks, and so its known fragments.
         nothing = pa.array([], pa.large_binary())
         self._memory = spark.sparkContext.broadcast(
-            SimpleNamespace(tokenizer=tokenizer, known=(nothing, nothing))
+            SimpleNamespace(tokenizer=tokenizer, token_bytes=token_bytes, known=(nothing, nothing))
         )
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +80,7 @@ class BatchEncoder:
         source[places[is_wanted]] = np.flatnonzero(is_wanted)
         new = np.flatnonzero(source < 0)
         source[new] = len(known) + np.arange(len(new))
-        new_ids = _tokenize(memory.tokenizer, fragments.take(new))
+        new_ids = _tokenize(memory.tokenizer, fragments.take(new), memory.token_bytes)
         ids = pa.concat_arrays([known_ids, *new_ids]).take(source)
 
         is_short = pc.less_equal(pc.binary_length(fragments), _LONGEST_REMEMBERED)
@@ -89,19 +91,52 @@ class BatchEncoder:
         return ids
 
 
-def _tokenize(tokenizer: Tokenizer, fragments: pa.Array) -> list[pa.Array]:
-    # Spark already runs one task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def _tokenize(
+    tokenizer: Tokenizer, fragments: pa.Array, token_bytes: np.ndarray | None
+) -> list[pa.Array]:
+    """Return the ids of each fragment as bytes.
+
+    Each text costs the tokenizer extra. Where ``token_bytes`` can tell their ids apart again,
+    fragments are therefore joined wherever it is certain to split them.
+    """
     parts = []
     for run in runs_of_size(pc.binary_length(fragments).to_numpy(), _BYTES_PER_CALL):
-        texts = fragments[run].view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = pa.array([each.ids for each in encoded], pa.list_(pa.uint32()))
-        flat = ids.values.to_numpy().astype(TOKEN_ID, copy=False)
-        parts.append(cut_at(flat, starts_of(ids.value_lengths().to_numpy())))
+        if token_bytes is None:
+            parts.append(cut_at(*_encode_each(tokenizer, fragments[run])))
+            continue
+        data, starts = flat_bytes(fragments[run])
+        ids, _ = _encode_each(tokenizer, cut_at(data, starts[~_certain_splits(data)[starts]]))
+        parts.append(cut_at(ids, np.searchsorted(starts_of(token_bytes[ids]), starts)))
     return parts
 
 
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    # Spark already runs one task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    strings = texts.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    encoded = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    ids = pa.array([each.ids for each in encoded], pa.list_(pa.uint32()))
+    flat = ids.values.to_numpy().astype(TOKEN_ID, copy=False)
+    return flat, starts_of(ids.value_lengths().to_numpy())
+
+
+def _token_bytes(tokenizer: Tokenizer, config: dict) -> np.ndarray | None:
+    """Return the bytes of text behind each id, or None unless tokens spell out a text exactly."""
+    model = config["model"]
+    if config["normalizer"] or config["pre_tokenizer"]["type"] != "ByteLevel":
+        return None
+    if model["type"] != "BPE" or model["continuing_subword_prefix"] or model["end_of_word_suffix"]:
+        return None
+    if not model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet()):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        size = len(token.content.encode())
+        if sizes.setdefault(number, size) != size:
+            return None
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 def _is_one_of(data: np.ndarray, members: bytes) -> np.ndarray:
     table = bytes(value in members for value in range(256))
     return np.frombuffer(data.tobytes().translate(table), bool)

@@ -1,7 +1,8 @@
 """Tokenizing against the tokenizer itself, and token shards by exact round trips."""
 
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 from random import Random
 
 import numpy as np
@@ -9,11 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reeltally.llm import plans
 from reeltally.llm.batches import starts_of
-from reeltally.llm.grammar import compress
+from reeltally.llm.grammar import MIN_PAIR_COUNT, _disjoint_occurrences, compress
 from reeltally.llm.token_shards import (
     Shard,
     encode_shard,
@@ -21,7 +22,7 @@ from reeltally.llm.token_shards import (
     read_token_shards,
     write_token_shards,
 )
-from reeltally.llm.tokenizing import BatchEncoder, tokenizer_file
+from reeltally.llm.tokenizing import BatchEncoder, _encode_each, tokenizer_file
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, with_clashing_columns
 
@@ -122,3 +123,65 @@ def test_symbols_widen_where_more_rules_make_the_result_smaller(repeated, noise,
         assert len(symbols) < 20
     else:
         assert grammar.terminals + len(grammar.rules) == 2**16 - 1
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of pairs that each pass of the compression looks at, and their width in bytes."""
+    seen = []
+
+    def noted(pairs, chosen):
+        seen.append((len(pairs), pairs.itemsize))
+        return _disjoint_occurrences(pairs, chosen)
+
+    monkeypatch.setattr("reeltally.llm.grammar._disjoint_occurrences", noted)
+    return seen
+
+
+@pytest.mark.parametrize("vocabulary", [50_000, 2**20])
+def test_passes_skip_settled_symbols_and_leave_no_frequent_pair(passes, vocabulary):
+    random = np.random.default_rng(3)
+    phrases = [random.integers(vocabulary, size=size) for size in (2, 7, 300)] + [np.full(9, 5)]
+    texts = [
+        np.concatenate([first, random.integers(vocabulary, size=5000), last])
+        for first in phrases
+        for last in phrases
+    ]
+    ids, starts = np.concatenate(texts).astype("<u4"), starts_of(list(map(len, texts)))
+    grammar, symbols, symbol_starts = compress(ids, starts)
+
+    parts = np.split(symbols, symbol_starts[1:-1])
+    assert [grammar.expand(part).tolist() for part in parts] == [text.tolist() for text in texts]
+    left = Counter(pair for part in parts for pair in pairwise(part.tolist()))
+    assert max(left.values()) < MIN_PAIR_COUNT
+    assert sum(size for size, _ in passes) < len(ids)
+
+
+def test_wide_symbols_are_not_tried_where_they_cannot_be_smaller(passes):
+    random = np.random.default_rng(4)
+    copies = np.tile(random.integers(60_000, size=8_000), 8)
+    ids = np.concatenate([copies, random.integers(60_000, size=300_000)]).astype("<u4")
+    grammar, _, _ = compress(ids, np.array([0, len(ids)]))
+    assert grammar.terminals + len(grammar.rules) == 2**16 - 1
+    assert {width for _, width in passes} == {4}
+
+
+def test_new_words_reach_a_byte_level_tokenizer_together(spark, monkeypatch):
+    sizes = []
+
+    def noted(tokenizer, texts):
+        sizes.append(len(texts))
+        return _encode_each(tokenizer, texts)
+
+    monkeypatch.setattr("reeltally.llm.tokenizing._encode_each", noted)
+    text = " ".join(f"wörd{number}" for number in range(1000))
+    assert_encodes_like_the_tokenizer(spark, tokenizer_file("byte_bpe_50k.json"), [text])
+    assert sizes == [1]
+
+
+def test_a_vocabulary_that_drops_some_bytes_keeps_its_ids(spark, tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "partial.json"))
+    texts = ["ab xa bxxb ab", "x b xa", " xa ab"]
+    assert_encodes_like_the_tokenizer(spark, str(tmp_path / "partial.json"), texts)
