@@ -15,17 +15,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.frames import among, attach
+from reeltally.llm.frames import among, attach, attach_wide
 from reeltally.llm.hamming import MultiIndex
 from reeltally.llm.memory import small_batches
 from reeltally.llm.minhash import PARITY_BYTES, sketch_texts
 from reeltally.llm.pair_filters import PairFilter
+from reeltally.llm.pairing import side_by_side
 from reeltally.operators.components import connected_components
 from reeltally.operators.rows import first_per_key
 from reeltally.scratch import save_step
 
 _PAIR = "first long, second long"
-_SIDES = (("second", "first"), ("first", "second"))
 _FIRST_PARTNERS = 4
 _PARTNERS_GROWTH = 8
 _ROW_OVERHEAD = 64
@@ -88,9 +88,8 @@ class NearDuplicates:
         sketch = F.struct("size", "signature", "parity").alias("sketch")
         sketches = save_step(among(sketches, F.col("id"), involved).select("id", sketch))
 
-        spokes = members.toDF("first", "second")
-        for side, other in _SIDES:
-            spokes = self._with_sketch(spokes, sketches.toDF(side, f"{side}_sketch"), side, other)
+        width = self.index.symbols + PARITY_BYTES + _ROW_OVERHEAD
+        spokes = side_by_side(members.toDF("first", "second"), sketches, "sketch", width)
         candidates = save_step(spokes.mapInArrow(self._filter.plausible, _PAIR))
         roots = connected_components(self._links(candidates, texts), "first", "second")
 
@@ -110,8 +109,7 @@ class NearDuplicates:
             partners *= _PARTNERS_GROWTH
 
     def _with_sketch(self, rows: DataFrame, sketches: DataFrame, key: str, other: str) -> DataFrame:
-        width = self.index.symbols + PARITY_BYTES + _ROW_OVERHEAD
-        return attach(rows, sketches, key, [other], row_bytes=width)
+        return attach_wide(save_step(rows), sketches, key, [other])
 
     def _tiles(self, members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
         """Cut each neighbourhood of several components into blocks; return the pairs of blocks.
@@ -158,10 +156,8 @@ class NearDuplicates:
         if not pairs.count():
             return pairs
         wanted = pairs.select("first").union(pairs.select("second"))
-        chosen = first_per_key(among(texts, F.col("id"), wanted), ["id"], ["tie"])
-        chosen, pairs = save_step(chosen.drop("tie")), pairs.distinct()
+        chosen = save_step(among(texts, F.col("id"), wanted))
         (width,) = chosen.agg(F.avg(F.octet_length("text")) + _ROW_OVERHEAD).first()
-        for side, other in _SIDES:
-            pairs = attach(pairs, chosen.toDF(side, f"{side}_text"), side, [other], row_bytes=width)
+        pairs = side_by_side(pairs.distinct(), chosen, "text", width, tie="tie")
         with small_batches(pairs.sparkSession):
             return save_step(pairs.mapInArrow(self._filter.confirmed, _PAIR))

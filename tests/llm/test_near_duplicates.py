@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.llm import plans
 from reeltally.llm.hamming import MultiIndex
@@ -80,6 +81,20 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(confirmed) < 5 * len(rows)
 
 
+def test_a_repeated_id_is_compared_by_the_text_with_the_lowest_hash(spark, no_broadcasts):
+    random, rows = Random(7), [(None, "no id"), (None, None), (100, None), (101, "")]
+    for first in range(0, 60, 2):
+        base = words(random, 100)
+        for doc_id, text in [(first, base), (first + 1, edited(random, base, 1))]:
+            rival = random.choice([None, " ".join(words(random, 100))])
+            rows += [(doc_id, " ".join(text)), (doc_id, rival), (doc_id, " ".join(text))]
+    corpus = documents(spark, rows)
+    chosen = corpus.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text"))).collect()
+    expected = all_pairs_groups(chosen, 5)
+    assert 0 < sum(not kept for *_, kept in expected) < 30
+    assert_rows(NearDuplicates().group(corpus), expected)
+
+
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(4, 7, 2), MultiIndex(6, 3, 0)])
 def test_all_pairs_within_the_radius_meet_however_their_errors_are_spread(spark, index):
     random, rows = Random(6), []
