first_seen_audit: count polls only for videos that lost some

Symptom: The audit wrote and read 95 MB of shuffle for 76 MB of input.
Evidence: All 2.2 million polls were deduplicated, counted by day and joined, in shuffles of 40, 28 and 25 MB, though only 6,256 of 44,477 videos are reported.
Fix: Find the videos from their first poll date, then count only their polls. The filter broadcasts at most 500,000 key hashes and is skipped beyond that; hot videos are salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 190 s, shuffle 1.03 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.72 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 113 MB; at 6 GB of input CPU 878 -> 510 s, shuffle 6.30 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 4.32 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 738 -> 185 MB; with hot keys, at 1 GB of input CPU 274 -> 216 s, shuffle 0.90 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.71 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 111 MB.

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from reeltally.functions.counters import order_of_magnitude
 from reeltally.functions.times import periods, poll_date
 from reeltally.operators.ordered import exact_median, sum_before, with_running
+from reeltally.operators.pruning import narrow_to
 from reeltally.operators.sketches import approximate_percentiles
 from reeltally.operators.skew import lookup
 from reeltally.operators.snapshots import timed_polls
 from reeltally.schemas import COUNTERS
-from reeltally.scratch import materialize
+from reeltally.scratch import materialize, save_step
 
 
 def _wide(name: str) -> Column:
@@ -112,32 +113,40 @@ def counter_quantiles(
     return estimates.select(F.col("column_name").alias("counter"), "pct", "n", "estimate")
 
 
-def lost_first_messages(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Find videos that were polled but never stored, stored without a date, or stored days late."""
-    days = (
-        timed_polls(snapshots)
-        .groupBy("video_id", poll_date())
-        .agg(F.count_distinct("msg_offset").alias("polls"))
-    )
+def _not_stored_in_time(stored: DataFrame, polls: DataFrame) -> DataFrame:
+    """Give a ``status`` to each video that was not stored by the day of its first poll."""
     keys = stored.select("video_id", "updated_at", F.lit(True).alias("is_stored"))
-    updated_at = F.col("updated_at")
     status = (
         F.when(F.col("is_stored").isNull(), "missing")
-        .when(updated_at.isNull(), "undated")
-        .when(F.col("poll_date") < updated_at, "late")
+        .when(F.col("updated_at").isNull(), "undated")
+        .when(F.col("first_polled") < F.col("updated_at"), "late")
     )
-    findings = (
-        days.join(keys, "video_id", "left")
-        .withColumn("status", status)
+    return (
+        polls.groupBy("video_id")
+        .agg(F.min("poll_date").alias("first_polled"))
+        .join(keys, "video_id", "left")
+        .select("video_id", status.alias("status"), "first_polled", "updated_at")
         .dropna(subset=["status"])
-        .groupBy("video_id", "status", updated_at)
-        .agg(F.min("poll_date").alias("first_polled"), F.sum("polls").alias("polls"))
     )
-    return findings.select(
-        "video_id",
-        "status",
-        "first_polled",
-        updated_at,
-        F.datediff(updated_at, "first_polled").alias("days_late"),
-        F.when(F.col("status") != "undated", F.col("polls")).alias("lost_polls"),
+
+
+def lost_first_messages(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Find videos that were polled but never stored, stored without a date, or stored days late.
+
+    Telling copies of a poll apart takes a shuffle of single polls, so the videos are found first
+    and only theirs are counted. A stored row that is repeated counts them once per repeat.
+    """
+    polls = timed_polls(snapshots).select("video_id", poll_date(), "msg_offset")
+    flagged = _not_stored_in_time(stored, polls)
+    videos = save_step(flagged.withColumn("row_no", F.monotonically_increasing_id()))
+    undated = videos.where(F.col("status") == "undated").drop("row_no").distinct()
+    to_count = videos.where(F.col("status") != "undated")
+    counted = (
+        lookup(narrow_to(polls, to_count, ["video_id"]), to_count, ["video_id"], ["msg_offset"])
+        .where((F.col("status") == "missing") | (F.col("poll_date") < F.col("updated_at")))
+        .groupBy(*flagged.columns)
+        .agg(F.count_distinct("row_no", "poll_date", "msg_offset").alias("lost_polls"))
+    )
+    return counted.unionByName(undated, allowMissingColumns=True).select(
+        *flagged.columns, F.datediff("updated_at", "first_polled").alias("days_late"), "lost_polls"
     )

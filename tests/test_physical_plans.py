@@ -5,7 +5,7 @@ import re
 import pytest
 
 from reeltally.models.growth_shapes import weekly_shares
-from reeltally.plans import collection, history, topic, warehouse
+from reeltally.plans import collection, history, keyed_table, topic, warehouse
 from reeltally.session import default_settings
 from reeltally.sources.tables import read_table
 from tests.builders import day
@@ -52,6 +52,12 @@ def test_a_daily_chart_is_cut_to_ten_before_the_shuffle(executed):
     assert re.search(r"WindowGroupLimit .* 10, Partial", executed(history.trending_videos_daily))
 
 
+def test_the_audit_thins_out_single_polls_before_it_shuffles_them(executed):
+    *above_scans, _ = executed(keyed_table.first_seen_audit).split("FileScan parquet [msg_offset")
+    assert above_scans
+    assert all("LeftSemi" in steps.rpartition("Exchange")[2] for steps in above_scans)
+
+
 def test_the_search_for_a_slice_stays_in_generated_code(executed):
     operators = executed(history.counter_regressions).splitlines()
     steps = [line for line in operators if "found#" in line]

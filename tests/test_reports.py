@@ -4,7 +4,9 @@ from datetime import date
 from itertools import combinations
 from random import Random
 
-from reeltally.operators import moves, repairs
+import pytest
+
+from reeltally.operators import moves, pruning, repairs
 from reeltally.reports import collection, exports, growth, polls, priorities
 from reeltally.reports import stored as stored_reports
 from reeltally.schemas import EXPORT_LINE
@@ -140,6 +142,31 @@ def test_only_polls_before_the_stored_date_were_lost(spark):
     )
 
 
+@pytest.mark.parametrize("broadcast_keys", [pruning.MAX_BROADCAST_KEYS, 0])
+def test_lost_polls_among_nulls_copies_and_repeated_stored_rows(
+    spark, small_splits, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", broadcast_keys)
+    dates = [("twice", day(1))] * 2 + [("mixed", when) for when in (None, day(0), day(1), day(5))]
+    videos = stored(spark, [(name, "t", 1, 1, 1, when) for name, when in [*dates, (None, day(9))]])
+    rows = [snapshot(1, "twice"), snapshot(2, "mixed"), snapshot(3, "mixed", time=at(days=1))]
+    rows += [snapshot(4, None), snapshot(5, "untimed", time=None), snapshot(None, "no offset")]
+    rows += [snapshot(6, ""), snapshot(6, "", time=at(days=1))]
+    rows += [snapshot(offset, "hot") for offset in range(10, 110)]
+    assert_rows(
+        stored_reports.lost_first_messages(videos, snapshots(spark, rows * 2)),
+        [
+            ("twice", "late", day(0), day(1), 1, 2),
+            ("mixed", "undated", day(0), None, None, None),
+            ("mixed", "late", day(0), day(1), 1, 1),
+            ("mixed", "late", day(0), day(5), 5, 2),
+            ("no offset", "missing", day(0), None, None, 0),
+            ("", "missing", day(0), None, None, 2),
+            ("hot", "missing", day(0), None, None, 100),
+        ],
+    )
+
+
 def test_exports_are_sized_up_and_their_newest_lines_reconciled(spark):
     texts = [(0, "a,old,1,2,3"), (0, "b,t,1,2,3"), (0, "gone,t,1,2,3"), (1, "a,t,1,2,3"), (1, '"')]
     path = "export/updated_at=2024-03-10/part.csv"
